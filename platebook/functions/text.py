@@ -16,7 +16,8 @@ _BASE_LETTERS = {
     if not unicodedata.is_normalized("NFD", letter)
 }
 
-_MARKS_ON_LATIN_LETTER = r"(?<=\p{IsLatin})\p{M}+"
+# The mark comes first because testing for one is much cheaper than looking up a letter's script.
+_MARKS_ON_LATIN_LETTER = r"\p{M}(?<=\p{IsLatin}\p{M})\p{M}*"
 
 
 def fold(text: Column) -> Column:

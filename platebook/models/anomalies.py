@@ -111,11 +111,11 @@ def _with_expected(days: DataFrame) -> DataFrame:
     hourly = F.coalesce("hourly", F.array_repeat(F.lit(0), 24))
     surge_level = F.ceil(F.col("expected") + 3 * F.sqrt("expected") + 1)
     return (
-        days.repartition("location_key")
-        .select("*", is_working.alias("is_working"), F.posexplode(hourly).alias("hour_of_day", "sightings"))
+        days.select("*", is_working.alias("is_working"), F.posexplode(hourly).alias("hour_of_day", "sightings"))
         .withColumn("hour", F.col("day") * 24 + F.col("hour_of_day"))
         # The network's last hour may be only partly loaded.
         .where((F.col("hour") >= F.col("start_hour")) & (F.col("hour") < F.col("end_hour")))
+        .repartition("location_key")
         .withColumn("expected", fitted(F.col("sightings")))
         .withColumn("expected", fitted(F.least("sightings", surge_level)))
     )

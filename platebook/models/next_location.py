@@ -39,16 +39,19 @@ class NextLocationModel:
     def fit(cls, training: DataFrame) -> "NextLocationModel":
         """Learn from stored moves that have been through :func:`with_context`."""
         counts = checkpoint(training.groupBy(*CONTEXTS[0], "to_key").agg(F.count("*").alias("moves")))
-        votes = {context: checkpoint(_votes(counts, context)) for context in CONTEXTS}
+        votes = {context: materialize(_votes(counts, context)) for context in CONTEXTS}
         return cls(votes, _votes(counts, ()).first()["choice"])
 
     def predict(self, departures: DataFrame) -> DataFrame:
         """Add the ``predicted_key`` to rows that have the context columns."""
-        rows = departures.withColumn("best", _vote(F.lit(0.0), F.lit(self.fallback).cast("long")))
+        situation = CONTEXTS[0]
+        fallback = _vote(F.lit(0.0), F.lit(self.fallback).cast("long"))
+        choices = departures.select(*situation).distinct().withColumn("best", fallback)
         for context, votes in self.votes.items():
             best = F.greatest("best", _vote(F.col("confidence"), F.col("choice")))
-            rows = lookup(rows, votes, context).select(*departures.columns, best.alias("best"))
-        return rows.select(*departures.columns, F.col("best.choice").alias("predicted_key"))
+            choices = choices.join(votes, list(context), "left").select(*situation, best.alias("best"))
+        predictions = choices.select(*situation, F.col("best.choice").alias("predicted_key"))
+        return lookup(departures, checkpoint(predictions), situation)
 
 
 def with_context(all_moves: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ class Dimension:
 
 PLATE = Dimension("plate", PLATES, "plate_key", "plate_number")
 LOCATION = Dimension("location", LOCATIONS, "location_key", "location_id")
-DIMENSIONS = (PLATE, LOCATION)
+DIMENSIONS = (LOCATION, PLATE)
+"""In the order they are looked up: the one that may need a shuffle comes last."""
 
 
 def with_date_key(raw: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -38,24 +39,35 @@ def with_date_key(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def with_member_key(raw: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add the key of the member that each row's text matches, or ``NO_MATCH``.
+def spellings_of(raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each distinct non-null spelling in some raw rows, with its lowest ``id`` and its ``folded`` form.
 
-    Of several matching members the lowest key wins, so no row is ever multiplied. Matching is done once
-    per distinct spelling; the rows then meet only the spellings of their own batch, not the dimension.
+    All matching is done on these, so a text is folded once however many rows carry it.
     """
-    spellings = raw.select(dimension.source).distinct().withColumn("folded", fold(F.col(dimension.source)))
-    keys = (
+    return checkpoint(
+        raw.where(F.col(dimension.source).isNotNull())
+        .groupBy(dimension.source)
+        .agg(F.min("id").alias("id"))
+        .withColumn("folded", fold(F.col(dimension.source)))
+    )
+
+
+def member_keys(spellings: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The spellings that match a member, each with its key: the lowest, if several members match."""
+    return (
         spellings.join(_folded(members, dimension), "folded")
         .groupBy(dimension.source)
         .agg(F.min(dimension.key).alias(dimension.key))
     )
-    return lookup(raw, checkpoint(keys), dimension.source).fillna({dimension.key: NO_MATCH})
 
 
-def with_keys(raw: DataFrame, calendar: DataFrame, plates: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add all three dimension keys to raw rows."""
-    return with_date_key(with_member_key(with_member_key(raw, locations, LOCATION), plates, PLATE), calendar)
+def with_member_key(raw: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add each row's key from :func:`member_keys`, or ``NO_MATCH``. No row is lost or multiplied.
+
+    The rows meet only the spellings of their own batch, which are often few enough to broadcast when the
+    dimension is not.
+    """
+    return lookup(raw, checkpoint(keys), dimension.source).fillna({dimension.key: NO_MATCH})
 
 
 def unresolved(keyed: DataFrame, *keys: str) -> DataFrame:
@@ -63,30 +75,26 @@ def unresolved(keyed: DataFrame, *keys: str) -> DataFrame:
     return keyed.where(F.array_contains(F.array(*keys), NO_MATCH))
 
 
-def unseen_values(raw: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The values that match no member, once each, spelled as in their lowest-id row (``first_id``).
-
-    '' is a value like any other; null is none.
-    """
+def unseen_values(spellings: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The values that match no member, once each, spelled as in their lowest-id row (``first_id``)."""
     return (
-        _first_ids(raw, dimension)
-        .join(_folded(members, dimension), "folded", "left_anti")
+        spellings.join(_folded(members, dimension), "folded", "left_anti")
         .groupBy("folded")
         .agg(F.min_by(dimension.source, "id").alias(dimension.label), F.min("id").alias("first_id"))
         .drop("folded")
     )
 
 
-def new_members(raw: DataFrame, members: DataFrame, dimension: Dimension, after_key: int) -> DataFrame:
+def new_members(spellings: DataFrame, members: DataFrame, dimension: Dimension, after_key: int) -> DataFrame:
     """The unseen values as members, keyed from ``after_key + 1`` in the order of their spelling."""
-    values = unseen_values(raw, members, dimension).select(dimension.label)
+    values = unseen_values(spellings, members, dimension).select(dimension.label)
     return number_rows(values, [dimension.label], dimension.key, after_key)
 
 
-def with_first_spelling(rows: DataFrame, raw: DataFrame, dimension: Dimension) -> DataFrame:
-    """Label ``rows`` as a dimension grown from ``raw`` alone would, without storing any key."""
+def with_first_spelling(rows: DataFrame, spellings: DataFrame, dimension: Dimension) -> DataFrame:
+    """Label ``rows`` as a dimension grown from these spellings alone would, without storing any key."""
     first = F.min_by(dimension.source, "id").over(Window.partitionBy("folded"))
-    labels = _first_ids(raw, dimension).select(dimension.source, first.alias(dimension.label))
+    labels = spellings.select(dimension.source, first.alias(dimension.label))
     return lookup(rows, checkpoint(labels), dimension.source)
 
 
@@ -106,13 +114,3 @@ def surviving_members(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 def _folded(members: DataFrame, dimension: Dimension) -> DataFrame:
     return members.select(dimension.key, fold(F.col(dimension.label)).alias("folded"))
-
-
-def _first_ids(raw: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each distinct spelling with its lowest ``id`` and its ``folded`` form."""
-    return (
-        raw.where(F.col(dimension.source).isNotNull())
-        .groupBy(dimension.source)
-        .agg(F.min("id").alias("id"))
-        .withColumn("folded", fold(F.col(dimension.source)))
-    )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from platebook.functions.clock import to_second
 from platebook.functions.text import is_unread
-from platebook.operators.days import DateWindow, days_in_window
-from platebook.operators.joins import lookup
+from platebook.operators.days import DateWindow, keyed_in_window
+from platebook.operators.joins import keep_members, lookup
 from platebook.schemas import FACTS, NO_MATCH
 
 CALENDAR_LABELS = ("full_date", "weekday_weekend", "calendar_year_month", "fiscal_year_qtr")
@@ -37,12 +37,8 @@ def active_in_range(facts: DataFrame, first_key: int, last_key: int) -> DataFram
 
 
 def active_in_window(facts: DataFrame, calendar: DataFrame, window: DateWindow) -> DataFrame:
-    """The published facts whose calendar day lies in a window.
-
-    The window's keys, one per day, become a literal filter, so only those days' folders are read.
-    """
-    keys = [row.date_key for row in days_in_window(calendar, window).select("date_key").collect()]
-    return active(facts).where(F.col("date_key").isin(keys))
+    """The published facts whose calendar day lies in a window."""
+    return active(facts).where(keyed_in_window(calendar, window))
 
 
 def with_member_labels(facts: DataFrame, plates: DataFrame, locations: DataFrame) -> DataFrame:
@@ -67,4 +63,4 @@ def identified_sightings(facts: DataFrame, plates: DataFrame) -> DataFrame:
     sightings = active(facts, "date_key", "plate_key", "location_key").select(
         "plate_key", "location_key", "log_id", to_second(F.col("captured_at")).alias("second")
     )
-    return lookup(sightings, readable, "plate_key", "left_semi")
+    return keep_members(sightings, readable, "plate_key")

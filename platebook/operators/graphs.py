@@ -4,6 +4,8 @@ Edges have a ``source`` and a ``target``. Each loop stores its state in the shar
 pass, which keeps plans short and lets it outlive a lost executor, and each runs until it has converged.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,31 +43,50 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, dense_nodes: int = 300
+) -> DataFrame:
     """Each ``node`` of a graph with positive ``weight`` edges, with its PageRank ``score``.
 
     A node without outgoing edges spreads its score over all nodes. That adds the same amount everywhere,
-    as the random jump does, so the loop lets that score drain away and scales the result to sum to 1.
-    It ends when a pass moves less than ``tolerance`` of the total.
+    as the random jump does, so that score is left to drain away and the result is scaled to sum to 1.
+
+    Scores are passed on until less than ``tolerance`` of the total still moves. With at most
+    ``dense_nodes`` nodes, a step is small enough to be applied to itself, which doubles its reach each time.
     """
+    nodes = checkpoint(_nodes(edges))
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = materialize(
-        edges.join(outflow, "source").select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-        )
-    )
-    jump = materialize(_nodes(edges).withColumn("score", F.lit(1 - damping)))
-    scores = jump.withColumn("score", F.lit(1.0))
+    share = damping * F.col("weight") / F.col("outflow")
+    shares = edges.join(outflow, "source").select("source", "target", share.alias("weight"))
+    step = materialize(shares.union(nodes.select(F.lit(None), "node", F.lit(1 - damping))))
+    if nodes.count() <= dense_nodes:
+        for _ in range(math.ceil(math.log2(math.log(tolerance, damping)))):
+            step = materialize(_followed_by(step, step))
+        scores = step.where(F.col("source").isNull())
+    else:
+        scores = _fixed_point(step, tolerance)
+    total = scores.agg(F.sum("weight")).scalar()
+    return scores.select(F.col("target").alias("node"), (F.col("weight") / total).alias("score"))
+
+
+def _followed_by(first: DataFrame, step: DataFrame) -> DataFrame:
+    """Pass what reaches each target on by one ``step``. A row without a source is a fixed amount."""
+    onward = step.toDF("target", "next", "share")
+    passed_on = first.join(onward, "target").select("source", "next", F.col("weight") * F.col("share"))
+    return _summed(step.where(F.col("source").isNull()).union(passed_on))
+
+
+def _fixed_point(step: DataFrame, tolerance: float) -> DataFrame:
+    scores = step.where(F.col("source").isNull()).withColumn("weight", F.lit(1.0))
     while True:
-        before = scores
+        before = scores.select("target", F.col("weight").alias("before"))
         for _ in range(_RANK_STEPS_PER_PASS):
-            received = scores.join(shares, "node").select("target", F.col("score") * F.col("share"))
-            scores = jump.union(received).groupBy("node").agg(F.sum("score").alias("score"))
+            scores = _followed_by(scores, step)
         scores = materialize(scores)
-        compared = scores.join(before.withColumnRenamed("score", "before"), "node")
-        total, moved = compared.agg(F.sum("score"), F.sum(F.abs(F.col("score") - F.col("before")))).first()
-        if total is None or moved <= tolerance * total:
-            return scores.withColumn("score", F.col("score") / F.lit(total))
+        movement = F.abs(F.col("weight") - F.col("before"))
+        total, moved = scores.join(before, "target").agg(F.sum("weight"), F.sum(movement)).first()
+        if moved <= tolerance * total:
+            return scores
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -109,18 +130,17 @@ def communities(edges: DataFrame) -> DataFrame:
     many at a time, until no merger would raise the modularity. The outcome depends on the graph alone.
     """
     links = materialize(_summed(_both_ways(edges)))
-    members = degrees = checkpoint(_degrees(links))
+    members = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
     members = members.withColumn("community", F.col("node"))
-    total = float(degrees.agg(F.sum("degree")).first()[0] or 0)
-    while not (mergers := checkpoint(_mergers(links, degrees, total))).isEmpty():
+    total = float(links.agg(F.sum("weight")).first()[0] or 0)
+    while not (mergers := checkpoint(_mergers(links, total))).isEmpty():
         members = checkpoint(_renamed(members, "community", mergers))
         links = materialize(_summed(_renamed_ends(links, mergers)))
-        degrees = checkpoint(_degrees(links))
     lowest = checkpoint(members.groupBy("community").agg(F.min("node")))
     return _renamed(members, "community", lowest)
 
 
-def _mergers(links: DataFrame, degrees: DataFrame, total: float) -> DataFrame:
+def _mergers(links: DataFrame, total: float) -> DataFrame:
     """Pairs of a community and the one it joins, which together are sure to raise the modularity.
 
     Each community names the neighbour it gains most with, and goes there if that one is larger and stays
@@ -132,9 +152,9 @@ def _mergers(links: DataFrame, degrees: DataFrame, total: float) -> DataFrame:
         return F.col("weight") * total - F.col("degree").cast("double") * other_degree
 
     scored = (
-        links.where(F.col("source") != F.col("target"))
-        .join(degrees.toDF("source", "degree"), "source")
-        .join(degrees.toDF("target", "target_degree"), "target")
+        links.withColumn("target_degree", F.sum("weight").over(Window.partitionBy("target")))
+        .withColumn("degree", F.sum("weight").over(Window.partitionBy("source")))
+        .where(F.col("source") != F.col("target"))
         .withColumn("gain", gain(F.col("target_degree")))
         .where(F.col("gain") > 0)
     )
@@ -157,10 +177,6 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
-def _degrees(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-
-
 def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 

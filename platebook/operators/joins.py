@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from platebook.sources.scratch import checkpoint
+
 HOT_KEY_SHARE = 0.001
 """A key is hot when it holds this share of the rows, so there are at most a thousand hot keys."""
 
@@ -21,21 +23,37 @@ def lookup(rows: DataFrame, members: DataFrame, on: str | Sequence[str], how: st
     shuffled, with the rows of hot keys spread over all partitions.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    limit = broadcast_limit(rows.sparkSession)
-    if limit >= 0 and size_in_bytes(members) <= limit:
+    if can_broadcast(members):
         return rows.join(F.broadcast(members), keys, how)
     return _salted_join(rows, members, keys, how)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
+def keep_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose non-null key is among ``members``, for when nearly all are.
+
+    If the members are too many to broadcast, the few keys that are not among them are worked out once and
+    looked up instead. The rows still do not move, however often the result is read.
+    """
+    if can_broadcast(members):
+        return rows.join(F.broadcast(members), key, "left_semi")
+    strangers = rows.select(key).distinct().join(members, key, "left_anti")
+    return lookup(rows, checkpoint(strangers), key, "left_anti")
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of flat columns, measured over all of its rows, is within the broadcast threshold."""
+    limit = _broadcast_limit(rows.sparkSession)
+    return limit >= 0 and _size_in_bytes(rows) <= limit
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative when broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """About how much memory a table of flat columns takes, measured over all of its rows."""
+def _size_in_bytes(rows: DataFrame) -> int:
     width = F.lit(_BYTES_PER_FIELD * len(rows.columns))
     for field in rows.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):

@@ -11,9 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platebook.functions.clock import HOUR, time_cell
+from platebook.operators.numbering import number_rows
 
 SLICE_SECONDS = 4 * HOUR
 
+FLOOD_ROWS = 50_000
+"""A key's slice of time with fewer rows than this is always left to a single task."""
+
+_FLOOD_BUCKETS = 4096
+
 
 def cell_spans(events: DataFrame, keys: Sequence[str], gap: int, *measures: Column) -> DataFrame:
     """Reduce events with a ``second`` to one span per key and ``cell`` of ``gap`` seconds.
@@ -40,23 +46,34 @@ def with_session(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
 
 def with_previous(
-    events: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str], within: int
+    events: DataFrame,
+    keys: Sequence[str],
+    tie_breakers: Sequence[str],
+    within: int,
+    flood_rows: int = FLOOD_ROWS,
 ) -> DataFrame:
     """Add the key's ``previous`` event, if that is at most ``within`` seconds earlier; else null.
 
     Events are ordered by ``second`` and the tie breakers, which are also the fields of ``previous``.
-    Each slice of time is sorted on its own, with a copy of the end of the slice before it.
+    Each slice of time is sorted on its own, with a copy of the end of the slice before it. A slice that is
+    flooded even so, as by a stuck clock, is sorted by many tasks together.
     """
     width = max(SLICE_SECONDS, within)
     second = F.col("second")
     home = time_cell(second, width)
-    order = ["second", *tie_breakers]
-    previous = F.lag(F.struct(*order)).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    group, order = [*keys, "_slice"], ["second", *tie_breakers]
+    sliced = events.withColumn("_slice", F.explode(F.sequence(home, time_cell(second + within, width))))
+    bucket = F.pmod(F.xxhash64(*group), F.lit(_FLOOD_BUCKETS))
+    floods = _overfull(sliced, bucket, flood_rows)
+    paired = (
+        sliced.where(~bucket.isin(floods))
+        .repartition(*group)
+        .withColumn("previous", F.lag(F.struct(*order)).over(Window.partitionBy(*group).orderBy(*order)))
+    )
+    if floods:
+        paired = paired.unionByName(_paired_by_number(sliced.where(bucket.isin(floods)), group, order))
     return (
-        events.withColumn("_slice", F.explode(F.sequence(home, time_cell(second + within, width))))
-        .repartition(*keys, "_slice")
-        .withColumn("previous", previous)
-        .where(F.col("_slice") == home)
+        paired.where(F.col("_slice") == home)
         .withColumn("previous", F.when(second - F.col("previous.second") <= within, F.col("previous")))
         .drop("_slice")
     )
@@ -95,5 +112,19 @@ def with_history(
     )
 
 
+def _overfull(rows: DataFrame, bucket: Column, min_rows: int) -> list[int]:
+    """The buckets that hold more than ``min_rows`` and over ten times their fair share."""
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(min_rows, 10 * sum(sizes.values()) / _FLOOD_BUCKETS)
+    return [number for number, size in sizes.items() if size > limit]
+
+
+def _paired_by_number(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """A lag without a window. Sorting last by input partition divides even identical rows among tasks."""
+    numbered = number_rows(rows.withColumn("_input", F.spark_partition_id()), [*group, *order, "_input"], "_at")
+    earlier = numbered.select(*group, (F.col("_at") + 1).alias("_at"), F.struct(*order).alias("previous"))
+    return numbered.join(earlier, [*group, "_at"], "left").drop("_input", "_at")
+
+
 def _in_time_order(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy("first_second", "last_second")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.operators.days import date_keys
-from platebook.operators.dimensions import LOCATION, PLATE, with_first_spelling
+from platebook.operators.dimensions import DIMENSIONS, spellings_of, with_first_spelling
 
 MONTH = ("calendar_year_month", "calendar_year", "month_of_year")
 DAILY_GROUP = ("date_key", "plate_key", "location_key")
@@ -39,13 +39,11 @@ def count_by_month(facts: DataFrame, calendar: DataFrame, plates: DataFrame) ->
 
 def count_raw_by_day(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """Daily counts straight from a raw log, with each plate and location spelled as when first seen."""
-    dated = raw.withColumn("full_date", F.col("created_at").cast("date")).join(
-        date_keys(calendar), "full_date"
-    )
-    labelled = with_first_spelling(with_first_spelling(dated, raw, LOCATION), raw, PLATE)
-    return labelled.groupBy("date_key", "full_date", "plate_number", "location_id").agg(
-        F.count("*").alias("counts")
-    )
+    rows = raw.withColumn("full_date", F.col("created_at").cast("date")).join(date_keys(calendar), "full_date")
+    for dimension in DIMENSIONS:
+        rows = with_first_spelling(rows, spellings_of(raw, dimension), dimension)
+    group = ("date_key", "full_date", "plate_number", "location_id")
+    return rows.groupBy(*group).agg(F.count("*").alias("counts"))
 
 
 def fingerprint(facts: DataFrame) -> DataFrame:

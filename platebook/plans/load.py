@@ -5,12 +5,20 @@ import logging
 from pyspark.sql import DataFrame
 
 from platebook.functions.clock import SYSTEM_CLOCK, Clock
-from platebook.operators.dimensions import DIMENSIONS, Dimension, new_members, with_keys
+from platebook.operators.dimensions import (
+    DIMENSIONS,
+    Dimension,
+    member_keys,
+    new_members,
+    spellings_of,
+    with_date_key,
+    with_member_key,
+)
 from platebook.operators.facts import as_facts, raw_rows_in_range
 from platebook.operators.ledger import Bounds, RunKind, load_mark, of_kind, pending_range, unfinished
 from platebook.plans.recovery import roll_back
 from platebook.plans.runs import Audit, Run, recorded_run, written_by
-from platebook.schemas import CALENDAR, FACTS, LEDGER, LOCATIONS, PLATES, RAW_LOGS
+from platebook.schemas import CALENDAR, FACTS, LEDGER, RAW_LOGS
 from platebook.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,11 +54,14 @@ def load_batch(
 ) -> Run:
     """Add one fact per raw row of ``batch`` to ``change``, as a recorded run."""
     with recorded_run(change, RunKind.LOAD, bounds, clock) as run:
+        keyed = with_date_key(batch, change.read(CALENDAR))
         for dimension in DIMENSIONS:
-            _grow(change, batch, dimension)
+            spellings = spellings_of(batch, dimension)
+            _grow(change, spellings, dimension)
+            keys = member_keys(spellings, change.read(dimension.table), dimension)
+            keyed = with_member_key(keyed, keys, dimension)
         # New members are published before any fact uses them, so a retry finds the same keys.
         change.publish()
-        keyed = with_keys(batch, change.read(CALENDAR), change.read(PLATES), change.read(LOCATIONS))
         change.append(FACTS, as_facts(keyed, run.id))
         if audit:
             audit(written_by(change.read(FACTS), run))
@@ -63,9 +74,9 @@ def grow_dimensions(
     """Give each unseen plate and location in ``raw`` a new key. Existing members never change."""
     with warehouse.change() as change:
         for dimension in dimensions:
-            _grow(change, raw, dimension)
+            _grow(change, spellings_of(raw, dimension), dimension)
 
 
-def _grow(change: Change, raw: DataFrame, dimension: Dimension) -> None:
+def _grow(change: Change, spellings: DataFrame, dimension: Dimension) -> None:
     after_key = max(change.highest(dimension.table) or 0, 0)
-    change.append(dimension.table, new_members(raw, change.read(dimension.table), dimension, after_key))
+    change.append(dimension.table, new_members(spellings, change.read(dimension.table), dimension, after_key))

@@ -13,7 +13,7 @@ from platebook.operators.facts import active
 from platebook.operators.joins import lookup
 from platebook.plans.days import extend_calendar
 from platebook.schemas import CALENDAR, DAILY, FACTS, LONG, MONTHLY, NO_MATCH, PLATES, TEXT, Table, columns
-from platebook.sources.scratch import checkpoint, materialize
+from platebook.sources.scratch import materialize
 from platebook.sources.warehouse import Change, Warehouse
 
 RELEASED_IMAGES = Table("released_images", columns(image=TEXT, date_key=LONG))
@@ -58,8 +58,7 @@ def rekey_undated_facts(warehouse: Warehouse, begin: date, end: date) -> DataFra
     with warehouse.change() as change:
         is_undated = F.col("date_key") == NO_MATCH
         rekeyed = (
-            change.read(FACTS)
-            .where(is_undated)
+            change.read(FACTS, is_undated)
             .drop("date_key")
             .withColumn("full_date", F.col("captured_at").cast("date"))
             .join(date_keys(change.read(CALENDAR)), "full_date", "left")
@@ -67,7 +66,7 @@ def rekey_undated_facts(warehouse: Warehouse, begin: date, end: date) -> DataFra
         )
         days = rekeyed.where(~is_undated).groupBy("date_key", "full_date").agg(F.count("*").alias("facts"))
         if not days.isEmpty():
-            change.replace(FACTS, is_undated, rekeyed)
+            change.replace_partitions(FACTS, is_undated, rekeyed)
     return days
 
 

@@ -47,5 +47,6 @@ def roll_back(change: Change, runs: DataFrame, tables: Sequence[Table], clock: C
     if not unfinished(runs).isEmpty():
         fails_now = F.col("id").isin(run_ids) & (F.col("status") != Status.FAILED.value)
         failure = {"status": F.lit(Status.FAILED.value), "updated_at": wall_clock(clock.now())}
-        change.replace(LEDGER, fails_now, change.read(LEDGER).where(fails_now).withColumns(failure))
+        updates = {name: F.when(fails_now, value).otherwise(F.col(name)) for name, value in failure.items()}
+        change.overwrite(LEDGER, change.read(LEDGER).withColumns(updates))
     return removed

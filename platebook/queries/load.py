@@ -98,7 +98,7 @@ LOOKUP_DATE_KEY_SQL = f"SELECT id, created_at, date_key FROM {_KEYED_ROWS}"
 
 def lookup_plate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw sighting's key in the plate dimension as it stands, or -100."""
-    return _member_keys(spark, data_dir, PLATE)
+    return _keyed(spark, data_dir, PLATE).select("id", "plate", "plate_key")
 
 
 LOOKUP_PLATE_KEY_SQL = f"SELECT id, plate, plate_key FROM {_KEYED_ROWS}"
@@ -106,7 +106,7 @@ LOOKUP_PLATE_KEY_SQL = f"SELECT id, plate, plate_key FROM {_KEYED_ROWS}"
 
 def lookup_location_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw sighting's key in the location dimension as it stands, or -100."""
-    return _member_keys(spark, data_dir, LOCATION)
+    return _keyed(spark, data_dir, LOCATION).select("id", "location", "location_key")
 
 
 LOOKUP_LOCATION_KEY_SQL = f"SELECT id, location, location_key FROM {_KEYED_ROWS}"
@@ -115,7 +115,8 @@ LOOKUP_LOCATION_KEY_SQL = f"SELECT id, location, location_key FROM {_KEYED_ROWS}
 def unresolved_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sightings whose day, plate or location the dimensions do not know yet."""
     keys = ("date_key", "plate_key", "location_key")
-    keyed = dimensions.with_keys(*read_tables(spark, data_dir, RAW_LOGS, CALENDAR, PLATES, LOCATIONS))
+    calendar = read_table(spark, data_dir, CALENDAR)
+    keyed = dimensions.with_date_key(_keyed(spark, data_dir, *DIMENSIONS), calendar)
     return dimensions.unresolved(keyed, *keys).select("id", "created_at", "plate", "location", *keys)
 
 
@@ -127,7 +128,7 @@ FROM {_KEYED_ROWS} WHERE -100 IN (date_key, plate_key, location_key)
 
 def new_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plates in the raw log that the dimension lacks, each with the id it first appears under."""
-    return dimensions.unseen_values(*read_tables(spark, data_dir, RAW_LOGS, PLATES), PLATE)
+    return _unseen(spark, data_dir, PLATE)
 
 
 NEW_PLATES_SQL = unseen("plate", "plate_number", "raw_logs")
@@ -135,7 +136,7 @@ NEW_PLATES_SQL = unseen("plate", "plate_number", "raw_logs")
 
 def new_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations in the raw log that the dimension lacks, each with the id it first appears under."""
-    return dimensions.unseen_values(*read_tables(spark, data_dir, RAW_LOGS, LOCATIONS), LOCATION)
+    return _unseen(spark, data_dir, LOCATION)
 
 
 NEW_LOCATIONS_SQL = unseen("location", "location_id", "raw_logs")
@@ -181,9 +182,18 @@ FROM ({GROW_LOCATION_DIMENSION_SQL}) g LEFT JOIN dim_location d ON d.location_ke
 """
 
 
-def _member_keys(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    keyed = dimensions.with_member_key(*read_tables(spark, data_dir, RAW_LOGS, dimension.table), dimension)
-    return keyed.select("id", dimension.source, dimension.key)
+def _keyed(spark: SparkSession, data_dir: str, *wanted: Dimension) -> DataFrame:
+    raw = keyed = read_table(spark, data_dir, RAW_LOGS)
+    for dimension in wanted:
+        members = read_table(spark, data_dir, dimension.table)
+        keys = dimensions.member_keys(dimensions.spellings_of(raw, dimension), members, dimension)
+        keyed = dimensions.with_member_key(keyed, keys, dimension)
+    return keyed
+
+
+def _unseen(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
+    raw, members = read_tables(spark, data_dir, RAW_LOGS, dimension.table)
+    return dimensions.unseen_values(dimensions.spellings_of(raw, dimension), members, dimension)
 
 
 def _grown(spark: SparkSession, data_dir: str, *growing: Dimension) -> Warehouse:

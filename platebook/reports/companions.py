@@ -11,6 +11,7 @@ from platebook.sources.scratch import checkpoint, materialize
 MEETING_SECONDS = 10
 MIN_MEETING_LOCATIONS = 2
 
+_CELL_SECONDS = 3 * MEETING_SECONDS
 _CELL = ["location_key", "cell"]
 
 
@@ -52,20 +53,20 @@ def travelling_together(sightings: DataFrame, min_days: int = 3, crowd: int = 20
 
 
 def _passes(sightings: DataFrame, min_days: int) -> DataFrame:
-    """The distinct sightings of plates that get about enough, each in its own cell and the one before.
+    """The distinct sightings of plates that get about enough, each in its cell of time.
 
-    Two sightings that are close enough to meet then always share a cell.
+    One near the end of a cell is repeated in the next, so two that are close enough to meet share a cell.
     """
     second = F.col("second")
     days_spanned = time_cell(F.max(second), DAY) - time_cell(F.min(second) - MEETING_SECONDS, DAY) + 1
     gets_about = (F.min("location_key") < F.max("location_key")) & (days_spanned >= min_days)
     travellers = sightings.groupBy("plate_key").agg(gets_about.alias("gets_about")).where("gets_about")
-    cell = time_cell(second, MEETING_SECONDS)
+    cells = F.sequence(time_cell(second, _CELL_SECONDS), time_cell(second + MEETING_SECONDS, _CELL_SECONDS))
     return (
         lookup(sightings, checkpoint(travellers.select("plate_key")), "plate_key", "left_semi")
         .select("plate_key", "location_key", "second")
         .distinct()
-        .withColumn("cell", F.explode(F.array(cell - 1, cell)))
+        .withColumn("cell", F.explode(cells))
     )
 
 
@@ -96,7 +97,7 @@ def _checked(postponed: DataFrame, passes: DataFrame, found: DataFrame) -> DataF
 
 
 def _as_partner(passes: DataFrame) -> DataFrame:
-    return passes.select(*_CELL, "plate_key", "second").toDF(*_CELL, "partner_key", "partner_second")
+    return passes.withColumnsRenamed({"plate_key": "partner_key", "second": "partner_second"})
 
 
 def _meetings(close: DataFrame) -> DataFrame:

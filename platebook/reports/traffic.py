@@ -42,17 +42,20 @@ def fiscal_rollup(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         "all": F.lit("all"),
     }
     grains = F.map_from_arrays(F.lit(list(periods)), F.array(*periods))
+    group = ("grain", "period", "location_key")
     return (
         active(facts)
         .join(calendar.withColumns(periods).select("date_key", *periods), "date_key")
         .groupBy(*periods, "location_key", "plate_key")
         .agg(F.count("*").alias("sightings"))
+        # With a plate's rows together, they are merged for all eight levels without being shuffled for each.
+        .repartition("plate_key")
         .select(F.explode(grains).alias("grain", "period"), "location_key", "plate_key", "sightings")
-        .groupingSets([("grain", "period", "location_key"), ("grain", "period")], "grain", "period", "location_key")
-        .agg(
-            F.sum("sightings").alias("sightings"),
-            F.count_distinct(F.nullif(F.col("plate_key"), F.lit(NO_MATCH))).alias("plates"),
-        )
+        .withColumn("location_key", F.explode(F.array("location_key", F.lit(None))))
+        .groupBy(*group, "plate_key")
+        .agg(F.sum("sightings").alias("sightings"))
+        .groupBy(*group)
+        .agg(F.sum("sightings").alias("sightings"), F.count_if(F.col("plate_key") != NO_MATCH).alias("plates"))
     )
 
 

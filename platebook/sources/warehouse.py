@@ -12,6 +12,7 @@ A warehouse takes one writer at a time. Published files are never changed or rem
 import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import lru_cache, reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,8 +23,8 @@ from platebook.schemas import CORE_TABLES, Table
 from platebook.sources.folders import Folder
 from platebook.sources.tables import empty_table, table_path
 
-_FOLDER = "_folder"
-_FOLDER_OF_FILE = r"([^/]+/write=[^/]+(/[^/]+)?)/[^/]+$"
+_FILE = "_file"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -37,7 +38,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root)
         self._version = 0
-        self._scans: dict[str, tuple[list[str], DataFrame]] = {}
+        # Folders never change, so Spark need not list the same ones twice.
+        self.scan = lru_cache(maxsize=32)(self._scan)
 
     @classmethod
     def adopt(
@@ -56,10 +58,9 @@ class Warehouse:
             change.folders.update({table.name: [table_path(source_uri, table)] for table in tables})
         return warehouse
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as last published."""
-        _, state = self.latest()
-        return self.scan(table, state["folders"].get(table.name, [])).drop(_FOLDER)
+    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+        """A table as last published. See :meth:`Change.read`."""
+        return Change(self).read(table, partitions)
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -77,45 +78,37 @@ class Warehouse:
 
         They can be reclaimed once no job is running and no reader holds an older version.
         """
-        _, state = self.latest()
-        used = {folder for folders in state["folders"].values() for folder in folders}
-        used |= {folder.rpartition("/")[0] for folder in used}
-        writes = self.root.find("*/write=*")
-        partitions = [name for name in self.root.find("*/write=*/*=*") if name.rpartition("/")[0] in used]
-        return [f"{self.root.uri}/{name}" for name in writes + partitions if name not in used]
+        used = {folder for folders in Change(self).folders.values() for folder in folders}
+        used |= {_parent(folder) for folder in used}
+        partitions = [name for name in self.root.find("*/write=*/*=*") if _parent(name) in used]
+        names = self.root.find("*/write=*") + partitions
+        return [f"{self.root.uri}/{name}" for name in names if name not in used]
 
     def latest(self) -> tuple[int, dict]:
         """The newest version's number and content. Numbers have no gaps, so no listing is needed."""
-        step = 1
+        version, step = self._version, 1
         while step:
-            if self.root.has(_version_file(self._version + step)):
-                self._version += step
-                step *= 2
+            if self.root.has(_version_file(version + step)):
+                version, step = version + step, step * 2
             else:
                 step //= 2
-        if not self._version:
+        self._version = version
+        if not version:
             return 0, {"folders": {}, "notes": {}}
-        return self._version, json.loads(self.root.read_text(_version_file(self._version)))
+        return version, json.loads(self.root.read_text(_version_file(version)))
 
-    def scan(self, table: Table, folders: list[str]) -> DataFrame:
-        """The rows in some of a table's folders, each with the folder it lies in."""
-        scanned, rows = self._scans.get(table.name, (None, None))
-        if scanned == folders:
-            return rows
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
+        """The rows in some of a table's folders, each with its file or, if adopted, its source."""
         parts = [
-            self.spark.read.schema(table.schema).parquet(folder).withColumn(_FOLDER, F.lit(folder))
+            self.spark.read.schema(table.schema).parquet(folder).withColumn(_FILE, F.lit(f"{folder}/"))
             for folder in folders
             if not _is_own(table, folder)
         ]
         if own := [f"{self.root.uri}/{folder}" for folder in folders if _is_own(table, folder)]:
             reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root.uri}/{table.name}")
-            folder_of_row = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
-            parts.append(reader.parquet(*own).select(*table.columns, folder_of_row.alias(_FOLDER)))
-        rows = parts.pop() if parts else empty_table(self.spark, table).withColumn(_FOLDER, F.lit(""))
-        for part in parts:
-            rows = rows.unionByName(part)
-        self._scans[table.name] = (list(folders), rows)
-        return rows
+            parts.append(reader.parquet(*own).withColumn(_FILE, F.col("_metadata.file_path")))
+        parts = parts or [empty_table(self.spark, table).withColumn(_FILE, F.lit(""))]
+        return reduce(DataFrame.union, (part.select(*table.columns, _FILE) for part in parts))
 
 
 class Change:
@@ -129,16 +122,15 @@ class Change:
         self._warehouse = warehouse
         self._start_from_latest()
 
-    def _start_from_latest(self) -> None:
-        self._version, state = self._warehouse.latest()
-        self._published = json.dumps(state)
-        self._unpublished: list[str] = []
-        self.folders: dict[str, list[str]] = state["folders"]
-        self.notes: dict[str, int | None] = state["notes"]
+    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+        """A table with this change's writes so far.
 
-    def read(self, table: Table) -> DataFrame:
-        """A table with this change's writes so far."""
-        return self._warehouse.scan(table, self.folders.get(table.name, [])).drop(_FOLDER)
+        ``partitions`` is a filter on the partition column alone. Other partitions are not even listed.
+        """
+        if partitions is None:
+            return self._warehouse.scan(table, *self._folders_of(table)).drop(_FILE)
+        folders = self._adopted(table) + self._partition_folders(table, partitions)
+        return self._warehouse.scan(table, *folders).where(partitions).drop(_FILE)
 
     def highest(self, table: Table) -> int | None:
         """The highest value that a table's identity column has ever held. It is scanned for only once."""
@@ -149,31 +141,24 @@ class Change:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self.folders[table.name] = self.folders.get(table.name, []) + self._write(table, rows)
+        self._swap(table, [], rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
-        self.folders[table.name] = self._write(table, rows)
+        self._swap(table, self._folders_of(table), rows)
 
     def delete(self, table: Table, where: Column) -> int:
         """Remove the rows for which ``where`` is true, and count them."""
-        return self.replace(table, where, None)
+        return self._replace_in(table, self._folders_of(table), where, None)
 
-    def replace(self, table: Table, where: Column, rows: DataFrame | None) -> int:
-        """Put ``rows`` in the place of those for which ``where`` is true, and count the rows removed.
+    def replace(self, table: Table, where: Column, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those for which ``where`` is true."""
+        self._replace_in(table, self._folders_of(table), where, rows)
 
-        Only folders that hold such a row are touched; their other rows are written anew.
-        """
-        folders = self.folders.get(table.name, [])
-        hits = self._warehouse.scan(table, folders).where(where).groupBy(_FOLDER).count().collect()
-        touched = {unquote(folder) if _is_own(table, folder) else folder for folder, _ in hits}
-        if touched:
-            others = self._warehouse.scan(table, sorted(touched)).where(~where.eqNullSafe(True)).drop(_FOLDER)
-            rows = others if rows is None else others.unionByName(table.conform(rows))
-        if rows is not None:
-            untouched = [folder for folder in folders if folder not in touched]
-            self.folders[table.name] = untouched + self._write(table, rows)
-        return sum(count for _, count in hits)
+    def replace_partitions(self, table: Table, partitions: Column, rows: DataFrame) -> None:
+        """Like :meth:`replace` for a filter on the partition column alone. The old rows are not read."""
+        self._swap(table, self._partition_folders(table, partitions), None)
+        self._replace_in(table, self._adopted(table), partitions, rows)
 
     def publish(self) -> None:
         """Show the writes so far to every reader at once. The change can then carry on."""
@@ -195,10 +180,56 @@ class Change:
             self._warehouse.root.remove(folder)
         self._start_from_latest()
 
+    def _start_from_latest(self) -> None:
+        self._version, state = self._warehouse.latest()
+        self._published = json.dumps(state)
+        self._unpublished: list[str] = []
+        self.folders: dict[str, list[str]] = state["folders"]
+        self.notes: dict[str, int | None] = state["notes"]
+
+    def _folders_of(self, table: Table) -> list[str]:
+        return self.folders.get(table.name, [])
+
+    def _adopted(self, table: Table) -> list[str]:
+        return [folder for folder in self._folders_of(table) if not _is_own(table, folder)]
+
+    def _partition_folders(self, table: Table, partitions: Column) -> list[str]:
+        """The warehouse's own folders whose partition value passes a filter."""
+        own = [folder for folder in self._folders_of(table) if _is_own(table, folder)]
+        if not own:
+            return []
+        values = json.dumps({folder: unquote(folder.rpartition("=")[2]) for folder in own})
+        listed = self.spark.tvf.explode(F.from_json(F.lit(values), "map<string,string>"))
+        value = F.nullif("value", F.lit(_NULL_PARTITION)).cast(table.schema[table.partition_by].dataType)
+        return [row.key for row in listed.withColumn(table.partition_by, value).where(partitions).collect()]
+
+    def _replace_in(self, table: Table, folders: list[str], where: Column, rows: DataFrame | None) -> int:
+        """Only the folders that hold a matching row are touched; their other rows are written anew."""
+        hits = self._matches_per_folder(table, folders, where) if folders else {}
+        if hits:
+            others = self._warehouse.scan(table, *sorted(hits)).where(~where.eqNullSafe(True)).drop(_FILE)
+            rows = others if rows is None else others.union(table.conform(rows))
+        self._swap(table, hits, rows)
+        return sum(hits.values())
+
+    def _matches_per_folder(self, table: Table, folders: list[str], where: Column) -> dict[str, int]:
+        per_file = self._warehouse.scan(table, *folders).where(where).groupBy(_FILE).count()
+        per_folder = per_file.groupBy(F.regexp_replace(_FILE, "/[^/]*$", "")).sum("count").collect()
+        depth = 3 if table.partition_by else 2
+        return {
+            uri if uri in folders else "/".join(unquote(uri).split("/")[-depth:]): count
+            for uri, count in per_folder
+        }
+
+    def _swap(self, table: Table, old_folders: Iterable[str], rows: DataFrame | None) -> None:
+        added = [] if rows is None else self._write(table, rows)
+        dropped = set(old_folders)
+        if added or dropped:
+            self.folders[table.name] = [name for name in self._folders_of(table) if name not in dropped] + added
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows in the table's layout and return the new folders that hold any."""
+        """Write rows in the table's layout and return the new folders."""
         folder = f"{table.name}/write=w{uuid4().hex}"
-        path = f"{self._warehouse.root.uri}/{folder}"
         self._unpublished.append(folder)
         partition = [table.partition_by] if table.partition_by else []
         rows = table.conform(rows)
@@ -207,10 +238,10 @@ class Change:
             rows = rows.hint("rebalance", *partition)
         if order := [*partition, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*partition).parquet(path)
+        rows.write.partitionBy(*partition).parquet(f"{self._warehouse.root.uri}/{folder}")
         if table.identity:
             before = self.highest(table)
-            written = self.spark.read.schema(table.schema).parquet(path).agg(F.max(table.identity)).first()[0]
+            written = self._warehouse.scan(table, folder).agg(F.max(table.identity)).first()[0]
             if written is None:
                 return []
             self.notes[f"highest {table.name}"] = written if before is None else max(before, written)
@@ -221,6 +252,10 @@ def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
+def _parent(folder: str) -> str:
+    return folder.rpartition("/")[0]
+
+
 def _is_own(table: Table, folder: str) -> bool:
     """Whether a listed folder lies in the warehouse, as opposed to an adopted source."""
     return folder.startswith(f"{table.name}/")

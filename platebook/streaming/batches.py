@@ -74,9 +74,9 @@ def add_up(change: Change, table: Table, rows: DataFrame, amounts: Sequence[str]
     rows = checkpoint(rows.select(*keys, *amounts))
     partitions = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
     is_touched = F.col(table.partition_by).isin(partitions)
-    stored = change.read(table).where(is_touched).select(*rows.columns)
+    stored = change.read(table, is_touched).select(*rows.columns)
     totals = stored.union(rows).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    change.replace(table, is_touched, totals.withColumns(stamps))
+    change.replace_partitions(table, is_touched, totals.withColumns(stamps))
 
 
 def upsert(change: Change, table: Table, rows: DataFrame, key: str) -> None:
