@@ -13,7 +13,8 @@ from platebook.sources.tables import read_table, read_tables
 _NEIGHBOURS = f"""readings AS (
     SELECT {folded("plate")} AS plate, count(*) AS sightings FROM raw_logs WHERE {folded("plate")} <> '' GROUP BY 1
 ), shortened AS (
-    SELECT *, unnest([plate[:cut] || plate[cut + 2:] FOR cut IN range(length(plate) + 1)]) AS rest FROM readings
+    SELECT DISTINCT *, unnest([plate[:cut] || plate[cut + 2:] FOR cut IN range(length(plate) + 1)]) AS rest
+    FROM readings
 ), neighbours AS (
     SELECT DISTINCT a.plate, a.sightings, b.plate AS other, b.sightings AS other_sightings
     FROM shortened a JOIN shortened b USING (rest) WHERE levenshtein(a.plate, b.plate) = 1

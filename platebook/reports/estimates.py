@@ -11,7 +11,7 @@ from platebook.reports.vehicles import REPEAT_READ_SECONDS, VISITOR
 from platebook.sources.scratch import checkpoint
 
 SKETCH_BITS = 14
-"""A HyperLogLog sketch of 2^14 registers takes about 8 KB and has a standard error of 0.8%."""
+"""A HyperLogLog sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%."""
 
 _RETURN_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 

@@ -27,16 +27,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files stored as ``<folder>/<capture_id>/<seq>.<ext>``, undecoded. Other names are no uploads.
-
-    Spark's file source skips files of length zero.
-    """
+    """The files stored as ``<folder>/<capture_id>/<seq>.<ext>``, undecoded. Other names are no uploads."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    uploads = files.where(F.col("path").rlike(_UPLOAD_NAME)).select(
-        F.regexp_extract("path", _UPLOAD_NAME, 0).alias("path"),
-        F.regexp_extract("path", _UPLOAD_NAME, 1).alias("capture_id"),
-        F.regexp_extract("path", _UPLOAD_NAME, 2).alias("seq"),
-        F.col("modificationTime").alias("uploaded_at"),
-        "content",
+    filled = files.select("_metadata.file_path", F.col("modificationTime").alias("uploaded_at"), "content")
+    # Spark lists files of length zero but gives them no row, and an empty upload still counts.
+    listed = spark.createDataFrame(list(zip(files.inputFiles())), "file_path string")
+    empty = listed.join(filled, "file_path", "left_anti").withColumn("content", F.lit(b""))
+    name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    parts = ("path", "capture_id", "seq")
+    return CAPTURE_FILES.conform(
+        filled.unionByName(empty, allowMissingColumns=True)
+        .where(name.rlike(_UPLOAD_NAME))
+        .withColumns({part: F.regexp_extract(name, _UPLOAD_NAME, group) for group, part in enumerate(parts)})
     )
-    return CAPTURE_FILES.conform(uploads)
