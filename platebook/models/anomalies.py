@@ -25,33 +25,50 @@ BUSY_DAY = 5
 def find_anomalies(facts: DataFrame, calendar: DataFrame, min_score: float = 6.0) -> DataFrame:
     """One row per ``surge`` or ``drop``, from ``started_at`` until before ``ended_at``.
 
-    ``score`` says, in standard deviations of a Poisson count, how far the episode's ``sightings`` are from
-    the ``expected``. Days missing from the calendar are not judged, and a fact loaded twice counts once.
+    ``score`` says, in standard deviations, how far the episode's ``sightings`` are from the ``expected``.
+    Days missing from the calendar are not judged, and a fact loaded twice counts once.
     """
+    episodes = checkpoint(_episodes(_with_expected(_location_days(facts, calendar))))
     sightings, expected = F.col("sightings"), F.col("expected")
-    kind = F.when(sightings >= SURGE_RATIO * expected, "surge").when(sightings <= DROP_RATIO * expected, "drop")
-    in_order = Window.partitionBy("location_key").orderBy("hour")
     deviance = 2 * (sightings * F.log(F.greatest(sightings, F.lit(1)) / expected) - sightings + expected)
+    score = F.round(F.sqrt(deviance / _dispersion(episodes)), 2)
+    return episodes.where(F.col("kind").isNotNull() & (score >= min_score)).select(
+        "location_key",
+        "kind",
+        from_second(F.col("first_hour") * HOUR).alias("started_at"),
+        from_second((F.col("last_hour") + 1) * HOUR).alias("ended_at"),
+        "sightings",
+        F.round(expected, 2).alias("expected"),
+        score.alias("score"),
+    )
+
+
+def _episodes(hours: DataFrame) -> DataFrame:
+    """The runs of hours of one ``kind``: far above the expected, far below it, or neither (null)."""
+    sightings, expected = F.col("sightings"), F.col("expected")
+    ratio = sightings / expected
+    in_order = Window.partitionBy("location_key").orderBy("hour")
     return (
-        _with_expected(_location_days(facts, calendar))
-        .withColumn("kind", kind)
+        hours.withColumn("kind", F.when(ratio >= SURGE_RATIO, "surge").when(ratio <= DROP_RATIO, "drop"))
         .withColumn("is_turn", ~F.col("kind").eqNullSafe(F.lag("kind").over(in_order)))
         .withColumn("episode", F.count_if("is_turn").over(in_order))
-        .where(F.col("kind").isNotNull())
         .groupBy("location_key", "kind", "episode")
         .agg(
-            from_second(F.min("hour") * HOUR).alias("started_at"),
-            from_second((F.max("hour") + 1) * HOUR).alias("ended_at"),
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
             F.sum(sightings).alias("sightings"),
             F.sum(expected).alias("expected"),
+            F.sum((sightings - expected) ** 2).alias("squared_error"),
         )
-        .withColumn("score", F.round(F.sqrt(deviance), 2))
-        .withColumn("expected", F.round(expected, 2))
-        .where(F.col("score") >= min_score)
-        .drop("episode")
     )
 
 
+def _dispersion(episodes: DataFrame) -> float:
+    """How much more a typical camera's hours vary than Poisson counts would, as vehicles come in bunches."""
+    ratios = episodes.groupBy("location_key").agg((F.sum("squared_error") / F.sum("expected")).alias("ratio"))
+    return max(ratios.agg(F.median("ratio")).first()[0] or 1.0, 1.0)
+
+
 def _location_days(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each location's ``hourly`` counts on every calendar day from its first to the network's last."""
     hour = time_cell(to_second(F.col("captured_at")), HOUR)

@@ -1,13 +1,13 @@
 """Daily sightings per location, some days ahead.
 
-A forecast is the whole network's volume, from its growth and weekly rhythm, times the location's share of
-it on that weekday. Growth and rhythm are medians and shares leave out unusual days, so holidays, surges
-and outages in the history do not carry over.
+The network's growth and weekly rhythm give each day a relative volume, and a forecast is that volume times
+the location's own rate on that weekday. Growth and rhythm are medians and rates leave out unusual days, so
+holidays, surges, outages and closed cameras in the history do not carry over.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platebook.operators.facts import active
@@ -21,6 +21,12 @@ WEEKDAY_PRIOR = 100
 OUTAGE_SIGHTINGS = 20
 """A camera is taken to be down when it has missed this many expected sightings in a row."""
 
+UNUSUAL_DAY_RATIO = 1.4
+"""A day on which the whole network is this many times above or below its course is not learned from."""
+
+# Volumes are whole numbers on this scale, so their sums do not depend on the order of adding.
+_VOLUME_SCALE = 1_000_000
+
 
 def forecast_traffic(facts: DataFrame, first_day: date, horizon_days: int = 14) -> DataFrame:
     """Learn from the facts before ``first_day`` and forecast from that day on.
@@ -51,65 +57,90 @@ def forecast_traffic(facts: DataFrame, first_day: date, horizon_days: int = 14)
 def _forecasts(training: DataFrame, horizon_days: int) -> DataFrame:
     recent = training.where(F.col("day") >= -HISTORY_DAYS)
     network = checkpoint(_with_weekday(recent.groupBy("day").agg(F.sum("sightings").alias("total"))))
+    volume = _volume(network, _growth(recent))
+    course = network.agg(F.median(F.col("total") / volume)).scalar()
+    is_normal = (F.col("total") / volume / course).between(1 / UNUSUAL_DAY_RATIO, UNUSUAL_DAY_RATIO)
     lives = training.groupBy("location_key").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     history = checkpoint(
         lives.withColumn("day", F.explode(F.sequence(F.greatest("first", F.lit(-HISTORY_DAYS)), F.lit(-1))))
-        .join(network, "day")
+        .join(network.where(is_normal).withColumn("volume", volume), "day")
         .join(recent, ["location_key", "day"], "left")
         .fillna({"sightings": 0})
     )
     # A camera that is down is expected to stay down for as long again.
     is_down = (F.col("missed") > OUTAGE_SIGHTINGS) & (F.col("day") < -1 - F.col("last"))
-    forecast = F.when(is_down, 0.0).otherwise(F.round(F.col("share") * F.col("volume"), 4))
+    forecast = F.when(is_down, 0.0).otherwise(F.round(F.col("rate") * volume, 4))
     return (
         _with_weekday(lives.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1)))))
-        .join(_shares(history), ["location_key", "weekday"], "left")
-        .join(_network_trend(network), "weekday", "left")
-        .withColumn("volume", F.exp(F.col("level") + F.col("growth") * F.col("day")))
+        .join(_rates(history), ["location_key", "weekday"], "left")
         .select("location_key", "day", "weekday", forecast.alias("forecast"))
     )
 
 
-def _network_trend(network: DataFrame) -> DataFrame:
-    """Per weekday, the ``level`` at day 0 and daily ``growth`` of the logarithm of the network's volume."""
-    lag = HISTORY_DAYS // 2
-    earlier = network.select((F.col("day") + lag).alias("day"), F.col("total").alias("earlier"))
-    daily_growth = F.log(F.col("total") / F.col("earlier")) / lag
-    growth = network.join(earlier, "day").agg(F.median(daily_growth)).first()[0] or 0.0
-    level = F.median(F.log("total") - growth * F.col("day"))
-    return network.groupBy("weekday").agg(level.alias("level"), F.lit(growth).alias("growth"))
+def _growth(recent: DataFrame) -> float:
+    """The daily growth in the logarithm of traffic.
+
+    Each camera is compared only with itself, by the median slope between weeks one to three months apart.
+    The cameras then count by their usual size.
+    """
+    weeks = recent.groupBy("location_key", F.floor(F.col("day") / 7).alias("week")).sum("sightings")
+    later, earlier = (weeks.toDF("location_key", "week", name) for name in ("later", "earlier"))
+    slope = F.log(F.col("later") / F.col("earlier")) / (7 * F.col("lag"))
+    cameras = (
+        earlier.withColumn("lag", F.explode(F.sequence(F.lit(4), F.lit(12))))
+        .withColumn("week", F.col("week") + F.col("lag"))
+        .join(later, ["location_key", "week"])
+        .groupBy("location_key")
+        .agg(F.median(slope).alias("slope"), F.median("later").cast("long").alias("size"))
+    )
+    return cameras.agg(F.percentile("slope", 0.5, F.col("size"))).first()[0] or 0.0
+
+
+def _volume(network: DataFrame, growth: float) -> Column:
+    """The relative volume of a ``day`` and its ``weekday``."""
+    trend = F.exp(growth * F.col("day"))
+    level = F.col("total") / trend
+    relative = level / F.avg(level).over(Window.partitionBy(F.floor(F.col("day") / 7)))
+    rhythm = dict(network.withColumn("relative", relative).groupBy("weekday").agg(F.median("relative")).collect())
+    factor = F.lit([round(rhythm.get(weekday, 1.0), 6) for weekday in range(7)])[F.col("weekday")]
+    return F.floor(_VOLUME_SCALE * factor * trend) + 1
 
 
-def _shares(history: DataFrame) -> DataFrame:
-    """Per location and weekday, its ``share`` of the network, and the sightings ``missed`` since its last."""
-    rough_shares = (
+def _rates(history: DataFrame) -> DataFrame:
+    """Per location and weekday, its sightings per unit of volume, and those ``missed`` since its last."""
+    rough_rates = (
         history.where(F.col("day") <= F.col("last"))
         .groupBy("location_key", F.floor(F.col("day") / 7))
-        .agg((F.sum("sightings") / F.sum("total")).alias("share"))
+        .agg((F.sum("sightings") / F.sum("volume")).alias("rate"))
         .groupBy("location_key")
-        .agg(F.median("share").alias("rough_share"))
+        .agg(F.median("rate").alias("rough_rate"))
     )
     # On a square-root scale, counting noise is the same at any volume; the second term allows for rhythm.
-    expected = F.sqrt(F.col("rough_share") * F.col("total"))
+    expected = F.sqrt(F.col("rough_rate") * F.col("volume"))
     is_usual = F.abs(F.sqrt("sightings") - expected) < 2.5 + 0.2 * expected
     by_location = Window.partitionBy("location_key")
-    overall = F.try_divide(F.sum("sightings").over(by_location), F.sum("total").over(by_location))
-    lift = (F.col("sightings") + WEEKDAY_PRIOR) / (overall * F.col("total") + WEEKDAY_PRIOR)
+    overall = F.try_divide(F.sum("sightings").over(by_location), F.sum("volume").over(by_location))
+    lift = (F.col("sightings") + WEEKDAY_PRIOR) / (overall * F.col("volume") + WEEKDAY_PRIOR)
     return (
-        history.join(rough_shares, "location_key")
-        .groupBy("location_key", "rough_share", "weekday")
+        history.join(rough_rates, "location_key")
+        .groupBy("location_key", "rough_rate", "weekday")
         .agg(
-            *(F.sum(F.when(is_usual, F.col(name)).otherwise(0)).alias(name) for name in ("sightings", "total")),
-            F.sum(F.when(F.col("day") > F.col("last"), F.col("total")).otherwise(0)).alias("total_since"),
+            _sum_where(is_usual, "sightings").alias("sightings"),
+            _sum_where(is_usual, "volume").alias("volume"),
+            _sum_where(F.col("day") > F.col("last"), "volume").alias("volume_since"),
         )
         .select(
             "location_key",
             "weekday",
-            (overall * lift).alias("share"),
-            (F.col("rough_share") * F.sum("total_since").over(by_location)).alias("missed"),
+            (overall * lift).alias("rate"),
+            (F.col("rough_rate") * F.sum("volume_since").over(by_location)).alias("missed"),
         )
     )
 
 
+def _sum_where(condition: Column, name: str) -> Column:
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+
 def _with_weekday(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weekday", F.pmod("day", F.lit(7)))

@@ -14,7 +14,7 @@ from platebook.operators.facts import active, identified_sightings
 from platebook.operators.joins import lookup
 from platebook.operators.numbering import number_rows
 from platebook.operators.sequences import with_previous
-from platebook.reports.journeys import TRIP_GAP_SECONDS, link_medians, moves
+from platebook.reports.journeys import LINK, TRIP_GAP_SECONDS, link_medians
 from platebook.schemas import NO_MATCH
 from platebook.sources.scratch import checkpoint, materialize
 
@@ -85,7 +85,9 @@ def _holes(sightings: DataFrame) -> DataFrame:
     (``direction`` 1) or before it (-1). Inside a trip it then has ``onward_usual`` seconds to be seen again
     at ``onward_second``. ``prior`` weighs the detour against what was observed.
     """
-    links = link_medians(moves(sightings))
+    steps = materialize(_with_neighbour(sightings, 1).where(~F.col("seen_key").eqNullSafe(F.col("onward_key"))))
+    moves = steps.select("seen_key", "onward_key", F.col("onward_second") - F.col("second")).dropna()
+    links = link_medians(moves.toDF(*LINK, "seconds"))
     for name, end in (("share_out", "from_key"), ("share_in", "to_key")):
         links = links.withColumn(name, F.col("moves") / F.sum("moves").over(Window.partitionBy(end)))
     links = materialize(links)
@@ -94,11 +96,8 @@ def _holes(sightings: DataFrame) -> DataFrame:
     behind = roads.select("to_key", "from_key", "median_seconds", "share_in")
     leg = ("seen_key", "location_key", "usual", "prior")
 
-    before_trips = _with_neighbour(sightings, -1).where(F.col("onward_key").isNull())
-    after_sightings = _with_neighbour(sightings, 1).where(~F.col("seen_key").eqNullSafe(F.col("onward_key")))
-    holes = before_trips.join(behind.toDF(*leg), "seen_key").unionByName(
-        after_sightings.join(ahead.toDF(*leg), "seen_key")
-    )
+    starts = _with_neighbour(sightings, -1).where(F.col("onward_key").isNull())
+    holes = starts.join(behind.toDF(*leg), "seen_key").union(steps.join(ahead.toDF(*leg), "seen_key"))
     onward = ahead.toDF("location_key", "onward_key", "onward_usual", "onward_share")
     direct = links.select("from_key", "to_key", "share_out").toDF("seen_key", "onward_key", "direct_share")
     detour = F.coalesce(F.col("onward_share") / F.col("direct_share"), F.lit(1.0))

@@ -1,8 +1,9 @@
 """Every job and report as a ready-to-run function of ``(spark, data_dir)``.
 
-``data_dir`` holds a snapshot of the tables as ``<name>.parquet`` and is only read: a job that changes
-tables does so in a fresh warehouse under the shared folder, and returns what it stored. Dates and other
-choices are keyword arguments, with defaults that suit a snapshot whose loads stopped on 2 August 2024.
+``data_dir`` is a snapshot of the tables, either as ``<name>.parquet`` or as a warehouse, and is only read:
+a job that changes tables does so in a copy under the shared folder, and returns what it stored there.
+Dates and other choices are keyword arguments, with defaults that suit a snapshot whose loads stopped on
+2 August 2024.
 
 Where SQL can state a query's result, the statement follows the function as ``<NAME>_SQL``, in DuckDB's
 dialect. It is an independent specification that the tests hold the Spark job against.

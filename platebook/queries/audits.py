@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platebook.queries.snapshot import read_table, read_tables
 from platebook.queries.sql_parts import MARK, folded
 from platebook.reports import audits
 from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, LOCATIONS, MONTHLY, PLATES, RAW_LOGS
-from platebook.sources.tables import read_table, read_tables
 
 
 def raw_log_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,8 @@ from platebook.operators import days
 from platebook.operators.days import DateWindow
 from platebook.operators.facts import active_in_window
 from platebook.plans.days import extend_calendar
-from platebook.queries.snapshot import BACKFILL, LAST_LOAD, working_copy
+from platebook.queries.snapshot import BACKFILL, LAST_LOAD, read_table, read_tables, working_copy
 from platebook.schemas import CALENDAR, FACTS, RAW_LOGS
-from platebook.sources.tables import read_table, read_tables
 
 _RAW_DAYS = "SELECT id, created_at::DATE AS day FROM raw_logs"
 _RAW_SPAN = f"SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM ({_RAW_DAYS})"

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platebook.plans.sketches import PLATE_SKETCHES, refresh_sketches
-from platebook.queries.snapshot import read_sightings, working_copy
+from platebook.queries.snapshot import read_sightings, read_table, working_copy
 from platebook.reports import companions, estimates
 from platebook.schemas import FACTS, RAW_LOGS
-from platebook.sources.tables import read_table
 
 
 def approx_distinct_plates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from platebook.functions.clock import DEFAULT_ZONE, Clock, local_time
 from platebook.operators.captures import as_sightings
 from platebook.plans import ingest
-from platebook.queries.snapshot import LAST_CAPTURE, LAST_LINE, working_copy
+from platebook.queries.snapshot import LAST_CAPTURE, LAST_LINE, read_table, read_tables, working_copy
 from platebook.queries.sql_parts import MARK, arrival
 from platebook.schemas import CAPTURE_FILES, CAPTURE_LINES, CAPTURES, LEDGER, RAW_LOGS
-from platebook.sources.tables import read_table, read_tables
 
 REQUESTS = f"""requests AS (
     SELECT capture_id, plate, location, area, {arrival("received_at", "2025-01-12 23:59:59")} AS created_at,

@@ -8,10 +8,9 @@ from platebook.operators.dimensions import DIMENSIONS, LOCATION, PLATE, Dimensio
 from platebook.operators.facts import active, raw_rows_in_range, with_member_labels
 from platebook.plans import load
 from platebook.plans.runs import written_by
-from platebook.queries.snapshot import working_copy
+from platebook.queries.snapshot import read_table, read_tables, working_copy
 from platebook.queries.sql_parts import PENDING_ROWS, date_key_of, folded, grown, loaded, unseen
 from platebook.schemas import CALENDAR, CORE_TABLES, FACTS, LEDGER, LOCATIONS, PLATES, RAW_LOGS
-from platebook.sources.tables import read_table, read_tables
 from platebook.sources.warehouse import Warehouse
 
 _KEYED_ROWS = f"""(

@@ -11,9 +11,8 @@ from platebook.models.next_location import backtest_next_locations
 from platebook.models.plate_return import score_returns
 from platebook.models.travel_time import backtest_travel_times
 from platebook.models.unread_plates import suggest_plates
-from platebook.queries.snapshot import read_sightings
+from platebook.queries.snapshot import read_sightings, read_table, read_tables
 from platebook.schemas import CALENDAR, FACTS, PLATES
-from platebook.sources.tables import read_table, read_tables
 
 _CUTOFF = datetime(2024, 7, 1)
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from platebook.operators import ledger
+from platebook.queries.snapshot import read_table, read_tables
 from platebook.queries.sql_parts import MARK, PENDING_ROWS
 from platebook.reports import runs
 from platebook.schemas import CALENDAR, FACTS, LEDGER, RAW_LOGS, STAMPED_TABLES
-from platebook.sources.tables import read_table, read_tables
 
 
 def next_id_range(spark: SparkSession, data_dir: str) -> DataFrame:

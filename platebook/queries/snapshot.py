@@ -9,7 +9,7 @@ from platebook.operators.days import DateWindow
 from platebook.operators.facts import identified_sightings
 from platebook.schemas import FACTS, PLATES, Table
 from platebook.sources.scratch import new_folder
-from platebook.sources.tables import read_tables
+from platebook.sources.tables import read_plain_table
 from platebook.sources.warehouse import Warehouse
 
 LAST_LOAD = Clock(datetime(2024, 8, 2, 23, 59, 59))
@@ -25,9 +25,27 @@ BACKFILL = DateWindow(date(2024, 1, 15), date(2024, 6, 30))
 """The range that queries about an explicit range of days use."""
 
 
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of the snapshot, which is a folder of plain Parquet tables or a warehouse."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.read(table) if warehouse.exists() else read_plain_table(spark, data_dir, table)
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Several tables of the snapshot, in the order given."""
+    return [read_table(spark, data_dir, table) for table in tables]
+
+
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A fresh warehouse that starts with the given tables of the snapshot. All others start empty."""
-    return Warehouse.adopt(spark, new_folder(spark, "warehouse"), data_dir, tables)
+    root, original = new_folder(spark, "warehouse"), Warehouse(spark, data_dir)
+    if not original.exists():
+        return Warehouse.adopt(spark, root, data_dir, tables)
+    copy = Warehouse(spark, root)
+    with copy.change() as change:
+        for table in tables:
+            change.append(table, original.read(table))
+    return copy
 
 
 def read_sightings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from platebook.functions.clock import Clock
 from platebook.operators.summaries import DAILY_GROUP, by_grain
 from platebook.plans.ingest import recorded_requests
 from platebook.queries.load import labelled
-from platebook.queries.snapshot import LAST_CAPTURE, working_copy
+from platebook.queries.snapshot import LAST_CAPTURE, read_table, working_copy
 from platebook.queries.sql_parts import folded
 from platebook.schemas import (
     CALENDAR,
@@ -24,7 +24,6 @@ from platebook.schemas import (
     RAW_LOGS,
     Table,
 )
-from platebook.sources.tables import read_table
 from platebook.streaming import counts, ingest, load, plates
 from platebook.streaming.replay import in_deliveries, replay
 

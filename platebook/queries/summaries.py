@@ -14,11 +14,10 @@ from platebook.plans.cycle import run_cycle
 from platebook.plans.runs import Run, written_by
 from platebook.queries.days import extended_calendar
 from platebook.queries.ingest import REQUESTS
-from platebook.queries.snapshot import BACKFILL, LAST_CAPTURE, LAST_LOAD, working_copy
+from platebook.queries.snapshot import BACKFILL, LAST_CAPTURE, LAST_LOAD, read_table, read_tables, working_copy
 from platebook.queries.sql_parts import NEXT_RUN_ID, PENDING_ROWS, folded, loaded
 from platebook.schemas import CALENDAR, CAPTURE_FILES, CAPTURES, CORE_TABLES, DAILY, FACTS, MONTHLY, PLATES, RAW_LOGS
 from platebook.sources.scratch import checkpoint
-from platebook.sources.tables import read_table, read_tables
 
 _STAMPS = ("dt_last_changed", "process_id", "is_active")
 _NEW_STAMPS = f"TIMESTAMP '2024-08-02 23:59:59' AS dt_last_changed, {NEXT_RUN_ID} AS process_id, true AS is_active"

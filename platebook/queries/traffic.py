@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platebook.queries.snapshot import read_table, read_tables
 from platebook.queries.sql_parts import PLACED_FACTS
 from platebook.reports import traffic
 from platebook.schemas import CALENDAR, FACTS
-from platebook.sources.tables import read_table, read_tables
 
 
 def location_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

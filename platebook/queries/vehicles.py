@@ -4,11 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platebook.queries.snapshot import read_sightings
+from platebook.queries.snapshot import read_sightings, read_table, read_tables
 from platebook.queries.sql_parts import SIGHTINGS, folded
 from platebook.reports import misreads, vehicles
 from platebook.schemas import FACTS, LOCATIONS, PLATES, RAW_LOGS
-from platebook.sources.tables import read_table, read_tables
 
 _NEIGHBOURS = f"""readings AS (
     SELECT {folded("plate")} AS plate, count(*) AS sightings FROM raw_logs WHERE {folded("plate")} <> '' GROUP BY 1

@@ -29,14 +29,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The files stored as ``<folder>/<capture_id>/<seq>.<ext>``, undecoded. Other names are no uploads."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = files.select("_metadata.file_path", F.col("modificationTime").alias("uploaded_at"), "content")
+    filled = _with_upload_name(files.select("_metadata.file_path", "modificationTime", "content"))
     # Spark lists files of length zero but gives them no row, and an empty upload still counts.
-    listed = spark.createDataFrame(list(zip(files.inputFiles())), "file_path string")
-    empty = listed.join(filled, "file_path", "left_anti").withColumn("content", F.lit(b""))
+    listed = _with_upload_name(spark.createDataFrame(list(zip(files.inputFiles())), "file_path string"))
+    empty = listed.join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
+    uploads = filled.unionByName(empty, allowMissingColumns=True)
+    return CAPTURE_FILES.conform(uploads.withColumnRenamed("modificationTime", "uploaded_at"))
+
+
+def _with_upload_name(files: DataFrame) -> DataFrame:
     name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    parts = ("path", "capture_id", "seq")
-    return CAPTURE_FILES.conform(
-        filled.unionByName(empty, allowMissingColumns=True)
-        .where(name.rlike(_UPLOAD_NAME))
-        .withColumns({part: F.regexp_extract(name, _UPLOAD_NAME, group) for group, part in enumerate(parts)})
-    )
+    parts = enumerate(("path", "capture_id", "seq"))
+    named = files.where(name.rlike(_UPLOAD_NAME))
+    return named.withColumns({part: F.regexp_extract(name, _UPLOAD_NAME, group) for group, part in parts})

@@ -11,16 +11,11 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read one table against its declared schema."""
+def read_plain_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read a table against its declared schema."""
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Read several tables, in the order given."""
-    return [read_table(spark, folder, table) for table in tables]
-
-
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A table's columns without any row."""
     return table.conform(spark.range(0).limit(0).withColumns(dict.fromkeys(table.columns, F.lit(None))))

@@ -52,12 +52,16 @@ class Warehouse:
         """
         warehouse = cls(spark, root)
         source_uri = Folder(spark, source).uri
+        if warehouse.exists():
+            raise FileExistsError(f"{root} already holds a warehouse")
         with warehouse.change() as change:
-            if change.folders:
-                raise FileExistsError(f"{root} already holds a warehouse")
             change.folders.update({table.name: [table_path(source_uri, table)] for table in tables})
         return warehouse
 
+    def exists(self) -> bool:
+        """Whether anything has ever been published here."""
+        return self.root.has(_version_file(1))
+
     def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
         """A table as last published. See :meth:`Change.read`."""
         return Change(self).read(table, partitions)

@@ -1,26 +1,22 @@
 """Every query that has an SQL specification returns exactly what that SQL does."""
 
-import importlib
-import pkgutil
+import sys
 
 import pytest
 
-from platebook import queries
 from platebook.queries import streams
+from platebook.queries.catalog import all_queries
 from platebook.queries.ingest import REQUESTS
 from platebook.queries.sql_parts import loaded
 from tests.support import assert_matches_sql
 
 
 def specified_queries() -> list:
-    cases = []
-    for found in pkgutil.iter_modules(queries.__path__):
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for constant, sql in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                cases.append(pytest.param(getattr(module, name), sql, id=name))
-    return cases
+    return [
+        pytest.param(query, sql, id=name)
+        for name, query in all_queries().items()
+        if (sql := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+    ]
 
 
 @pytest.mark.parametrize(("query", "sql"), specified_queries())
