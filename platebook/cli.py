@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from platebook.functions.clock import DEFAULT_ZONE, Clock
 from platebook.functions.dates import FISCAL_OFFSET_MONTHS
-from platebook.plans import cycle, days, ingest, load, maintenance, recovery, refresh, sketches, transfer
+from platebook.operators.dimensions import DIMENSIONS
+from platebook.plans import cycle, days, ingest, load, maintenance, recovery, refresh, repairs, sketches, transfer
 from platebook.queries.catalog import all_queries
 from platebook.reports.runs import next_load
 from platebook.schemas import CAPTURE_FILES, CAPTURES, CORE_TABLES, DAILY, FACTS, LEDGER, MONTHLY, RAW_LOGS
@@ -20,11 +21,11 @@ from platebook.session import build_session
 from platebook.sources import dumps, spool
 from platebook.sources.database import Database
 from platebook.sources.warehouse import Warehouse
+from platebook.streaming import counts
 from platebook.streaming.batches import watch
-from platebook.streaming.counts import count_deferred_facts, stream_recent_days, stream_summaries, stream_volume
-from platebook.streaming.ingest import stream_attachments, stream_requests
+from platebook.streaming.ingest import ATTACHMENTS, LAST_FILES, stream_attachments, stream_requests
 from platebook.streaming.load import stream_sightings
-from platebook.streaming.plates import stream_last_seen, stream_visits
+from platebook.streaming.plates import LAST_SEEN, VISITS, stream_last_seen, stream_visits
 
 Handler = Callable[[Warehouse, argparse.Namespace], object]
 
@@ -44,14 +45,21 @@ _DATABASE = {
     "--options": {"type": Path, "help": "a JSON file of JDBC options, such as user and password"},
 }
 
+_DIMENSIONS = {dimension.source: dimension for dimension in DIMENSIONS}
+
+_INTAKE_TABLES = (ingest.RECEIPTS, ingest.IMAGES, ingest.LINE_RECEIPTS, ingest.QUARANTINE, ingest.SPOOL_FILES)
+_DERIVED_TABLES = (transfer.WIDE_FACTS, sketches.PLATE_SKETCHES, maintenance.RELEASED_IMAGES)
+_STREAMED_TABLES = (ATTACHMENTS, LAST_FILES, counts.DEFERRED_FACTS, counts.LOCATION_VOLUME, LAST_SEEN, VISITS)
+_TABLES = {table.name: table for table in CORE_TABLES + _INTAKE_TABLES + _DERIVED_TABLES + _STREAMED_TABLES}
+
 # Each streaming job with the tables whose arrivals it follows.
 _STREAMS = {
     "requests": (stream_requests, [CAPTURES]),
     "attachments": (stream_attachments, [CAPTURES, CAPTURE_FILES]),
     "sightings": (stream_sightings, [RAW_LOGS]),
-    "summaries": (stream_summaries, [FACTS]),
-    "recent-days": (stream_recent_days, [FACTS]),
-    "volume": (stream_volume, [RAW_LOGS]),
+    "summaries": (counts.stream_summaries, [FACTS]),
+    "recent-days": (counts.stream_recent_days, [FACTS]),
+    "volume": (counts.stream_volume, [RAW_LOGS]),
     "last-seen": (stream_last_seen, [RAW_LOGS]),
     "visits": (stream_visits, [RAW_LOGS]),
 }
@@ -178,16 +186,22 @@ def _rebuild_monthly(warehouse: Warehouse, args: argparse.Namespace) -> object:
     return refresh.rebuild_monthly(warehouse, args.clock) or "Nothing to refresh."
 
 
-@_command("restate")
-def _restate(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+@_command("restate-days")
+def _restate_days(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Recount the summarised days that got late facts."""
     return refresh.restate_late_days(warehouse, args.clock)
 
 
+@_command("restate-months")
+def _restate_months(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Recount the summarised months that got late facts."""
+    return refresh.restate_late_months(warehouse, args.clock)
+
+
 @_command("count-deferred")
 def _count_deferred(warehouse: Warehouse, args: argparse.Namespace) -> object:
     """Count the facts that the recent-days stream has held back."""
-    return count_deferred_facts(warehouse, args.clock) or "No deferred facts."
+    return counts.count_deferred_facts(warehouse, args.clock) or "No deferred facts."
 
 
 @_command("publish-wide")
@@ -208,25 +222,31 @@ def _recover(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return recovery.recover(warehouse, args.clock)
 
 
-@_command("merge-plates")
-def _merge_plates(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Fold plate members that hold the same value into one."""
-    return maintenance.merge_duplicate_plates(warehouse)
+@_command("merge", {"dimension": {"choices": list(_DIMENSIONS)}})
+def _merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Fold the members of a dimension that hold the same value into one."""
+    return repairs.merge_duplicates(warehouse, _DIMENSIONS[args.dimension])
+
+
+@_command("repair")
+def _repair(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Load again the raw rows whose fact is missing, repeated or altered."""
+    return repairs.repair_facts(warehouse, args.clock)
 
 
 @_command("rekey", {"begin": _DATE, "end": _DATE})
 def _rekey(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Fill the calendar's holes in a range and date the undated facts."""
-    return maintenance.rekey_undated_facts(warehouse, args.begin, args.end)
+    return repairs.rekey_undated_facts(warehouse, args.begin, args.end)
 
 
-@_command("compact", {"--table": {"default": FACTS.name, "choices": [table.name for table in CORE_TABLES]}})
+@_command("compact", {"--table": {"default": FACTS.name, "choices": list(_TABLES)}})
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge the small files of a table."""
     if args.table == FACTS.name:
         maintenance.compact_facts(warehouse)
     else:
-        maintenance.compact(warehouse, next(table for table in CORE_TABLES if table.name == args.table))
+        maintenance.compact(warehouse, _TABLES[args.table])
 
 
 @_command("expire", {"cutoff": {"type": datetime.fromisoformat}})
@@ -235,6 +255,12 @@ def _expire(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return maintenance.expire_facts(warehouse, args.cutoff)
 
 
+@_command("purge")
+def _purge(warehouse: Warehouse, args: argparse.Namespace) -> str:
+    """Delete the raw rows that are safely in the fact table."""
+    return f"Purged {maintenance.purge_raw_log(warehouse)} raw rows."
+
+
 @_command("unused")
 def _unused(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """List the folders that no table uses any more."""
@@ -263,6 +289,13 @@ def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     job(warehouse, *inputs, every=args.every, **options).awaitTermination()
 
 
+@_command("sql", {"statement": {"help": "a Spark SQL query over the warehouse's tables"}})
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Query the tables with SQL."""
+    warehouse.create_views(_TABLES.values())
+    return warehouse.spark.sql(args.statement)
+
+
 @_command("query", {"name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"}})
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Run a named query. It leaves the warehouse, or folder of Parquet tables, unchanged."""

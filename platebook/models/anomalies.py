@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from platebook.functions.clock import HOUR, from_second, time_cell, to_second
 from platebook.operators.facts import active
+from platebook.operators.partitions import spread
+from platebook.session import preferring
 from platebook.sources.scratch import checkpoint
 
 SURGE_RATIO = 2.5
@@ -21,6 +23,9 @@ SEASON_DAYS = 14
 BUSY_DAY = 5
 """A camera with this many sightings on a working day is taken to be down on a day without any."""
 
+# A window holds one row per hour of a camera's history. Ten years of them need no spillable buffer.
+_HOURS_IN_MEMORY = 10 * 365 * 24
+
 
 def find_anomalies(facts: DataFrame, calendar: DataFrame, min_score: float = 6.0) -> DataFrame:
     """One row per ``surge`` or ``drop``, from ``started_at`` until before ``ended_at``.
@@ -28,7 +33,8 @@ def find_anomalies(facts: DataFrame, calendar: DataFrame, min_score: float = 6.0
     ``score`` says, in standard deviations, how far the episode's ``sightings`` are from the ``expected``.
     Days missing from the calendar are not judged, and a fact loaded twice counts once.
     """
-    episodes = checkpoint(_episodes(_with_expected(_location_days(facts, calendar))))
+    with preferring(facts.sparkSession, "spark.sql.windowExec.buffer.in.memory.threshold", _HOURS_IN_MEMORY):
+        episodes = checkpoint(_episodes(_with_expected(_location_days(facts, calendar))))
     sightings, expected = F.col("sightings"), F.col("expected")
     deviance = 2 * (sightings * F.log(F.greatest(sightings, F.lit(1)) / expected) - sightings + expected)
     score = F.round(F.sqrt(deviance / _dispersion(episodes)), 2)
@@ -86,7 +92,8 @@ def _location_days(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     end_hour = F.lit(counted.agg(F.max("last_hour")).first()[0]).cast("long")
     return (
-        counted.groupBy("location_key")
+        spread(counted, "location_key")
+        .groupBy("location_key")
         .agg(
             F.sequence(F.min("day"), time_cell(end_hour, 24)).alias("day"),
             F.min("first_hour").alias("start_hour"),
@@ -128,11 +135,11 @@ def _with_expected(days: DataFrame) -> DataFrame:
     hourly = F.coalesce("hourly", F.array_repeat(F.lit(0), 24))
     surge_level = F.ceil(F.col("expected") + 3 * F.sqrt("expected") + 1)
     return (
-        days.select("*", is_working.alias("is_working"), F.posexplode(hourly).alias("hour_of_day", "sightings"))
+        spread(days, "location_key")
+        .select("*", is_working.alias("is_working"), F.posexplode(hourly).alias("hour_of_day", "sightings"))
         .withColumn("hour", F.col("day") * 24 + F.col("hour_of_day"))
         # The network's last hour may be only partly loaded.
         .where((F.col("hour") >= F.col("start_hour")) & (F.col("hour") < F.col("end_hour")))
-        .repartition("location_key")
         .withColumn("expected", fitted(F.col("sightings")))
         .withColumn("expected", fitted(F.least("sightings", surge_level)))
     )

@@ -55,7 +55,7 @@ class NextLocationModel:
 
 
 def with_context(all_moves: DataFrame) -> DataFrame:
-    """Add what is known as a move begins: the time of day, and where the move before it set out."""
+    """Add to stored moves what is known as each begins: the time of day, and where the move before it set out."""
     return (
         with_previous(all_moves, ["plate_key"], ["from_log_id", "from_key"], TRIP_GAP_SECONDS)
         .withColumn("came_from", F.coalesce("previous.from_key", F.lit(NO_MATCH)))
@@ -66,7 +66,7 @@ def with_context(all_moves: DataFrame) -> DataFrame:
 
 def backtest_next_locations(sightings: DataFrame, cutoff: datetime) -> DataFrame:
     """Learn from the moves that end before ``cutoff`` and predict where each later one goes."""
-    all_moves = materialize(with_context(moves(sightings)))
+    all_moves = materialize(with_context(materialize(moves(sightings))))
     model = NextLocationModel.fit(all_moves.where(ends_before(cutoff)))
     return model.predict(all_moves.where(~ends_before(cutoff))).select(
         "plate_key",

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platebook.functions.dates import FISCAL_OFFSET_MONTHS, all_attributes
@@ -40,10 +40,9 @@ def days_in_window(calendar: DataFrame, window: DateWindow) -> DataFrame:
     return calendar.where(F.col("full_date").between(*window))
 
 
-def keyed_in_window(calendar: DataFrame, window: DateWindow) -> Column:
-    """Whether a ``date_key`` is a day of the window. The keys are literals, so they prune partitions."""
-    days = days_in_window(calendar, window).select("date_key").collect()
-    return F.col("date_key").isin([day.date_key for day in days])
+def keys_in_window(calendar: DataFrame, window: DateWindow) -> set[int]:
+    """The date keys of a window's days, which name the partitions that hold its facts."""
+    return {day.date_key for day in days_in_window(calendar, window).select("date_key").collect()}
 
 
 def date_spine(spark: SparkSession, window: DateWindow) -> DataFrame:

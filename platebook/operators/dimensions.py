@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.functions.text import fold
@@ -29,10 +29,10 @@ DIMENSIONS = (LOCATION, PLATE)
 """In the order they are looked up: the one that may need a shuffle comes last."""
 
 
-def with_date_key(raw: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the ``date_key`` of each row's date, or ``NO_MATCH``. The calendar is never grown."""
+def with_date_key(rows: DataFrame, calendar: DataFrame, moment: str = "created_at") -> DataFrame:
+    """Add the ``date_key`` of the day of each row's ``moment``, or ``NO_MATCH``. The calendar is never grown."""
     return (
-        raw.withColumn("full_date", F.col("created_at").cast("date"))
+        rows.withColumn("full_date", F.col(moment).cast("date"))
         .join(date_keys(calendar), "full_date", "left")
         .drop("full_date")
         .fillna({"date_key": NO_MATCH})
@@ -44,7 +44,7 @@ def spellings_of(raw: DataFrame, dimension: Dimension) -> DataFrame:
 
     All matching is done on these, so a text is folded once however many rows carry it.
     """
-    return checkpoint(
+    return (
         raw.where(F.col(dimension.source).isNotNull())
         .groupBy(dimension.source)
         .agg(F.min("id").alias("id"))
@@ -52,50 +52,59 @@ def spellings_of(raw: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def member_keys(spellings: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The spellings that match a member, each with its key: the lowest, if several members match."""
-    return (
-        spellings.join(_folded(members, dimension), "folded")
-        .groupBy(dimension.source)
-        .agg(F.min(dimension.key).alias(dimension.key))
+def first_spellings(spellings: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per ``folded`` value, labelled with the spelling of its lowest-id row (``first_id``)."""
+    return spellings.groupBy("folded").agg(
+        F.min_by(dimension.source, "id").alias(dimension.label), F.min("id").alias("first_id")
     )
 
 
-def with_member_key(raw: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add each row's key from :func:`member_keys`, or ``NO_MATCH``. No row is lost or multiplied.
+def match_spellings(raw: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The spellings in some raw rows, each with the key of the lowest member it matches, or null.
 
-    The rows meet only the spellings of their own batch, which are often few enough to broadcast when the
-    dimension is not.
+    The dimension is read once and cut down to the values in the rows before anything is shuffled, so a
+    small batch never moves a large dimension.
     """
-    return lookup(raw, checkpoint(keys), dimension.source).fillna({dimension.key: NO_MATCH})
+    spellings = checkpoint(spellings_of(raw, dimension))
+    folded = members.select(dimension.key, fold(F.col(dimension.label)).alias("folded"))
+    lowest = (
+        lookup(folded, spellings.select("folded"), "folded", "left_semi")
+        .groupBy("folded")
+        .agg(F.min(dimension.key).alias(dimension.key))
+    )
+    return checkpoint(spellings.join(lowest, "folded", "left"))
 
 
-def unresolved(keyed: DataFrame, *keys: str) -> DataFrame:
-    """The rows for which any of the given lookups missed."""
-    return keyed.where(F.array_contains(F.array(*keys), NO_MATCH))
+def unmatched(matched: DataFrame, dimension: Dimension) -> DataFrame:
+    """The spellings from :func:`match_spellings` that found no member."""
+    return matched.where(F.col(dimension.key).isNull()).drop(dimension.key)
 
 
-def unseen_values(spellings: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The values that match no member, once each, spelled as in their lowest-id row (``first_id``)."""
-    return (
-        spellings.join(_folded(members, dimension), "folded", "left_anti")
-        .groupBy("folded")
-        .agg(F.min_by(dimension.source, "id").alias(dimension.label), F.min("id").alias("first_id"))
-        .drop("folded")
-    )
+def new_members(matched: DataFrame, dimension: Dimension, after_key: int) -> DataFrame:
+    """A member for each unmatched value, keyed from ``after_key + 1`` in the order of their labels."""
+    values = first_spellings(unmatched(matched, dimension), dimension)
+    return number_rows(values, [dimension.label], dimension.key, after_key)
 
 
-def new_members(spellings: DataFrame, members: DataFrame, dimension: Dimension, after_key: int) -> DataFrame:
-    """The unseen values as members, keyed from ``after_key + 1`` in the order of their spelling."""
-    values = unseen_values(spellings, members, dimension).select(dimension.label)
-    return number_rows(values, [dimension.label], dimension.key, after_key)
+def with_new_keys(matched: DataFrame, added: DataFrame, dimension: Dimension) -> DataFrame:
+    """The spellings from :func:`match_spellings`, with the unmatched ones keyed by :func:`new_members`."""
+    rekeyed = unmatched(matched, dimension).join(added.select("folded", dimension.key), "folded")
+    return matched.where(F.col(dimension.key).isNotNull()).unionByName(rekeyed)
+
+
+def with_member_key(raw: DataFrame, matched: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add each row's key from its matched spelling, or ``NO_MATCH``. No row is lost or multiplied.
+
+    The rows meet only the spellings of their own batch, which are often few enough to broadcast when the
+    dimension is not.
+    """
+    keys = matched.select(dimension.source, dimension.key)
+    return lookup(raw, keys, dimension.source).fillna({dimension.key: NO_MATCH})
 
 
-def with_first_spelling(rows: DataFrame, spellings: DataFrame, dimension: Dimension) -> DataFrame:
-    """Label ``rows`` as a dimension grown from these spellings alone would, without storing any key."""
-    first = F.min_by(dimension.source, "id").over(Window.partitionBy("folded"))
-    labels = spellings.select(dimension.source, first.alias(dimension.label))
-    return lookup(rows, checkpoint(labels), dimension.source)
+def unresolved(keyed: DataFrame, *keys: str) -> DataFrame:
+    """The rows for which any of the given lookups missed."""
+    return keyed.where(F.array_contains(F.array(*keys), NO_MATCH))
 
 
 def surviving_members(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -110,7 +119,3 @@ def surviving_members(members: DataFrame, dimension: Dimension) -> DataFrame:
     )
     matched = lookup(folded.drop(dimension.label), checkpoint(survivors), "folded")
     return matched.drop("folded").fillna({"survivor": NO_MATCH})
-
-
-def _folded(members: DataFrame, dimension: Dimension) -> DataFrame:
-    return members.select(dimension.key, fold(F.col(dimension.label)).alias("folded"))

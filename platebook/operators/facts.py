@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from platebook.functions.clock import to_second
 from platebook.functions.text import is_unread
-from platebook.operators.days import DateWindow, keyed_in_window
+from platebook.operators.days import DateWindow, keys_in_window
 from platebook.operators.joins import keep_members, lookup
 from platebook.schemas import FACTS, NO_MATCH
 
@@ -38,7 +38,7 @@ def active_in_range(facts: DataFrame, first_key: int, last_key: int) -> DataFram
 
 def active_in_window(facts: DataFrame, calendar: DataFrame, window: DateWindow) -> DataFrame:
     """The published facts whose calendar day lies in a window."""
-    return active(facts).where(keyed_in_window(calendar, window))
+    return active(facts).where(FACTS.in_partitions(keys_in_window(calendar, window)))
 
 
 def with_member_labels(facts: DataFrame, plates: DataFrame, locations: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platebook.operators.joins import lookup
+from platebook.operators.partitions import spread
 from platebook.sources.scratch import checkpoint, materialize
 
 _RANK_STEPS_PER_PASS = 10
@@ -61,7 +62,7 @@ def page_rank(
     step = materialize(shares.union(nodes.select(F.lit(None), "node", F.lit(1 - damping))))
     if nodes.count() <= dense_nodes:
         for _ in range(math.ceil(math.log2(math.log(tolerance, damping)))):
-            step = materialize(_followed_by(step, step))
+            step = materialize(_followed_by(spread(step, "source"), step))
         scores = step.where(F.col("source").isNull())
     else:
         scores = _fixed_point(step, tolerance)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from platebook.operators.partitions import task_count
 from platebook.sources.scratch import checkpoint
 
 HOT_KEY_SHARE = 0.001
@@ -63,7 +64,7 @@ def _size_in_bytes(rows: DataFrame) -> int:
 
 def _salted_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffle join in which each hot member is copied to every salt and its rows pick one."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = task_count(rows.sparkSession)
     # Equal keys must hash alike on both sides, whatever width their type has on either.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]

@@ -15,6 +15,7 @@ class RunKind(IntEnum):
     MONTHLY_REFRESH = 3
     RESTATEMENT = 4
     STREAMED_COUNTS = 5
+    REPAIR = 6
 
 
 class Status(StrEnum):

@@ -7,7 +7,7 @@ or a number of rows that the length of the history bounds, however many events t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platebook.functions.clock import HOUR, time_cell
@@ -46,72 +46,81 @@ def with_session(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
 
 def with_previous(
-    events: DataFrame,
-    keys: Sequence[str],
-    tie_breakers: Sequence[str],
-    within: int,
-    flood_rows: int = FLOOD_ROWS,
+    events: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str], within: int, flood_rows: int = FLOOD_ROWS
 ) -> DataFrame:
     """Add the key's ``previous`` event, if that is at most ``within`` seconds earlier; else null.
 
-    Events are ordered by ``second`` and the tie breakers, which are also the fields of ``previous``.
-    Each slice of time is sorted on its own, with a copy of the end of the slice before it. A slice that is
-    flooded even so, as by a stuck clock, is sorted by many tasks together.
+    Events are ordered by ``second`` and the tie breakers, which are also the fields of ``previous``. Each
+    slice of time is sorted on its own, with a copy of the end of the slice before it. ``events`` is read
+    more than once, so it should be stored or cheap to compute.
     """
     width = max(SLICE_SECONDS, within)
-    second = F.col("second")
+    second, order = F.col("second"), ["second", *tie_breakers]
     home = time_cell(second, width)
-    group, order = [*keys, "_slice"], ["second", *tie_breakers]
     sliced = events.withColumn("_slice", F.explode(F.sequence(home, time_cell(second + within, width))))
-    bucket = F.pmod(F.xxhash64(*group), F.lit(_FLOOD_BUCKETS))
-    floods = _overfull(sliced, bucket, flood_rows)
-    paired = (
-        sliced.where(~bucket.isin(floods))
-        .repartition(*group)
-        .withColumn("previous", F.lag(F.struct(*order)).over(Window.partitionBy(*group).orderBy(*order)))
-    )
-    if floods:
-        paired = paired.unionByName(_paired_by_number(sliced.where(bucket.isin(floods)), group, order))
     return (
-        paired.where(F.col("_slice") == home)
+        _with_lags(sliced, [*keys, "_slice"], order, F.struct(*order), {"previous": 1}, flood_rows)
+        .where(F.col("_slice") == home)
         .withColumn("previous", F.when(second - F.col("previous.second") <= within, F.col("previous")))
         .drop("_slice")
     )
 
 
 def with_history(
-    events: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str], value: str, depth: int
+    events: DataFrame,
+    keys: Sequence[str],
+    tie_breakers: Sequence[str],
+    value: str,
+    depth: int,
+    flood_rows: int = FLOOD_ROWS,
 ) -> DataFrame:
     """Add the ``history`` of a non-null ``value``: that of up to ``depth`` earlier events, oldest first.
 
     The earlier events may be any time back. Most find them in their own slice of time. The first few of
-    a slice find them in a second window, which sees only the ``depth`` events at either end of each slice.
+    a slice find them in a second window, which holds only the ``depth`` events at either end of each slice.
+    ``events`` is read more than once.
     """
-
-    def recent_values(window: Window) -> Column:
-        return F.array(*(F.lag(value, steps).over(window) for steps in range(depth, 0, -1)))
-
     order = ["second", *tie_breakers]
-    sliced = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    is_inner = ~F.col("_opens") & ~F.col("_closes")
-    history = F.when(F.col("_opens"), recent_values(sliced)).otherwise(F.col("history"))
+    lags = {f"_back_{steps}": steps for steps in range(depth, 0, -1)}
+    sliced = events.withColumn("_slice", time_cell(F.col("second"), SLICE_SECONDS))
+    lagged = _with_lags(sliced, [*keys, "_slice"], order, F.col(value), lags | {"_ahead": -depth}, flood_rows)
+    opens, closes = F.isnull(f"_back_{depth}"), F.isnull("_ahead")
+    ends = Window.partitionBy(*keys, F.when(~opens & ~closes, F.xxhash64(*order))).orderBy(*order)
+    across_slices = F.array(*(F.lag(value, steps).over(ends) for steps in lags.values()))
     return (
-        events.withColumn("_slice", time_cell(F.col("second"), SLICE_SECONDS))
-        .repartition(*keys, "_slice")
-        .withColumns(
-            {
-                "history": recent_values(sliced),
-                "_opens": F.lag(value, depth).over(sliced).isNull(),
-                "_closes": F.lead(value, depth).over(sliced).isNull(),
-            }
-        )
-        .withColumn("_slice", F.when(is_inner, F.col("_slice")))
-        .withColumn("history", history)
+        lagged.withColumn("history", F.when(opens, across_slices).otherwise(F.array(*lags)))
         .withColumn("history", F.array_compact("history"))
-        .drop("_slice", "_opens", "_closes")
+        .select(*events.columns, "history")
     )
 
 
+def _with_lags(
+    rows: DataFrame, group: list[str], order: list[str], value: Column, lags: dict[str, int], flood_rows: int
+) -> DataFrame:
+    """Add, under each name in ``lags``, the value that many rows earlier in the row's group.
+
+    A group that is flooded, as by a stuck clock, gets no window. Many tasks number its rows together, and
+    each row is joined to its neighbours by number.
+    """
+    bucket = F.pmod(F.xxhash64(*group), F.lit(_FLOOD_BUCKETS))
+    floods = _overfull(rows, bucket, flood_rows)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    calm = (
+        rows.where(~bucket.isin(floods))
+        .repartition(*group)
+        .withColumns({name: F.lag(value, steps).over(in_order) for name, steps in lags.items()})
+    )
+    if not floods:
+        return calm
+    # Sorting last by input partition divides even identical rows among tasks.
+    flooded = rows.where(bucket.isin(floods)).withColumn("_input", F.spark_partition_id())
+    flooded = numbered = number_rows(flooded, [*group, *order, "_input"], "_at")
+    for name, steps in lags.items():
+        neighbours = numbered.select(*group, (F.col("_at") + steps).alias("_at"), value.alias(name))
+        flooded = flooded.join(neighbours, [*group, "_at"], "left")
+    return calm.union(flooded.select(*calm.columns))
+
+
 def _overfull(rows: DataFrame, bucket: Column, min_rows: int) -> list[int]:
     """The buckets that hold more than ``min_rows`` and over ten times their fair share."""
     sizes = dict(rows.groupBy(bucket).count().collect())
@@ -119,12 +128,5 @@ def _overfull(rows: DataFrame, bucket: Column, min_rows: int) -> list[int]:
     return [number for number, size in sizes.items() if size > limit]
 
 
-def _paired_by_number(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
-    """A lag without a window. Sorting last by input partition divides even identical rows among tasks."""
-    numbered = number_rows(rows.withColumn("_input", F.spark_partition_id()), [*group, *order, "_input"], "_at")
-    earlier = numbered.select(*group, (F.col("_at") + 1).alias("_at"), F.struct(*order).alias("previous"))
-    return numbered.join(earlier, [*group, "_at"], "left").drop("_input", "_at")
-
-
-def _in_time_order(keys: Sequence[str]) -> Window:
+def _in_time_order(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("first_second", "last_second")

@@ -4,14 +4,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platebook.sources.scratch import materialize
+from platebook.operators.joins import lookup
+from platebook.operators.partitions import spread
+from platebook.sources.scratch import checkpoint, materialize
 
-MINHASH_BANDS = 32
+MINHASH_BANDS = 48
 MINHASH_ROWS = 3
-"""With these, two sets at a Jaccard index of 0.5 share a band 98.6% of the time, and at 0.6, 99.96%."""
+"""Two large sets at a Jaccard index of 0.5 share a band 99.8% of the time; two sets of six, 95.6%."""
+
+SETS_PER_TILE = 500
+"""A band that more sets share is matched by several tasks, each taking about this many of them."""
 
 _DIGEST_LENGTH = 64
 
@@ -32,28 +37,25 @@ def with_edit_groups(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
+def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int = 5, tile: int = SETS_PER_TILE) -> DataFrame:
     """Pairs of sets, given as distinct ``(set_id, element)`` rows, whose Jaccard index reaches a minimum.
 
     MinHash bands propose the pairs and each is then counted exactly, so a few true pairs may be missed
     but no false one is returned. ``elements`` is read several times and should be stored. Columns:
     ``set_a`` below ``set_b``, ``shared`` and ``jaccard``.
     """
-    seeds = np.arange(MINHASH_BANDS * MINHASH_ROWS).reshape(MINHASH_BANDS, MINHASH_ROWS).tolist()
-    bands = [F.xxhash64(*(F.min(F.xxhash64("digest", F.lit(seed))) for seed in band)) for band in seeds]
-    banded = materialize(
-        elements.select("set_id", F.xxhash64("element").alias("digest"))
-        .groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.array(*bands).alias("bands"))
-        .where(F.col("size") >= min_size)
-        .select("set_id", "size", F.explode("bands").alias("band"))
-    )
+    bands = materialize(minhash_bands(elements, min_size))
+    popular = bands.groupBy("band").count().where(F.col("count") > 1)
+    tiles = checkpoint(popular.select("band", F.ceil(F.col("count") / tile).alias("tiles")))
+    members = materialize(lookup(bands, tiles, "band", "inner"))
+    smaller = members.select("set_id", "size", "band", F.pmod(F.xxhash64("set_id"), "tiles"))
+    larger = members.select("set_id", "size", "band", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     candidates = materialize(
-        banded.toDF("small", "small_size", "band")
-        .join(banded.toDF("large", "large_size", "band"), "band")
+        spread(smaller.toDF("small", "small_size", "band", "tile"), "band", "tile")
+        .join(larger.toDF("large", "large_size", "band", "tile"), ["band", "tile"])
         .where(F.array("small_size", "small") < F.array("large_size", "large"))
         .where(F.col("small_size") >= min_jaccard * F.col("large_size"))
-        .drop("band")
+        .drop("band", "tile")
         .distinct()
     )
     union_size = F.col("small_size") + F.col("large_size") - F.col("shared")
@@ -72,6 +74,28 @@ def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int = 1) ->
     )
 
 
+def minhash_bands(elements: DataFrame, min_size: int) -> DataFrame:
+    """Each set of at least ``min_size`` elements with its ``size``, once for every ``band`` it has.
+
+    A band deals the elements into three hands and takes the lowest hash of each (Li, Owen and Zhang, "One
+    permutation hashing", 2012). Sets that share a band thus share three different elements, and one or two
+    elements that nearly all sets hold propose no pair.
+    """
+    hand = F.pmod("draw", F.lit(MINHASH_ROWS))
+    lowest = [F.min(F.when(hand == row, F.col("draw"))) for row in range(MINHASH_ROWS)]
+    return (
+        spread(elements.select("set_id", F.xxhash64("element").alias("digest")), "set_id")
+        .withColumn("size", F.count("*").over(Window.partitionBy("set_id")))
+        .where(F.col("size") >= min_size)
+        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
+        .withColumn("draw", F.xxhash64("digest", "seed"))
+        .groupBy("set_id", "size", "seed")
+        .agg(F.array(*lowest).alias("hands"))
+        .where(F.forall("hands", F.isnotnull))
+        .select("set_id", "size", F.xxhash64("hands").alias("band"))
+    )
+
+
 def intersection_sizes(elements: DataFrame, tile: int = 2048) -> DataFrame:
     """Exact overlaps of a moderate number of large sets, given as ``(set_id, element)`` rows.
 
@@ -93,7 +117,7 @@ def intersection_sizes(elements: DataFrame, tile: int = 2048) -> DataFrame:
                 yield pa.record_batch(totals, names=["set_a", "set_b", "shared"])
 
     return (
-        elements.distinct()
+        spread(elements.distinct(), "element")
         .groupBy("element")
         .agg(F.collect_list("set_id").alias("sets"))
         .select("sets")

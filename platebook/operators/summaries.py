@@ -1,14 +1,15 @@
 """Counts of sightings per period, plate and location.
 
-Counting comes before labelling: rows are grouped on integer keys, partly before the shuffle, and only
-the groups meet the plate dimension. A flood from one plate is by then one row per period and location.
+Counting comes before labelling: rows are grouped, partly before the shuffle, and only the groups meet the
+plate dimension. A flood from one plate is by then one row per period and location.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platebook.functions.text import fold
 from platebook.operators.days import date_keys
-from platebook.operators.dimensions import DIMENSIONS, spellings_of, with_first_spelling
+from platebook.operators.dimensions import LOCATION, PLATE, first_spellings, spellings_of
 
 MONTH = ("calendar_year_month", "calendar_year", "month_of_year")
 DAILY_GROUP = ("date_key", "plate_key", "location_key")
@@ -26,10 +27,15 @@ def count_by_day(facts: DataFrame, calendar: DataFrame, plates: DataFrame) -> Da
     )
 
 
+def with_month(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The facts whose day is in the calendar, each with its calendar month."""
+    return facts.join(calendar.select("date_key", *MONTH), "date_key")
+
+
 def count_by_month(facts: DataFrame, calendar: DataFrame, plates: DataFrame) -> DataFrame:
     """Count the given facts per calendar month, plate and location. Days off the calendar count nowhere."""
     return (
-        facts.join(calendar.select("date_key", *MONTH), "date_key")
+        with_month(facts, calendar)
         .groupBy(*MONTH, "plate_key", "location_key")
         .agg(F.count("*").alias("counts"))
         .join(plates, "plate_key", "left")
@@ -39,11 +45,18 @@ def count_by_month(facts: DataFrame, calendar: DataFrame, plates: DataFrame) ->
 
 def count_raw_by_day(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """Daily counts straight from a raw log, with each plate and location spelled as when first seen."""
-    rows = raw.withColumn("full_date", F.col("created_at").cast("date")).join(date_keys(calendar), "full_date")
-    for dimension in DIMENSIONS:
-        rows = with_first_spelling(rows, spellings_of(raw, dimension), dimension)
-    group = ("date_key", "full_date", "plate_number", "location_id")
-    return rows.groupBy(*group).agg(F.count("*").alias("counts"))
+    counts = raw.groupBy(
+        F.col("created_at").cast("date").alias("full_date"),
+        fold(F.col("plate")).alias("plate"),
+        fold(F.col("location")).alias("location"),
+    ).agg(F.count("*").alias("counts"))
+    # Locations come last: by then Spark knows how few they are, and need not shuffle the counts by them.
+    for dimension in (PLATE, LOCATION):
+        labels = first_spellings(spellings_of(raw, dimension), dimension).select("folded", dimension.label)
+        counts = counts.join(labels.withColumnRenamed("folded", dimension.source), dimension.source, "left")
+    return counts.join(date_keys(calendar), "full_date").select(
+        "date_key", "full_date", "plate_number", "location_id", "counts"
+    )
 
 
 def fingerprint(facts: DataFrame) -> DataFrame:

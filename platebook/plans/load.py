@@ -1,6 +1,8 @@
 """Loading raw sightings into the star schema."""
 
 import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,25 +10,25 @@ from platebook.functions.clock import SYSTEM_CLOCK, Clock
 from platebook.operators.dimensions import (
     DIMENSIONS,
     Dimension,
-    member_keys,
+    match_spellings,
     new_members,
-    spellings_of,
+    unmatched,
     with_date_key,
     with_member_key,
+    with_new_keys,
 )
 from platebook.operators.facts import as_facts, raw_rows_in_range
-from platebook.operators.ledger import Bounds, RunKind, load_mark, of_kind, pending_range, unfinished
+from platebook.operators.ledger import RunKind, load_mark, of_kind, pending_range, unfinished
 from platebook.plans.recovery import roll_back
-from platebook.plans.runs import Audit, Run, recorded_run, written_by
+from platebook.plans.runs import Audit, Run, recorded_run
 from platebook.schemas import CALENDAR, FACTS, LEDGER, RAW_LOGS
+from platebook.session import side_by_side
 from platebook.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def load_new_sightings(
-    warehouse: Warehouse, clock: Clock = SYSTEM_CLOCK, audit: Audit | None = None
-) -> Run | None:
+def load_new_sightings(warehouse: Warehouse, clock: Clock = SYSTEM_CLOCK, audit: Audit | None = None) -> Run | None:
     """Load the raw rows that arrived since the last successful load; ``None`` if there are none.
 
     What unfinished loads left is removed first. A load that fails, or that ``audit`` rejects, publishes
@@ -38,8 +40,12 @@ def load_new_sightings(
         bounds = pending_range(raw, load_mark(change.read(LEDGER)))
         if bounds.is_empty:
             return None
-        batch = raw_rows_in_range(raw, bounds.start_log_id, bounds.end_log_id)
-        return load_batch(change, batch, bounds, clock, audit)
+        with recorded_run(change, RunKind.LOAD, bounds, clock) as run:
+            batch = raw_rows_in_range(raw, bounds.start_log_id, bounds.end_log_id)
+            change.append(FACTS, as_facts(resolve_keys(change, batch), run.id))
+            if audit:
+                audit(change.unpublished(FACTS))
+        return run
 
 
 def clear_unfinished_loads(change: Change, clock: Clock) -> None:
@@ -49,34 +55,30 @@ def clear_unfinished_loads(change: Change, clock: Clock) -> None:
         log.info("Removed %d facts that unfinished loads had left.", removed)
 
 
-def load_batch(
-    change: Change, batch: DataFrame, bounds: Bounds, clock: Clock, audit: Audit | None = None
-) -> Run:
-    """Add one fact per raw row of ``batch`` to ``change``, as a recorded run."""
-    with recorded_run(change, RunKind.LOAD, bounds, clock) as run:
-        keyed = with_date_key(batch, change.read(CALENDAR))
-        for dimension in DIMENSIONS:
-            spellings = spellings_of(batch, dimension)
-            _grow(change, spellings, dimension)
-            keys = member_keys(spellings, change.read(dimension.table), dimension)
-            keyed = with_member_key(keyed, keys, dimension)
-        # New members are published before any fact uses them, so a retry finds the same keys.
-        change.publish()
-        change.append(FACTS, as_facts(keyed, run.id))
-        if audit:
-            audit(written_by(change.read(FACTS), run))
-    return run
-
-
-def grow_dimensions(
-    warehouse: Warehouse, raw: DataFrame, dimensions: tuple[Dimension, ...] = DIMENSIONS
-) -> None:
+def resolve_keys(change: Change, batch: DataFrame) -> DataFrame:
+    """Add the three dimension keys to raw rows, making members of their unseen plates and locations.
+
+    The new members are published before any fact can use them, so a retry finds the same keys.
+    """
+    keyed = with_date_key(batch, change.read(CALENDAR))
+    all_keys = side_by_side(change.spark, partial(_grow, change, batch), DIMENSIONS)
+    change.publish()
+    for dimension, keys in zip(DIMENSIONS, all_keys, strict=True):
+        keyed = with_member_key(keyed, keys, dimension)
+    return keyed
+
+
+def grow_dimensions(warehouse: Warehouse, raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     """Give each unseen plate and location in ``raw`` a new key. Existing members never change."""
     with warehouse.change() as change:
-        for dimension in dimensions:
-            _grow(change, spellings_of(raw, dimension), dimension)
+        side_by_side(change.spark, partial(_grow, change, raw), dimensions)
 
 
-def _grow(change: Change, spellings: DataFrame, dimension: Dimension) -> None:
-    after_key = max(change.highest(dimension.table) or 0, 0)
-    change.append(dimension.table, new_members(spellings, change.read(dimension.table), dimension, after_key))
+def _grow(change: Change, raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """Append the members that some raw rows need, and return the key of every spelling in them."""
+    matched = match_spellings(raw, change.read(dimension.table), dimension)
+    if unmatched(matched, dimension).isEmpty():
+        return matched
+    added = new_members(matched, dimension, after_key=max(change.highest(dimension.table) or 0, 0))
+    change.append(dimension.table, added)
+    return with_new_keys(matched, added, dimension)

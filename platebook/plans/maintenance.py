@@ -1,89 +1,41 @@
-"""Repairs and housekeeping that an operator runs on request."""
+"""Housekeeping that keeps the tables small and quick to read."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platebook.functions.clock import wall_clock
 from platebook.functions.images import NO_IMAGE
-from platebook.operators.days import date_keys
-from platebook.operators.dimensions import PLATE, surviving_members
 from platebook.operators.facts import active
 from platebook.operators.joins import lookup
-from platebook.plans.days import extend_calendar
-from platebook.schemas import CALENDAR, DAILY, FACTS, LONG, MONTHLY, NO_MATCH, PLATES, TEXT, Table, columns
-from platebook.sources.scratch import materialize
+from platebook.operators.ledger import load_mark
+from platebook.reports.audits import raw_against_facts
+from platebook.schemas import FACTS, LEDGER, LONG, RAW_LOGS, TEXT, Table, columns
+from platebook.sources.scratch import checkpoint, materialize
+from platebook.sources.tables import RowCountError
 from platebook.sources.warehouse import Change, Warehouse
 
 RELEASED_IMAGES = Table("released_images", columns(image=TEXT, date_key=LONG))
 """Image names that only expired facts carried, once for each day they were on. Their files can go."""
 
-_MOVED_AS = {"facts_moved": FACTS, "daily_moved": DAILY, "monthly_moved": MONTHLY}
 
+def compact(warehouse: Warehouse, table: Table) -> None:
+    """Merge a table's folders so that its files follow the size of its partitions, not its number of writes.
 
-class RowCountError(RuntimeError):
-    """A rewritten table does not hold as many rows as it should."""
-
-
-def merge_duplicate_plates(warehouse: Warehouse) -> DataFrame:
-    """Fold plate members that hold the same value into the lowest key, and retire null members.
-
-    The dimension, facts and summaries change together, and no count is lost. Returns each retired
-    member with its replacement and the number of rows that moved.
-    """
-    with warehouse.change() as change:
-        plates = change.read(PLATES)
-        is_retired = (F.col("plate_key") != F.col("survivor")) | F.col("plate_number").isNull()
-        retired = materialize(surviving_members(plates, PLATE).where(is_retired))
-        report = retired
-        for name, table in _MOVED_AS.items():
-            moved = change.read(table).groupBy("plate_key").agg(F.count("*").alias(name))
-            report = report.join(moved, "plate_key", "left")
-        if not retired.isEmpty():
-            change.overwrite(PLATES, plates.join(retired, "plate_key", "left_anti"))
-            for table in _MOVED_AS.values():
-                change.overwrite(table, _with_surviving_plates(change.read(table), retired))
-    return report.fillna(0, list(_MOVED_AS)).withColumnsRenamed(
-        {"plate_key": "old_key", "survivor": "new_key"}
-    )
-
-
-def rekey_undated_facts(warehouse: Warehouse, begin: date, end: date) -> DataFrame:
-    """Fill the calendar's holes from ``begin`` to ``end``, and date the facts that can now be dated.
-
-    Returns the days whose counts need a refresh, with the number of ``facts`` each has gained.
+    Partitions that lie in one folder already are left alone, so the cost follows what has been written
+    since the last compaction. The rows are counted against the old table before the new one is published.
     """
-    extend_calendar(warehouse, begin, end)
     with warehouse.change() as change:
-        is_undated = F.col("date_key") == NO_MATCH
-        rekeyed = (
-            change.read(FACTS, is_undated)
-            .drop("date_key")
-            .withColumn("full_date", F.col("captured_at").cast("date"))
-            .join(date_keys(change.read(CALENDAR)), "full_date", "left")
-            .fillna({"date_key": NO_MATCH})
-        )
-        days = rekeyed.where(~is_undated).groupBy("date_key", "full_date").agg(F.count("*").alias("facts"))
-        if not days.isEmpty():
-            change.replace_partitions(FACTS, is_undated, rekeyed)
-    return days
+        _merge_and_check(change, table, change.read(table))
 
 
 def compact_facts(warehouse: Warehouse) -> None:
-    """Rewrite the fact table without the rows that were never published. See :func:`compact`."""
+    """Like :func:`compact` for the fact table, which also sheds the rows that were never published."""
     with warehouse.change() as change:
-        _rewrite(change, FACTS, active(change.read(FACTS)))
-
-
-def compact(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table so that its files follow the size of its partitions, not its number of writes.
-
-    The new files are counted against the old before they are published.
-    """
-    with warehouse.change() as change:
-        rows = change.read(table)
-        _rewrite(change, table, rows if table.partition_by else rows.hint("rebalance"))
+        published = active(change.read(FACTS))
+        change.delete(FACTS, ~F.col("is_active").eqNullSafe(True))
+        _merge_and_check(change, FACTS, published)
 
 
 def expire_facts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
@@ -111,16 +63,27 @@ def expire_facts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     )
 
 
-def _with_surviving_plates(rows: DataFrame, retired: DataFrame) -> DataFrame:
-    moved = lookup(rows, retired.withColumnRenamed("plate_number", "survivor_number"), "plate_key")
-    if "plate_number" in rows.columns:
-        label = F.when(F.col("survivor").isNull(), F.col("plate_number")).otherwise(F.col("survivor_number"))
-        moved = moved.withColumn("plate_number", label)
-    return moved.withColumn("plate_key", F.coalesce("survivor", "plate_key"))
+def purge_raw_log(warehouse: Warehouse) -> int:
+    """Delete the raw rows that have become exactly one faithful published fact, and count them.
+
+    Rows that wait to be loaded stay, and so do those that :func:`.repairs.repair_facts` would need.
+    """
+    with warehouse.change() as change:
+        mark = load_mark(change.read(LEDGER))
+        if mark is None:
+            return 0
+        problems = raw_against_facts(change.read(RAW_LOGS), change.read(FACTS), mark)
+        problems = checkpoint(problems.select(F.col("log_id").alias("id"), "problem"))
+        is_loaded = F.col("id") <= mark
+        return change.rewrite(
+            RAW_LOGS,
+            find=lambda raw: lookup(raw.where(is_loaded), problems, "id", "left_anti"),
+            edit=lambda raw: lookup(raw, problems, "id").where(~is_loaded | F.col("problem").isNotNull()),
+        )
 
 
-def _rewrite(change: Change, table: Table, rows: DataFrame) -> None:
-    change.overwrite(table, rows)
-    expected, written = rows.count(), change.read(table).count()
-    if written != expected:
-        raise RowCountError(f"{table.name} was rewritten with {written} rows instead of {expected}")
+def _merge_and_check(change: Change, table: Table, expected: DataFrame) -> None:
+    change.merge_parts(table)
+    wanted, written = expected.count(), change.read(table).count()
+    if written != wanted:
+        raise RowCountError(f"{table.name} was rewritten with {written} rows instead of {wanted}")

@@ -1,6 +1,7 @@
 """Cleaning up after runs that failed or never finished."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from platebook.functions.clock import SYSTEM_CLOCK, Clock, wall_clock
 from platebook.operators.ledger import Status, rows_per_run, unfinished, unsuccessful
 from platebook.schemas import DAILY, FACTS, LEDGER, MONTHLY, STAMPED_TABLES, Table
+from platebook.session import side_by_side
 from platebook.sources.warehouse import Change, Warehouse
 
 _REMOVED_AS = {"facts_removed": FACTS, "daily_removed": DAILY, "monthly_removed": MONTHLY}
@@ -40,12 +42,13 @@ def roll_back_unfinished(warehouse: Warehouse, clock: Clock = SYSTEM_CLOCK) -> i
 
 def roll_back(change: Change, runs: DataFrame, tables: Sequence[Table], clock: Clock) -> int:
     """Remove the rows of some ledger ``runs`` from ``tables``, mark the runs failed, and count the rows."""
-    run_ids = [row.id for row in runs.select("id").collect()]
-    if not run_ids:
+    statuses = dict(runs.select("id", "status").collect())
+    if not statuses:
         return 0
-    removed = sum(change.delete(table, F.col("process_id").isin(run_ids)) for table in tables)
-    if not unfinished(runs).isEmpty():
-        fails_now = F.col("id").isin(run_ids) & (F.col("status") != Status.FAILED.value)
+    delete = partial(change.delete, where=F.col("process_id").isin(list(statuses)))
+    removed = sum(side_by_side(change.spark, delete, tables))
+    if open_ids := [run_id for run_id, status in statuses.items() if status != Status.FAILED]:
+        fails_now = F.col("id").isin(open_ids)
         failure = {"status": F.lit(Status.FAILED.value), "updated_at": wall_clock(clock.now())}
         updates = {name: F.when(fails_now, value).otherwise(F.col(name)) for name, value in failure.items()}
         change.overwrite(LEDGER, change.read(LEDGER).withColumns(updates))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platebook.functions.clock import Clock, wall_clock
 from platebook.operators.ledger import Bounds, RunKind, Status
+from platebook.operators.summaries import fingerprint
 from platebook.schemas import LEDGER, STAMPED_TABLES
 from platebook.sources.warehouse import Change
 
@@ -38,6 +39,11 @@ class Run:
         }
 
 
+def bounds_of(facts: DataFrame) -> Bounds:
+    """The bounds that a run over some facts records; empty if there are none."""
+    return Bounds(*fingerprint(facts).first())
+
+
 def written_by(rows: DataFrame, run: Run | None) -> DataFrame:
     """The facts or summary rows that a run wrote; none if there was no run."""
     return rows.where(F.col("process_id") == run.id) if run else rows.limit(0)

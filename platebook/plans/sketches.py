@@ -18,7 +18,8 @@ PLATE_SKETCHES = Table(
 
 def refresh_sketches(warehouse: Warehouse, window: DateWindow | None = None) -> None:
     """Replace the sketches of the days in ``window`` or, without one, of all days."""
+    is_refreshed = F.col("full_date").between(*window) if window else F.lit(True)
     with warehouse.change() as change:
-        sketches = daily_plate_sketches(change.read(FACTS)).withColumn("month", month_label(F.col("full_date")))
-        is_refreshed = F.col("full_date").between(*window) if window else F.lit(True)
-        change.replace(PLATE_SKETCHES, is_refreshed, sketches.where(is_refreshed))
+        sketches = daily_plate_sketches(change.read(FACTS)).where(is_refreshed)
+        change.delete(PLATE_SKETCHES, is_refreshed)
+        change.append(PLATE_SKETCHES, sketches.withColumn("month", month_label(F.col("full_date"))))

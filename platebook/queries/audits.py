@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platebook.operators.ledger import load_mark
 from platebook.queries.snapshot import read_table, read_tables
 from platebook.queries.sql_parts import MARK, folded
 from platebook.reports import audits
@@ -39,7 +40,8 @@ FROM raw_logs WHERE image <> '' GROUP BY image HAVING count(*) > 1
 
 def reconcile_raw_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded raw rows that did not become exactly one faithful published fact."""
-    return audits.raw_against_facts(*read_tables(spark, data_dir, RAW_LOGS, FACTS, LEDGER))
+    raw, facts, ledger = read_tables(spark, data_dir, RAW_LOGS, FACTS, LEDGER)
+    return audits.raw_against_facts(raw, facts, load_mark(ledger))
 
 
 RECONCILE_RAW_TO_FACTS_SQL = f"""

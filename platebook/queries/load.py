@@ -184,15 +184,14 @@ FROM ({GROW_LOCATION_DIMENSION_SQL}) g LEFT JOIN dim_location d ON d.location_ke
 def _keyed(spark: SparkSession, data_dir: str, *wanted: Dimension) -> DataFrame:
     raw = keyed = read_table(spark, data_dir, RAW_LOGS)
     for dimension in wanted:
-        members = read_table(spark, data_dir, dimension.table)
-        keys = dimensions.member_keys(dimensions.spellings_of(raw, dimension), members, dimension)
-        keyed = dimensions.with_member_key(keyed, keys, dimension)
+        matched = dimensions.match_spellings(raw, read_table(spark, data_dir, dimension.table), dimension)
+        keyed = dimensions.with_member_key(keyed, matched, dimension)
     return keyed
 
 
 def _unseen(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
-    raw, members = read_tables(spark, data_dir, RAW_LOGS, dimension.table)
-    return dimensions.unseen_values(dimensions.spellings_of(raw, dimension), members, dimension)
+    matched = dimensions.match_spellings(*read_tables(spark, data_dir, RAW_LOGS, dimension.table), dimension)
+    return dimensions.first_spellings(dimensions.unmatched(matched, dimension), dimension).drop("folded")
 
 
 def _grown(spark: SparkSession, data_dir: str, *growing: Dimension) -> Warehouse:

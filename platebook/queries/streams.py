@@ -133,7 +133,7 @@ def stream_plate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log, and return each plate's visits to the camera network."""
     warehouse = working_copy(spark, data_dir)
     replay(spark, _deliveries(spark, data_dir, RAW_LOGS), partial(plates.stream_visits, warehouse))
-    return warehouse.read(plates.VISITS).drop("ended_month")
+    return warehouse.read(plates.VISITS).drop("started_day")
 
 
 STREAM_PLATE_VISITS_SQL = f"""

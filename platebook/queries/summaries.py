@@ -162,24 +162,34 @@ def replace_months(spark: SparkSession, data_dir: str, clock: Clock = LAST_LOAD)
 REPLACE_MONTHS_SQL = f"SELECT * EXCLUDE (refreshed) FROM {months_replaced('fct_logs')}"
 
 
+def _restated(summary: str, facts: str, period: str) -> str:
+    group = f"{period}, plate_key, location_key"
+    return f"""
+        WITH stored AS (SELECT * FROM {summary} WHERE is_active), facts AS (SELECT * FROM {facts} WHERE is_active),
+        outdated AS (
+            SELECT {period} FROM facts f
+            WHERE process_id > (SELECT max(process_id) FROM stored s WHERE s.{period} = f.{period})
+        )
+        SELECT {group}, coalesce(s.counts, 0)::BIGINT AS old_counts, coalesce(f.counts, 0) AS new_counts
+        FROM (SELECT {group}, sum(counts) AS counts FROM stored GROUP BY ALL) s
+        FULL JOIN (SELECT {group}, count(*) AS counts FROM facts GROUP BY ALL) f USING ({group})
+        WHERE {period} IN (FROM outdated) AND old_counts <> new_counts"""
+
+
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the summarised days that got facts after their last refresh, and return what changed."""
     return refresh.restate_late_days(working_copy(spark, data_dir, *CORE_TABLES))
 
 
-LATE_DATA_RESTATEMENT_SQL = """
-WITH stored AS (SELECT * FROM agg_daily WHERE is_active AND date_key <> -100),
-outdated AS (
-    SELECT DISTINCT date_key FROM fct_logs f
-    WHERE is_active AND process_id > (SELECT max(process_id) FROM stored s WHERE s.date_key = f.date_key)
-)
-SELECT date_key, plate_key, location_key,
-       coalesce(s.counts, 0)::BIGINT AS old_counts, coalesce(f.counts, 0) AS new_counts
-FROM (SELECT date_key, plate_key, location_key, sum(counts) AS counts FROM stored GROUP BY ALL) s
-FULL JOIN (SELECT date_key, plate_key, location_key, count(*) AS counts FROM fct_logs WHERE is_active GROUP BY ALL) f
-    USING (date_key, plate_key, location_key)
-WHERE date_key IN (FROM outdated) AND old_counts <> new_counts
-"""
+LATE_DATA_RESTATEMENT_SQL = _restated("agg_daily", "(FROM fct_logs WHERE date_key <> -100)", "date_key")
+
+
+def late_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the summarised months that got facts after their last refresh, and return what changed."""
+    return refresh.restate_late_months(working_copy(spark, data_dir, *CORE_TABLES))
+
+
+LATE_MONTH_RESTATEMENT_SQL = _restated("agg_monthly", "fct_logs JOIN dim_date USING (date_key)", "calendar_year_month")
 
 
 def warehouse_cycle(spark: SparkSession, data_dir: str, clock: Clock = LAST_CAPTURE) -> DataFrame:

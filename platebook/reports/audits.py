@@ -9,17 +9,12 @@ from platebook.functions.text import fold, is_blank
 from platebook.operators.days import TRAILING_DAYS, date_keys
 from platebook.operators.facts import active
 from platebook.operators.joins import lookup
-from platebook.operators.ledger import load_dates, load_mark
-from platebook.operators.summaries import DAILY_GROUP
+from platebook.operators.ledger import load_dates
 from platebook.schemas import NO_MATCH
 
 
 def raw_log_quality(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per camera and month: unread plates, missing images, dates off the calendar and resent requests."""
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
     return (
         raw.groupBy("plate", "location", "image", "area", "created_at")
         .agg(F.count("*").alias("copies"))
@@ -28,10 +23,10 @@ def raw_log_quality(raw: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy(fold(F.col("location")).alias("location"), month_label(F.col("full_date")).alias("log_month"))
         .agg(
             F.sum("copies").alias("sightings"),
-            rows_where(F.col("plate").isNull()).alias("null_plates"),
-            rows_where(is_blank(F.col("plate"))).alias("blank_plates"),
-            rows_where(F.col("image") == NO_IMAGE).alias("without_image"),
-            rows_where(F.col("date_key").isNull()).alias("off_calendar"),
+            _copies_where(F.col("plate").isNull()).alias("null_plates"),
+            _copies_where(is_blank(F.col("plate"))).alias("blank_plates"),
+            _copies_where(F.col("image") == NO_IMAGE).alias("without_image"),
+            _copies_where(F.col("date_key").isNull()).alias("off_calendar"),
             F.sum(F.col("copies") - 1).alias("resent"),
         )
     )
@@ -47,9 +42,8 @@ def shared_image_names(raw: DataFrame) -> DataFrame:
     )
 
 
-def raw_against_facts(raw: DataFrame, facts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The loaded raw rows whose published fact is ``missing``, ``repeated`` or ``altered``."""
-    mark = F.lit(load_mark(ledger)).cast("long")
+def raw_against_facts(raw: DataFrame, facts: DataFrame, mark: int | None) -> DataFrame:
+    """The raw rows up to the load's mark whose published fact is ``missing``, ``repeated`` or ``altered``."""
     loaded = raw.where(F.col("id") <= mark).select(
         F.col("id").alias("log_id"), F.struct("created_at", "image", "area").alias("original")
     )
@@ -78,26 +72,26 @@ def raw_against_facts(raw: DataFrame, facts: DataFrame, ledger: DataFrame) -> Da
     )
 
 
-def key_resolution(
-    facts: DataFrame, calendar: DataFrame, plates: DataFrame, locations: DataFrame
-) -> DataFrame:
+def key_resolution(facts: DataFrame, calendar: DataFrame, plates: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run and dimension, the facts whose key is a member, is ``NO_MATCH``, or points at nothing."""
-    dimensions = {"date": calendar, "location": locations, "plate": plates}
-    rows, tallies = active(facts), []
-    for name, members in dimensions.items():
-        key = f"{name}_key"
-        rows = lookup(rows, members.select(key, F.lit(True).alias(f"has_{name}")), key)
-        is_unresolved, is_member = F.col(key) == NO_MATCH, F.col(f"has_{name}").isNotNull()
-        tallies.append(
-            F.struct(
-                F.lit(name).alias("dimension"),
-                F.count_if(~is_unresolved & is_member).alias("resolved"),
-                F.count_if(is_unresolved).alias("unresolved"),
-                F.count_if(~is_unresolved & ~is_member).alias("dangling"),
+
+    def resolution(dimension: str, members: DataFrame) -> DataFrame:
+        key = f"{dimension}_key"
+        is_unresolved, is_member = F.col(key) == NO_MATCH, F.col("is_member").isNotNull()
+        return (
+            active(facts)
+            .groupBy("process_id", key)
+            .agg(F.count("*").alias("copies"))
+            .join(members.select(key, F.lit(True).alias("is_member")), key, "left")
+            .groupBy("process_id", F.lit(dimension).alias("dimension"))
+            .agg(
+                _copies_where(~is_unresolved & is_member).alias("resolved"),
+                _copies_where(is_unresolved).alias("unresolved"),
+                _copies_where(~is_unresolved & ~is_member).alias("dangling"),
             )
         )
-    per_run = rows.groupBy("process_id").agg(F.array(*tallies).alias("tallies"))
-    return per_run.select("process_id", F.inline("tallies"))
+
+    return resolution("date", calendar).union(resolution("plate", plates)).union(resolution("location", locations))
 
 
 def load_delays(facts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -117,13 +111,14 @@ def load_delays(facts: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def stored_against_facts(daily: DataFrame, facts: DataFrame) -> DataFrame:
-    """Each dated group's ``stored`` count and its ``actual`` number of facts; null where a side lacks it."""
-    stored = active(daily, "date_key").select(*DAILY_GROUP, F.col("counts").alias("stored"))
-    actual = active(facts, "date_key").select(*DAILY_GROUP, F.lit(1).alias("actual"))
+def stored_against_facts(summary: DataFrame, facts: DataFrame, period: str) -> DataFrame:
+    """Each group's ``stored`` count and its ``actual`` number of facts; null where a side lacks the group."""
+    group = (period, "plate_key", "location_key")
+    stored = active(summary).select(*group, F.col("counts").alias("stored"))
+    actual = active(facts).select(*group, F.lit(1).alias("actual"))
     return (
         stored.unionByName(actual, allowMissingColumns=True)
-        .groupBy(*DAILY_GROUP)
+        .groupBy(*group)
         .agg(F.sum("stored").alias("stored"), F.sum("actual").alias("actual"))
     )
 
@@ -132,7 +127,8 @@ def daily_drift(daily: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day, how far the stored counts are from the facts, in total and group by group."""
     stored, actual = F.col("stored"), F.col("actual")
     return (
-        stored_against_facts(daily, facts)
+        stored_against_facts(daily, facts, "date_key")
+        .where(F.col("date_key") != NO_MATCH)
         .groupBy("date_key")
         .agg(
             F.sum(stored).alias("stored_total"),
@@ -146,14 +142,14 @@ def daily_drift(daily: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def outdated_days(daily: DataFrame, facts: DataFrame) -> DataFrame:
-    """The summarised days that have a fact from a later run than all of their summary rows."""
+def outdated_periods(summary: DataFrame, facts: DataFrame, period: str) -> set:
+    """The summarised days or months that have a fact from a later run than all of their summary rows."""
 
     def last_run(rows: DataFrame, name: str) -> DataFrame:
-        return active(rows, "date_key").groupBy("date_key").agg(F.max("process_id").alias(name))
+        return active(rows).groupBy(period).agg(F.max("process_id").alias(name))
 
-    runs = last_run(daily, "refreshed_by").join(last_run(facts, "loaded_by"), "date_key")
-    return runs.where(F.col("loaded_by") > F.col("refreshed_by")).select("date_key")
+    runs = last_run(summary, "refreshed_by").join(last_run(facts, "loaded_by"), period)
+    return {row[period] for row in runs.where(F.col("loaded_by") > F.col("refreshed_by")).collect()}
 
 
 def daily_against_monthly(daily: DataFrame, monthly: DataFrame) -> DataFrame:
@@ -169,3 +165,8 @@ def daily_against_monthly(daily: DataFrame, monthly: DataFrame) -> DataFrame:
         .withColumn("difference", F.col("monthly_counts") - F.col("daily_counts"))
         .where(F.col("difference") != 0)
     )
+
+
+def _copies_where(condition: Column) -> Column:
+    """The number of original rows that meet a condition, after they have been grouped into ``copies``."""
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))

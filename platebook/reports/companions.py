@@ -16,7 +16,10 @@ _CELL = ["location_key", "cell"]
 
 
 def similar_footprints(sightings: DataFrame, min_size: int = 5, min_jaccard: float = 0.5) -> DataFrame:
-    """Pairs of plates that share most of the places and hours they were seen at, such as a fleet's."""
+    """Pairs of plates that share most of the places and hours they were seen at, such as a fleet's.
+
+    A footprint holds each hour of each camera at most once, however often its plate was read.
+    """
     visit = F.struct("location_key", time_cell(F.col("second"), HOUR).alias("hour"))
     footprints = sightings.select(F.col("plate_key").alias("set_id"), visit.alias("element")).distinct()
     pairs = similar_sets(materialize(footprints), min_jaccard, min_size)

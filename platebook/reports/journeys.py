@@ -115,10 +115,11 @@ def common_routes(
     cells = materialize(_trip_cells(sightings).select("plate_key", "cell", "trip_number"))
     trip_count = cells.groupBy("plate_key").agg(F.max("trip_number").alias("trips")).agg(F.sum("trips"))
     trip = ["plate_key", "trip_number"]
-    in_trips = (
+    in_trips = materialize(
         moves(sightings)
         .withColumn("cell", time_cell(F.col("second"), TRIP_GAP_SECONDS))
         .join(cells, ["plate_key", "cell"])
+        .select(*trip, "second", "from_log_id", *LINK)
     )
     stops = F.col("stops")
     return (

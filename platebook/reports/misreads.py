@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platebook.functions.text import fold
 from platebook.operators.graphs import connected_components
 from platebook.operators.joins import lookup
+from platebook.operators.partitions import spread
 from platebook.operators.similarity import with_edit_groups
 from platebook.sources.scratch import checkpoint
 
@@ -61,7 +62,7 @@ def _commoner_neighbours(plates: DataFrame) -> DataFrame:
     group's members differ in one character, so it is no larger than the alphabet.
     """
     return (
-        with_edit_groups(plates, "plate")
+        with_edit_groups(spread(plates), "plate")
         .withColumn("best", F.min(_by_commonness()).over(Window.partitionBy(*_EDIT_GROUP)))
         .where(F.col("best.plate") != F.col("plate"))
         .drop(*_EDIT_GROUP)

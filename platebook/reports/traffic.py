@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from platebook.functions.clock import DAY, HOUR, date_of, from_second, time_cell, to_second
 from platebook.operators.facts import active
+from platebook.operators.partitions import spread
 from platebook.operators.sequences import cell_spans
 from platebook.schemas import NO_MATCH
 from platebook.sources.scratch import checkpoint
@@ -49,7 +50,7 @@ def fiscal_rollup(facts: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy(*periods, "location_key", "plate_key")
         .agg(F.count("*").alias("sightings"))
         # With a plate's rows together, they are merged for all eight levels without being shuffled for each.
-        .repartition("plate_key")
+        .transform(spread, "plate_key")
         .select(F.explode(grains).alias("grain", "period"), "location_key", "plate_key", "sightings")
         .withColumn("location_key", F.explode(F.array("location_key", F.lit(None))))
         .groupBy(*group, "plate_key")

@@ -1,8 +1,9 @@
 """Declared schemas and on-disk layout of the warehouse tables. Nothing is read by inference."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,9 +29,9 @@ def columns(**types: T.DataType) -> T.StructType:
 class Table:
     """A table's name, columns and layout.
 
-    ``partition_by`` gets one folder per value and ``sort_by`` orders the rows within a file, so that
-    filters on either skip data. ``identity`` names a column whose values are handed out in rising
-    order and never reused.
+    ``partition_by``, a whole number or a text, gets one folder per value and ``sort_by`` orders the rows
+    within a file, so that filters on either skip data. ``identity`` names a column whose values are handed
+    out in rising order and never reused.
     """
 
     name: str
@@ -48,6 +49,14 @@ class Table:
         """Keep exactly this table's columns, in its order and with its types."""
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
 
+    def in_partitions(self, values: Collection) -> Column:
+        """Whether a row lies in one of the given partitions. ``None`` names that of the nulls."""
+        column = F.col(self.partition_by)
+        if isinstance(values, range):
+            return column.between(values.start, values.stop - 1)
+        is_listed = column.isin([value for value in values if value is not None])
+        return is_listed | column.isNull() if None in values else is_listed
+
 
 CAPTURES = Table(
     "captures",

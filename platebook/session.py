@@ -1,27 +1,69 @@
-"""A Spark session with the settings these jobs run best under. Results do not depend on them."""
+"""The Spark session, and how jobs share it. No result depends on a setting made here."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 TUNING = {
     # Lookups measure their small side against this limit before they broadcast it.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Split a skewed join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A small batch of late rows still writes to many day folders; share them among the cores.
+    # Sightings are narrow and compress well, so a megabyte of them is worth sharing among idle cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A stream's state of one row per plate outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # A stream that runs for months would otherwise fill the shared folder with checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load repeats more pieces of generated code than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and anything given to ``spark-submit`` win over the tuning."""
-    builder = SparkSession.builder.appName("platebook").config("spark.ui.enabled", "false")
+    """Start or join a session. ``settings`` and anything given to ``spark-submit`` win over ``TUNING``."""
+    builder = SparkSession.builder.appName("platebook")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=_AT_START | dict(settings or {})).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in TUNING.items():
         if not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Use a setting for the length of a block, unless the session has made its own choice."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a Spark job for each of a few independent items at once, so that none waits on an idle cluster.
+
+    All jobs have ended by the time the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [future.result() for future in running]

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from platebook.schemas import Table
 
 
+class RowCountError(RuntimeError):
+    """A written table does not hold as many rows as it should."""
+
+
 def table_path(folder: str, table: Table) -> str:
     """The file or folder that holds a table."""
     return f"{folder.rstrip('/')}/{table.name}.parquet"

@@ -1,36 +1,58 @@
 """A folder of Parquet tables that jobs change by writing first and publishing afterwards.
 
-Parquet cannot be updated in place, and overwriting it lets readers see half a result. So every write
-goes to a new folder, ``<table>/write=<id>/[<partition>/]``, and a small numbered file in ``_versions``
-lists the folders that make up each table. Publishing is the creation of the next such file: readers get
-all of a job's work, in every table, or none of it. A DataFrame keeps the version it was read from.
+Parquet cannot be updated in place, and overwriting it lets readers see half a result. So Spark writes
+each result to a new folder, ``<table>/write=<id>/[<partition>/]``, and a small numbered file in
+``_versions`` lists the folders that make up each table. Publishing is the creation of the next such file:
+readers get all of a job's work, in every table, or none of it. A DataFrame keeps the version it was read
+from.
 
 A warehouse takes one writer at a time. Published files are never changed or removed;
 :meth:`Warehouse.unused_folders` lists those that are no longer part of any table.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from functools import lru_cache, reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platebook.schemas import CORE_TABLES, Table
+from platebook.schemas import CORE_TABLES, TEXT, Table
+from platebook.session import preferring
 from platebook.sources.folders import Folder
 from platebook.sources.tables import empty_table, table_path
 
-_FILE = "_file"
+Transform = Callable[[DataFrame], DataFrame]
+
+_WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job published while this one was working."""
 
 
+class Part(NamedTuple):
+    """A folder of a table's rows: one partition of one write, or an adopted source with any partitions."""
+
+    path: str
+    write: str | None = None
+    partition: int | str | None = None
+
+    @property
+    def is_adopted(self) -> bool:
+        """Whether the folder lies outside the warehouse."""
+        return self.write is None
+
+
 class Warehouse:
     """The tables under one root folder. A table that was never written is empty."""
 
@@ -42,9 +64,7 @@ class Warehouse:
         self.scan = lru_cache(maxsize=32)(self._scan)
 
     @classmethod
-    def adopt(
-        cls, spark: SparkSession, root: str, source: str, tables: Iterable[Table] = CORE_TABLES
-    ) -> "Warehouse":
+    def adopt(cls, spark: SparkSession, root: str, source: str, tables: Iterable[Table] = CORE_TABLES) -> "Warehouse":
         """Start a warehouse as a copy of the plain Parquet tables in ``source``.
 
         The source is only ever read. A table's rows are copied when a job first has to change them, so
@@ -55,17 +75,23 @@ class Warehouse:
         if warehouse.exists():
             raise FileExistsError(f"{root} already holds a warehouse")
         with warehouse.change() as change:
-            change.folders.update({table.name: [table_path(source_uri, table)] for table in tables})
+            change.parts.update({table.name: [Part(table_path(source_uri, table))] for table in tables})
         return warehouse
 
     def exists(self) -> bool:
         """Whether anything has ever been published here."""
         return self.root.has(_version_file(1))
 
-    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table as last published. See :meth:`Change.read`."""
         return Change(self).read(table, partitions)
 
+    def create_views(self, tables: Iterable[Table] = CORE_TABLES) -> None:
+        """Make tables available to ``spark.sql`` under their names, all as of the latest version."""
+        latest = Change(self)
+        for table in tables:
+            latest.read(table).createOrReplaceTempView(table.name)
+
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Collect writes and publish them together at the end of the block, or drop them if it raises."""
@@ -82,10 +108,10 @@ class Warehouse:
 
         They can be reclaimed once no job is running and no reader holds an older version.
         """
-        used = {folder for folders in Change(self).folders.values() for folder in folders}
-        used |= {_parent(folder) for folder in used}
-        partitions = [name for name in self.root.find("*/write=*/*=*") if _parent(name) in used]
-        names = self.root.find("*/write=*") + partitions
+        used = {part.path for parts in Change(self).parts.values() for part in parts}
+        used |= {_parent(path) for path in used}
+        partitions = [name for name in self.root.find(f"*/{_WRITE}=*/*=*") if _parent(name) in used]
+        names = self.root.find(f"*/{_WRITE}=*") + partitions
         return [f"{self.root.uri}/{name}" for name in names if name not in used]
 
     def latest(self) -> tuple[int, dict]:
@@ -98,27 +124,28 @@ class Warehouse:
                 step //= 2
         self._version = version
         if not version:
-            return 0, {"folders": {}, "notes": {}}
+            return 0, {"parts": {}, "notes": {}}
         return version, json.loads(self.root.read_text(_version_file(version)))
 
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        """The rows in some of a table's folders, each with its file or, if adopted, its source."""
-        parts = [
-            self.spark.read.schema(table.schema).parquet(folder).withColumn(_FILE, F.lit(f"{folder}/"))
-            for folder in folders
-            if not _is_own(table, folder)
-        ]
-        if own := [f"{self.root.uri}/{folder}" for folder in folders if _is_own(table, folder)]:
+    def _scan(self, table: Table, *parts: Part) -> DataFrame:
+        """The rows in some of a table's parts, each with the ``write`` it came from."""
+        sources = [self.spark.read.schema(table.schema).parquet(part.path) for part in parts if part.is_adopted]
+        if not parts:
+            sources.append(empty_table(self.spark, table))
+        scans = [source.withColumn(_WRITE, F.lit(None).cast(TEXT)) for source in sources]
+        if paths := [f"{self.root.uri}/{part.path}" for part in parts if not part.is_adopted]:
             reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root.uri}/{table.name}")
-            parts.append(reader.parquet(*own).withColumn(_FILE, F.col("_metadata.file_path")))
-        parts = parts or [empty_table(self.spark, table).withColumn(_FILE, F.lit(""))]
-        return reduce(DataFrame.union, (part.select(*table.columns, _FILE) for part in parts))
+            # Left alone, Spark starts a task for every folder it lists.
+            with preferring(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+                scans.append(reader.parquet(*paths))
+        return reduce(DataFrame.unionByName, scans).select(*table.columns, _WRITE)
 
 
 class Change:
     """Writes that only their author sees until they are published.
 
     ``notes`` holds small values, such as a stream's last batch, that are published along with the rows.
+    Different tables may be written from different threads.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -126,21 +153,24 @@ class Change:
         self._warehouse = warehouse
         self._start_from_latest()
 
-    def read(self, table: Table, partitions: Column | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table with this change's writes so far.
 
-        ``partitions`` is a filter on the partition column alone. Other partitions are not even listed.
+        ``partitions`` narrows it to some values of its partition column. Other folders are not even listed.
         """
-        if partitions is None:
-            return self._warehouse.scan(table, *self._folders_of(table)).drop(_FILE)
-        folders = self._adopted(table) + self._partition_folders(table, partitions)
-        return self._warehouse.scan(table, *folders).where(partitions).drop(_FILE)
+        rows = self._rows(table, self._parts_of(table, partitions))
+        return rows if partitions is None else rows.where(table.in_partitions(partitions))
+
+    def unpublished(self, table: Table) -> DataFrame:
+        """The rows that this change has written to a table and not yet published."""
+        pending = [part for part in self._parts_of(table) if _write_folder(table, part.write) in self._unpublished]
+        return self._rows(table, pending)
 
     def highest(self, table: Table) -> int | None:
         """The highest value that a table's identity column has ever held. It is scanned for only once."""
-        note = f"highest {table.name}"
+        note = _highest_note(table)
         if note not in self.notes:
-            self.notes[note] = self.read(table).agg(F.max(table.identity)).first()[0]
+            self.notes[note] = self._highest_in(table, self._parts_of(table))
         return self.notes[note]
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -149,24 +179,48 @@ class Change:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
-        self._swap(table, self._folders_of(table), rows)
+        self._swap(table, self._parts_of(table), rows)
+
+    def replace_partitions(self, table: Table, partitions: Collection, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of whole partitions, without reading those."""
+        old, is_replaced = self._parts_of(table, partitions), table.in_partitions(partitions)
+        for source in [part for part in old if part.is_adopted]:
+            adopted = self._rows(table, [source])
+            if adopted.where(is_replaced).isEmpty():
+                old.remove(source)
+            else:
+                rows = table.conform(rows).union(adopted.where(_not_true(is_replaced)))
+        self._swap(table, old, rows)
 
     def delete(self, table: Table, where: Column) -> int:
         """Remove the rows for which ``where`` is true, and count them."""
-        return self._replace_in(table, self._folders_of(table), where, None)
-
-    def replace(self, table: Table, where: Column, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of those for which ``where`` is true."""
-        self._replace_in(table, self._folders_of(table), where, rows)
-
-    def replace_partitions(self, table: Table, partitions: Column, rows: DataFrame) -> None:
-        """Like :meth:`replace` for a filter on the partition column alone. The old rows are not read."""
-        self._swap(table, self._partition_folders(table, partitions), None)
-        self._replace_in(table, self._adopted(table), partitions, rows)
+        return self.rewrite(table, lambda rows: rows.where(where), lambda rows: rows.where(_not_true(where)))
+
+    def rewrite(self, table: Table, find: Transform, edit: Transform, partitions: Collection | None = None) -> int:
+        """Count the rows that the filter ``find`` keeps, and pass the folders that hold any through ``edit``."""
+        parts = self._parts_of(table, partitions)
+        if not parts:
+            return 0
+        partition = F.col(table.partition_by) if table.partition_by else F.lit(None)
+        places = find(self._warehouse.scan(table, *parts)).groupBy(_WRITE, F.when(F.isnotnull(_WRITE), partition))
+        found = {(write, value): count for write, value, count in places.count().collect()}
+        if affected := [part for part in parts if (part.write, part.partition) in found]:
+            self._swap(table, affected, edit(self._rows(table, affected)))
+        return sum(found.values())
+
+    def merge_parts(self, table: Table) -> None:
+        """Write anew the partitions that lie in several folders. The others are left as they are."""
+        parts = self._parts_of(table)
+        if not any(part.is_adopted for part in parts):
+            folders = Counter(part.partition for part in parts)
+            parts = [part for part in parts if folders[part.partition] > 1]
+        if parts:
+            rows = self._rows(table, parts)
+            self._swap(table, parts, rows if table.partition_by else rows.hint("rebalance"))
 
     def publish(self) -> None:
         """Show the writes so far to every reader at once. The change can then carry on."""
-        state = json.dumps({"folders": self.folders, "notes": self.notes})
+        state = json.dumps({"parts": self.parts, "notes": self.notes})
         if state == self._published:
             return
         # From here on a version may list these folders, so they are no longer ours to discard.
@@ -188,78 +242,71 @@ class Change:
         self._version, state = self._warehouse.latest()
         self._published = json.dumps(state)
         self._unpublished: list[str] = []
-        self.folders: dict[str, list[str]] = state["folders"]
+        self.parts = {name: [Part(*part) for part in parts] for name, parts in state["parts"].items()}
         self.notes: dict[str, int | None] = state["notes"]
 
-    def _folders_of(self, table: Table) -> list[str]:
-        return self.folders.get(table.name, [])
-
-    def _adopted(self, table: Table) -> list[str]:
-        return [folder for folder in self._folders_of(table) if not _is_own(table, folder)]
-
-    def _partition_folders(self, table: Table, partitions: Column) -> list[str]:
-        """The warehouse's own folders whose partition value passes a filter."""
-        own = [folder for folder in self._folders_of(table) if _is_own(table, folder)]
-        if not own:
-            return []
-        values = json.dumps({folder: unquote(folder.rpartition("=")[2]) for folder in own})
-        listed = self.spark.tvf.explode(F.from_json(F.lit(values), "map<string,string>"))
-        value = F.nullif("value", F.lit(_NULL_PARTITION)).cast(table.schema[table.partition_by].dataType)
-        return [row.key for row in listed.withColumn(table.partition_by, value).where(partitions).collect()]
-
-    def _replace_in(self, table: Table, folders: list[str], where: Column, rows: DataFrame | None) -> int:
-        """Only the folders that hold a matching row are touched; their other rows are written anew."""
-        hits = self._matches_per_folder(table, folders, where) if folders else {}
-        if hits:
-            others = self._warehouse.scan(table, *sorted(hits)).where(~where.eqNullSafe(True)).drop(_FILE)
-            rows = others if rows is None else others.union(table.conform(rows))
-        self._swap(table, hits, rows)
-        return sum(hits.values())
-
-    def _matches_per_folder(self, table: Table, folders: list[str], where: Column) -> dict[str, int]:
-        per_file = self._warehouse.scan(table, *folders).where(where).groupBy(_FILE).count()
-        per_folder = per_file.groupBy(F.regexp_replace(_FILE, "/[^/]*$", "")).sum("count").collect()
-        depth = 3 if table.partition_by else 2
-        return {
-            uri if uri in folders else "/".join(unquote(uri).split("/")[-depth:]): count
-            for uri, count in per_folder
-        }
-
-    def _swap(self, table: Table, old_folders: Iterable[str], rows: DataFrame | None) -> None:
-        added = [] if rows is None else self._write(table, rows)
-        dropped = set(old_folders)
-        if added or dropped:
-            self.folders[table.name] = [name for name in self._folders_of(table) if name not in dropped] + added
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows in the table's layout and return the new folders."""
-        folder = f"{table.name}/write=w{uuid4().hex}"
-        self._unpublished.append(folder)
-        partition = [table.partition_by] if table.partition_by else []
-        rows = table.conform(rows)
-        if partition:
-            # A rebalance splits a large partition over many tasks and gives a small one a single file.
-            rows = rows.hint("rebalance", *partition)
-        if order := [*partition, *table.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
-        rows.write.partitionBy(*partition).parquet(f"{self._warehouse.root.uri}/{folder}")
+    def _parts_of(self, table: Table, partitions: Collection | None = None) -> list[Part]:
+        parts = self.parts.get(table.name, [])
+        return [part for part in parts if partitions is None or part.is_adopted or part.partition in partitions]
+
+    def _rows(self, table: Table, parts: list[Part]) -> DataFrame:
+        return self._warehouse.scan(table, *parts).drop(_WRITE)
+
+    def _highest_in(self, table: Table, parts: list[Part]) -> int | None:
+        return self._rows(table, parts).agg(F.max(table.identity)).first()[0] if parts else None
+
+    def _swap(self, table: Table, old: list[Part], rows: DataFrame) -> None:
+        new, dropped = self._write(table, rows), set(old)
         if table.identity:
-            before = self.highest(table)
-            written = self._warehouse.scan(table, folder).agg(F.max(table.identity)).first()[0]
+            before, written = self.highest(table), self._highest_in(table, new)
             if written is None:
-                return []
-            self.notes[f"highest {table.name}"] = written if before is None else max(before, written)
-        return self._warehouse.root.find(f"{folder}/*=*") if partition else [folder]
+                new = []
+            elif before is None or written > before:
+                self.notes[_highest_note(table)] = written
+        if old or new:
+            self.parts[table.name] = [part for part in self._parts_of(table) if part not in dropped] + new
+
+    def _write(self, table: Table, rows: DataFrame) -> list[Part]:
+        """Write rows in the table's layout to a new folder."""
+        write = f"w{uuid4().hex}"
+        folder = _write_folder(table, write)
+        self._unpublished.append(folder)
+        root, rows = self._warehouse.root, table.conform(rows)
+        if not table.partition_by:
+            ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
+            ordered.write.parquet(f"{root.uri}/{folder}")
+            return [Part(folder, write)]
+        # A rebalance splits a large partition over many tasks and gives a small one a single file.
+        ordered = rows.hint("rebalance", table.partition_by).sortWithinPartitions(table.partition_by, *table.sort_by)
+        # Even a few late rows open a file in many partitions, so the smallest write is worth several tasks.
+        with preferring(rows.sparkSession, _SMALLEST_TASK, "4k"):
+            ordered.write.partitionBy(table.partition_by).parquet(f"{root.uri}/{folder}")
+        return [Part(path, write, _partition_of(table, path)) for path in root.find(f"{folder}/*=*")]
 
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:010d}.json"
 
 
-def _parent(folder: str) -> str:
-    return folder.rpartition("/")[0]
+def _write_folder(table: Table, write: str | None) -> str:
+    return f"{table.name}/{_WRITE}={write}"
+
+
+def _highest_note(table: Table) -> str:
+    return f"highest {table.name}"
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def _partition_of(table: Table, path: str) -> int | str | None:
+    """The value that Spark has put in the name of a partition's folder."""
+    text = unquote(path.rpartition("=")[2])
+    if text == _NULL_PARTITION:
+        return None
+    return text if table.schema[table.partition_by].dataType == TEXT else int(text)
 
 
-def _is_own(table: Table, folder: str) -> bool:
-    """Whether a listed folder lies in the warehouse, as opposed to an adopted source."""
-    return folder.startswith(f"{table.name}/")
+def _not_true(condition: Column) -> Column:
+    return ~condition.eqNullSafe(True)

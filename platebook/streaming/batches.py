@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platebook.operators.partitions import periods_in
 from platebook.schemas import Table
-from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
 
 
@@ -66,19 +66,12 @@ def start_stream(
 
 
 def add_up(change: Change, table: Table, rows: DataFrame, amounts: Sequence[str], **stamps: Column) -> None:
-    """Add the ``amounts`` of some rows to the stored rows that agree with them in all other columns.
+    """Add the ``amounts`` of checkpointed rows to the stored rows that agree with them in all other columns.
 
     Only the partitions that the rows fall in are read and replaced. ``stamps`` are set on all their rows.
     """
     keys = [name for name in table.columns if name not in (*amounts, *stamps)]
-    rows = checkpoint(rows.select(*keys, *amounts))
-    partitions = [row[0] for row in rows.select(table.partition_by).distinct().collect()]
-    is_touched = F.col(table.partition_by).isin(partitions)
-    stored = change.read(table, is_touched).select(*rows.columns)
-    totals = stored.union(rows).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    change.replace_partitions(table, is_touched, totals.withColumns(stamps))
-
-
-def upsert(change: Change, table: Table, rows: DataFrame, key: str) -> None:
-    """Put stored or checkpointed ``rows`` in the place of the table's rows with the same key."""
-    change.replace(table, F.col(key).isin(rows.select(key)), rows)
+    touched = periods_in(rows, table.partition_by)
+    both = change.read(table, touched).select(*keys, *amounts).union(rows.select(*keys, *amounts))
+    totals = both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    change.replace_partitions(table, touched, totals.withColumns(stamps))

@@ -1,9 +1,11 @@
 """Keeping counts current from streams.
 
-A batch is counted on its own and added to the stored periods it touches; older facts are never read
-again. A summary that is kept this way should not also be refreshed by the batch jobs.
+A batch is read once, counted on its own and added to the stored periods it touches; older facts are never
+read again. A summary that is kept this way should not also be refreshed by the batch jobs.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,9 +17,11 @@ from platebook.operators.days import TRAILING_DAYS
 from platebook.operators.facts import active
 from platebook.operators.joins import lookup
 from platebook.operators.ledger import Bounds, RunKind, load_dates
-from platebook.operators.summaries import count_by_day, count_by_month, fingerprint
-from platebook.plans.runs import Run, recorded_run
+from platebook.operators.summaries import DAILY_GROUP, MONTH
+from platebook.plans.runs import Run, bounds_of, recorded_run
 from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, LONG, MONTHLY, PLATES, TEXT, WALL_CLOCK, Table, columns
+from platebook.session import side_by_side
+from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
 from platebook.streaming.batches import add_up, start_stream
 
@@ -32,6 +36,9 @@ LOCATION_VOLUME = Table(
 )
 """Each camera's sightings in the hour from every quarter of an hour on."""
 
+_VOLUME_SPAN = "1 hour"
+_VOLUME_STEP = "15 minutes"
+
 
 def stream_summaries(
     warehouse: Warehouse, facts: DataFrame, clock: Clock = SYSTEM_CLOCK, every: str | None = None
@@ -39,19 +46,30 @@ def stream_summaries(
     """Keep both summaries current from a stream of facts, however late a fact comes."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        bounds = Bounds(*fingerprint(active(batch)).first())
+        groups = count_groups(change, batch)
+        ends = (F.min("first_id"), F.max("last_id"), F.min("date_key"), F.max("date_key"))
+        bounds = Bounds(*groups.agg(*ends).first())
         if not bounds.is_empty:
             with recorded_run(change, RunKind.STREAMED_COUNTS, bounds, clock) as run:
-                add_to_summaries(change, batch, run)
+                add_to_summaries(change, groups, run)
+
+    return start_stream(warehouse, "summaries", facts.drop("image", "area"), apply, every)
+
 
-    return start_stream(warehouse, "summaries", facts, apply, every)
+def count_groups(change: Change, facts: DataFrame) -> DataFrame:
+    """Count the published facts that are dated in the calendar per daily group, labelled for both summaries."""
+    return checkpoint(
+        active(facts)
+        .groupBy(*DAILY_GROUP)
+        .agg(F.count("*").alias("counts"), F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id"))
+        .join(change.read(CALENDAR).select("date_key", "full_date", *MONTH), "date_key")
+        .join(change.read(PLATES), "plate_key", "left")
+    )
 
 
-def add_to_summaries(change: Change, facts: DataFrame, run: Run) -> None:
-    """Add the published facts that are dated in the calendar to their days and months."""
-    _add_to_days(change, facts, run)
-    counts = count_by_month(active(facts), change.read(CALENDAR), change.read(PLATES))
-    add_up(change, MONTHLY, counts, ["counts"], **run.stamps)
+def add_to_summaries(change: Change, groups: DataFrame, run: Run, tables: Sequence[Table] = (DAILY, MONTHLY)) -> None:
+    """Add the result of :func:`count_groups` to its days and months."""
+    side_by_side(change.spark, lambda table: add_up(change, table, groups, ["counts"], **run.stamps), tables)
 
 
 def stream_recent_days(
@@ -66,12 +84,12 @@ def stream_recent_days(
     def apply(change: Change, batch: DataFrame) -> None:
         runs = change.read(LEDGER).where(F.col("process_config_id") != RunKind.STREAMED_COUNTS.value)
         days = change.read(CALENDAR).select("date_key", "full_date").dropna()
-        dated = lookup(active(batch), load_dates(runs), "process_id", "inner").join(days, "date_key")
+        dated = checkpoint(lookup(active(batch), load_dates(runs), "process_id", "inner").join(days, "date_key"))
         is_on_time = F.datediff("load_date", "full_date").between(0, TRAILING_DAYS - 1)
-        bounds = Bounds(*fingerprint(dated).first())
+        bounds = bounds_of(dated)
         if not bounds.is_empty:
             with recorded_run(change, RunKind.STREAMED_COUNTS, bounds, clock) as run:
-                _add_to_days(change, dated.where(is_on_time), run)
+                add_to_summaries(change, count_groups(change, dated.where(is_on_time)), run, [DAILY])
                 change.append(DEFERRED_FACTS, dated.where(~is_on_time))
 
     return start_stream(warehouse, "recent_days", facts, apply, every)
@@ -86,31 +104,29 @@ def count_deferred_facts(warehouse: Warehouse, clock: Clock = SYSTEM_CLOCK) -> R
     """Move the deferred facts into the daily counts; ``None`` if there are none."""
     with warehouse.change() as change:
         held = change.read(DEFERRED_FACTS)
-        bounds = Bounds(*fingerprint(held).first())
+        bounds = bounds_of(held)
         if bounds.is_empty:
             return None
         with recorded_run(change, RunKind.RESTATEMENT, bounds, clock) as run:
-            _add_to_days(change, held, run)
+            add_to_summaries(change, count_groups(change, held), run, [DAILY])
             change.overwrite(DEFERRED_FACTS, held.limit(0))
         return run
 
 
 def stream_volume(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``LOCATION_VOLUME`` current from a stream of raw rows. Late rows count in their own windows."""
+    """Keep ``LOCATION_VOLUME`` current from a stream of raw rows. Late rows count in their own windows.
+
+    Rows are counted per quarter of an hour first, so only those counts are repeated for the four windows.
+    """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        counts = (
-            batch.withColumn("location", fold(F.col("location")))
-            .groupBy("location", F.window("created_at", "1 hour", "15 minutes")["start"].alias("window_start"))
-            .agg(F.count("*").alias("sightings"), F.count_if(is_unread(F.col("plate"))).alias("unread"))
-            .withColumn("month", month_label(F.col("window_start")))
+        quarters = checkpoint(
+            batch.groupBy(fold(F.col("location")), F.window("created_at", _VOLUME_STEP)["start"])
+            .agg(F.count("*"), F.count_if(is_unread(F.col("plate"))))
+            .toDF("location", "quarter", "sightings", "unread")
         )
-        add_up(change, LOCATION_VOLUME, counts, ["sightings", "unread"])
-
-    return start_stream(warehouse, "location_volume", raw, apply, every)
-
+        windows = quarters.withColumn("window_start", F.window("quarter", _VOLUME_SPAN, _VOLUME_STEP)["start"])
+        by_month = windows.withColumn("month", month_label(F.col("window_start")))
+        add_up(change, LOCATION_VOLUME, by_month, ["sightings", "unread"])
 
-def _add_to_days(change: Change, facts: DataFrame, run: Run) -> None:
-    calendar = change.read(CALENDAR)
-    counts = count_by_day(active(facts), calendar, change.read(PLATES)).join(calendar, "date_key", "left_semi")
-    add_up(change, DAILY, counts, ["counts"], **run.stamps)
+    return start_stream(warehouse, "location_volume", raw.select("location", "plate", "created_at"), apply, every)

@@ -1,5 +1,7 @@
 """Taking in camera requests and their files as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from platebook.functions.clock import SYSTEM_CLOCK, Clock
 from platebook.functions.dates import day_number
 from platebook.operators.joins import lookup
+from platebook.operators.partitions import periods_in
 from platebook.plans.ingest import record_requests
 from platebook.schemas import BINARY, BOOLEAN, INT, LONG, TEXT, Table, columns
 from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
-from platebook.streaming.batches import start_stream, upsert
+from platebook.streaming.batches import start_stream
 
 ATTACHMENTS = Table(
     "capture_attachments",
@@ -63,10 +66,13 @@ def stream_attachments(
         arrived = checkpoint(_combined(_as_attachments(batch, clock)))
         known = checkpoint(lookup(change.read(ATTACHMENTS), arrived.select("capture_id"), "capture_id", "left_semi"))
         current = checkpoint(_combined(known.unionByName(arrived)))
-        upsert(change, ATTACHMENTS, current, "capture_id")
-        superseded = known.select("path").dropna().join(current, "path", "left_anti")
+        days = periods_in(current, "opened_day")
+        untouched = change.read(ATTACHMENTS, days).join(known, "capture_id", "left_anti")
+        change.replace_partitions(ATTACHMENTS, days, untouched.unionByName(current))
+        superseded = checkpoint(known.select("path").dropna().join(current, "path", "left_anti"))
         if not superseded.isEmpty():
-            change.delete(LAST_FILES, F.col("path").isin(superseded))
+            outdated = partial(lookup, members=superseded, on="path", how="left_semi")
+            change.rewrite(LAST_FILES, find=outdated, edit=partial(outdated, how="left_anti"), partitions=days)
         change.append(LAST_FILES, batch.select("path", "content").join(current, "path"))
 
     arrivals = captures.unionByName(files, allowMissingColumns=True)

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platebook.functions.clock import SYSTEM_CLOCK, Clock
-from platebook.operators.facts import active
-from platebook.operators.ledger import Bounds, id_bounds, load_mark
-from platebook.plans.load import clear_unfinished_loads, load_batch
-from platebook.plans.runs import written_by
+from platebook.operators.facts import active, as_facts
+from platebook.operators.ledger import Bounds, RunKind, id_bounds, load_mark
+from platebook.plans.load import clear_unfinished_loads, resolve_keys
+from platebook.plans.runs import recorded_run
 from platebook.schemas import FACTS, LEDGER
-from platebook.sources.scratch import materialize
+from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
 from platebook.streaming.batches import start_stream
-from platebook.streaming.counts import add_to_summaries
+from platebook.streaming.counts import add_to_summaries, count_groups
 
 
 def stream_sightings(
@@ -31,18 +31,19 @@ def stream_sightings(
     def apply(change: Change, batch: DataFrame) -> None:
         clear_unfinished_loads(change, clock)
         mark = load_mark(change.read(LEDGER))
-        batch = materialize(batch.dropDuplicates(["id"]))
+        batch = checkpoint(batch.dropDuplicates(["id"]))
         lowest, highest = id_bounds(batch).first()
         if None not in (lowest, mark) and lowest <= mark:
             loaded = active(change.read(FACTS)).where(F.col("log_id").between(lowest, highest))
-            batch = materialize(batch.join(loaded, F.col("id") == F.col("log_id"), "left_anti"))
+            batch = checkpoint(batch.join(loaded, F.col("id") == F.col("log_id"), "left_anti"))
             lowest, highest = id_bounds(batch).first()
         if lowest is None:
             return
         # Rows that arrive out of order must not move the mark back.
         bounds = Bounds(lowest, highest if mark is None else max(highest, mark))
-        run = load_batch(change, batch, bounds, clock)
-        if with_counts:
-            add_to_summaries(change, written_by(change.read(FACTS), run), run)
+        with recorded_run(change, RunKind.LOAD, bounds, clock) as run:
+            change.append(FACTS, as_facts(resolve_keys(change, batch), run.id))
+            if with_counts:
+                add_to_summaries(change, count_groups(change, change.unpublished(FACTS)), run)
 
     return start_stream(warehouse, "sightings", raw, apply, every)

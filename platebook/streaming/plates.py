@@ -1,40 +1,39 @@
 """Following each plate as its sightings arrive. Plates are folded; null and '' are left out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platebook.functions.clock import date_of, from_second, to_second
+from platebook.functions.clock import DAY, date_of, from_second, to_second
+from platebook.functions.dates import day_number
 from platebook.functions.text import fold
 from platebook.operators.joins import lookup
+from platebook.operators.partitions import periods_in
 from platebook.operators.sequences import cell_spans, with_session
 from platebook.reports.journeys import TRIP_GAP_SECONDS
-from platebook.schemas import DATE, LONG, TEXT, WALL_CLOCK, Table, columns
+from platebook.schemas import LONG, TEXT, WALL_CLOCK, Table, columns
 from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
-from platebook.streaming.batches import start_stream, upsert
+from platebook.streaming.batches import start_stream
 
 LAST_SEEN = Table(
     "plate_last_seen",
-    columns(
-        plate=TEXT,
-        sightings=LONG,
-        first_seen=WALL_CLOCK,
-        last_seen=WALL_CLOCK,
-        last_id=LONG,
-        last_location=TEXT,
-    ),
+    columns(plate=TEXT, sightings=LONG, first_seen=WALL_CLOCK, last_seen=WALL_CLOCK, last_id=LONG, last_location=TEXT),
     sort_by=("plate",),
 )
 """When and where each plate was last seen."""
 
 VISITS = Table(
     "plate_visits",
-    columns(plate=TEXT, started_at=WALL_CLOCK, ended_at=WALL_CLOCK, sightings=LONG, ended_month=DATE),
-    partition_by="ended_month",
+    columns(plate=TEXT, started_at=WALL_CLOCK, ended_at=WALL_CLOCK, sightings=LONG, started_day=LONG),
+    partition_by="started_day",
     sort_by=("plate",),
 )
-"""Each plate's visits to the camera network, those that may still go on included."""
+"""Each plate's visits to the camera network, those that may still go on included.
+
+The few that last over a day have no ``started_day``. A sighting can therefore only belong to one of those
+or to a visit that started about a day around it, and a batch leaves all other days alone.
+"""
 
 
 def stream_last_seen(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -43,20 +42,22 @@ def stream_last_seen(warehouse: Warehouse, raw: DataFrame, every: str | None = N
     The running aggregate is one row per plate, which Spark's state store holds. It passes on just the
     plates that a batch changed.
     """
-    latest = F.struct(
-        F.col("created_at").alias("last_seen"),
-        F.col("id").alias("last_id"),
-        F.col("location").alias("last_location"),
-    )
     plates = (
         _with_plate(raw)
         .groupBy("plate")
-        .agg(F.count("*").alias("sightings"), F.min("created_at").alias("first_seen"), F.max(latest).alias("last"))
-        .select("plate", "sightings", "first_seen", "last.*")
+        .agg(
+            F.count("*").alias("sightings"),
+            F.min("created_at").alias("first_seen"),
+            F.max(F.struct("created_at", "id", "location")).alias("latest"),
+        )
+        .select("plate", "sightings", "first_seen", "latest.*")
+        .toDF(*LAST_SEEN.columns)
     )
 
-    def apply(change: Change, changed: DataFrame) -> None:
-        upsert(change, LAST_SEEN, checkpoint(changed), "plate")
+    def apply(change: Change, batch: DataFrame) -> None:
+        changed = checkpoint(batch)
+        unchanged = lookup(change.read(LAST_SEEN), changed.select("plate"), "plate", "left_anti")
+        change.overwrite(LAST_SEEN, unchanged.unionByName(changed))
 
     return start_stream(warehouse, "last_seen", plates, apply, every, output_mode="update")
 
@@ -68,47 +69,30 @@ def stream_visits(
 
     A sighting that comes late extends the visit it belongs to, or joins the two it lies between.
     """
+    first, last = F.col("first_second"), F.col("last_second")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        sightings = _with_plate(batch).withColumn("second", to_second(F.col("created_at")))
-        spans = checkpoint(cell_spans(sightings, ["plate"], gap, F.count("*").alias("sightings")))
-        first_month = spans.agg(F.trunc(date_of(F.min("first_second") - gap), "month")).first()[0]
-        is_recent = F.col("ended_month") >= first_month
-        nearby = _visits_near(change.read(VISITS).where(is_recent), spans, gap)
-        # Only stored visits have a started_at, so a session without a null one is as it was.
-        has_news = F.bool_or(F.col("started_at").isNull()).over(Window.partitionBy("plate", "session"))
-        pieces = checkpoint(
-            with_session(nearby.unionByName(spans, allowMissingColumns=True), ["plate"], gap)
-            .withColumn("has_news", has_news)
-            .where("has_news")
+        spans = checkpoint(cell_spans(batch, ["plate"], gap, F.count("*").alias("sightings")).drop("cell"))
+        in_reach = spans.select(F.explode(F.sequence(date_of(first - gap - DAY), date_of(last + gap))).alias("day"))
+        days = periods_in(in_reach, day_number(F.col("day"))) | {None}
+        stored = change.read(VISITS, days).select(
+            "plate", to_second(F.col("started_at")), to_second(F.col("ended_at")), "sightings"
+        )
+        visits = (
+            with_session(spans.union(stored), ["plate"], gap)
+            .groupBy("plate", "session")
+            .agg(
+                from_second(F.min(first)).alias("started_at"),
+                from_second(F.max(last)).alias("ended_at"),
+                F.sum("sightings").alias("sightings"),
+                F.when(F.max(last) - F.min(first) <= DAY, day_number(date_of(F.min(first)))).alias("started_day"),
+            )
         )
-        is_superseded = F.struct("plate", "started_at").isin(pieces.select("plate", "started_at").dropna())
-        change.replace(VISITS, is_recent & is_superseded, _as_visits(pieces))
+        change.replace_partitions(VISITS, days, visits)
 
-    return start_stream(warehouse, "visits", raw, apply, every)
+    sightings = _with_plate(raw).select("plate", to_second(F.col("created_at")).alias("second"))
+    return start_stream(warehouse, "visits", sightings, apply, every)
 
 
 def _with_plate(raw: DataFrame) -> DataFrame:
     return raw.withColumn("plate", fold(F.col("plate"))).where(F.col("plate") != "")
-
-
-def _visits_near(visits: DataFrame, spans: DataFrame, gap: int) -> DataFrame:
-    """The stored visits, as spans, that lie within reach of their plate's new spans."""
-    reach = spans.groupBy("plate").agg(
-        (F.min("first_second") - gap).alias("earliest"), (F.max("last_second") + gap).alias("latest")
-    )
-    return (
-        lookup(visits, checkpoint(reach), "plate", "inner")
-        .withColumns({"first_second": to_second(F.col("started_at")), "last_second": to_second(F.col("ended_at"))})
-        .where((F.col("last_second") >= F.col("earliest")) & (F.col("first_second") <= F.col("latest")))
-        .select("plate", "started_at", "first_second", "last_second", "sightings")
-    )
-
-
-def _as_visits(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("plate", "session").agg(
-        from_second(F.min("first_second")).alias("started_at"),
-        from_second(F.max("last_second")).alias("ended_at"),
-        F.sum("sightings").alias("sightings"),
-        F.trunc(date_of(F.max("last_second")), "month").alias("ended_month"),
-    )

@@ -32,6 +32,7 @@ def test_from_request_files_to_a_report(spark, tmp_path, run):
     assert rows_of(warehouse.read(IMAGES), "image") == [("GATE1-51A-12345-20250112120000.jpg",)]
     assert run("load", root) == "No new sightings.\n"
     assert run("refresh-daily", root, "2025-01-01", "2025-01-31") == "Nothing to refresh.\n"
+    assert "|51A-12345 2|" in run("sql", root, "SELECT concat_ws(' ', plate_number, counts) AS seen FROM agg_monthly")
 
     run("query", root, "compact_fact_table", "--output", tmp_path / "census")
     assert rows_of(spark.read.parquet(str(tmp_path / "census"))) == [(20250112, 2, 2, 1, 1, 2)]

@@ -7,7 +7,7 @@ import pytest
 from platebook.functions.clock import Clock
 from platebook.plans.days import extend_calendar
 from platebook.plans.load import grow_dimensions, load_new_sightings
-from platebook.plans.refresh import refresh_daily, refresh_monthly, restate_late_days
+from platebook.plans.refresh import refresh_daily, refresh_monthly, restate_late_days, restate_late_months
 from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, LOCATIONS, MONTHLY, PLATES, RAW_LOGS
 from tests.support import at, frame, rows_of, store
 
@@ -195,3 +195,12 @@ def test_a_fact_too_late_for_the_window_waits_for_a_restatement(loaded):
     runs = loaded.read(LEDGER).count()
     assert restate_late_days(loaded).isEmpty()
     assert loaded.read(LEDGER).count() == runs
+
+
+def test_a_month_that_the_refresh_has_left_behind_can_be_restated(loaded):
+    refresh_monthly(loaded, clock=CLOCK)
+    store(loaded, FACTS, [(at("2015-08-31 12:00:00"), 20, "", None, 20150831, 2, 1, 3, True)])
+    assert rows_of(restate_late_months(loaded)) == [("2015-08", 2, 1, 2, 3)]
+    totals = loaded.read(MONTHLY).groupBy("calendar_year_month", "process_id").sum("counts")
+    assert rows_of(totals) == [("2015-08", 3, 3), ("2015-09", 2, 4)]
+    assert restate_late_months(loaded).isEmpty()

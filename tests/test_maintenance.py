@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from platebook.operators.days import DateWindow
+from platebook.operators.dimensions import LOCATION, PLATE
 from platebook.operators.facts import active
 from platebook.operators.ledger import load_mark, unfinished
-from platebook.plans import maintenance
+from platebook.plans import maintenance, repairs
+from platebook.plans.ingest import last_raw_id
 from platebook.plans.recovery import recover
 from platebook.plans.sketches import PLATE_SKETCHES, refresh_sketches
-from platebook.schemas import DAILY, FACTS, LEDGER, MONTHLY, PLATES, STAMPED_TABLES
+from platebook.reports.audits import raw_against_facts
+from platebook.schemas import DAILY, FACTS, LEDGER, MONTHLY, PLATES, RAW_LOGS, STAMPED_TABLES
+from platebook.sources.tables import RowCountError
 from platebook.sources.warehouse import Change, Warehouse
 from tests.support import assert_matches_sql, at, rows_of, store
 
@@ -38,14 +42,49 @@ def test_recovery_keeps_successful_and_unknown_runs_and_the_mark(adopted, odd_sn
 
 
 def test_merging_plates_moves_every_row_and_loses_none(adopted, odd_snapshot):
-    maintenance.merge_duplicate_plates(adopted)
+    repairs.merge_duplicates(adopted, PLATE)
     key = "CASE plate_key WHEN 2 THEN 1 WHEN 7 THEN 5 WHEN 6 THEN -100 ELSE plate_key END AS plate_key"
     label = "CASE plate_key WHEN 2 THEN '51A-12345' WHEN 7 THEN '' ELSE plate_number END AS plate_number"
     assert_matches_sql(adopted.read(PLATES), "FROM dim_plate WHERE plate_key NOT IN (2, 6, 7)", odd_snapshot)
     assert_matches_sql(adopted.read(FACTS), f"SELECT * REPLACE ({key}) FROM fct_logs", odd_snapshot)
     for table in (DAILY, MONTHLY):
         assert_matches_sql(adopted.read(table), f"SELECT * REPLACE ({key}, {label}) FROM {table.name}", odd_snapshot)
-    assert maintenance.merge_duplicate_plates(adopted).isEmpty()
+    assert repairs.merge_duplicates(adopted, PLATE).isEmpty()
+
+
+def test_merging_locations_changes_nothing_but_their_keys(adopted, odd_snapshot):
+    repairs.merge_duplicates(adopted, LOCATION)
+    key = "CASE location_key WHEN 3 THEN 2 WHEN 4 THEN -100 ELSE location_key END AS location_key"
+    for table in STAMPED_TABLES:
+        assert_matches_sql(adopted.read(table), f"SELECT * REPLACE ({key}) FROM {table.name}", odd_snapshot)
+
+
+def test_a_repair_leaves_nothing_to_reconcile_and_other_facts_alone(adopted):
+    def problems():
+        return raw_against_facts(adopted.read(RAW_LOGS), adopted.read(FACTS), mark)
+
+    mark, before = load_mark(adopted.read(LEDGER)), adopted.read(FACTS)
+    is_sound = ~F.col("log_id").isin([log_id for (log_id,) in rows_of(problems(), "log_id")])
+    assert not repairs.repair_facts(adopted).isEmpty()
+    assert problems().isEmpty()
+    assert rows_of(adopted.read(FACTS).where(is_sound)) == rows_of(before.where(is_sound))
+
+    runs = rows_of(adopted.read(LEDGER))
+    assert repairs.repair_facts(adopted).isEmpty()
+    assert rows_of(adopted.read(LEDGER)) == runs
+    assert load_mark(adopted.read(LEDGER)) == mark
+
+
+def test_a_purge_keeps_the_raw_rows_that_are_not_safely_loaded(warehouse):
+    moment = at("2024-08-01")
+    store(warehouse, RAW_LOGS, [(id, "A", "G", "", None, moment) for id in (1, 2, 3, 4)])
+    store(warehouse, FACTS, [fact(1, 1), fact(3, 1), fact(3, 1), fact(4, 1)])
+    assert maintenance.purge_raw_log(warehouse) == 0
+    store(warehouse, LEDGER, [(1, 1, "SU", 1, 3, None, None, moment, moment)])
+    assert [maintenance.purge_raw_log(warehouse) for _ in range(2)] == [1, 0]
+    assert rows_of(warehouse.read(RAW_LOGS), "id") == [(2,), (3,), (4,)]
+    with warehouse.change() as change:
+        assert last_raw_id(change) == 4
 
 
 def test_rekeying_changes_only_date_keys_and_lists_the_days(adopted):
@@ -53,12 +92,12 @@ def test_rekeying_changes_only_date_keys_and_lists_the_days(adopted):
         return Counter(key for (key,) in rows_of(facts, "date_key"))
 
     before = adopted.read(FACTS)
-    days = maintenance.rekey_undated_facts(adopted, date(2024, 5, 1), date(2024, 5, 31))
+    days = repairs.rekey_undated_facts(adopted, date(2024, 5, 1), date(2024, 5, 31))
     after = adopted.read(FACTS)
     gained = per_day(after) - per_day(before)
     assert rows_of(after.drop("date_key")) == rows_of(before.drop("date_key"))
     assert dict(rows_of(days, "date_key", "facts")) == gained and 20240501 in gained
-    assert maintenance.rekey_undated_facts(adopted, date(2024, 5, 1), date(2024, 5, 31)).isEmpty()
+    assert repairs.rekey_undated_facts(adopted, date(2024, 5, 1), date(2024, 5, 31)).isEmpty()
 
 
 def test_compaction_leaves_one_file_for_a_small_day(warehouse):
@@ -72,11 +111,22 @@ def test_compaction_leaves_one_file_for_a_small_day(warehouse):
     assert folders == ["date_key=20240801", "date_key=20240802"]
 
 
+def test_compaction_leaves_a_day_alone_that_lies_in_one_folder(warehouse):
+    store(warehouse, FACTS, [fact(1, 1), fact(2, 2)])
+    store(warehouse, FACTS, [fact(3, 2)])
+    (settled,) = warehouse.read(FACTS, [20240801]).inputFiles()
+    maintenance.compact_facts(warehouse)
+    files = warehouse.read(FACTS).inputFiles()
+    assert settled in files and len(files) == 2
+
+
 def test_a_compaction_that_loses_rows_is_not_published(warehouse, monkeypatch):
+    def lossy(change, table):
+        change.overwrite(table, change.read(table).limit(1))
+
     store(warehouse, FACTS, [fact(1, 1), fact(2, 1)])
-    overwrite = Change.overwrite
-    monkeypatch.setattr(Change, "overwrite", lambda change, table, rows: overwrite(change, table, rows.limit(1)))
-    with pytest.raises(maintenance.RowCountError):
+    monkeypatch.setattr(Change, "merge_parts", lossy)
+    with pytest.raises(RowCountError):
         maintenance.compact(warehouse, FACTS)
     assert warehouse.read(FACTS).count() == 2
 

@@ -128,7 +128,8 @@ def test_a_move_is_predicted_without_its_own_outcome(spark):
 def test_travel_times_beat_the_median_of_the_link(spark, sample):
     database = database_over(sample).register("predicted", models.predict_travel_time(spark, sample).toArrow())
     ((error, baseline_error),) = database.sql(f"""
-        {SPLIT_MOVES}, links AS (SELECT from_key, to_key, quantile_disc(seconds, 0.5) AS usual FROM training GROUP BY ALL)
+        {SPLIT_MOVES},
+        links AS (SELECT from_key, to_key, quantile_disc(seconds, 0.5) AS usual FROM training GROUP BY ALL)
         SELECT sum(abs(predicted_seconds - actual_seconds)), sum(abs(usual - actual_seconds))
         FROM predicted JOIN links USING (from_key, to_key)
     """).fetchall()

@@ -72,7 +72,8 @@ def test_range_and_pair_questions_need_no_nested_loop_and_no_python(spark, odd_s
 
 
 def test_a_ranking_is_cut_before_its_shuffle(spark, odd_snapshot):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(vehicles.top_plates_per_location(spark, odd_snapshot)))
+    plan = plan_of(vehicles.top_plates_per_location(spark, odd_snapshot))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, odd_snapshot):

@@ -117,7 +117,7 @@ def test_facts_outside_the_window_are_held_until_asked_for(warehouse):
     assert rows_of(warehouse.read(DAILY), "date_key", "counts") == [(20240800 + day, 1) for day in (1, 2, 4, 5)]
 
 
-def test_a_late_sighting_joins_two_visits_and_leaves_other_months_alone(warehouse):
+def test_a_late_sighting_joins_two_visits_and_leaves_other_days_alone(warehouse):
     midnight, last_winter = -12 * 60, -200 * 24 * 60
     first = [raw(1, midnight - 30), raw(2, midnight + 30), raw(3, midnight + 61), raw(4, last_winter)]
     feed(warehouse, plates.stream_visits, {RAW_LOGS: [first, [raw(5, midnight, plate="a")]]})
@@ -127,4 +127,11 @@ def test_a_late_sighting_joins_two_visits_and_leaves_other_months_alone(warehous
         (at("2024-08-01 01:01:00"), at("2024-08-01 01:01:00"), 1),
     ]
     rewritten = [Path(folder).name for folder in warehouse.unused_folders()]
-    assert rewritten == ["ended_month=2024-07-01", "ended_month=2024-08-01"]
+    assert rewritten == ["started_day=20240731", "started_day=20240801"]
+
+
+def test_the_visit_of_a_parked_vehicle_goes_on_for_days(warehouse):
+    stages = [range(0, 1441, 30), range(1470, 5001, 30), [5010]]
+    feed(warehouse, plates.stream_visits, {RAW_LOGS: [[raw(minute, minute) for minute in stage] for stage in stages]})
+    visits = rows_of(warehouse.read(plates.VISITS), "started_at", "ended_at", "sightings")
+    assert visits == [(NOON, NOON + timedelta(minutes=5010), 168)]

@@ -53,7 +53,7 @@ def test_a_failed_change_leaves_neither_rows_nor_files(warehouse):
 
 def test_deleting_rewrites_only_the_folders_with_a_match(warehouse):
     store(warehouse, NOTES, [("may", 1), ("a/b: 100%", 2), ("a/b: 100%", 3), (None, 2), (None, None)])
-    (untouched,) = warehouse.read(NOTES, F.col("month") == "may").inputFiles()
+    (untouched,) = warehouse.read(NOTES, ["may"]).inputFiles()
     with warehouse.change() as change:
         assert change.delete(NOTES, F.col("number") == 2) == 2
     assert rows_of(warehouse.read(NOTES)) == [(None, None), ("a/b: 100%", 3), ("may", 1)]
@@ -63,16 +63,32 @@ def test_deleting_rewrites_only_the_folders_with_a_match(warehouse):
 def test_replacing_partitions_also_empties_those_without_new_rows(warehouse):
     store(warehouse, NOTES, [("april", 1), ("a=b", 2), ("may", 3), (None, 4)])
     with warehouse.change() as change:
-        change.replace_partitions(NOTES, F.col("month") != "may", frame(warehouse.spark, NOTES, [("april", 9)]))
+        change.replace_partitions(NOTES, ["april", "a=b"], frame(warehouse.spark, NOTES, [("april", 9)]))
     assert rows_of(warehouse.read(NOTES)) == [(None, 4), ("april", 9), ("may", 3)]
 
 
+def test_the_partition_of_nulls_can_be_named(warehouse):
+    store(warehouse, NOTES, [("april", 1), ("may", 2), (None, 3)])
+    assert rows_of(warehouse.read(NOTES, [None, "may"])) == [(None, 3), ("may", 2)]
+    assert warehouse.read(NOTES, []).isEmpty()
+
+
+def test_a_change_tells_its_own_rows_from_the_published(warehouse):
+    store(warehouse, NOTES, [("may", 1)])
+    with warehouse.change() as change:
+        change.append(NOTES, frame(warehouse.spark, NOTES, [("may", 2)]))
+        assert rows_of(change.unpublished(NOTES)) == [("may", 2)]
+        change.publish()
+        assert change.unpublished(NOTES).isEmpty()
+
+
 def test_unused_folders_are_exactly_those_no_table_reads(warehouse):
     store(warehouse, NOTES, [("april", 1), ("may", 2)])
     store(warehouse, PLATES, [(1, "A")])
     assert warehouse.unused_folders() == []
     with warehouse.change() as change:
-        change.replace(NOTES, F.col("number") == 1, frame(warehouse.spark, NOTES, [("june", 3)]))
+        change.delete(NOTES, F.col("number") == 1)
+        change.append(NOTES, frame(warehouse.spark, NOTES, [("june", 3)]))
         change.overwrite(PLATES, frame(warehouse.spark, PLATES, [(2, "B")]))
     unused = set().union(*map(files_in, warehouse.unused_folders()))
     read = {Path(uri).name for table in (NOTES, PLATES) for uri in warehouse.read(table).inputFiles()}
@@ -101,7 +117,7 @@ def test_an_adopted_source_is_never_changed(spark, tmp_path):
     contents = {path: path.read_bytes() for path in files_in(source) if path.is_file()}
     warehouse = Warehouse.adopt(spark, str(tmp_path / "new"), str(source), [NOTES])
     with warehouse.change() as change:
-        change.replace_partitions(NOTES, F.col("month") == "may", frame(spark, NOTES, [("may", 3)]))
+        change.replace_partitions(NOTES, ["may"], frame(spark, NOTES, [("may", 3)]))
     assert rows_of(warehouse.read(NOTES)) == [("april", 1), ("may", 3)]
     assert contents == {path: path.read_bytes() for path in files_in(source) if path.is_file()}
     with pytest.raises(FileExistsError):
