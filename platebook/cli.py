@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from platebook.functions.clock import DEFAULT_ZONE, Clock
 from platebook.functions.dates import FISCAL_OFFSET_MONTHS
+from platebook.operators.days import DateWindow
 from platebook.operators.dimensions import DIMENSIONS
 from platebook.plans import cycle, days, ingest, load, maintenance, recovery, refresh, repairs, sketches, transfer
 from platebook.queries.catalog import all_queries
@@ -45,6 +46,14 @@ _DATABASE = {
     "--options": {"type": Path, "help": "a JSON file of JDBC options, such as user and password"},
 }
 
+# How a query's parameter is read from the command line, by the type of its default. A window is "first,last".
+_PARSERS = {
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    DateWindow: lambda text: DateWindow(*map(date.fromisoformat, text.split(","))),
+}
+
 _DIMENSIONS = {dimension.source: dimension for dimension in DIMENSIONS}
 
 _INTAKE_TABLES = (ingest.RECEIPTS, ingest.IMAGES, ingest.LINE_RECEIPTS, ingest.QUARANTINE, ingest.SPOOL_FILES)
@@ -296,10 +305,24 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return warehouse.spark.sql(args.statement)
 
 
-@_command("query", {"name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"}})
+@_command(
+    "query",
+    {
+        "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
+    },
+)
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Run a named query. It leaves the warehouse, or folder of Parquet tables, unchanged."""
-    return all_queries()[args.name](warehouse.spark, warehouse.root.uri)
+    query = all_queries()[args.name]
+    parameters = inspect.signature(query).parameters
+    settable = {name: parse for name, each in parameters.items() if (parse := _PARSERS.get(type(each.default)))}
+    options = {"clock": args.clock} if args.now and "clock" in parameters else {}
+    for name, _, text in (setting.partition("=") for setting in args.set):
+        if name not in settable:
+            raise SystemExit(f"{args.name} has no parameter {name!r}. It takes: {', '.join(settable) or 'none'}.")
+        options[name] = settable[name](text)
+    return query(warehouse.spark, warehouse.root.uri, **options)
 
 
 def _delivery(warehouse: Warehouse, args: argparse.Namespace) -> tuple[DataFrame | None, DataFrame | None]:

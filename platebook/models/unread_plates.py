@@ -2,21 +2,22 @@
 
 An unread pass leaves a hole in some vehicle's trip: between two of its sightings, or just before the first
 or after the last. The links of the road network, with their usual times, say at which cameras and when
-each hole could have been. An unread sighting gets the plate whose hole fits it best.
+each hole could have been. There it claims the unread sighting nearest in time, and a sighting gets the
+plate whose claim fits best. Holes and sightings are thus never paired off, however busy a camera is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platebook.functions.clock import time_cell, to_second
+from platebook.functions.clock import DAY, time_cell, to_second
 from platebook.functions.text import is_unread
 from platebook.operators.facts import active, identified_sightings
 from platebook.operators.joins import lookup
-from platebook.operators.numbering import number_rows
-from platebook.operators.sequences import with_previous
+from platebook.operators.numbering import number_in_groups
+from platebook.operators.sequences import with_neighbours
 from platebook.reports.journeys import LINK, TRIP_GAP_SECONDS, link_medians
 from platebook.schemas import NO_MATCH
-from platebook.sources.scratch import checkpoint, materialize
+from platebook.sources.scratch import materialize
 
 MIN_LINK_SHARE = 0.02
 """A pair of cameras with less of its start's moves than this is taken for misreads, not for a road."""
@@ -30,9 +31,9 @@ TIME_FACTOR = 2.5
 UNSEEN_WEIGHT = 0.0002
 """The weight of the explanation that the vehicle was read nowhere else."""
 
-_CELL_SECONDS = 5
-_BLOCK_SECONDS = 300
-_CELL = ["location_key", "cell"]
+_MOMENT_SECONDS = 5
+_BLOCK_SECONDS = 120
+_MOMENT = ["location_key", "moment"]
 
 
 def suggest_plates(facts: DataFrame, plates: DataFrame) -> DataFrame:
@@ -41,41 +42,38 @@ def suggest_plates(facts: DataFrame, plates: DataFrame) -> DataFrame:
     Sightings in the same few seconds at one camera get different suggestions, in the order of their ids.
     """
     unread = materialize(_unread_sightings(facts, plates))
-    fits = _fits(_holes(identified_sightings(facts, plates)), unread.select(*_CELL).distinct())
-    in_cell = Window.partitionBy(*_CELL)
-    # A hole that fits several sightings can explain only one of them, so it divides its weight.
+    claims = _claims(_holes(identified_sightings(facts, plates)), unread.select(*_MOMENT).distinct())
+    # A hole that fits at several cameras can explain a sighting at only one, so it divides its weight.
     weight = F.col("weight") * F.col("weight") / F.sum("weight").over(Window.partitionBy("plate_key", "hole"))
-    ranked = (
-        fits.withColumn("weight", F.round(weight, 12))
-        .groupBy(*_CELL, "plate_key")
+    candidates = (
+        claims.withColumn("weight", F.round(weight, 12))
+        .groupBy(*_MOMENT, "plate_key")
         .agg(F.max("weight").alias("weight"))
-        .withColumn("confidence", F.col("weight") / (F.sum("weight").over(in_cell) + UNSEEN_WEIGHT))
-        .withColumn("place", F.row_number().over(in_cell.orderBy(F.desc("weight"), "plate_key")))
     )
-    suggested = unread.join(ranked, [*_CELL, "place"], "left")
-    return lookup(materialize(suggested), plates, "plate_key").select(
+    best_first = [F.desc("weight"), "plate_key"]
+    ranked = number_in_groups(candidates, _MOMENT, best_first, "place", F.sum("weight").alias("total"))
+    suggested = materialize(unread.join(ranked, [*_MOMENT, "place"], "left"))
+    return lookup(suggested, plates, "plate_key").select(
         "log_id",
         "captured_at",
         "location_key",
         F.col("plate_key").alias("suggested_plate_key"),
         F.col("plate_number").alias("suggested_plate"),
-        F.round("confidence", 4).alias("confidence"),
+        F.round(F.col("weight") / (F.col("total") + UNSEEN_WEIGHT), 4).alias("confidence"),
     )
 
 
 def _unread_sightings(facts: DataFrame, plates: DataFrame) -> DataFrame:
-    """The distinct unread sightings, each with its time ``cell`` and its ``place`` among those in it."""
+    """The distinct unread sightings, each with its rounded ``moment`` and its ``place`` among those in it."""
     blanks = plates.where(is_unread(F.col("plate_number"))).select("plate_key", F.lit(True).alias("is_blank"))
+    moment = time_cell(to_second(F.col("captured_at")), _MOMENT_SECONDS) * _MOMENT_SECONDS + _MOMENT_SECONDS // 2
     unread = (
         lookup(active(facts, "date_key", "location_key"), blanks, "plate_key")
         .where(F.col("is_blank") | (F.col("plate_key") == NO_MATCH))
-        .select("log_id", "captured_at", "location_key")
+        .select("log_id", "captured_at", "location_key", moment.alias("moment"))
         .distinct()
-        .withColumn("cell", time_cell(to_second(F.col("captured_at")), _CELL_SECONDS))
     )
-    numbered = number_rows(unread, [*_CELL, "log_id", "captured_at"], "number")
-    firsts = checkpoint(numbered.groupBy(*_CELL).agg(F.min("number").alias("first")))
-    return lookup(numbered, firsts, _CELL).withColumn("place", F.col("number") - F.col("first") + 1)
+    return number_in_groups(unread, _MOMENT, ["log_id", "captured_at"], "place")
 
 
 def _holes(sightings: DataFrame) -> DataFrame:
@@ -85,65 +83,78 @@ def _holes(sightings: DataFrame) -> DataFrame:
     (``direction`` 1) or before it (-1). Inside a trip it then has ``onward_usual`` seconds to be seen again
     at ``onward_second``. ``prior`` weighs the detour against what was observed.
     """
-    steps = materialize(_with_neighbour(sightings, 1).where(~F.col("seen_key").eqNullSafe(F.col("onward_key"))))
-    moves = steps.select("seen_key", "onward_key", F.col("onward_second") - F.col("second")).dropna()
-    links = link_medians(moves.toDF(*LINK, "seconds"))
+    ends = materialize(_loose_ends(sightings))
+    moves = ends.select("seen_key", "onward_key", F.col("onward_second") - F.col("second")).dropna()
+    links = link_medians(moves.toDF(*LINK, "seconds")).withColumn("usual", F.greatest("median_seconds", F.lit(1)))
     for name, end in (("share_out", "from_key"), ("share_in", "to_key")):
         links = links.withColumn(name, F.col("moves") / F.sum("moves").over(Window.partitionBy(end)))
     links = materialize(links)
     roads = links.where(F.col("share_out") >= MIN_LINK_SHARE)
-    ahead = roads.select("from_key", "to_key", "median_seconds", "share_out")
-    behind = roads.select("to_key", "from_key", "median_seconds", "share_in")
-    leg = ("seen_key", "location_key", "usual", "prior")
-
-    starts = _with_neighbour(sightings, -1).where(F.col("onward_key").isNull())
-    holes = starts.join(behind.toDF(*leg), "seen_key").union(steps.join(ahead.toDF(*leg), "seen_key"))
-    onward = ahead.toDF("location_key", "onward_key", "onward_usual", "onward_share")
-    direct = links.select("from_key", "to_key", "share_out").toDF("seen_key", "onward_key", "direct_share")
-    detour = F.coalesce(F.col("onward_share") / F.col("direct_share"), F.lit(1.0))
+    ahead = roads.select(F.lit(1), "from_key", "to_key", "usual", "share_out")
+    behind = roads.select(F.lit(-1), "to_key", "from_key", "usual", "share_in")
+    legs = ahead.union(behind).toDF("direction", "seen_key", "location_key", "usual", "prior")
+    onward = roads.select(*LINK, "usual", "share_out").toDF("location_key", "onward_key", "onward_usual", "onward")
+    direct = links.select(*LINK, "share_out").toDF("seen_key", "onward_key", "direct")
     return (
-        holes.join(onward, ["location_key", "onward_key"], "left")
-        .where(F.col("onward_key").isNull() | F.col("onward_share").isNotNull())
+        ends.join(legs, ["direction", "seen_key"])
+        .join(onward, ["location_key", "onward_key"], "left")
+        .where(F.col("onward_key").isNull() | F.col("onward").isNotNull())
         .join(direct, ["seen_key", "onward_key"], "left")
-        .withColumn("prior", F.col("prior") * detour)
+        .withColumn("prior", F.col("prior") * F.coalesce(F.col("onward") / F.col("direct"), F.lit(1.0)))
+        .withColumn("hole", F.struct("second", "log_id", "direction"))
     )
 
 
-def _with_neighbour(sightings: DataFrame, direction: int) -> DataFrame:
-    """Each sighting with the place and time of the next (1) or previous (-1) one of its trip."""
-    mirrored = sightings.withColumns({name: -direction * F.col(name) for name in ("second", "log_id")})
-    return with_previous(mirrored, ["plate_key"], ["log_id", "location_key"], TRIP_GAP_SECONDS).select(
-        "plate_key",
-        F.struct("second", "log_id").alias("hole"),
-        F.lit(direction).alias("direction"),
-        F.col("location_key").alias("seen_key"),
-        (-direction * F.col("second")).alias("second"),
-        F.col("previous.location_key").alias("onward_key"),
-        (-direction * F.col("previous.second")).alias("onward_second"),
+def _loose_ends(sightings: DataFrame) -> DataFrame:
+    """The sightings that open a trip (``direction`` -1), and those after which a vehicle drives on (1)."""
+    opens = F.col("previous").isNull()
+    leaves = ~F.col("location_key").eqNullSafe(F.col("next.location_key"))
+    onward = F.when(F.col("direction") == 1, F.col("next"))
+    return (
+        with_neighbours(sightings, ["plate_key"], ["log_id", "location_key"], TRIP_GAP_SECONDS)
+        .withColumn("direction", F.explode(F.array(F.when(opens, -1), F.when(leaves, 1))))
+        .where(F.col("direction").isNotNull())
+        .select(
+            "plate_key",
+            "second",
+            "log_id",
+            "direction",
+            F.col("location_key").alias("seen_key"),
+            onward["location_key"].alias("onward_key"),
+            onward["second"].alias("onward_second"),
+        )
     )
 
 
-def _fits(holes: DataFrame, cells: DataFrame) -> DataFrame:
-    """The ``weight`` with which each hole explains each cell of unread sightings in its plausible time.
-
-    Holes meet cells, not sightings, so a busy camera does not multiply a hole's matches.
-    """
-    usual = F.greatest("usual", F.lit(1))
-    ends = [F.col("second") + F.col("direction") * usual * factor for factor in (1 / TIME_FACTOR, TIME_FACTOR)]
-    passed_at = (F.col("cell") + 0.5) * _CELL_SECONDS
-    elapsed = F.col("direction") * (passed_at - F.col("second"))
-    onward_fit = F.when(F.col("onward_key").isNull(), 1.0).otherwise(
-        _time_fit(F.col("onward_second") - passed_at, F.greatest("onward_usual", F.lit(1)))
-    )
+def _claims(holes: DataFrame, moments: DataFrame) -> DataFrame:
+    """The ``weight`` with which each hole explains the unread moment nearest to when it is due."""
+    second, usual = F.col("second"), F.col("usual")
+    in_between = second + (F.col("onward_second") - second) * usual / (usual + F.col("onward_usual"))
+    due = F.coalesce(in_between, second + F.col("direction") * usual)
+    fit = _time_fit(F.col("direction") * (F.col("moment") - second), usual)
+    onward_fit = _time_fit(F.col("onward_second") - F.col("moment"), F.col("onward_usual"))
     return (
-        holes.withColumn("block", F.explode(F.sequence(*(time_cell(end, _BLOCK_SECONDS) for end in ends))))
-        .join(cells.withColumn("block", time_cell(passed_at, _BLOCK_SECONDS)), ["location_key", "block"])
-        .withColumn("weight", F.col("prior") * _time_fit(elapsed, usual) * onward_fit / usual)
+        holes.withColumns({"due": due, "block": time_cell(due, _BLOCK_SECONDS)})
+        .join(_catchments(moments), ["location_key", "block"])
+        .where((F.col("due") >= F.col("begins")) & (F.col("due") < F.col("ends")))
+        .withColumn("weight", F.col("prior") * fit * F.when(F.isnull("onward_key"), 1).otherwise(onward_fit) / usual)
         .where(F.col("weight") > 0)
-        .select(*_CELL, "plate_key", "hole", "weight")
+        .select(*_MOMENT, "plate_key", "hole", "weight")
     )
 
 
+def _catchments(moments: DataFrame) -> DataFrame:
+    """The time that is nearer to a moment than to any other of its camera and day, once per ``block`` of it."""
+    moment = F.col("moment")
+    in_day = Window.partitionBy("location_key", time_cell(moment, DAY)).orderBy(moment)
+    limits = {
+        "begins": F.greatest((F.lag(moment).over(in_day) + moment) / 2, moment - TRIP_GAP_SECONDS),
+        "ends": F.least((F.lead(moment).over(in_day) + moment) / 2, moment + TRIP_GAP_SECONDS),
+    }
+    blocks = F.sequence(*(time_cell(F.col(limit), _BLOCK_SECONDS) for limit in limits))
+    return moments.withColumns(limits).withColumn("block", F.explode(blocks))
+
+
 def _time_fit(elapsed: Column, usual: Column) -> Column:
     """1 for a drive of the usual length, falling as a log-normal curve; null if it is implausible."""
     ratio = elapsed / usual

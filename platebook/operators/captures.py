@@ -71,7 +71,7 @@ def parse_lines(lines: DataFrame, clock: Clock) -> DataFrame:
     fields = {name: F.col("request")[name] for name in ("plate", "location", "area")}
     fields["created_at"] = arrival_time(F.col("instant"), clock)
     return (
-        lines.withColumn("request", _single_object(F.col("body")))
+        _with_request(lines)
         .withColumn("instant", _iso_instant(sent_at))
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(F.col("outcome") == ACCEPTED, value) for name, value in fields.items()})
@@ -79,15 +79,16 @@ def parse_lines(lines: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
-def _single_object(body: Column) -> Column:
-    """The request in a text that is one JSON object and nothing more; else null.
+def _with_request(lines: DataFrame) -> DataFrame:
+    """Add the ``request`` in each ``body`` that is one JSON object and nothing more; else null.
 
     Spark's parser stops after the first value and ignores what follows. Inside an array it has to read
     on, and a second array with one more element exposes a text that closes the bracket itself.
     """
-    requests = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(REQUEST_LINE), _STRICT_JSON)
-    ends_cleanly = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
-    return F.when(ends_cleanly & (F.array_size(requests) == 1), F.get(requests, 0))
+    values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(REQUEST_LINE), _STRICT_JSON)
+    ends_cleanly = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
+    request = F.when(ends_cleanly & (F.array_size("request") == 1), F.get("request", 0))
+    return lines.withColumn("request", values).withColumn("request", request)
 
 
 def _iso_instant(text: Column) -> Column:

@@ -19,7 +19,7 @@ _ROW_IN_PARTITION = (1 << 33) - 1
 _ID_BLOCK_BITS = 20
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
     """Add a column that counts ``after + 1``, ``after + 2``, ... along ``order``.
 
     The sorted rows are checkpointed, so reading the result again never renumbers them.
@@ -30,6 +30,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return ranged.withColumn(name, number).drop("_range")
 
 
+def number_in_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, *totals: Column
+) -> DataFrame:
+    """Count from 1 along ``order`` within each non-null key, and add its ``totals``, however large its group."""
+    numbered = number_rows(rows, [*keys, *order], name)
+    groups = checkpoint(numbered.groupBy(*keys).agg(F.min(name).alias("_first"), *totals))
+    return lookup(numbered, groups, keys).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+
+
 def running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Add the sum of the whole number ``amount`` over all rows up to each, ties in ``order`` included."""
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))

@@ -54,16 +54,14 @@ def with_previous(
     slice of time is sorted on its own, with a copy of the end of the slice before it. ``events`` is read
     more than once, so it should be stored or cheap to compute.
     """
-    width = max(SLICE_SECONDS, within)
-    second, order = F.col("second"), ["second", *tie_breakers]
-    home = time_cell(second, width)
-    sliced = events.withColumn("_slice", F.explode(F.sequence(home, time_cell(second + within, width))))
-    return (
-        _with_lags(sliced, [*keys, "_slice"], order, F.struct(*order), {"previous": 1}, flood_rows)
-        .where(F.col("_slice") == home)
-        .withColumn("previous", F.when(second - F.col("previous.second") <= within, F.col("previous")))
-        .drop("_slice")
-    )
+    return _with_adjacent(events, keys, tie_breakers, within, {"previous": 1}, flood_rows)
+
+
+def with_neighbours(
+    events: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str], within: int, flood_rows: int = FLOOD_ROWS
+) -> DataFrame:
+    """Like :func:`with_previous`, but also add the ``next`` event, from the same sort."""
+    return _with_adjacent(events, keys, tie_breakers, within, {"previous": 1, "next": -1}, flood_rows)
 
 
 def with_history(
@@ -94,6 +92,27 @@ def with_history(
     )
 
 
+def _with_adjacent(
+    events: DataFrame,
+    keys: Sequence[str],
+    tie_breakers: Sequence[str],
+    within: int,
+    lags: dict[str, int],
+    flood_rows: int,
+) -> DataFrame:
+    width = max(SLICE_SECONDS, within)
+    second, order = F.col("second"), ["second", *tie_breakers]
+    reach = [0, *(steps * within for steps in lags.values())]
+    slices = F.sequence(time_cell(second + min(reach), width), time_cell(second + max(reach), width))
+    sliced = events.withColumn("_slice", F.explode(slices))
+    return (
+        _with_lags(sliced, [*keys, "_slice"], order, F.struct(*order), lags, flood_rows)
+        .where(F.col("_slice") == time_cell(second, width))
+        .withColumns({name: F.when(F.abs(second - F.col(name)["second"]) <= within, F.col(name)) for name in lags})
+        .drop("_slice")
+    )
+
+
 def _with_lags(
     rows: DataFrame, group: list[str], order: list[str], value: Column, lags: dict[str, int], flood_rows: int
 ) -> DataFrame:

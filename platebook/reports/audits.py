@@ -20,7 +20,7 @@ def raw_log_quality(raw: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .withColumn("full_date", F.col("created_at").cast("date"))
         .join(date_keys(calendar), "full_date", "left")
-        .groupBy(fold(F.col("location")).alias("location"), month_label(F.col("full_date")).alias("log_month"))
+        .groupBy(fold(F.col("location")).alias("location"), F.trunc("full_date", "month").alias("log_month"))
         .agg(
             F.sum("copies").alias("sightings"),
             _copies_where(F.col("plate").isNull()).alias("null_plates"),
@@ -29,6 +29,7 @@ def raw_log_quality(raw: DataFrame, calendar: DataFrame) -> DataFrame:
             _copies_where(F.col("date_key").isNull()).alias("off_calendar"),
             F.sum(F.col("copies") - 1).alias("resent"),
         )
+        .withColumn("log_month", month_label(F.col("log_month")))
     )
 
 

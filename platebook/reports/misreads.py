@@ -10,7 +10,7 @@ from platebook.operators.partitions import spread
 from platebook.operators.similarity import with_edit_groups
 from platebook.sources.scratch import checkpoint
 
-_EDIT_GROUP = ("place", "rest")
+_EDIT_GROUP = ("rest", "place")
 
 
 def readings(raw: DataFrame) -> DataFrame:

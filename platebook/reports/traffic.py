@@ -18,7 +18,7 @@ from platebook.sources.scratch import checkpoint
 def daily_traffic(facts: DataFrame) -> DataFrame:
     """Per day and location: sightings, unknown plates, distinct plates and plates new to the location."""
     is_known = F.col("plate_key") != NO_MATCH
-    first_day = F.min("date_key").over(Window.partitionBy("location_key", "plate_key"))
+    first_day = F.min("date_key").over(Window.partitionBy("plate_key", "location_key"))
     return (
         active(facts, "date_key")
         .groupBy("date_key", "location_key", "plate_key")
@@ -140,7 +140,7 @@ def rolling_plates(facts: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> Dat
     """
     day = F.col("full_date")
     names = {span: f"plates_{span}d" for span in spans}
-    next_visit = F.lead(day).over(Window.partitionBy("location_key", "plate_key").orderBy(day))
+    next_visit = F.lead(day).over(Window.partitionBy("plate_key", "location_key").orderBy(day))
     entry = F.struct(day, F.lit(None).cast("int").alias("ends_span"))
     exits = [
         F.struct(F.least(F.date_add(day, span), "next_visit").alias("full_date"), F.lit(span).alias("ends_span"))

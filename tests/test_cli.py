@@ -52,6 +52,13 @@ def test_adopted_tables_can_be_dumped_imported_and_streamed(spark, tmp_path, odd
     assert ("51A-12345",) in rows_of(copy.read(LAST_SEEN), "plate")
 
 
-def test_an_unknown_query_is_refused(tmp_path, run):
+def test_a_query_takes_its_parameters_from_the_command_line(odd_snapshot, run):
+    shown = run("query", odd_snapshot, "search_sightings", "--set", "pattern=77c-*6", "--set", "start=2024-04-15")
+    assert "77C-55556" in shown
+    assert "77C-55555" not in shown and "2024-03" not in shown
+
+
+@pytest.mark.parametrize("words", [["no_such_query"], ["daily_counts", "--set", "colour=red"]])
+def test_an_unknown_query_or_parameter_is_refused(tmp_path, run, words):
     with pytest.raises(SystemExit):
-        run("query", tmp_path, "no_such_query")
+        run("query", tmp_path, *words)
