@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -66,6 +67,7 @@ _STREAMS = {
     "requests": (stream_requests, [CAPTURES]),
     "attachments": (stream_attachments, [CAPTURES, CAPTURE_FILES]),
     "sightings": (stream_sightings, [RAW_LOGS]),
+    "sightings-and-summaries": (partial(stream_sightings, with_counts=True), [RAW_LOGS]),
     "summaries": (counts.stream_summaries, [FACTS]),
     "recent-days": (counts.stream_recent_days, [FACTS]),
     "volume": (counts.stream_volume, [RAW_LOGS]),
@@ -249,13 +251,14 @@ def _rekey(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return repairs.rekey_undated_facts(warehouse, args.begin, args.end)
 
 
-@_command("compact", {"--table": {"default": FACTS.name, "choices": list(_TABLES)}})
+@_command("compact", {"--table": {"action": "append", "choices": list(_TABLES), "help": "default: all tables"}})
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge the small files of a table."""
-    if args.table == FACTS.name:
-        maintenance.compact_facts(warehouse)
-    else:
-        maintenance.compact(warehouse, _TABLES[args.table])
+    """Merge small files."""
+    for name in args.table or _TABLES:
+        if name == FACTS.name:
+            maintenance.compact_facts(warehouse)
+        else:
+            maintenance.compact(warehouse, _TABLES[name])
 
 
 @_command("expire", {"cutoff": {"type": datetime.fromisoformat}})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platebook.functions.text import fold
 from platebook.operators.days import date_keys
-from platebook.operators.dimensions import LOCATION, PLATE, first_spellings, spellings_of
+from platebook.operators.dimensions import LOCATION, PLATE, Dimension, first_spellings, spellings_of
 
 MONTH = ("calendar_year_month", "calendar_year", "month_of_year")
 DAILY_GROUP = ("date_key", "plate_key", "location_key")
@@ -52,8 +52,7 @@ def count_raw_by_day(raw: DataFrame, calendar: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("counts"))
     # Locations come last: by then Spark knows how few they are, and need not shuffle the counts by them.
     for dimension in (PLATE, LOCATION):
-        labels = first_spellings(spellings_of(raw, dimension), dimension).select("folded", dimension.label)
-        counts = counts.join(labels.withColumnRenamed("folded", dimension.source), dimension.source, "left")
+        counts = _with_first_spelling(counts, raw, dimension)
     return counts.join(date_keys(calendar), "full_date").select(
         "date_key", "full_date", "plate_number", "location_id", "counts"
     )
@@ -80,3 +79,14 @@ def by_grain(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     days = daily.select(F.lit("day"), F.col("date_key").cast("string"), *shared)
     months = monthly.select(F.lit("month"), "calendar_year_month", *shared)
     return days.union(months).toDF("grain", "period", *shared)
+
+
+def _with_first_spelling(counts: DataFrame, raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """Label folded values. Most were first spelled just as they fold, so only the exceptions are joined."""
+    exceptions = (
+        first_spellings(spellings_of(raw, dimension), dimension)
+        .where(F.col(dimension.label) != F.col("folded"))
+        .select(F.col("folded").alias(dimension.source), dimension.label)
+    )
+    labelled = counts.join(exceptions, dimension.source, "left")
+    return labelled.withColumn(dimension.label, F.coalesce(dimension.label, dimension.source))

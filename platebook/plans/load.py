@@ -17,7 +17,7 @@ from platebook.operators.dimensions import (
     with_member_key,
     with_new_keys,
 )
-from platebook.operators.facts import as_facts, raw_rows_in_range
+from platebook.operators.facts import as_facts
 from platebook.operators.ledger import RunKind, load_mark, of_kind, pending_range, unfinished
 from platebook.plans.recovery import roll_back
 from platebook.plans.runs import Audit, Run, recorded_run
@@ -36,12 +36,12 @@ def load_new_sightings(warehouse: Warehouse, clock: Clock = SYSTEM_CLOCK, audit:
     """
     with warehouse.change() as change:
         clear_unfinished_loads(change, clock)
-        raw = change.read(RAW_LOGS)
-        bounds = pending_range(raw, load_mark(change.read(LEDGER)))
+        mark = load_mark(change.read(LEDGER))
+        batch = change.read_above(RAW_LOGS, mark)
+        bounds = pending_range(batch, mark)
         if bounds.is_empty:
             return None
         with recorded_run(change, RunKind.LOAD, bounds, clock) as run:
-            batch = raw_rows_in_range(raw, bounds.start_log_id, bounds.end_log_id)
             change.append(FACTS, as_facts(resolve_keys(change, batch), run.id))
             if audit:
                 audit(change.unpublished(FACTS))

@@ -23,8 +23,8 @@ RELEASED_IMAGES = Table("released_images", columns(image=TEXT, date_key=LONG))
 def compact(warehouse: Warehouse, table: Table) -> None:
     """Merge a table's folders so that its files follow the size of its partitions, not its number of writes.
 
-    Partitions that lie in one folder already are left alone, so the cost follows what has been written
-    since the last compaction. The rows are counted against the old table before the new one is published.
+    Folders that are large, or alone in their partition, stay as they are, so the cost follows what has been
+    written since the last compaction. The new table is counted against the old before it is published.
     """
     with warehouse.change() as change:
         _merge_and_check(change, table, change.read(table))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from platebook.functions.dates import month_label
 from platebook.functions.text import fold
 from platebook.operators.facts import active
+from platebook.operators.joins import lookup
 from platebook.operators.sequences import cell_spans, with_pause
 from platebook.reports.vehicles import REPEAT_READ_SECONDS, VISITOR
 from platebook.sources.scratch import checkpoint
@@ -48,12 +49,9 @@ def heavy_readings(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     counts only those candidates, and all other readings as one.
     """
     plates = raw.where(F.col("plate").isNotNull()).select(fold(F.col("plate")).alias("plate"))
-    candidates = plates.freqItems(["plate"], 1 / (2 * one_in)).first()[0]
-    counts = checkpoint(
-        plates.groupBy(F.when(F.col("plate").isin(candidates), F.col("plate")).alias("plate")).agg(
-            F.count("*").alias("sightings")
-        )
-    )
+    frequent = plates.freqItems(["plate"], 1 / (2 * one_in)).select(F.explode("plate_freqItems").alias("plate"))
+    candidates = checkpoint(frequent.withColumn("candidate", F.col("plate")))
+    counts = checkpoint(lookup(plates, candidates, "plate").groupBy("candidate").count().toDF("plate", "sightings"))
     total = counts.agg(F.sum("sightings")).scalar()
     return counts.where(F.col("plate").isNotNull() & (F.col("sightings") * one_in >= total))
 

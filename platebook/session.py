@@ -46,6 +46,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the process that started the session."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def preferring(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Use a setting for the length of a block, unless the session has made its own choice."""

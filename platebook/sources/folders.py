@@ -26,6 +26,10 @@ class Folder:
         found = self._files.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a subfolder."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(name))

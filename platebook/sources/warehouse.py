@@ -46,6 +46,7 @@ class Part(NamedTuple):
     path: str
     write: str | None = None
     partition: int | str | None = None
+    highest_identity: int | None = None
 
     @property
     def is_adopted(self) -> bool:
@@ -161,6 +162,13 @@ class Change:
         rows = self._rows(table, self._parts_of(table, partitions))
         return rows if partitions is None else rows.where(table.in_partitions(partitions))
 
+    def read_above(self, table: Table, mark: int | None) -> DataFrame:
+        """The rows whose identity is above ``mark``, or all without one. Older folders are not even listed."""
+        if mark is None:
+            return self.read(table)
+        newer = [part for part in self._parts_of(table) if part.is_adopted or part.highest_identity > mark]
+        return self._rows(table, newer).where(F.col(table.identity) > mark)
+
     def unpublished(self, table: Table) -> DataFrame:
         """The rows that this change has written to a table and not yet published."""
         pending = [part for part in self._parts_of(table) if _write_folder(table, part.write) in self._unpublished]
@@ -208,12 +216,11 @@ class Change:
             self._swap(table, affected, edit(self._rows(table, affected)))
         return sum(found.values())
 
-    def merge_parts(self, table: Table) -> None:
-        """Write anew the partitions that lie in several folders. The others are left as they are."""
+    def merge_parts(self, table: Table, small_bytes: int = 2**30) -> None:
+        """Merge the folders under ``small_bytes`` that share a partition, and take in an adopted source."""
         parts = self._parts_of(table)
-        if not any(part.is_adopted for part in parts):
-            folders = Counter(part.partition for part in parts)
-            parts = [part for part in parts if folders[part.partition] > 1]
+        small = [part for part in _sharing_partitions(parts) if self._warehouse.root.size_of(part.path) < small_bytes]
+        parts = [part for part in parts if part.is_adopted] + _sharing_partitions(small)
         if parts:
             rows = self._rows(table, parts)
             self._swap(table, parts, rows if table.partition_by else rows.hint("rebalance"))
@@ -259,9 +266,8 @@ class Change:
         new, dropped = self._write(table, rows), set(old)
         if table.identity:
             before, written = self.highest(table), self._highest_in(table, new)
-            if written is None:
-                new = []
-            elif before is None or written > before:
+            new = [part._replace(highest_identity=written) for part in new if written is not None]
+            if new and (before is None or written > before):
                 self.notes[_highest_note(table)] = written
         if old or new:
             self.parts[table.name] = [part for part in self._parts_of(table) if part not in dropped] + new
@@ -300,6 +306,13 @@ def _parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def _sharing_partitions(parts: list[Part]) -> list[Part]:
+    """The warehouse's own parts that have another of the given ones in their partition."""
+    own = [part for part in parts if not part.is_adopted]
+    folders = Counter(part.partition for part in own)
+    return [part for part in own if folders[part.partition] > 1]
+
+
 def _partition_of(table: Table, path: str) -> int | str | None:
     """The value that Spark has put in the name of a partition's folder."""
     text = unquote(path.rpartition("=")[2])

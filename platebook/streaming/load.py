@@ -31,12 +31,7 @@ def stream_sightings(
     def apply(change: Change, batch: DataFrame) -> None:
         clear_unfinished_loads(change, clock)
         mark = load_mark(change.read(LEDGER))
-        batch = checkpoint(batch.dropDuplicates(["id"]))
-        lowest, highest = id_bounds(batch).first()
-        if None not in (lowest, mark) and lowest <= mark:
-            loaded = active(change.read(FACTS)).where(F.col("log_id").between(lowest, highest))
-            batch = checkpoint(batch.join(loaded, F.col("id") == F.col("log_id"), "left_anti"))
-            lowest, highest = id_bounds(batch).first()
+        batch, lowest, highest = _not_yet_loaded(change, batch, mark)
         if lowest is None:
             return
         # Rows that arrive out of order must not move the mark back.
@@ -47,3 +42,20 @@ def stream_sightings(
                 add_to_summaries(change, count_groups(change, change.unpublished(FACTS)), run)
 
     return start_stream(warehouse, "sightings", raw, apply, every)
+
+
+def _not_yet_loaded(change: Change, batch: DataFrame, mark: int | None) -> tuple[DataFrame, int | None, int | None]:
+    """The rows of a batch that have no fact yet, once each, with their lowest and highest id.
+
+    Most batches are all new. Their ids alone show that, so they are neither shuffled nor held against the facts.
+    """
+    lowest, highest, has_repeats = batch.agg(F.min("id"), F.max("id"), F.count("*") > F.count_distinct("id")).first()
+    overlaps_loaded = None not in (lowest, mark) and lowest <= mark
+    if not has_repeats and not overlaps_loaded:
+        return batch, lowest, highest
+    fresh = batch.dropDuplicates(["id"])
+    if overlaps_loaded:
+        loaded = active(change.read(FACTS)).where(F.col("log_id").between(lowest, highest))
+        fresh = fresh.join(loaded.select(F.col("log_id").alias("id")).distinct(), "id", "left_anti")
+    fresh = checkpoint(fresh)
+    return fresh, *id_bounds(fresh).first()

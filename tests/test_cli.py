@@ -4,7 +4,7 @@ import pytest
 
 from platebook.cli import main
 from platebook.plans.ingest import IMAGES
-from platebook.schemas import DAILY, RAW_LOGS
+from platebook.schemas import CORE_TABLES, DAILY, RAW_LOGS
 from platebook.sources.warehouse import Warehouse
 from platebook.streaming.plates import LAST_SEEN
 from tests.support import rows_of
@@ -41,10 +41,12 @@ def test_from_request_files_to_a_report(spark, tmp_path, run):
 def test_adopted_tables_can_be_dumped_imported_and_streamed(spark, tmp_path, odd_snapshot, run):
     first, second = tmp_path / "first", tmp_path / "second"
     run("adopt", first, odd_snapshot)
+    run("compact", first)
     run("export-dump", first, tmp_path / "dump")
     run("import-dump", second, tmp_path / "dump")
     original, copy = (Warehouse(spark, str(root)) for root in (first, second))
     assert rows_of(copy.read(RAW_LOGS)) == rows_of(original.read(RAW_LOGS))
+    assert not any(odd_snapshot in file for table in CORE_TABLES for file in original.read(table).inputFiles())
     assert "pending_rows" in run("status", second)
 
     copy.read(RAW_LOGS).write.parquet(str(tmp_path / "inbox" / RAW_LOGS.name))

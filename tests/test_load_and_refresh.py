@@ -1,15 +1,21 @@
 """A small warehouse followed through loads, refreshes, failures and late data."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
 from platebook.functions.clock import Clock
+from platebook.operators.facts import raw_rows_in_range
 from platebook.plans.days import extend_calendar
 from platebook.plans.load import grow_dimensions, load_new_sightings
 from platebook.plans.refresh import refresh_daily, refresh_monthly, restate_late_days, restate_late_months
+from platebook.queries import sql_parts
+from platebook.queries.load import labelled
 from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, LOCATIONS, MONTHLY, PLATES, RAW_LOGS
-from tests.support import at, frame, rows_of, store
+from platebook.sources.tables import read_plain_table
+from platebook.sources.warehouse import Warehouse
+from tests.support import assert_matches_sql, at, frame, rows_of, store
 
 CLOCK = Clock(at("2015-09-01 23:00:00"))
 
@@ -109,6 +115,19 @@ def test_two_loads_with_their_refreshes(loaded):
     ]
 
 
+@pytest.mark.parametrize("cuts", [(), (3, 150), (299,)])
+def test_the_facts_do_not_depend_on_how_the_log_is_cut_into_loads(warehouse, odd_snapshot, cuts):
+    adopted = Warehouse.adopt(warehouse.spark, warehouse.root.uri, odd_snapshot, [CALENDAR, PLATES, LOCATIONS])
+    raw = read_plain_table(warehouse.spark, odd_snapshot, RAW_LOGS)
+    for after, last in pairwise([-1, *cuts, 2**63 - 1]):
+        with adopted.change() as change:
+            change.append(RAW_LOGS, raw_rows_in_range(raw, after + 1, last))
+        load_new_sightings(adopted)
+    facts = labelled(adopted, adopted.read(FACTS)).drop("plate_key", "location_key")
+    sql = f"SELECT * EXCLUDE (plate_key, location_key) FROM ({sql_parts.loaded('raw_logs')})"
+    assert_matches_sql(facts, sql, odd_snapshot)
+
+
 def test_an_empty_log_or_window_records_no_run(warehouse):
     assert [job(warehouse) for job in (load_new_sightings, refresh_daily, refresh_monthly)] == [None] * 3
     assert warehouse.read(LEDGER).isEmpty()

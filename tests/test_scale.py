@@ -1,16 +1,22 @@
 """The paths that only large or skewed data takes give the same answers, and plans keep their shape."""
 
 import re
+from functools import partial
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from platebook.operators.facts import active_in_range
+from platebook.plans.load import grow_dimensions
 from platebook.queries import audits, journeys, load, runs, summaries, traffic, vehicles
 from platebook.queries.snapshot import read_sightings
 from platebook.reports.companions import travelling_together
 from platebook.reports.journeys import moves
-from platebook.schemas import FACTS
+from platebook.schemas import FACTS, PLATES, RAW_LOGS
+from platebook.session import preferring
+from platebook.streaming.load import stream_sightings
+from platebook.streaming.replay import replay
 from tests.support import assert_matches_sql, at, plan_of, rows_of, store
 
 
@@ -53,6 +59,26 @@ def test_the_moves_of_one_busy_plate_are_spread_over_many_tasks(spark, second):
     assert max(sizes) < 80_000
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_tasks_that_fail_halfway_and_are_repeated_change_no_key(warehouse):
+    def failing_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A failure made up for the test.")
+
+    raw = warehouse.spark.range(3000, numPartitions=2).selectExpr("id", "string(least(id, 2000)) plate", "'G' location")
+    grow_dimensions(warehouse, raw.mapInArrow(failing_once, raw.schema))
+    assert rows_of(warehouse.read(PLATES)) == list(enumerate(sorted(map(str, range(2001))), 1))
+
+
+def test_a_busy_day_of_a_stream_is_written_by_many_tasks(warehouse):
+    spark, moment = warehouse.spark, "TIMESTAMP_NTZ'2024-08-01 12:00:00' created_at"
+    raw = spark.range(40_000, numPartitions=8).selectExpr("id", "'A' plate", "'G' location", "'' image", moment)
+    with preferring(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+        replay(spark, {RAW_LOGS: [raw]}, partial(stream_sightings, warehouse))
+    assert len(warehouse.read(FACTS).inputFiles()) > 2
+
+
 @pytest.mark.parametrize(
     "query",
     [

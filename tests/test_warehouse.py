@@ -104,6 +104,28 @@ def test_an_identity_value_is_not_reused_after_its_row_is_gone(warehouse):
         assert change.highest(PLATES) == 9
 
 
+def test_rows_above_a_mark_are_read_without_the_older_files(warehouse):
+    store(warehouse, PLATES, [(1, "A"), (2, "B")])
+    older = set(warehouse.read(PLATES).inputFiles())
+    store(warehouse, PLATES, [(3, "C"), (4, "D")])
+    with warehouse.change() as change:
+        assert rows_of(change.read_above(PLATES, 3)) == [(4, "D")]
+        assert older.isdisjoint(change.read_above(PLATES, 2).inputFiles())
+        assert change.read_above(PLATES, None).count() == 4
+
+
+def test_merging_leaves_large_folders_as_they_are(warehouse):
+    store(warehouse, NOTES, [("may", number * 7919) for number in range(20_000)])
+    large = set(warehouse.read(NOTES).inputFiles())
+    for number in range(3):
+        store(warehouse, NOTES, [("may", number)])
+    with warehouse.change() as change:
+        change.merge_parts(NOTES, small_bytes=10_000)
+    files = set(warehouse.read(NOTES).inputFiles())
+    assert large < files and len(files - large) == 1
+    assert warehouse.read(NOTES).count() == 20_003
+
+
 def test_the_second_of_two_writers_is_refused(warehouse):
     with pytest.raises(ConcurrentChangeError), warehouse.change() as slower:
         slower.append(NOTES, frame(warehouse.spark, NOTES, [("may", 1)]))
