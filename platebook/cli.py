@@ -33,7 +33,11 @@ Handler = Callable[[Warehouse, argparse.Namespace], object]
 
 _COMMANDS: dict[str, tuple[Handler, dict[str, dict]]] = {}
 
+# All other commands refuse a folder without a warehouse, so that a mistyped path is not taken for "no new data".
+_STARTING_COMMANDS = "adopt migrate cycle calendar ingest ingest-lines import-dump import-database stream query".split()
+
 _DATE = {"type": date.fromisoformat}
+_ASSIGNMENTS = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 _REFRESH = {
     "--as-of": _DATE | {"help": "the day to refresh for (default: today)"},
     "--force": {"action": "store_true", "help": "refresh even if the window looks unchanged"},
@@ -82,7 +86,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.clock = Clock(args.now, args.zone)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("platebook").setLevel(logging.INFO)
-    outcome = args.handler(Warehouse(build_session(args.master), args.warehouse), args)
+    warehouse = Warehouse(build_session(args.master, _assigned(args.conf)), args.warehouse)
+    if args.command not in _STARTING_COMMANDS and not warehouse.exists():
+        raise SystemExit(f"{args.warehouse} holds no warehouse.")
+    outcome = args.handler(warehouse, args)
     if not isinstance(outcome, DataFrame):
         print("Done." if outcome is None else outcome)
     elif args.output:
@@ -93,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platebook", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
@@ -104,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--now", type=datetime.fromisoformat, help="run as of this local time")
         command.add_argument("--output", help="write a resulting table to this new Parquet folder")
         command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+        command.add_argument("--conf", **_ASSIGNMENTS, help="a Spark setting")
     return parser
 
 
@@ -121,10 +129,17 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
     Warehouse.adopt(warehouse.spark, warehouse.root.uri, args.source)
 
 
+@_command("migrate", _DATABASE)
+def _migrate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Start a warehouse from the tables of a relational database."""
+    transfer.migrate_from_database(warehouse, _database(args))
+
+
 @_command("cycle", {"captures": {"nargs": "?", "help": "request records"}} | _DELIVERY)
-def _cycle(warehouse: Warehouse, args: argparse.Namespace) -> object:
+def _cycle(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """Recover, extend the calendar, ingest, load and refresh."""
-    return cycle.run_cycle(warehouse.spark, warehouse.root.uri, *_delivery(warehouse, args), args.clock)
+    runs = cycle.run_cycle(warehouse.spark, warehouse.root.uri, *_delivery(warehouse, args), args.clock)
+    return "\n".join(str(run) for run in runs if run) or "Nothing to do."
 
 
 @_command(
@@ -312,7 +327,7 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     "query",
     {
         "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
-        "--set": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "a parameter of the query"},
+        "--set": _ASSIGNMENTS | {"help": "a parameter of the query"},
     },
 )
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -321,13 +336,19 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     parameters = inspect.signature(query).parameters
     settable = {name: parse for name, each in parameters.items() if (parse := _PARSERS.get(type(each.default)))}
     options = {"clock": args.clock} if args.now and "clock" in parameters else {}
-    for name, _, text in (setting.partition("=") for setting in args.set):
+    for name, text in _assigned(args.set).items():
         if name not in settable:
             raise SystemExit(f"{args.name} has no parameter {name!r}. It takes: {', '.join(settable) or 'none'}.")
         options[name] = settable[name](text)
     return query(warehouse.spark, warehouse.root.uri, **options)
 
 
+def _assigned(assignments: Sequence[str]) -> dict[str, str]:
+    if faulty := [text for text in assignments if "=" not in text]:
+        raise SystemExit(f"Expected NAME=VALUE, not {faulty[0]!r}.")
+    return dict(text.split("=", 1) for text in assignments)
+
+
 def _delivery(warehouse: Warehouse, args: argparse.Namespace) -> tuple[DataFrame | None, DataFrame | None]:
     return (
         spool.read_captures(warehouse.spark, args.captures, args.format) if args.captures else None,

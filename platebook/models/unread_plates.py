@@ -20,7 +20,7 @@ from platebook.schemas import NO_MATCH
 from platebook.sources.scratch import materialize
 
 MIN_LINK_SHARE = 0.02
-"""A pair of cameras with less of its start's moves than this is taken for misreads, not for a road."""
+"""A link with less of a camera's departures, or arrivals, than this is taken for misreads, not for a road."""
 
 TIME_SPREAD = 0.35
 """The standard deviation of the logarithm of a link's travel time."""
@@ -91,7 +91,8 @@ def _holes(sightings: DataFrame) -> DataFrame:
     links = materialize(links)
     roads = links.where(F.col("share_out") >= MIN_LINK_SHARE)
     ahead = roads.select(F.lit(1), "from_key", "to_key", "usual", "share_out")
-    behind = roads.select(F.lit(-1), "to_key", "from_key", "usual", "share_in")
+    approaches = links.where(F.col("share_in") >= MIN_LINK_SHARE)
+    behind = approaches.select(F.lit(-1), "to_key", "from_key", "usual", "share_in")
     legs = ahead.union(behind).toDF("direction", "seen_key", "location_key", "usual", "prior")
     onward = roads.select(*LINK, "usual", "share_out").toDF("location_key", "onward_key", "onward_usual", "onward")
     direct = links.select(*LINK, "share_out").toDF("seen_key", "onward_key", "direct")

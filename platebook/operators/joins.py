@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, however uneven the keys are."""
+"""Joins that divide their work evenly, however uneven the keys are."""
 
 import re
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from platebook.operators.partitions import task_count
+from platebook.operators.partitions import spread, task_count
 from platebook.sources.scratch import checkpoint
 
 HOT_KEY_SHARE = 0.001
@@ -41,6 +41,18 @@ def keep_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return lookup(rows, checkpoint(strangers), key, "left_anti")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two sides that both repeat their keys, and both say how many ``tiles`` each key needs.
+
+    Such a join can be heavy on little input, so Spark would not see the skew. Each tile gets its share of
+    a key's left rows and all of its right rows, and can go to a task of its own.
+    """
+    shares = left.withColumn("tiles", F.pmod(F.xxhash64(*left.columns), "tiles"))
+    copies = right.withColumn("tiles", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    # Spark's size estimate overlooks the copies, so it must not choose to broadcast them.
+    return spread(shares, *keys, "tiles").join(copies.hint("merge"), [*keys, "tiles"]).drop("tiles")
+
+
 def can_broadcast(rows: DataFrame) -> bool:
     """Whether a table of flat columns, measured over all of its rows, is within the broadcast threshold."""
     limit = _broadcast_limit(rows.sparkSession)

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle needs to keep the whole cluster busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """A task for each core of the cluster, or the session's own number of shuffle partitions if that is more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platebook.operators.joins import lookup
+from platebook.operators.joins import lookup, tiled_join
 from platebook.operators.partitions import spread
 from platebook.sources.scratch import checkpoint, materialize
 
@@ -47,15 +47,13 @@ def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int = 5, til
     bands = materialize(minhash_bands(elements, min_size))
     popular = bands.groupBy("band").count().where(F.col("count") > 1)
     tiles = checkpoint(popular.select("band", F.ceil(F.col("count") / tile).alias("tiles")))
-    members = materialize(lookup(bands, tiles, "band", "inner"))
-    smaller = members.select("set_id", "size", "band", F.pmod(F.xxhash64("set_id"), "tiles"))
-    larger = members.select("set_id", "size", "band", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    members = materialize(lookup(bands, tiles, "band", "inner").select("set_id", "size", "band", "tiles"))
+    sides = (members.toDF(side, f"{side}_size", "band", "tiles") for side in ("small", "large"))
     candidates = materialize(
-        spread(smaller.toDF("small", "small_size", "band", "tile"), "band", "tile")
-        .join(larger.toDF("large", "large_size", "band", "tile"), ["band", "tile"])
+        tiled_join(*sides, ["band"])
         .where(F.array("small_size", "small") < F.array("large_size", "large"))
         .where(F.col("small_size") >= min_jaccard * F.col("large_size"))
-        .drop("band", "tile")
+        .drop("band")
         .distinct()
     )
     union_size = F.col("small_size") + F.col("large_size") - F.col("shared")

@@ -29,6 +29,10 @@ class Run:
     bounds: Bounds
     started_at: datetime
 
+    def __str__(self) -> str:
+        kind = self.kind.name.replace("_", " ").lower()
+        return f"Run {self.id} ({kind}) covered log ids {self.bounds.start_log_id} to {self.bounds.end_log_id}."
+
     @property
     def stamps(self) -> dict[str, Column]:
         """The columns that mark a summary row as this run's."""

@@ -48,26 +48,22 @@ def raw_against_facts(raw: DataFrame, facts: DataFrame, mark: int | None) -> Dat
     loaded = raw.where(F.col("id") <= mark).select(
         F.col("id").alias("log_id"), F.struct("created_at", "image", "area").alias("original")
     )
-    versions = (
+    content = F.struct(F.col("captured_at").alias("created_at"), "image", "area")
+    published = (
         active(facts)
         .where(F.col("log_id").between(loaded.agg(F.min("log_id")).scalar(), mark))
-        .groupBy("log_id", "process_id", "captured_at", "image", "area")
-        .agg(F.count("*").alias("copies"))
+        .groupBy("log_id")
+        .agg(F.count("*"), F.count_distinct("process_id"), F.max(content))
+        .toDF("log_id", "fact_rows", "runs", "content")
     )
-    content = F.struct(F.col("captured_at").alias("created_at"), "image", "area")
     problem = (
         F.when(F.col("fact_rows") == 0, "missing")
         .when(F.col("fact_rows") > 1, "repeated")
-        .when(F.col("is_altered"), "altered")
+        .when(F.col("content") != F.col("original"), "altered")
     )
     return (
-        loaded.join(versions, "log_id", "left")
-        .groupBy("log_id")
-        .agg(
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("fact_rows"),
-            F.count_distinct("process_id").alias("runs"),
-            F.bool_or(content != F.col("original")).alias("is_altered"),
-        )
+        loaded.join(published, "log_id", "left")
+        .fillna(0, ["fact_rows", "runs"])
         .select("log_id", problem.alias("problem"), "fact_rows", "runs")
         .where(F.col("problem").isNotNull())
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.functions.clock import DAY, HOUR, from_second, time_cell
-from platebook.operators.joins import lookup
+from platebook.operators.joins import lookup, tiled_join
 from platebook.operators.similarity import similar_sets
 from platebook.sources.scratch import checkpoint, materialize
 
@@ -38,16 +38,17 @@ def travelling_together(sightings: DataFrame, min_days: int = 3, crowd: int = 20
     passes = materialize(_passes(sightings, min_days))
     crowds = checkpoint(passes.groupBy(*_CELL).count().where(F.col("count") > crowd))
     if crowds.isEmpty():
-        meetings = _matched(passes)
+        meetings = _matched(passes.withColumn("tiles", F.lit(1)))
     else:
-        marked = materialize(_with_postponed(passes, crowds))
+        marked = materialize(_with_postponed(passes, crowds, tile=crowd + 1))
         found = materialize(_matched(marked.where(~F.col("is_postponed"))))
         meetings = found.union(_checked(marked.where("is_postponed"), passes, found))
+    # A pair's sets hold each camera and day once, and spare the meetings a second shuffle.
     return (
         meetings.groupBy("plate_a", "plate_b")
         .agg(
-            F.count_distinct("location_key").alias("locations"),
-            F.count_distinct(time_cell(F.col("second"), DAY)).alias("meeting_days"),
+            F.size(F.collect_set("location_key")).cast("long").alias("locations"),
+            F.size(F.collect_set(time_cell(F.col("second"), DAY))).cast("long").alias("meeting_days"),
             from_second(F.min("second")).alias("first_met"),
             from_second(F.max("second")).alias("last_met"),
         )
@@ -73,22 +74,29 @@ def _passes(sightings: DataFrame, min_days: int) -> DataFrame:
     )
 
 
-def _with_postponed(passes: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Flag each plate's passes in crowded cells of one location: the most crowded of those it has."""
+def _with_postponed(passes: DataFrame, crowds: DataFrame, tile: int) -> DataFrame:
+    """Flag each plate's passes in crowded cells of one location: the most crowded of those it has.
+
+    Each pass also gets the number of ``tiles`` that those remaining in its cell need.
+    """
     loads = crowds.groupBy("location_key").agg(F.sum("count").alias("load"))
     loaded = lookup(passes, checkpoint(lookup(crowds.select(*_CELL), checkpoint(loads), "location_key")), _CELL)
+    is_crowded = F.col("load").isNotNull()
     worst = (
-        loaded.where(F.col("load").isNotNull())
+        loaded.where(is_crowded)
         .groupBy("plate_key")
         .agg(F.max_by("location_key", F.struct("load", "location_key")).alias("worst_key"))
     )
-    is_postponed = F.col("load").isNotNull() & (F.col("location_key") == F.col("worst_key"))
-    return lookup(loaded, checkpoint(worst), "plate_key").select(*passes.columns, is_postponed.alias("is_postponed"))
+    is_postponed = is_crowded & (F.col("location_key") == F.col("worst_key"))
+    marked = lookup(loaded, checkpoint(worst), "plate_key").withColumn("is_postponed", is_postponed)
+    tiles = marked.where(is_crowded & ~is_postponed).groupBy(*_CELL).agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    return lookup(marked, checkpoint(tiles), _CELL).fillna({"tiles": 1}).drop("load", "worst_key")
 
 
 def _matched(passes: DataFrame) -> DataFrame:
     """The meetings among some passes."""
-    close = passes.join(_as_partner(passes), _CELL)
+    passes = passes.select(*_CELL, "plate_key", "second", "tiles")
+    close = tiled_join(passes, _as_partner(passes), _CELL)
     return _meetings(close.where(F.col("plate_key") < F.col("partner_key")))
 
 

@@ -26,7 +26,8 @@ def test_from_request_files_to_a_report(spark, tmp_path, run):
     (uploads / "a").mkdir(parents=True)
     (uploads / "a" / "1.jpg").write_bytes(b"image")
 
-    run("cycle", root, requests, "--format", "json", "--uploads", uploads)
+    report = run("cycle", root, requests, "--format", "json", "--uploads", uploads)
+    assert report.startswith("Run 1 (load) covered log ids 1 to 2.\nRun 2 (daily refresh)")
     warehouse = Warehouse(spark, str(root))
     assert rows_of(warehouse.read(DAILY), "date_key", "counts") == [(20250112, 2)]
     assert rows_of(warehouse.read(IMAGES), "image") == [("GATE1-51A-12345-20250112120000.jpg",)]
@@ -64,3 +65,8 @@ def test_a_query_takes_its_parameters_from_the_command_line(odd_snapshot, run):
 def test_an_unknown_query_or_parameter_is_refused(tmp_path, run, words):
     with pytest.raises(SystemExit):
         run("query", tmp_path, *words)
+
+
+def test_a_mistyped_folder_is_not_taken_for_an_empty_warehouse(tmp_path, run):
+    with pytest.raises(SystemExit, match="holds no warehouse"):
+        run("load", tmp_path / "wharehouse")
