@@ -7,7 +7,15 @@ FISCAL_OFFSET_MONTHS = 6
 """Fiscal periods are those of the date this many months later, so 1 July opens the next fiscal year."""
 
 # The calendar's three labels for a day: year first, American and European.
-_LABEL_FORMATS = {"date_name": "yyyy/MM/dd", "date_name_us": "MM/dd/yyyy", "date_name_eu": "dd/MM/yyyy"}
+_LABEL_ORDERS = {
+    "date_name": ("year", "month", "day"),
+    "date_name_us": ("month", "day", "year"),
+    "date_name_eu": ("day", "month", "year"),
+}
+
+# The calendar's English names. Spark's date_format would take a date through the session time zone.
+_DAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
 
 
 def day_number(day: Column) -> Column:
@@ -42,14 +50,16 @@ def day_identity(day: Column) -> dict[str, Column]:
 
 def date_labels(day: Column) -> dict[str, Column]:
     """The date spelled three ways."""
-    return {name: F.date_format(day, pattern) for name, pattern in _LABEL_FORMATS.items()}
+    digits = F.split(day.cast("string"), "-")
+    fields = {"year": digits[0], "month": digits[1], "day": digits[2]}
+    return {name: F.concat_ws("/", *(fields[field] for field in order)) for name, order in _LABEL_ORDERS.items()}
 
 
 def day_attributes(day: Column) -> dict[str, Column]:
     """The day's place in its week (Sunday is 1), month and year."""
     return {
         "day_of_week": F.dayofweek(day),
-        "day_name_of_week": F.date_format(day, "EEEE"),
+        "day_name_of_week": F.element_at(F.lit(_DAY_NAMES), F.dayofweek(day)),
         "day_of_month": F.dayofmonth(day),
         "day_of_year": F.dayofyear(day),
     }
@@ -66,7 +76,7 @@ def week_attributes(day: Column) -> dict[str, Column]:
 def calendar_periods(day: Column) -> dict[str, Column]:
     """The calendar month, quarter and year."""
     return {
-        "month_name": F.date_format(day, "MMMM"),
+        "month_name": F.element_at(F.lit(_MONTH_NAMES), F.month(day)),
         "month_of_year": F.month(day),
         "calendar_quarter": F.quarter(day),
         "calendar_year": F.year(day),

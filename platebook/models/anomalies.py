@@ -108,7 +108,7 @@ def _location_days(facts: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _usual_volumes(counted: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each calendar day's type and the network's usual ``volume`` around it."""
-    day = F.unix_date(F.try_to_date("date_name", "yyyy/MM/dd")).cast("long")
+    day = F.unix_date(F.translate("date_name", "/", "-").try_cast("date")).cast("long")
     days = calendar.groupBy(day.alias("day")).agg(F.min_by("weekday_weekend", "date_key").alias("day_type"))
     nearby = F.explode(F.sequence(F.col("day") - SEASON_DAYS, F.col("day") + SEASON_DAYS))
     return (

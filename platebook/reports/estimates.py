@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platebook.functions.dates import month_label
+from platebook.functions.dates import day_number, month_label
 from platebook.functions.text import fold
 from platebook.operators.facts import active
 from platebook.operators.joins import lookup
@@ -29,7 +29,7 @@ def daily_plate_sketches(facts: DataFrame) -> DataFrame:
 def distinct_plates(sketches: DataFrame) -> DataFrame:
     """Estimated plates per day, month and all time from daily sketches; a null location means all."""
     day = F.col("full_date")
-    periods = {"day": F.date_format(day, "yyyyMMdd"), "month": month_label(day), "all": F.lit("all")}
+    periods = {"day": day_number(day).cast("string"), "month": month_label(day), "all": F.lit("all")}
     grains = F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
     group = ("grain", "period", "location_key")
     return (

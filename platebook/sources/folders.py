@@ -1,9 +1,13 @@
 """The few file operations Spark has no API for, on any file system that Hadoop can reach."""
 
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# On some file systems a rename overwrites, so the threads of one process must take turns.
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder, with operations on names relative to it."""
@@ -46,9 +50,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(name)):
-            self._files.delete(draft, False)
-            raise FileExistsError(f"{self.uri}/{name}")
+        with _RENAMING:
+            if not self.has(name) and self._files.rename(draft, self._path(name)):
+                return
+        self._files.delete(draft, False)
+        error = FileExistsError if self.has(name) else OSError
+        raise error(f"Could not create {self.uri}/{name}")
 
     def remove(self, name: str) -> None:
         """Remove a subfolder that the caller has just made."""

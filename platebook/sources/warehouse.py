@@ -6,11 +6,10 @@ each result to a new folder, ``<table>/write=<id>/[<partition>/]``, and a small
 readers get all of a job's work, in every table, or none of it. A DataFrame keeps the version it was read
 from.
 
-A warehouse takes one writer at a time. Published files are never changed or removed;
-:meth:`Warehouse.unused_folders` lists those that are no longer part of any table.
+A table takes one writer at a time, and a second one is refused when it publishes. Published files are never
+changed or removed; :meth:`Warehouse.unused_folders` lists those that are no longer part of any table.
 """
 
-import json
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
@@ -26,6 +25,7 @@ from platebook.schemas import CORE_TABLES, TEXT, Table
 from platebook.session import preferring
 from platebook.sources.folders import Folder
 from platebook.sources.tables import empty_table, table_path
+from platebook.sources.versions import Version, Versions
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -36,10 +36,6 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job published while this one was working."""
-
-
 class Part(NamedTuple):
     """A folder of a table's rows: one partition of one write, or an adopted source with any partitions."""
 
@@ -60,7 +56,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._version = 0
+        self.versions = Versions(self.root)
         # Folders never change, so Spark need not list the same ones twice.
         self.scan = lru_cache(maxsize=32)(self._scan)
 
@@ -81,7 +77,7 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether anything has ever been published here."""
-        return self.root.has(_version_file(1))
+        return self.versions.exist()
 
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """A table as last published. See :meth:`Change.read`."""
@@ -115,19 +111,6 @@ class Warehouse:
         names = self.root.find(f"*/{_WRITE}=*") + partitions
         return [f"{self.root.uri}/{name}" for name in names if name not in used]
 
-    def latest(self) -> tuple[int, dict]:
-        """The newest version's number and content. Numbers have no gaps, so no listing is needed."""
-        version, step = self._version, 1
-        while step:
-            if self.root.has(_version_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        self._version = version
-        if not version:
-            return 0, {"parts": {}, "notes": {}}
-        return version, json.loads(self.root.read_text(_version_file(version)))
-
     def _scan(self, table: Table, *parts: Part) -> DataFrame:
         """The rows in some of a table's parts, each with the ``write`` it came from."""
         sources = [self.spark.read.schema(table.schema).parquet(part.path) for part in parts if part.is_adopted]
@@ -227,17 +210,11 @@ class Change:
 
     def publish(self) -> None:
         """Show the writes so far to every reader at once. The change can then carry on."""
-        state = json.dumps({"parts": self.parts, "notes": self.notes})
-        if state == self._published:
-            return
         # From here on a version may list these folders, so they are no longer ours to discard.
         self._unpublished = []
-        try:
-            self._warehouse.root.create_text(_version_file(self._version + 1), state)
-        except FileExistsError as error:
-            raise ConcurrentChangeError(f"{self._warehouse.root.uri} was changed by another job") from error
-        self._version += 1
-        self._published = state
+        version = self._as_version()
+        self._warehouse.versions.publish(self._published, version)
+        self._published = version
 
     def discard(self) -> None:
         """Remove the folders that this change has written and not published, and start afresh."""
@@ -246,11 +223,14 @@ class Change:
         self._start_from_latest()
 
     def _start_from_latest(self) -> None:
-        self._version, state = self._warehouse.latest()
-        self._published = json.dumps(state)
+        self._published = self._warehouse.versions.latest()
         self._unpublished: list[str] = []
-        self.parts = {name: [Part(*part) for part in parts] for name, parts in state["parts"].items()}
-        self.notes: dict[str, int | None] = state["notes"]
+        self.parts = {name: [Part(*part) for part in parts] for name, parts in self._published["parts"].items()}
+        self.notes: dict[str, int | str | None] = dict(self._published["notes"])
+
+    def _as_version(self) -> Version:
+        parts = {name: [list(part) for part in parts] for name, parts in self.parts.items()}
+        return {"parts": parts, "notes": dict(self.notes)}
 
     def _parts_of(self, table: Table, partitions: Collection | None = None) -> list[Part]:
         parts = self.parts.get(table.name, [])
@@ -290,10 +270,6 @@ class Change:
         return [Part(path, write, _partition_of(table, path)) for path in root.find(f"{folder}/*=*")]
 
 
-def _version_file(version: int) -> str:
-    return f"_versions/{version:010d}.json"
-
-
 def _write_folder(table: Table, write: str | None) -> str:
     return f"{table.name}/{_WRITE}={write}"
 

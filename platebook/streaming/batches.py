@@ -17,7 +17,7 @@ from platebook.sources.warehouse import Change, Warehouse
 
 
 class StaleCheckpointError(RuntimeError):
-    """A stream's checkpoint is older than the tables it feeds, so its batches no longer line up."""
+    """A stream's checkpoint was lost or is older than the tables it feeds, so its batches no longer line up."""
 
 
 def watch(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -41,13 +41,14 @@ def start_stream(
     It runs at an interval such as ``"1 minute"`` or, without ``every``, until it has caught up. A batch's
     number is published together with its writes, so a batch that Spark repeats after a stop is skipped.
     """
-    note = f"last batch of {name}"
+    note, owner_note = f"last batch of {name}", f"checkpoint of {name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        checkpoint_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with warehouse.change() as change:
             done = change.notes.get(note, -1)
-            if batch_id < done:
-                raise StaleCheckpointError(f"{name} offers batch {batch_id}, but {done} is already applied")
+            if batch_id < done or change.notes.setdefault(owner_note, checkpoint_id) != checkpoint_id:
+                raise StaleCheckpointError(f"{name} offers batch {batch_id} anew, but {done} is already applied")
             if batch_id > done:
                 apply(change, batch)
                 change.notes[note] = batch_id

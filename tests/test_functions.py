@@ -122,3 +122,10 @@ def test_refresh_windows(days):
     as_of, daily_start, monthly_start, monthly_end = map(date.fromisoformat, days.split())
     assert daily_window(as_of) == daily_window(as_of, start=date(2000, 1, 1)) == (daily_start, as_of)
     assert monthly_window(as_of) == (monthly_start, monthly_end)
+
+
+def test_a_day_that_the_session_zone_skipped_keeps_its_labels(spark):
+    samoa, day = spark.newSession(), date(2011, 12, 30)
+    samoa.conf.set("spark.sql.session.timeZone", "Pacific/Apia")
+    calendar = build_calendar(samoa, DateWindow(day, day))
+    assert rows_of(calendar, "date_name", "day_name_of_week") == [("2011/12/30", "Friday")]

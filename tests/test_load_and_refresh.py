@@ -14,6 +14,7 @@ from platebook.queries import sql_parts
 from platebook.queries.load import labelled
 from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, LOCATIONS, MONTHLY, PLATES, RAW_LOGS
 from platebook.sources.tables import read_plain_table
+from platebook.sources.versions import ConcurrentChangeError
 from platebook.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, at, frame, rows_of, store
 
@@ -173,6 +174,21 @@ def test_a_failed_load_shows_no_fact_and_its_retry_reuses_the_keys(loaded, error
     assert rows_of(loaded.read(PLATES)) == members
 
 
+def test_rows_that_are_ingested_during_a_load_wait_for_the_next(loaded):
+    store(loaded, RAW_LOGS, LATER_ROWS[:2])
+    assert load_new_sightings(loaded, audit=lambda _: store(loaded, RAW_LOGS, LATER_ROWS[2:])).bounds[:2] == (7, 9)
+    assert load_new_sightings(loaded).bounds[:2] == (10, 13)
+    assert rows_of(loaded.read(FACTS), "log_id") == [row[:1] for row in FIRST_ROWS + LATER_ROWS]
+
+
+def test_of_two_overlapping_loads_only_one_publishes(loaded):
+    store(loaded, RAW_LOGS, LATER_ROWS)
+    with pytest.raises(ConcurrentChangeError):
+        load_new_sightings(loaded, audit=lambda _: load_new_sightings(loaded))
+    assert rows_of(loaded.read(LEDGER), "id", "status") == [(1, "SU"), (2, "ER"), (3, "SU")]
+    assert rows_of(loaded.read(FACTS), "log_id") == [row[:1] for row in FIRST_ROWS + LATER_ROWS]
+
+
 @pytest.mark.parametrize(("refresh", "table"), [(refresh_daily, DAILY), (refresh_monthly, MONTHLY)])
 def test_a_failed_refresh_leaves_the_old_counts_published(loaded, refresh, table):
     refresh(loaded, clock=CLOCK)

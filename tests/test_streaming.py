@@ -95,9 +95,10 @@ def test_a_batch_that_is_interrupted_counts_once(warehouse, tmp_path, monkeypatc
     assert set(rows_of(warehouse.read(table), "sightings")) == {(3,)}
 
 
-def test_a_stream_whose_checkpoint_is_behind_its_tables_refuses_to_run(warehouse):
+@pytest.mark.parametrize("notes", [{"last batch": 7}, {"last batch": 0, "checkpoint": "another"}], ids=["old", "lost"])
+def test_a_stream_whose_checkpoint_is_behind_its_tables_refuses_to_run(warehouse, notes):
     with warehouse.change() as change:
-        change.notes["last batch of location_volume"] = 7
+        change.notes.update({f"{name} of location_volume": value for name, value in notes.items()})
     with pytest.raises(StreamingQueryException, match="already applied"):
         feed(warehouse, counts.stream_volume, {RAW_LOGS: [[raw(1)]]})
 

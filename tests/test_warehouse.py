@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from platebook.schemas import FACTS, LONG, PLATES, TEXT, Table, columns
+from platebook.session import side_by_side
 from platebook.sources.scratch import new_folder, shared_folder
-from platebook.sources.warehouse import ConcurrentChangeError, Warehouse
+from platebook.sources.versions import ConcurrentChangeError
+from platebook.sources.warehouse import Warehouse
 from tests.support import frame, rows_of, store
 
 NOTES = Table("notes", columns(month=TEXT, number=LONG), partition_by="month")
@@ -133,6 +135,16 @@ def test_the_second_of_two_writers_is_refused(warehouse):
     assert rows_of(warehouse.read(NOTES)) == [("may", 2)]
 
 
+def test_writers_of_different_things_all_get_through(warehouse):
+    def write(name):
+        for count in range(10):
+            with warehouse.change() as change:
+                change.notes[name] = count
+
+    side_by_side(warehouse.spark, write, "abcd")
+    assert warehouse.versions.latest()["notes"] == dict.fromkeys("abcd", 9)
+
+
 def test_an_adopted_source_is_never_changed(spark, tmp_path):
     source = tmp_path / "old tables"
     frame(spark, NOTES, [("april", 1), ("may", 2)]).write.parquet(str(source / "notes.parquet"))
