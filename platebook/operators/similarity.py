@@ -41,8 +41,10 @@ def similar_sets(elements: DataFrame, min_jaccard: float, min_size: int = 5, til
     """Pairs of sets, given as distinct ``(set_id, element)`` rows, whose Jaccard index reaches a minimum.
 
     MinHash bands propose the pairs and each is then counted exactly, so a few true pairs may be missed
-    but no false one is returned. ``elements`` is read several times and should be stored. Columns:
-    ``set_a`` below ``set_b``, ``shared`` and ``jaccard``.
+    but no false one is returned. The bands suit sets of five or more and an index of 0.5 or more; below
+    that, more pairs are missed. ``elements`` is read several times and should be stored.
+
+    Columns: ``set_a`` below ``set_b``, ``shared`` and ``jaccard``.
     """
     bands = materialize(minhash_bands(elements, min_size))
     popular = bands.groupBy("band").count().where(F.col("count") > 1)

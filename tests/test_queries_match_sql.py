@@ -1,6 +1,7 @@
 """Every query that has an SQL specification returns exactly what that SQL does."""
 
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,9 +20,19 @@ def specified_queries() -> list:
     ]
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, odd_snapshot):
+    """The selected queries on the odd rows, started a few at a time since each mostly waits on tiny jobs."""
+    selected = [item for item in request.session.items if item.function is test_on_odd_rows]
+    queries = [item.callspec.params["query"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, odd_snapshot) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), specified_queries())
-def test_on_odd_rows(spark, odd_snapshot, query, sql):
-    assert_matches_sql(query(spark, odd_snapshot), sql, odd_snapshot)
+def test_on_odd_rows(running, odd_snapshot, query, sql):
+    assert_matches_sql(running[query].result(), sql, odd_snapshot)
 
 
 @pytest.mark.slow
