@@ -230,16 +230,16 @@ def _count_deferred(warehouse: Warehouse, args: argparse.Namespace) -> object:
     return counts.count_deferred_facts(warehouse, args.clock) or "No deferred facts."
 
 
-@_command("publish-wide")
+@_command("publish-wide", {"months": {"nargs": "*", "help": "such as 2024-08; default: all"}})
 def _publish_wide(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild the wide, labelled fact table."""
-    transfer.publish_wide_facts(warehouse)
+    transfer.publish_wide_facts(warehouse, args.months or None)
 
 
-@_command("sketch")
+@_command("sketch", {"--days": {"type": _PARSERS[DateWindow], "metavar": "FIRST,LAST", "help": "default: all"}})
 def _sketch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild the daily sketches of distinct plates."""
-    sketches.refresh_sketches(warehouse)
+    sketches.refresh_sketches(warehouse, args.days)
 
 
 @_command("recover")
@@ -290,8 +290,8 @@ def _purge(warehouse: Warehouse, args: argparse.Namespace) -> str:
 
 @_command("unused")
 def _unused(warehouse: Warehouse, args: argparse.Namespace) -> str:
-    """List the folders that no table uses any more."""
-    return "\n".join(warehouse.unused_folders())
+    """List the folders and version files that no table uses any more."""
+    return "\n".join(warehouse.unused_folders() + warehouse.versions.superseded())
 
 
 @_command("status")
@@ -306,12 +306,13 @@ def _status(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
         "job": {"choices": list(_STREAMS)},
         "inbox": {"help": "the folder in whose <table>/ subfolders Parquet files arrive"},
         "--every": {"help": 'keep running at this interval, such as "1 minute"; default: stop when caught up'},
+        "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this many files"},
     },
 )
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job."""
     job, tables = _STREAMS[args.job]
-    inputs = (watch(warehouse.spark, f"{args.inbox}/{table.name}", table) for table in tables)
+    inputs = (watch(warehouse.spark, f"{args.inbox}/{table.name}", table, args.files_per_batch) for table in tables)
     options = {"clock": args.clock} if "clock" in inspect.signature(job).parameters else {}
     job(warehouse, *inputs, every=args.every, **options).awaitTermination()
 

@@ -2,6 +2,7 @@
 
 import json
 from contextlib import suppress
+from pathlib import PurePosixPath
 from typing import Any
 
 from platebook.sources.folders import Folder
@@ -9,6 +10,8 @@ from platebook.sources.folders import Folder
 Version = dict[str, dict[str, Any]]
 """Under ``parts``, the folders of each table; under ``notes``, small values that were published with them."""
 
+_FILES = "_versions/*.json"
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job published a change to the same table while this one was working."""
@@ -23,7 +26,7 @@ class Versions:
 
     def exist(self) -> bool:
         """Whether anything has ever been published."""
-        return self._root.has(_file_name(1))
+        return self._latest_number() > 0
 
     def latest(self) -> Version:
         """The version in force."""
@@ -43,14 +46,17 @@ class Versions:
                 self._root.create_text(_file_name(number + 1), json.dumps(version))
                 return
 
+    def superseded(self) -> list[str]:
+        """The files of the versions that are no longer in force."""
+        return [f"{self._root.uri}/{name}" for name in self._root.find(_FILES)[:-1]]
+
     def _latest_number(self) -> int:
-        """Numbers have no gaps, so a few probes find the highest without a listing."""
-        number, step = self._last_seen, 1
-        while step:
-            if self._root.has(_file_name(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        """The folder is listed once. After that, it is enough to look for the next number."""
+        number = self._last_seen
+        if not self._root.has(_file_name(number)):
+            number = max((int(PurePosixPath(name).stem) for name in self._root.find(_FILES)), default=0)
+        while self._root.has(_file_name(number + 1)):
+            number += 1
         self._last_seen = number
         return number
 
@@ -59,4 +65,4 @@ class Versions:
 
 
 def _file_name(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+    return _FILES.replace("*", f"{number:010d}")

@@ -1,10 +1,12 @@
 import json
+import shutil
+from pathlib import Path
 
 import pytest
 
 from platebook.cli import main
 from platebook.plans.ingest import IMAGES
-from platebook.schemas import CORE_TABLES, DAILY, RAW_LOGS
+from platebook.schemas import CALENDAR, CORE_TABLES, DAILY, RAW_LOGS
 from platebook.sources.warehouse import Warehouse
 from platebook.streaming.plates import LAST_SEEN
 from tests.support import rows_of
@@ -51,10 +53,22 @@ def test_adopted_tables_can_be_dumped_imported_and_streamed(spark, tmp_path, odd
     assert "pending_rows" in run("status", second)
 
     copy.read(RAW_LOGS).write.parquet(str(tmp_path / "inbox" / RAW_LOGS.name))
-    run("stream", second, "last-seen", tmp_path / "inbox")
+    run("stream", second, "last-seen", tmp_path / "inbox", "--files-per-batch", 1)
     assert ("51A-12345",) in rows_of(copy.read(LAST_SEEN), "plate")
 
 
+def test_a_warehouse_works_on_without_what_is_listed_as_unused(spark, tmp_path, run):
+    root, copy = tmp_path / "warehouse", tmp_path / "copy"
+    for last_day in ("2025-01-10", "2025-01-20"):
+        run("calendar", root, "2025-01-01", last_day)
+    run("compact", root, "--table", CALENDAR.name)
+    unused = {Path(line.removeprefix("file:")) for line in run("unused", root).split()}
+    shutil.copytree(root, copy, ignore=lambda folder, names: [name for name in names if Path(folder, name) in unused])
+    assert len(unused) == 4
+    assert run("calendar", copy, "2025-01-01", "2025-01-31") == "Added 11 days.\n"
+    assert Warehouse(spark, str(copy)).read(CALENDAR).count() == 31
+
+
 def test_a_query_takes_its_parameters_from_the_command_line(odd_snapshot, run):
     shown = run("query", odd_snapshot, "search_sightings", "--set", "pattern=77c-*6", "--set", "start=2024-04-15")
     assert "77C-55556" in shown
