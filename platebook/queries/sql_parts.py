@@ -38,8 +38,7 @@ MOVES = f"""{STEPS}, moves AS (
 )"""
 
 TRIPS = f"""{STEPS}, trip_steps AS (
-    SELECT *, count(*) FILTER (coalesce(seconds > 1800, true))
-              OVER (PARTITION BY plate_key ORDER BY step) AS trip_number
+    SELECT *, sum(if(seconds <= 1800, 0, 1)) OVER (PARTITION BY plate_key ORDER BY step)::BIGINT AS trip_number
     FROM steps
 ), trips AS (
     SELECT plate_key, trip_number, min(captured_at) AS started_at, max(captured_at) AS ended_at,

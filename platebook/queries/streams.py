@@ -141,7 +141,7 @@ WITH gaps AS (
     SELECT *, created_at - lag(created_at) OVER (PARTITION BY plate ORDER BY created_at) AS gap
     FROM {_READ_PLATES}
 ), visits AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 1800 SECOND) OVER (PARTITION BY plate ORDER BY created_at) AS visit
+    SELECT *, sum(if(gap > INTERVAL 1800 SECOND, 1, 0)) OVER (PARTITION BY plate ORDER BY created_at) AS visit
     FROM gaps
 )
 SELECT plate, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS sightings

@@ -113,7 +113,7 @@ WITH {SIGHTINGS}, reads AS (
     SELECT *, captured_at - lag(captured_at) OVER (PARTITION BY plate_key, location_key ORDER BY captured_at) AS gap
     FROM sightings
 ), passages AS (
-    SELECT *, count(*) FILTER (gap > INTERVAL 60 SECOND)
+    SELECT *, sum(if(gap > INTERVAL 60 SECOND, 1, 0))
               OVER (PARTITION BY plate_key, location_key ORDER BY captured_at) AS passage
     FROM reads
 )
