@@ -2,7 +2,8 @@
 
 The network's growth and weekly rhythm give each day a relative volume, and a forecast is that volume times
 the location's own rate on that weekday. Growth and rhythm are medians and rates leave out unusual days, so
-holidays, surges, outages and closed cameras in the history do not carry over.
+holidays, surges, outages and closed cameras in the history do not carry over. The whole history is learned
+from, with recent days weighing more.
 """
 
 from datetime import date, timedelta
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from platebook.operators.facts import active
 from platebook.sources.scratch import checkpoint
 
-HISTORY_DAYS = 16 * 7
+HALF_LIFE_DAYS = 8 * 7
+"""A day this much older counts half as much."""
 
 WEEKDAY_PRIOR = 100
 """Sightings that a location needs on a weekday before its own rhythm counts as much as the network's."""
@@ -24,8 +26,12 @@ OUTAGE_SIGHTINGS = 20
 UNUSUAL_DAY_RATIO = 1.4
 """A day on which the whole network is this many times above or below its course is not learned from."""
 
-# Volumes are whole numbers on this scale, so their sums do not depend on the order of adding.
+# Volumes and weights are whole numbers on these scales, so their sums do not depend on the order of adding.
 _VOLUME_SCALE = 1_000_000
+_WEIGHT_SCALE = 1000
+
+# Keeps the trend finite on the days of a clock that is wrong by decades.
+_MAX_LOG_TREND = 10
 
 
 def forecast_traffic(facts: DataFrame, first_day: date, horizon_days: int = 14) -> DataFrame:
@@ -55,16 +61,15 @@ def forecast_traffic(facts: DataFrame, first_day: date, horizon_days: int = 14)
 
 
 def _forecasts(training: DataFrame, horizon_days: int) -> DataFrame:
-    recent = training.where(F.col("day") >= -HISTORY_DAYS)
-    network = checkpoint(_with_weekday(recent.groupBy("day").agg(F.sum("sightings").alias("total"))))
-    volume = _volume(network, _growth(recent))
-    course = network.agg(F.median(F.col("total") / volume)).scalar()
+    network = checkpoint(_with_weekday(training.groupBy("day").agg(F.sum("sightings").alias("total"))))
+    volume = _volume(network, _growth(training))
+    course = network.agg(F.percentile(F.col("total") / volume, 0.5, _weight(F.col("day")))).scalar()
     is_normal = (F.col("total") / volume / course).between(1 / UNUSUAL_DAY_RATIO, UNUSUAL_DAY_RATIO)
     lives = training.groupBy("location_key").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     history = checkpoint(
-        lives.withColumn("day", F.explode(F.sequence(F.greatest("first", F.lit(-HISTORY_DAYS)), F.lit(-1))))
+        lives.withColumn("day", F.explode(F.sequence("first", F.lit(-1))))
         .join(network.where(is_normal).withColumn("volume", volume), "day")
-        .join(recent, ["location_key", "day"], "left")
+        .join(training, ["location_key", "day"], "left")
         .fillna({"sightings": 0})
     )
     # A camera that is down is expected to stay down for as long again.
@@ -77,13 +82,13 @@ def _forecasts(training: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
-def _growth(recent: DataFrame) -> float:
+def _growth(training: DataFrame) -> float:
     """The daily growth in the logarithm of traffic.
 
     Each camera is compared only with itself, by the median slope between weeks one to three months apart.
     The cameras then count by their usual size.
     """
-    weeks = recent.groupBy("location_key", F.floor(F.col("day") / 7).alias("week")).sum("sightings")
+    weeks = training.groupBy("location_key", F.floor(F.col("day") / 7).alias("week")).sum("sightings")
     later, earlier = (weeks.toDF("location_key", "week", name) for name in ("later", "earlier"))
     slope = F.log(F.col("later") / F.col("earlier")) / (7 * F.col("lag"))
     cameras = (
@@ -91,7 +96,8 @@ def _growth(recent: DataFrame) -> float:
         .withColumn("week", F.col("week") + F.col("lag"))
         .join(later, ["location_key", "week"])
         .groupBy("location_key")
-        .agg(F.median(slope).alias("slope"), F.median("later").cast("long").alias("size"))
+        .agg(F.percentile(slope, 0.5, _weight(7 * F.col("week"))), F.median("later").cast("long"))
+        .toDF("location_key", "slope", "size")
     )
     return cameras.agg(F.percentile("slope", 0.5, F.col("size"))).first()[0] or 0.0
 
@@ -110,24 +116,25 @@ def _rates(history: DataFrame) -> DataFrame:
     """Per location and weekday, its sightings per unit of volume, and those ``missed`` since its last."""
     rough_rates = (
         history.where(F.col("day") <= F.col("last"))
-        .groupBy("location_key", F.floor(F.col("day") / 7))
+        .groupBy("location_key", F.floor(F.col("day") / 7).alias("week"))
         .agg((F.sum("sightings") / F.sum("volume")).alias("rate"))
         .groupBy("location_key")
-        .agg(F.median("rate").alias("rough_rate"))
+        .agg(F.percentile("rate", 0.5, _weight(7 * F.col("week"))).alias("rough_rate"))
     )
     # On a square-root scale, counting noise is the same at any volume; the second term allows for rhythm.
     expected = F.sqrt(F.col("rough_rate") * F.col("volume"))
     is_usual = F.abs(F.sqrt("sightings") - expected) < 2.5 + 0.2 * expected
     by_location = Window.partitionBy("location_key")
     overall = F.try_divide(F.sum("sightings").over(by_location), F.sum("volume").over(by_location))
-    lift = (F.col("sightings") + WEEKDAY_PRIOR) / (overall * F.col("volume") + WEEKDAY_PRIOR)
+    prior, weight = WEEKDAY_PRIOR * _WEIGHT_SCALE, _weight(F.col("day"))
+    lift = (F.col("sightings") + prior) / (overall * F.col("volume") + prior)
     return (
         history.join(rough_rates, "location_key")
         .groupBy("location_key", "rough_rate", "weekday")
         .agg(
-            _sum_where(is_usual, "sightings").alias("sightings"),
-            _sum_where(is_usual, "volume").alias("volume"),
-            _sum_where(F.col("day") > F.col("last"), "volume").alias("volume_since"),
+            _sum_where(is_usual, weight * F.col("sightings")).alias("sightings"),
+            _sum_where(is_usual, weight * F.col("volume")).alias("volume"),
+            _sum_where(F.col("day") > F.col("last"), F.col("volume")).alias("volume_since"),
         )
         .select(
             "location_key",
@@ -138,8 +145,13 @@ def _rates(history: DataFrame) -> DataFrame:
     )
 
 
-def _sum_where(condition: Column, name: str) -> Column:
-    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+def _weight(day: Column) -> Column:
+    """How much a training day counts. However old it is, that is never nothing."""
+    return F.floor(_WEIGHT_SCALE * F.pow(2, day / HALF_LIFE_DAYS)) + 1
+
+
+def _sum_where(condition: Column, amount: Column) -> Column:
+    return F.sum(F.when(condition, amount).otherwise(0))
 
 
 def _with_weekday(rows: DataFrame) -> DataFrame:

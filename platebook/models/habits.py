@@ -9,12 +9,13 @@ from platebook.functions.clock import hour_of
 from platebook.sources.scratch import checkpoint
 
 _PLATES_PER_PARTITION = 200_000
+_MAX_STEPS = 10_000
 
 
 def group_by_habit(sightings: DataFrame, groups: int = 4, min_sightings: int = 10, seed: int = 1) -> DataFrame:
     """Give each plate that was seen often enough a ``cluster_id``, by k-means on its 24 hourly shares.
 
-    Groups are numbered in the order of their busiest hour.
+    The centres are moved until they have settled. Groups are numbered in the order of their busiest hour.
     """
     hour = hour_of(F.col("second"))
     shares = F.array(*(F.count_if(hour == each) / F.count("*") for each in range(24)))
@@ -32,7 +33,9 @@ def group_by_habit(sightings: DataFrame, groups: int = 4, min_sightings: int = 1
         .sortWithinPartitions("plate_key")
         .withColumn("features", array_to_vector("shares"))
     )
-    model = KMeans(k=groups, seed=seed, maxIter=100).fit(examples)
+    model = KMeans(k=groups, seed=seed, maxIter=_MAX_STEPS).fit(examples)
+    if model.summary.numIter >= _MAX_STEPS:
+        raise RuntimeError(f"The groups had not settled after {_MAX_STEPS} steps.")
     centres = model.clusterCenters()
     by_peak = sorted(range(len(centres)), key=lambda index: (centres[index].argmax(), centres[index].max()))
     cluster_id = F.array_position(F.lit(by_peak), F.col("prediction")).cast("int") - 1

@@ -2,26 +2,25 @@
 
 An unread pass leaves a hole in some vehicle's trip: between two of its sightings, or just before the first
 or after the last. The links of the road network, with their usual times, say at which cameras and when
-each hole could have been. There it claims the unread sighting nearest in time, and a sighting gets the
-plate whose claim fits best. Holes and sightings are thus never paired off, however busy a camera is.
+each hole could have been. There it scores every moment with an unread sighting that it could plausibly have
+reached, by the fit of the times and by how common the links are, and a sighting gets the plate that scores
+best. A camera has a bounded number of moments within reach of a hole, however busy it is.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platebook.functions.clock import DAY, time_cell, to_second
+from platebook.functions.clock import time_cell, to_second
 from platebook.functions.text import is_unread
 from platebook.operators.facts import active, identified_sightings
 from platebook.operators.joins import lookup
 from platebook.operators.numbering import number_in_groups
+from platebook.operators.partitions import spread
 from platebook.operators.sequences import with_neighbours
 from platebook.reports.journeys import LINK, TRIP_GAP_SECONDS, link_medians
 from platebook.schemas import NO_MATCH
 from platebook.sources.scratch import materialize
 
-MIN_LINK_SHARE = 0.02
-"""A link with less of a camera's departures, or arrivals, than this is taken for misreads, not for a road."""
-
 TIME_SPREAD = 0.35
 """The standard deviation of the logarithm of a link's travel time."""
 
@@ -32,7 +31,8 @@ UNSEEN_WEIGHT = 0.0002
 """The weight of the explanation that the vehicle was read nowhere else."""
 
 _MOMENT_SECONDS = 5
-_BLOCK_SECONDS = 120
+# The widths, as powers of two, of the blocks of time in which holes meet moments. The last holds a trip's gap.
+_BLOCK_BITS = (7, 9, 11)
 _MOMENT = ["location_key", "moment"]
 
 
@@ -42,8 +42,8 @@ def suggest_plates(facts: DataFrame, plates: DataFrame) -> DataFrame:
     Sightings in the same few seconds at one camera get different suggestions, in the order of their ids.
     """
     unread = materialize(_unread_sightings(facts, plates))
-    claims = _claims(_holes(identified_sightings(facts, plates)), unread.select(*_MOMENT).distinct())
-    # A hole that fits at several cameras can explain a sighting at only one, so it divides its weight.
+    claims = _claims(_holes(identified_sightings(facts, plates)), unread.where("place = 1").select(*_MOMENT))
+    # A hole that fits several moments can explain only one, so it divides its weight.
     weight = F.col("weight") * F.col("weight") / F.sum("weight").over(Window.partitionBy("plate_key", "hole"))
     candidates = (
         claims.withColumn("weight", F.round(weight, 12))
@@ -89,18 +89,15 @@ def _holes(sightings: DataFrame) -> DataFrame:
     for name, end in (("share_out", "from_key"), ("share_in", "to_key")):
         links = links.withColumn(name, F.col("moves") / F.sum("moves").over(Window.partitionBy(end)))
     links = materialize(links)
-    roads = links.where(F.col("share_out") >= MIN_LINK_SHARE)
-    ahead = roads.select(F.lit(1), "from_key", "to_key", "usual", "share_out")
-    approaches = links.where(F.col("share_in") >= MIN_LINK_SHARE)
-    behind = approaches.select(F.lit(-1), "to_key", "from_key", "usual", "share_in")
+    ahead = links.select(F.lit(1), "from_key", "to_key", "usual", "share_out")
+    behind = links.select(F.lit(-1), "to_key", "from_key", "usual", "share_in")
     legs = ahead.union(behind).toDF("direction", "seen_key", "location_key", "usual", "prior")
-    onward = roads.select(*LINK, "usual", "share_out").toDF("location_key", "onward_key", "onward_usual", "onward")
+    onward = links.select(*LINK, "usual", "share_out").toDF("location_key", "onward_key", "onward_usual", "onward")
     direct = links.select(*LINK, "share_out").toDF("seen_key", "onward_key", "direct")
+    detours = lookup(lookup(spread(ends), direct, ["seen_key", "onward_key"]), legs, ["direction", "seen_key"], "inner")
     return (
-        ends.join(legs, ["direction", "seen_key"])
-        .join(onward, ["location_key", "onward_key"], "left")
+        lookup(detours, onward, ["location_key", "onward_key"])
         .where(F.col("onward_key").isNull() | F.col("onward").isNotNull())
-        .join(direct, ["seen_key", "onward_key"], "left")
         .withColumn("prior", F.col("prior") * F.coalesce(F.col("onward") / F.col("direct"), F.lit(1.0)))
         .withColumn("hole", F.struct("second", "log_id", "direction"))
     )
@@ -128,34 +125,31 @@ def _loose_ends(sightings: DataFrame) -> DataFrame:
 
 
 def _claims(holes: DataFrame, moments: DataFrame) -> DataFrame:
-    """The ``weight`` with which each hole explains the unread moment nearest to when it is due."""
-    second, usual = F.col("second"), F.col("usual")
-    in_between = second + (F.col("onward_second") - second) * usual / (usual + F.col("onward_usual"))
-    due = F.coalesce(in_between, second + F.col("direction") * usual)
-    fit = _time_fit(F.col("direction") * (F.col("moment") - second), usual)
-    onward_fit = _time_fit(F.col("onward_second") - F.col("moment"), F.col("onward_usual"))
+    """The ``weight`` with which each hole explains each unread moment that it could have reached.
+
+    A hole looks in one block of time, of the least width that its plausible stretch fits in. A moment is
+    filed under its own block and the one before for each width, so none in that stretch is missed.
+    """
+    second, usual, moment = F.col("second"), F.col("usual"), F.col("moment")
+    soonest, latest = usual / TIME_FACTOR, F.least(usual * TIME_FACTOR, F.lit(TRIP_GAP_SECONDS))
+    begins = second + F.when(F.col("direction") == 1, soonest).otherwise(-latest)
+    widths = [1 << bits for bits in _BLOCK_BITS]
+    width = F.coalesce(*(F.when(latest - soonest <= each, each) for each in widths))
+    looking = holes.withColumn("width", width).withColumn("block", F.floor(begins / F.col("width")))
+    block = F.floor(moment / F.col("width"))
+    filed = moments.withColumn("width", F.explode(F.lit(widths)))
+    filed = filed.withColumn("block", F.explode(F.array(block - 1, block)))
+    elapsed = F.col("direction") * (moment - second)
+    onward_fit = _time_fit(F.col("onward_second") - moment, F.col("onward_usual"))
+    fit = _time_fit(elapsed, usual) * F.when(F.isnull("onward_key"), 1).otherwise(onward_fit)
     return (
-        holes.withColumns({"due": due, "block": time_cell(due, _BLOCK_SECONDS)})
-        .join(_catchments(moments), ["location_key", "block"])
-        .where((F.col("due") >= F.col("begins")) & (F.col("due") < F.col("ends")))
-        .withColumn("weight", F.col("prior") * fit * F.when(F.isnull("onward_key"), 1).otherwise(onward_fit) / usual)
-        .where(F.col("weight") > 0)
+        lookup(looking, filed, ["location_key", "width", "block"], "inner")
+        .withColumn("weight", F.col("prior") * fit / usual)
+        .where((F.col("weight") > 0) & (elapsed <= TRIP_GAP_SECONDS))
         .select(*_MOMENT, "plate_key", "hole", "weight")
     )
 
 
-def _catchments(moments: DataFrame) -> DataFrame:
-    """The time that is nearer to a moment than to any other of its camera and day, once per ``block`` of it."""
-    moment = F.col("moment")
-    in_day = Window.partitionBy("location_key", time_cell(moment, DAY)).orderBy(moment)
-    limits = {
-        "begins": F.greatest((F.lag(moment).over(in_day) + moment) / 2, moment - TRIP_GAP_SECONDS),
-        "ends": F.least((F.lead(moment).over(in_day) + moment) / 2, moment + TRIP_GAP_SECONDS),
-    }
-    blocks = F.sequence(*(time_cell(F.col(limit), _BLOCK_SECONDS) for limit in limits))
-    return moments.withColumns(limits).withColumn("block", F.explode(blocks))
-
-
 def _time_fit(elapsed: Column, usual: Column) -> Column:
     """1 for a drive of the usual length, falling as a log-normal curve; null if it is implausible."""
     ratio = elapsed / usual

@@ -4,8 +4,6 @@ Edges have a ``source`` and a ``target``. Each loop stores its state in the shar
 pass, which keeps plans short and lets it outlive a lost executor, and each runs until it has converged.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,50 +42,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, dense_nodes: int = 300
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` of a graph with positive ``weight`` edges, with its PageRank ``score``.
 
     A node without outgoing edges spreads its score over all nodes. That adds the same amount everywhere,
     as the random jump does, so that score is left to drain away and the result is scaled to sum to 1.
 
-    Scores are passed on until less than ``tolerance`` of the total still moves. With at most
-    ``dense_nodes`` nodes, a step is small enough to be applied to itself, which doubles its reach each time.
+    Scores are passed on until less than ``tolerance`` of the total still moves.
     """
-    nodes = checkpoint(_nodes(edges))
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     share = damping * F.col("weight") / F.col("outflow")
-    shares = edges.join(outflow, "source").select("source", "target", share.alias("weight"))
-    step = materialize(shares.union(nodes.select(F.lit(None), "node", F.lit(1 - damping))))
-    if nodes.count() <= dense_nodes:
-        for _ in range(math.ceil(math.log2(math.log(tolerance, damping)))):
-            step = materialize(_followed_by(spread(step, "source"), step))
-        scores = step.where(F.col("source").isNull())
-    else:
-        scores = _fixed_point(step, tolerance)
-    total = scores.agg(F.sum("weight")).scalar()
-    return scores.select(F.col("target").alias("node"), (F.col("weight") / total).alias("score"))
-
-
-def _followed_by(first: DataFrame, step: DataFrame) -> DataFrame:
-    """Pass what reaches each target on by one ``step``. A row without a source is a fixed amount."""
-    onward = step.toDF("target", "next", "share")
-    passed_on = first.join(onward, "target").select("source", "next", F.col("weight") * F.col("share"))
-    return _summed(step.where(F.col("source").isNull()).union(passed_on))
-
-
-def _fixed_point(step: DataFrame, tolerance: float) -> DataFrame:
-    scores = step.where(F.col("source").isNull()).withColumn("weight", F.lit(1.0))
+    shares = materialize(edges.join(outflow, "source").select("source", "target", share).toDF("node", "next", "share"))
+    jumps = materialize(_nodes(edges).withColumn("score", F.lit(1 - damping)))
+    scores = jumps.withColumn("score", F.lit(1.0))
     while True:
-        before = scores.select("target", F.col("weight").alias("before"))
+        before = scores.toDF("node", "before")
         for _ in range(_RANK_STEPS_PER_PASS):
-            scores = _followed_by(scores, step)
+            passed_on = scores.join(shares, "node").select("next", F.col("score") * F.col("share"))
+            scores = jumps.union(passed_on).groupBy("node").agg(F.sum("score").alias("score"))
         scores = materialize(scores)
-        movement = F.abs(F.col("weight") - F.col("before"))
-        total, moved = scores.join(before, "target").agg(F.sum("weight"), F.sum(movement)).first()
-        if moved <= tolerance * total:
-            return scores
+        movement = F.abs(F.col("score") - F.col("before"))
+        total, moved = scores.join(before, "node").agg(F.sum("score"), F.sum(movement)).first()
+        if total is None or moved <= tolerance * total:
+            return scores.withColumn("score", F.col("score") / total)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

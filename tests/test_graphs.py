@@ -46,11 +46,10 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert all(component in nodes for component, nodes in groups.items())
 
 
-@pytest.mark.parametrize("dense_nodes", [300, 0], ids=["doubling", "stepping"])
-def test_page_rank_with_a_dead_end_and_an_island(spark, dense_nodes):
+def test_page_rank_with_a_dead_end_and_an_island(spark):
     edges = [(1, 2, 3), (1, 3, 1), (2, 3, 2), (3, 1, 1), (3, 4, 5), (7, 8, 1)]
     nodes, weights = matrix_of(edges)
-    scores = dict(page_rank(frame(spark, WEIGHTED, edges), dense_nodes=dense_nodes).collect())
+    scores = dict(page_rank(frame(spark, WEIGHTED, edges)).collect())
     assert scores == pytest.approx(dict(zip(nodes, solved_page_rank(weights), strict=True)), abs=1e-8)
 
 

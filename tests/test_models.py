@@ -1,11 +1,12 @@
 """The models against held-out data, and on small histories with a known pattern."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from platebook.models import habits
 from platebook.models.anomalies import find_anomalies
 from platebook.models.forecast import forecast_traffic
 from platebook.models.next_location import backtest_next_locations
@@ -103,6 +104,15 @@ def test_the_forecast_follows_growth_and_forgets_surges_and_outages(spark):
     assert rows.forecast.tolist() == pytest.approx(rows.actual.tolist(), rel=0.1)
 
 
+def test_the_oldest_days_still_move_the_forecast(spark):
+    def forecast(in_january):
+        counts = np.full((1, 199, 1), 40)
+        counts[:, :31] = in_january
+        return forecast_traffic(traffic(spark, counts), date(2024, 7, 18)).agg(F.avg("forecast")).first()[0]
+
+    assert 39 < forecast(36) < 40 < forecast(44) < 41
+
+
 def test_later_facts_change_no_forecast_and_no_return_score(spark, odd_snapshot):
     facts, sightings = read_table(spark, odd_snapshot, FACTS), read_sightings(spark, odd_snapshot)
     first_day = date(2024, 7, 31)
@@ -167,6 +177,12 @@ def test_habit_groups_are_tight_and_settled(spark, sample):
     assert ((profiles - centres[labels]) ** 2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_habit_groups_that_have_not_settled_are_refused(spark, odd_snapshot, monkeypatch):
+    monkeypatch.setattr(habits, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        models.cluster_plate_habits(spark, odd_snapshot)
+
+
 def test_a_planted_surge_and_outage_are_the_only_anomalies(spark):
     rates = np.broadcast_to(3 + 2 * np.sin(np.arange(24) / 4), (6, 42, 24)).copy()
     rates[:, np.arange(42) % 7 >= 5] *= 0.4
@@ -182,6 +198,30 @@ def test_a_planted_surge_and_outage_are_the_only_anomalies(spark):
     assert at("2024-01-22 12:00") <= drop.started_at <= at("2024-01-23") < at("2024-01-25") <= drop.ended_at
 
 
+def unread_suggestions(spark, trips):
+    """The suggested plate keys, in order of time, given each trip as its plate and (location, second) stops."""
+    stops = [(plate, *stop) for plate, trip in trips for stop in trip]
+    facts = [
+        (CUTOFF + timedelta(seconds=second), log_id, "", None, 1, plate, location, 1, True)
+        for log_id, (plate, location, second) in enumerate(stops)
+    ]
+    plates = frame(spark, PLATES, [(key, str(key)) for key in range(3)])
+    suggested = suggest_plates(frame(spark, FACTS, facts), plates)
+    return [key for _, key in rows_of(suggested, "captured_at", "suggested_plate_key")]
+
+
+def test_a_vehicle_is_also_scored_against_its_second_nearest_unread_sighting(spark):
+    """Both vehicles are due at camera 2 nearest the first sighting, which fits the first of them better."""
+    usual = [(0, [(1, start), (2, start + 100), (3, start + 200)]) for start in range(10_000, 90_000, 10_000)]
+    unread = (NO_MATCH, [(2, 102), (2, 162)])
+    assert unread_suggestions(spark, [*usual, (1, [(1, 0), (3, 200)]), (2, [(1, 25), (3, 225)]), unread]) == [1, 2]
+
+
+def test_a_rare_link_can_still_explain_an_unread_sighting(spark):
+    usual = [(0, [(1, trip * 5000), (2 if trip > 1 else 9, trip * 5000 + 100)]) for trip in range(1, 101)]
+    assert unread_suggestions(spark, [*usual, (1, [(1, 0)]), (NO_MATCH, [(9, 100)])]) == [1]
+
+
 def test_hidden_plates_are_recovered_as_often_as_the_confidence_says(spark, sample):
     facts, plates = read_tables(spark, sample, FACTS, PLATES)
     is_hidden = F.pmod(F.xxhash64("log_id"), F.lit(50)) == 0
