@@ -1,8 +1,10 @@
 """The Spark session, and how jobs share it. No result depends on a setting made here."""
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,8 +32,13 @@ _AT_START = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load repeats more pieces of generated code than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the line of Python behind every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PREFERRING = Lock()
+_OPEN_BLOCKS: Counter[tuple[str, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` and anything given to ``spark-submit`` win over ``TUNING``."""
@@ -53,15 +60,27 @@ def is_single_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def preferring(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Use a setting for the length of a block, unless the session has made its own choice."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
+    """Use a setting for the length of a block, unless the session has made its own choice.
+
+    Blocks of several threads may overlap. The first makes the setting, and only the last takes it back.
+    """
+    setting = (spark._jsparkSession.sessionUUID(), name)
+    with _PREFERRING:
+        is_unset = spark.conf.get(name, None) is None
+        is_ours = is_unset or setting in _OPEN_BLOCKS
+        if is_unset:
+            spark.conf.set(name, value)
+        if is_ours:
+            _OPEN_BLOCKS[setting] += 1
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if is_ours:
+            with _PREFERRING:
+                _OPEN_BLOCKS[setting] -= 1
+                if not _OPEN_BLOCKS[setting]:
+                    del _OPEN_BLOCKS[setting]
+                    spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

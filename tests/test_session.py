@@ -1,3 +1,5 @@
+from contextlib import ExitStack
+
 import pytest
 
 from platebook.session import preferring, side_by_side
@@ -10,6 +12,15 @@ def test_a_preferred_setting_lasts_for_its_block_and_yields_to_the_session(spark
     assert (spark.conf.get(unset, None), spark.conf.get(chosen)) == (None, "8")
 
 
+def test_a_preferred_setting_outlasts_the_first_of_two_overlapping_blocks(spark):
+    name = "spark.sql.files.maxPartitionNum"
+    with ExitStack() as second:
+        with preferring(spark, name, 3):
+            second.enter_context(preferring(spark, name, 3))
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) is None
+
+
 def test_jobs_run_side_by_side_return_in_order(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
 
