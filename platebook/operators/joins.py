@@ -84,8 +84,7 @@ def _salted_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str)
     # Salting by input partition spreads even identical rows, and a retried task picks the same salt.
     row_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     member_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(members.withColumn("_salt", member_salts), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    salt = "_salt"
+    while salt in (name.lower() for name in rows.columns + members.columns):
+        salt = f"_{salt}"
+    return rows.withColumn(salt, row_salt).join(members.withColumn(salt, member_salts), [*keys, salt], how).drop(salt)

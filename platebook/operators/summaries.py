@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from platebook.functions.text import fold
 from platebook.operators.days import date_keys
 from platebook.operators.dimensions import LOCATION, PLATE, Dimension, first_spellings, spellings_of
+from platebook.operators.joins import lookup
+from platebook.sources.scratch import checkpoint
 
 MONTH = ("calendar_year_month", "calendar_year", "month_of_year")
 DAILY_GROUP = ("date_key", "plate_key", "location_key")
@@ -50,9 +52,10 @@ def count_raw_by_day(raw: DataFrame, calendar: DataFrame) -> DataFrame:
         fold(F.col("plate")).alias("plate"),
         fold(F.col("location")).alias("location"),
     ).agg(F.count("*").alias("counts"))
-    # Locations come last: by then Spark knows how few they are, and need not shuffle the counts by them.
-    for dimension in (PLATE, LOCATION):
-        counts = _with_first_spelling(counts, raw, dimension)
+    # A plate is by now on a row per day and location at most, but a location can still be on a third of them.
+    counts = counts.join(_odd_spellings(raw, PLATE), PLATE.source, "left")
+    counts = lookup(counts, checkpoint(_odd_spellings(raw, LOCATION)), LOCATION.source)
+    counts = counts.withColumns({each.label: F.coalesce(each.label, each.source) for each in (PLATE, LOCATION)})
     return counts.join(date_keys(calendar), "full_date").select(
         "date_key", "full_date", "plate_number", "location_id", "counts"
     )
@@ -81,12 +84,10 @@ def by_grain(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     return days.union(months).toDF("grain", "period", *shared)
 
 
-def _with_first_spelling(counts: DataFrame, raw: DataFrame, dimension: Dimension) -> DataFrame:
-    """Label folded values. Most were first spelled just as they fold, so only the exceptions are joined."""
-    exceptions = (
+def _odd_spellings(raw: DataFrame, dimension: Dimension) -> DataFrame:
+    """Labels for folded values. Most were first spelled just as they fold, so only the exceptions need one."""
+    return (
         first_spellings(spellings_of(raw, dimension), dimension)
         .where(F.col(dimension.label) != F.col("folded"))
         .select(F.col("folded").alias(dimension.source), dimension.label)
     )
-    labelled = counts.join(exceptions, dimension.source, "left")
-    return labelled.withColumn(dimension.label, F.coalesce(dimension.label, dimension.source))

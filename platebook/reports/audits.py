@@ -1,5 +1,8 @@
 """Checks that the raw log, the facts and the summaries are sound and agree with each other."""
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,24 +74,23 @@ def raw_against_facts(raw: DataFrame, facts: DataFrame, mark: int | None) -> Dat
 
 def key_resolution(facts: DataFrame, calendar: DataFrame, plates: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run and dimension, the facts whose key is a member, is ``NO_MATCH``, or points at nothing."""
-
-    def resolution(dimension: str, members: DataFrame) -> DataFrame:
-        key = f"{dimension}_key"
-        is_unresolved, is_member = F.col(key) == NO_MATCH, F.col("is_member").isNotNull()
-        return (
-            active(facts)
-            .groupBy("process_id", key)
-            .agg(F.count("*").alias("copies"))
-            .join(members.select(key, F.lit(True).alias("is_member")), key, "left")
-            .groupBy("process_id", F.lit(dimension).alias("dimension"))
-            .agg(
-                _copies_where(~is_unresolved & is_member).alias("resolved"),
-                _copies_where(is_unresolved).alias("unresolved"),
-                _copies_where(~is_unresolved & ~is_member).alias("dangling"),
-            )
+    tables = {"date": calendar, "plate": plates, "location": locations}
+    keys = (table.select(F.lit(place), f"{name}_key") for place, (name, table) in enumerate(tables.items()))
+    members = reduce(DataFrame.union, keys).toDF("place", "key").withColumn("is_member", F.lit(True))
+    is_unresolved, is_member = F.col("key") == NO_MATCH, F.col("is_member").isNotNull()
+    return (
+        active(facts)
+        .select("process_id", F.posexplode(F.array(*(f"{name}_key" for name in tables))).alias("place", "key"))
+        .groupBy("process_id", "place", "key")
+        .agg(F.count("*").alias("copies"))
+        .join(members, ["place", "key"], "left")
+        .groupBy("process_id", F.lit(list(tables))[F.col("place")].alias("dimension"))
+        .agg(
+            _copies_where(~is_unresolved & is_member).alias("resolved"),
+            _copies_where(is_unresolved).alias("unresolved"),
+            _copies_where(~is_unresolved & ~is_member).alias("dangling"),
         )
-
-    return resolution("date", calendar).union(resolution("plate", plates)).union(resolution("location", locations))
+    )
 
 
 def load_delays(facts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -139,14 +141,15 @@ def daily_drift(daily: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def outdated_periods(summary: DataFrame, facts: DataFrame, period: str) -> set:
-    """The summarised days or months that have a fact from a later run than all of their summary rows."""
+def outdated_periods(summary: DataFrame, facts: DataFrame, period: str, changed: Collection = ()) -> set:
+    """The summarised days or months that are among ``changed``, or have a fact from a later run than their counts."""
 
     def last_run(rows: DataFrame, name: str) -> DataFrame:
         return active(rows).groupBy(period).agg(F.max("process_id").alias(name))
 
-    runs = last_run(summary, "refreshed_by").join(last_run(facts, "loaded_by"), period)
-    return {row[period] for row in runs.where(F.col("loaded_by") > F.col("refreshed_by")).collect()}
+    runs = last_run(summary, "refreshed_by").join(last_run(facts, "loaded_by"), period, "left")
+    is_late = F.col("loaded_by") > F.col("refreshed_by")
+    return {each for each, late in runs.select(period, is_late).collect() if late or each in changed}
 
 
 def daily_against_monthly(daily: DataFrame, monthly: DataFrame) -> DataFrame:

@@ -115,12 +115,9 @@ def common_routes(
     cells = materialize(_trip_cells(sightings).select("plate_key", "cell", "trip_number"))
     trip_count = cells.groupBy("plate_key").agg(F.max("trip_number").alias("trips")).agg(F.sum("trips"))
     trip = ["plate_key", "trip_number"]
-    in_trips = materialize(
-        moves(sightings)
-        .withColumn("cell", time_cell(F.col("second"), TRIP_GAP_SECONDS))
-        .join(cells, ["plate_key", "cell"])
-        .select(*trip, "second", "from_log_id", *LINK)
-    )
+    steps = materialize(moves(sightings).select("plate_key", "second", "from_log_id", *LINK))
+    in_cells = steps.withColumn("cell", time_cell(F.col("second"), TRIP_GAP_SECONDS))
+    in_trips = materialize(lookup(in_cells, cells, ["plate_key", "cell"], "inner").drop("cell"))
     stops = F.col("stops")
     return (
         with_history(in_trips, trip, ["from_log_id", "from_key"], "from_key", max_stops - 2)

@@ -50,21 +50,25 @@ def top_plates(sightings: DataFrame, plates: DataFrame, places: int = 10) -> Dat
 
 def profiles(sightings: DataFrame, plates: DataFrame) -> DataFrame:
     """Each plate's history: first and last sighting, days and places seen, usual and latest location."""
-    by_location = sightings.groupBy(*VISITOR).agg(
-        F.count("*").alias("sightings"),
-        F.min("second").alias("first_second"),
-        F.max(F.struct("second", "log_id", "location_key")).alias("last"),
-    )
-    places = by_location.groupBy("plate_key").agg(
-        F.sum("sightings").alias("sightings"),
-        F.min("first_second").alias("first_second"),
-        F.max("last").alias("last"),
-        F.count("*").alias("locations_seen"),
-        F.min_by("location_key", F.struct(-F.col("sightings"), "location_key")).alias("usual_location_key"),
-    )
-    days = sightings.groupBy("plate_key").agg(F.count_distinct(date_of(F.col("second"))).alias("days_seen"))
+    is_place = F.isnotnull("location_key")
+    usual = F.min_by("location_key", F.struct(~is_place, -F.col("sightings"), "location_key"))
     return (
-        places.join(days, "plate_key")
+        sightings.withColumn("day", date_of(F.col("second")))
+        .groupingSets([VISITOR, ("plate_key", "day")], *VISITOR, "day")
+        .agg(
+            F.count("*").alias("sightings"),
+            F.min("second").alias("first_second"),
+            F.max(F.struct("second", "log_id", "location_key")).alias("last"),
+        )
+        .groupBy("plate_key")
+        .agg(
+            F.sum(F.when(is_place, F.col("sightings"))).alias("sightings"),
+            F.min("first_second").alias("first_second"),
+            F.max("last").alias("last"),
+            F.count("day").alias("days_seen"),
+            F.count("location_key").alias("locations_seen"),
+            usual.alias("usual_location_key"),
+        )
         .join(plates, "plate_key")
         .select(
             "plate_key",
