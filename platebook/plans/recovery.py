@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from platebook.functions.clock import SYSTEM_CLOCK, Clock, wall_clock
 from platebook.operators.ledger import Status, rows_per_run, unfinished, unsuccessful
+from platebook.plans.runs import adopted_runs
 from platebook.schemas import DAILY, FACTS, LEDGER, MONTHLY, STAMPED_TABLES, Table
 from platebook.session import side_by_side
+from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
 
 _REMOVED_AS = {"facts_removed": FACTS, "daily_removed": DAILY, "monthly_removed": MONTHLY}
@@ -28,9 +30,11 @@ def recover(warehouse: Warehouse, clock: Clock = SYSTEM_CLOCK) -> DataFrame:
             F.col("status").alias("status_before"),
             (F.col("status") != Status.FAILED.value).alias("unfinished"),
         )
-        for name, table in _REMOVED_AS.items():
-            report = report.join(rows_per_run(change.read(table), name), "process_id", "left")
-        roll_back(change, runs, STAMPED_TABLES, clock)
+        before = {name: change.read(table) for name, table in _REMOVED_AS.items()}
+        if not roll_back(change, runs, STAMPED_TABLES, clock):
+            return report.withColumns(dict.fromkeys(_REMOVED_AS, F.lit(0).cast("long")))
+    for name, rows in before.items():
+        report = report.join(rows_per_run(rows, name), "process_id", "left")
     return report.fillna(0, list(_REMOVED_AS))
 
 
@@ -41,15 +45,17 @@ def roll_back_unfinished(warehouse: Warehouse, clock: Clock = SYSTEM_CLOCK) -> i
 
 
 def roll_back(change: Change, runs: DataFrame, tables: Sequence[Table], clock: Clock) -> int:
-    """Remove the rows of some ledger ``runs`` from ``tables``, mark the runs failed, and count the rows."""
-    statuses = dict(runs.select("id", "status").collect())
-    if not statuses:
+    """Remove the rows of some ledger ``runs`` from ``tables``, mark the runs failed, and count the rows.
+
+    This library's own runs publish nothing unless they succeed, so the tables are not searched for theirs.
+    """
+    if runs.isEmpty():
         return 0
-    delete = partial(change.delete, where=F.col("process_id").isin(list(statuses)))
-    removed = sum(side_by_side(change.spark, delete, tables))
-    if open_ids := [run_id for run_id, status in statuses.items() if status != Status.FAILED]:
-        fails_now = F.col("id").isin(open_ids)
+    runs, removed = checkpoint(runs), 0
+    suspects = adopted_runs(change, runs).select(F.col("id").alias("process_id"))
+    if not suspects.isEmpty():
+        removed = sum(side_by_side(change.spark, partial(change.delete_matching, keys=suspects), tables))
+    if not unfinished(runs).isEmpty():
         failure = {"status": F.lit(Status.FAILED.value), "updated_at": wall_clock(clock.now())}
-        updates = {name: F.when(fails_now, value).otherwise(F.col(name)) for name, value in failure.items()}
-        change.overwrite(LEDGER, change.read(LEDGER).withColumns(updates))
+        change.accumulate(LEDGER, unfinished(runs).withColumns(failure))
     return removed

@@ -17,6 +17,7 @@ from platebook.sources.warehouse import Change
 Audit = Callable[[DataFrame], None]
 """A check of the rows a run has written but not yet published. It rejects them by raising."""
 
+_FIRST_RUN = "first run"
 _LAST_RUN = "last run"
 
 
@@ -74,6 +75,11 @@ def recorded_run(change: Change, kind: RunKind, bounds: Bounds, clock: Clock) ->
     _record(change, run, Status.SUCCEEDED, clock)
 
 
+def adopted_runs(change: Change, runs: DataFrame) -> DataFrame:
+    """Those of some ledger rows that another system recorded. Only they can have left rows without succeeding."""
+    return runs.where(F.col("id") < change.notes[_FIRST_RUN]) if _FIRST_RUN in change.notes else runs
+
+
 def _next_run_id(change: Change) -> int:
     """An unused run id. Adopted tables may carry ids that their ledger has lost, so those count too."""
     if _LAST_RUN not in change.notes:
@@ -82,6 +88,7 @@ def _next_run_id(change: Change) -> int:
             used = used.union(change.read(table).select("process_id"))
         change.notes[_LAST_RUN] = used.agg(F.max("id")).first()[0] or 0
     change.notes[_LAST_RUN] += 1
+    change.notes.setdefault(_FIRST_RUN, change.notes[_LAST_RUN])
     return change.notes[_LAST_RUN]
 
 
@@ -92,5 +99,4 @@ def _record(change: Change, run: Run, status: Status, clock: Clock) -> None:
         wall_clock(run.started_at).alias("created_at"),
         wall_clock(clock.now()).alias("updated_at"),
     )
-    others = change.read(LEDGER).where(F.col("id") != run.id)
-    change.overwrite(LEDGER, others.unionByName(LEDGER.conform(entry)))
+    change.accumulate(LEDGER, entry)

@@ -1,6 +1,6 @@
 """Declared schemas and on-disk layout of the warehouse tables. Nothing is read by inference."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +31,8 @@ class Table:
 
     ``partition_by``, a whole number or a text, gets one folder per value and ``sort_by`` orders the rows
     within a file, so that filters on either skip data. ``identity`` names a column whose values are handed
-    out in rising order and never reused.
+    out in rising order and never reused. ``combine`` makes one row per key out of partial ones, whatever
+    their order, which lets a job add to the table without rewriting it.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     identity: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -137,11 +139,19 @@ _SUMMARY_COLUMNS = {
     "is_active": BOOLEAN,
 }
 
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    latest = ("plate_number", "dt_last_changed", "process_id")
+    keys = [name for name in counts.columns if name not in ("counts", *latest)]
+    return counts.groupBy(*keys).agg(F.sum("counts").alias("counts"), *(F.max(name).alias(name) for name in latest))
+
+
 DAILY = Table(
     "agg_daily",
     columns(date_key=LONG, full_date=DATE, **_SUMMARY_COLUMNS),
     partition_by="date_key",
     sort_by=("plate_key",),
+    combine=_added_up,
 )
 
 MONTHLY = Table(
@@ -149,8 +159,17 @@ MONTHLY = Table(
     columns(calendar_year_month=TEXT, calendar_year=INT, month_of_year=INT, **_SUMMARY_COLUMNS),
     partition_by="calendar_year_month",
     sort_by=("plate_key",),
+    combine=_added_up,
 )
 
+
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    """The entry of a run's end replaces that of its start. A reader of ended runs is spared the join."""
+    has_ended = F.col("status").isin("SU", "ER")
+    ends = entries.where(has_ended)
+    return ends.unionByName(entries.where(~has_ended).join(ends, "id", "left_anti"))
+
+
 LEDGER = Table(
     "ctrl_process",
     columns(
@@ -164,6 +183,7 @@ LEDGER = Table(
         created_at=WALL_CLOCK,
         updated_at=WALL_CLOCK,
     ),
+    combine=_latest_entries,
 )
 
 STAMPED_TABLES = (FACTS, DAILY, MONTHLY)

@@ -25,6 +25,10 @@ class Folder:
         """Whether a file or folder of this name exists."""
         return self._files.exists(self._path(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._files.isFile(self._to_path(self.uri))
+
     def find(self, pattern: str) -> list[str]:
         """The names that fit a glob pattern, sorted."""
         found = self._files.globStatus(self._path(pattern)) or []
@@ -51,7 +55,8 @@ class Folder:
         finally:
             stream.close()
         with _RENAMING:
-            if not self.has(name) and self._files.rename(draft, self._path(name)):
+            # Where a rename overwrites, another process may have won in the meantime.
+            if not self.has(name) and self._files.rename(draft, self._path(name)) and self.read_text(name) == text:
                 return
         self._files.delete(draft, False)
         error = FileExistsError if self.has(name) else OSError

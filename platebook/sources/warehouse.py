@@ -10,10 +10,11 @@ A table takes one writer at a time, and a second one is refused when it publishe
 changed or removed; :meth:`Warehouse.unused_folders` lists those that are no longer part of any table.
 """
 
+import json
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platebook.operators.joins import lookup
 from platebook.schemas import CORE_TABLES, TEXT, Table
 from platebook.session import preferring
 from platebook.sources.folders import Folder
@@ -29,7 +31,11 @@ from platebook.sources.versions import Version, Versions
 
 Transform = Callable[[DataFrame], DataFrame]
 
+FOLDERS_PER_MERGE = 8
+"""So many folders of one partition and generation are merged into one of the next generation."""
+
 _WRITE = "write"
+_FILE = "source_file"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -37,12 +43,14 @@ _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class Part(NamedTuple):
-    """A folder of a table's rows: one partition of one write, or an adopted source with any partitions."""
+    """A folder of a table's rows: one partition of one write, or an adopted source less its ``replaced_files``."""
 
     path: str
     write: str | None = None
     partition: int | str | None = None
     highest_identity: int | None = None
+    generation: int = 0
+    replaced_files: tuple[str, ...] = ()
 
     @property
     def is_adopted(self) -> bool:
@@ -64,8 +72,8 @@ class Warehouse:
     def adopt(cls, spark: SparkSession, root: str, source: str, tables: Iterable[Table] = CORE_TABLES) -> "Warehouse":
         """Start a warehouse as a copy of the plain Parquet tables in ``source``.
 
-        The source is only ever read. A table's rows are copied when a job first has to change them, so
-        the source must stay in place until then.
+        The source is only ever read. The rows of one of its files are copied when a job first has to change
+        any of them, so the source must stay in place until it has been compacted.
         """
         warehouse = cls(spark, root)
         source_uri = Folder(spark, source).uri
@@ -112,17 +120,20 @@ class Warehouse:
         return [f"{self.root.uri}/{name}" for name in names if name not in used]
 
     def _scan(self, table: Table, *parts: Part) -> DataFrame:
-        """The rows in some of a table's parts, each with the ``write`` it came from."""
-        sources = [self.spark.read.schema(table.schema).parquet(part.path) for part in parts if part.is_adopted]
-        if not parts:
-            sources.append(empty_table(self.spark, table))
-        scans = [source.withColumn(_WRITE, F.lit(None).cast(TEXT)) for source in sources]
+        """The rows in some of a table's parts, each with the ``write`` or the adopted file that it came from."""
+        scans = [] if parts else [empty_table(self.spark, table)]
+        for part in (part for part in parts if part.is_adopted):
+            source = self.spark.read.schema(table.schema).parquet(part.path)
+            source = source.withColumn(_FILE, F.col("_metadata.file_path"))
+            scans.append(source.where(~F.col(_FILE).isin(*part.replaced_files)) if part.replaced_files else source)
         if paths := [f"{self.root.uri}/{part.path}" for part in parts if not part.is_adopted]:
             reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root.uri}/{table.name}")
             # Left alone, Spark starts a task for every folder it lists.
             with preferring(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
                 scans.append(reader.parquet(*paths))
-        return reduce(DataFrame.unionByName, scans).select(*table.columns, _WRITE)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+        origins = (name if name in rows.columns else F.lit(None).cast(TEXT).alias(name) for name in (_WRITE, _FILE))
+        return rows.select(*table.columns, *origins)
 
 
 class Change:
@@ -157,6 +168,10 @@ class Change:
         pending = [part for part in self._parts_of(table) if _write_folder(table, part.write) in self._unpublished]
         return self._rows(table, pending)
 
+    def was_written(self, table: Table) -> bool:
+        """Whether a table has any folder. If not, it is empty, and no job is needed to tell."""
+        return bool(self._parts_of(table))
+
     def highest(self, table: Table) -> int | None:
         """The highest value that a table's identity column has ever held. It is scanned for only once."""
         note = _highest_note(table)
@@ -168,6 +183,15 @@ class Change:
         """Add rows to a table."""
         self._swap(table, [], rows)
 
+    def accumulate(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, one per key, which readers combine with those of the same key that are already there.
+
+        What this writes follows ``rows`` and not the table. Compaction spares readers the combining.
+        """
+        self.notes[_accumulating_note(table)] = True
+        self.append(table, rows)
+        self.merge_generations(table)
+
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
         self._swap(table, self._parts_of(table), rows)
@@ -175,29 +199,50 @@ class Change:
     def replace_partitions(self, table: Table, partitions: Collection, rows: DataFrame) -> None:
         """Put ``rows`` in the place of whole partitions, without reading those."""
         old, is_replaced = self._parts_of(table, partitions), table.in_partitions(partitions)
-        for source in [part for part in old if part.is_adopted]:
-            adopted = self._rows(table, [source])
-            if adopted.where(is_replaced).isEmpty():
-                old.remove(source)
-            else:
-                rows = table.conform(rows).union(adopted.where(_not_true(is_replaced)))
-        self._swap(table, old, rows)
+        adopted, files = [part for part in old if part.is_adopted], []
+        if adopted:
+            holders = self._warehouse.scan(table, *adopted).where(is_replaced).select(_FILE).distinct()
+            files = [file for (file,) in holders.collect()]
+        if files:
+            rows = table.conform(rows).union(self._rows(table, adopted, files).where(_not_true(is_replaced)))
+        self._swap(table, [part for part in old if not part.is_adopted], rows)
+        self._replace_files(table, files)
 
     def delete(self, table: Table, where: Column) -> int:
         """Remove the rows for which ``where`` is true, and count them."""
         return self.rewrite(table, lambda rows: rows.where(where), lambda rows: rows.where(_not_true(where)))
 
     def rewrite(self, table: Table, find: Transform, edit: Transform, partitions: Collection | None = None) -> int:
-        """Count the rows that the filter ``find`` keeps, and pass the folders that hold any through ``edit``."""
+        """Count the rows that the filter ``find`` keeps, and pass the folders that hold any through ``edit``.
+
+        Of an adopted source, only the files that hold any are rewritten.
+        """
         parts = self._parts_of(table, partitions)
         if not parts:
             return 0
-        partition = F.col(table.partition_by) if table.partition_by else F.lit(None)
-        places = find(self._warehouse.scan(table, *parts)).groupBy(_WRITE, F.when(F.isnotnull(_WRITE), partition))
-        found = {(write, value): count for write, value, count in places.count().collect()}
-        if affected := [part for part in parts if (part.write, part.partition) in found]:
-            self._swap(table, affected, edit(self._rows(table, affected)))
-        return sum(found.values())
+        partition = F.when(F.isnotnull(_WRITE), F.col(table.partition_by) if table.partition_by else None)
+        places = find(self._warehouse.scan(table, *parts)).groupBy(_WRITE, partition, _FILE).count().collect()
+        folders, files = {place[:2] for place in places}, [place[_FILE] for place in places if place[_FILE]]
+        if affected := [part for part in parts if (part.write, part.partition) in folders]:
+            own = [part for part in affected if not part.is_adopted]
+            self._swap(table, own, edit(self._rows(table, affected, files)))
+            self._replace_files(table, files)
+        return sum(place["count"] for place in places)
+
+    def delete_matching(self, table: Table, keys: DataFrame) -> int:
+        """Remove the rows that agree with a row of the stored table ``keys`` in all of its columns, and count them."""
+        matching = partial(lookup, members=keys, on=keys.columns, how="left_semi")
+        return self.rewrite(table, find=matching, edit=partial(matching, how="left_anti"))
+
+    def merge_generations(self, table: Table) -> None:
+        """Keep a partition's folders few. Over n writes, a row is rewritten about log n times."""
+        while True:
+            own = [part for part in self._parts_of(table) if not part.is_adopted]
+            folders = Counter((part.partition, part.generation) for part in own)
+            due = [part for part in own if folders[part.partition, part.generation] >= FOLDERS_PER_MERGE]
+            if not due:
+                return
+            self._merge(table, [part for part in due if part.generation == due[0].generation])
 
     def merge_parts(self, table: Table, small_bytes: int = 2**30) -> None:
         """Merge the folders under ``small_bytes`` that share a partition, and take in an adopted source."""
@@ -205,8 +250,7 @@ class Change:
         small = [part for part in _sharing_partitions(parts) if self._warehouse.root.size_of(part.path) < small_bytes]
         parts = [part for part in parts if part.is_adopted] + _sharing_partitions(small)
         if parts:
-            rows = self._rows(table, parts)
-            self._swap(table, parts, rows if table.partition_by else rows.hint("rebalance"))
+            self._merge(table, parts)
 
     def publish(self) -> None:
         """Show the writes so far to every reader at once. The change can then carry on."""
@@ -225,25 +269,47 @@ class Change:
     def _start_from_latest(self) -> None:
         self._published = self._warehouse.versions.latest()
         self._unpublished: list[str] = []
-        self.parts = {name: [Part(*part) for part in parts] for name, parts in self._published["parts"].items()}
-        self.notes: dict[str, int | str | None] = dict(self._published["notes"])
+        self.parts = {name: [_as_part(part) for part in parts] for name, parts in self._published["parts"].items()}
+        self.notes: dict[str, int | str | list[int] | None] = dict(self._published["notes"])
 
     def _as_version(self) -> Version:
-        parts = {name: [list(part) for part in parts] for name, parts in self.parts.items()}
-        return {"parts": parts, "notes": dict(self.notes)}
+        return json.loads(json.dumps({"parts": self.parts, "notes": self.notes}))
 
     def _parts_of(self, table: Table, partitions: Collection | None = None) -> list[Part]:
         parts = self.parts.get(table.name, [])
         return [part for part in parts if partitions is None or part.is_adopted or part.partition in partitions]
 
-    def _rows(self, table: Table, parts: list[Part]) -> DataFrame:
-        return self._warehouse.scan(table, *parts).drop(_WRITE)
+    def _rows(self, table: Table, parts: list[Part], files: Collection[str] = ()) -> DataFrame:
+        """The rows in some parts; of an adopted one, only those in ``files`` if any are named."""
+
+        def stored(some: list[Part]) -> DataFrame:
+            rows = self._warehouse.scan(table, *some)
+            return (rows.where(F.isnull(_FILE) | F.col(_FILE).isin(*files)) if files else rows).drop(_WRITE, _FILE)
+
+        shared = parts if any(part.is_adopted for part in parts) else _sharing_partitions(parts)
+        if len(shared) < 2 or _accumulating_note(table) not in self.notes:
+            return stored(parts)
+        combined, alone = table.conform(table.combine(stored(shared))), sorted(set(parts) - set(shared))
+        return combined.union(stored(alone)) if alone else combined
+
+    def _replace_files(self, table: Table, files: Collection[str]) -> None:
+        """Stop reading some files of the table's adopted source."""
+        if files:
+            (source,) = (part for part in self._parts_of(table) if part.is_adopted)
+            self.parts[table.name] = [part for part in self._parts_of(table) if not part.is_adopted]
+            if not Folder(self.spark, source.path).is_file():
+                self.parts[table.name].append(source._replace(replaced_files=(*source.replaced_files, *files)))
+
+    def _merge(self, table: Table, parts: list[Part]) -> None:
+        rows = self._rows(table, parts)
+        self._swap(table, parts, rows if table.partition_by else rows.hint("rebalance"), ageing=1)
 
     def _highest_in(self, table: Table, parts: list[Part]) -> int | None:
         return self._rows(table, parts).agg(F.max(table.identity)).first()[0] if parts else None
 
-    def _swap(self, table: Table, old: list[Part], rows: DataFrame) -> None:
-        new, dropped = self._write(table, rows), set(old)
+    def _swap(self, table: Table, old: list[Part], rows: DataFrame, ageing: int = 0) -> None:
+        generation = max((part.generation for part in old), default=0) + ageing
+        new, dropped = [part._replace(generation=generation) for part in self._write(table, rows)], set(old)
         if table.identity:
             before, written = self.highest(table), self._highest_in(table, new)
             new = [part._replace(highest_identity=written) for part in new if written is not None]
@@ -278,6 +344,14 @@ def _highest_note(table: Table) -> str:
     return f"highest {table.name}"
 
 
+def _accumulating_note(table: Table) -> str:
+    return f"accumulating {table.name}"
+
+
+def _as_part(stored: list) -> Part:
+    return Part(*(tuple(value) if isinstance(value, list) else value for value in stored))
+
+
 def _parent(path: str) -> str:
     return path.rpartition("/")[0]
 

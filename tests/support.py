@@ -38,6 +38,11 @@ def store(warehouse: Warehouse, table: Table, rows: Iterable[Sequence]) -> None:
         change.append(table, frame(warehouse.spark, table, rows))
 
 
+def stored_files(warehouse: Warehouse) -> set[Path]:
+    """All data files in a warehouse's folder, whether or not a table still uses them."""
+    return set(Path(warehouse.root.uri.removeprefix("file:")).rglob("*.parquet"))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in sorted order, nulls first, with floating-point noise rounded away."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -4,11 +4,14 @@ from datetime import date
 from itertools import pairwise
 
 import pytest
+from pyarrow.parquet import read_metadata
 
 from platebook.functions.clock import Clock
 from platebook.operators.facts import raw_rows_in_range
+from platebook.operators.ledger import successful
 from platebook.plans.days import extend_calendar
 from platebook.plans.load import grow_dimensions, load_new_sightings
+from platebook.plans.recovery import roll_back_unfinished
 from platebook.plans.refresh import refresh_daily, refresh_monthly, restate_late_days, restate_late_months
 from platebook.queries import sql_parts
 from platebook.queries.load import labelled
@@ -16,7 +19,7 @@ from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, LOCATIONS, MONTHLY
 from platebook.sources.tables import read_plain_table
 from platebook.sources.versions import ConcurrentChangeError
 from platebook.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, at, frame, rows_of, store
+from tests.support import assert_matches_sql, at, frame, plan_of, rows_of, store, stored_files
 
 CLOCK = Clock(at("2015-09-01 23:00:00"))
 
@@ -174,6 +177,37 @@ def test_a_failed_load_shows_no_fact_and_its_retry_reuses_the_keys(loaded, error
     assert rows_of(loaded.read(PLATES)) == members
 
 
+def test_only_the_adopted_files_with_leftovers_are_rewritten(spark, tmp_path):
+    def facts(run, *log_ids):
+        return [(CLOCK.now(), log_id, "", None, 20150900 + log_id, 1, 1, run, run == 1) for log_id in log_ids]
+
+    source = tmp_path / "old tables"
+    for rows in (facts(1, 1, 2), facts(1, 3, 4), facts(1, 5) + facts(2, 6, 7)):
+        frame(spark, FACTS, rows).coalesce(1).write.mode("append").parquet(str(source / "fct_logs.parquet"))
+    runs = [(id, 1, status, 1, 5, None, None, CLOCK.now(), CLOCK.now()) for id, status in ((1, "SU"), (2, "LR"))]
+    frame(spark, LEDGER, runs).write.parquet(str(source / "ctrl_process.parquet"))
+    adopted = Warehouse.adopt(spark, str(tmp_path / "new"), str(source), [FACTS, LEDGER])
+
+    load_new_sightings(adopted)
+    assert rows_of(adopted.read(FACTS)) == facts(1, 1, 2, 3, 4, 5)
+    assert rows_of(adopted.read(LEDGER), "id", "status") == [(1, "SU"), (2, "ER")]
+    assert [file.parent.name for file in stored_files(adopted) if FACTS.name in file.parts] == ["date_key=20150905"]
+
+
+def test_recovery_from_its_own_crash_reads_no_fact_and_adds_one_ledger_entry(loaded, monkeypatch):
+    store(loaded, RAW_LOGS, LATER_ROWS)
+    with pytest.raises(Killed):
+        load_new_sightings(loaded, audit=raising(Killed))
+    scanned, scan, before = set(), loaded.scan, stored_files(loaded)
+    monkeypatch.setattr(loaded, "scan", lambda table, *parts: scanned.add(table) or scan(table, *parts))
+
+    roll_back_unfinished(loaded)
+    assert scanned == {LEDGER}
+    assert sum(read_metadata(file).num_rows for file in stored_files(loaded) - before) == 1
+    assert rows_of(loaded.read(LEDGER), "id", "status") == [(1, "SU"), (2, "ER")]
+    assert "Join" not in plan_of(successful(loaded.read(LEDGER)))
+
+
 def test_rows_that_are_ingested_during_a_load_wait_for_the_next(loaded):
     store(loaded, RAW_LOGS, LATER_ROWS[:2])
     assert load_new_sightings(loaded, audit=lambda _: store(loaded, RAW_LOGS, LATER_ROWS[2:])).bounds[:2] == (7, 9)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,10 +7,11 @@ from pyspark.sql import functions as F
 
 from platebook.schemas import FACTS, LONG, PLATES, TEXT, Table, columns
 from platebook.session import side_by_side
+from platebook.sources.folders import Folder
 from platebook.sources.scratch import new_folder, shared_folder
 from platebook.sources.versions import ConcurrentChangeError
-from platebook.sources.warehouse import Warehouse
-from tests.support import frame, rows_of, store
+from platebook.sources.warehouse import FOLDERS_PER_MERGE, Warehouse
+from tests.support import frame, plan_of, rows_of, store
 
 NOTES = Table("notes", columns(month=TEXT, number=LONG), partition_by="month")
 
@@ -128,6 +130,23 @@ def test_merging_leaves_large_folders_as_they_are(warehouse):
     assert warehouse.read(NOTES).count() == 20_003
 
 
+def test_accumulated_rows_read_as_one_per_key_from_few_folders(warehouse):
+    totals = replace(NOTES, combine=lambda rows: rows.groupBy("month").agg(F.sum("number").alias("number")))
+    store(warehouse, totals, [("april", 100), ("may", 100)])
+    for _ in range(FOLDERS_PER_MERGE):
+        with warehouse.change() as change:
+            change.accumulate(totals, frame(warehouse.spark, totals, [("may", 1)]))
+    assert rows_of(warehouse.read(totals)) == [("april", 100), ("may", 100 + FOLDERS_PER_MERGE)]
+    assert len(warehouse.read(totals).inputFiles()) == 3
+    assert "Exchange" not in plan_of(warehouse.read(totals, ["april"]))
+
+
+def test_a_version_that_another_process_has_overwritten_is_not_taken_for_ours(warehouse, monkeypatch):
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: "theirs")
+    with pytest.raises(FileExistsError):
+        warehouse.root.create_text("version", "ours")
+
+
 def test_the_second_of_two_writers_is_refused(warehouse):
     with pytest.raises(ConcurrentChangeError), warehouse.change() as slower:
         slower.append(NOTES, frame(warehouse.spark, NOTES, [("may", 1)]))
