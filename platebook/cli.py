@@ -15,7 +15,21 @@ from platebook.functions.clock import DEFAULT_ZONE, Clock
 from platebook.functions.dates import FISCAL_OFFSET_MONTHS
 from platebook.operators.days import DateWindow
 from platebook.operators.dimensions import DIMENSIONS
-from platebook.plans import cycle, days, ingest, load, maintenance, recovery, refresh, repairs, sketches, transfer
+from platebook.operators.facts import active
+from platebook.plans import (
+    cycle,
+    days,
+    erasure,
+    images,
+    ingest,
+    load,
+    maintenance,
+    recovery,
+    refresh,
+    repairs,
+    sketches,
+    transfer,
+)
 from platebook.queries.catalog import all_queries
 from platebook.reports.runs import next_load
 from platebook.schemas import CAPTURE_FILES, CAPTURES, CORE_TABLES, DAILY, FACTS, LEDGER, MONTHLY, RAW_LOGS
@@ -54,6 +68,7 @@ _DATABASE = {
 # How a query's parameter is read from the command line, by the type of its default. A window is "first,last".
 _PARSERS = {
     str: str,
+    tuple: lambda text: tuple(text.split(",")),
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     DateWindow: lambda text: DateWindow(*map(date.fromisoformat, text.split(","))),
@@ -61,8 +76,9 @@ _PARSERS = {
 
 _DIMENSIONS = {dimension.source: dimension for dimension in DIMENSIONS}
 
-_INTAKE_TABLES = (ingest.RECEIPTS, ingest.IMAGES, ingest.LINE_RECEIPTS, ingest.QUARANTINE, ingest.SPOOL_FILES)
-_DERIVED_TABLES = (transfer.WIDE_FACTS, sketches.PLATE_SKETCHES, maintenance.RELEASED_IMAGES)
+_LINE_TABLES = (ingest.LINE_RECEIPTS, ingest.QUARANTINE, ingest.SPOOL_FILES)
+_INTAKE_TABLES = (images.RECEIPTS, images.IMAGES, images.WAITING_FILES, *_LINE_TABLES)
+_DERIVED_TABLES = (transfer.WIDE_FACTS, sketches.PLATE_SKETCHES, maintenance.RELEASED_IMAGES, erasure.ERASED_IMAGES)
 _STREAMED_TABLES = (ATTACHMENTS, LAST_FILES, counts.DEFERRED_FACTS, counts.LOCATION_VOLUME, LAST_SEEN, VISITS)
 _TABLES = {table.name: table for table in CORE_TABLES + _INTAKE_TABLES + _DERIVED_TABLES + _STREAMED_TABLES}
 
@@ -142,6 +158,12 @@ def _cycle(warehouse: Warehouse, args: argparse.Namespace) -> str:
     return "\n".join(str(run) for run in runs if run) or "Nothing to do."
 
 
+@_command("maintain", {"begin": _DATE, "end": _DATE, "cutoff": {"type": datetime.fromisoformat}})
+def _maintain(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Complete the calendar, repair, recount, expire the facts before a cutoff and purge."""
+    cycle.run_maintenance(warehouse.spark, warehouse.root.uri, args.begin, args.end, args.cutoff, args.clock)
+
+
 @_command(
     "calendar", {"begin": _DATE, "end": _DATE, "--fiscal-offset": {"type": int, "default": FISCAL_OFFSET_MONTHS}}
 )
@@ -206,6 +228,12 @@ def _refresh_monthly(warehouse: Warehouse, args: argparse.Namespace) -> object:
     return refresh.refresh_monthly(warehouse, **options) or "Nothing to refresh."
 
 
+@_command("rebuild-daily")
+def _rebuild_daily(warehouse: Warehouse, args: argparse.Namespace) -> object:
+    """Recount every day that has facts."""
+    return refresh.rebuild_daily(warehouse, args.clock) or "Nothing to refresh."
+
+
 @_command("rebuild-monthly")
 def _rebuild_monthly(warehouse: Warehouse, args: argparse.Namespace) -> object:
     """Recount every month that has facts."""
@@ -288,6 +316,18 @@ def _purge(warehouse: Warehouse, args: argparse.Namespace) -> str:
     return f"Purged {maintenance.purge_raw_log(warehouse)} raw rows."
 
 
+@_command("erase", {"plates": {"help": "a text file with a plate on each line"}})
+def _erase(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Remove some vehicles and their pictures from all tables."""
+    return erasure.erase_plates(warehouse, warehouse.spark.read.text(args.plates).where("trim(value) <> ''"))
+
+
+@_command("pictures", {"condition": {"help": 'Spark SQL over the facts, such as "log_id = 7"'}})
+def _pictures(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Fetch some sightings with their stored pictures."""
+    return images.with_pictures(warehouse, active(warehouse.read(FACTS)).where(args.condition))
+
+
 @_command("unused")
 def _unused(warehouse: Warehouse, args: argparse.Namespace) -> str:
     """List the folders and version files that no table uses any more."""
@@ -336,7 +376,7 @@ def _query(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.name]
     parameters = inspect.signature(query).parameters
     settable = {name: parse for name, each in parameters.items() if (parse := _PARSERS.get(type(each.default)))}
-    options = {"clock": args.clock} if args.now and "clock" in parameters else {}
+    options = {"clock": args.clock} if "clock" in parameters else {}
     for name, text in _assigned(args.set).items():
         if name not in settable:
             raise SystemExit(f"{args.name} has no parameter {name!r}. It takes: {', '.join(settable) or 'none'}.")

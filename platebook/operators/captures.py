@@ -1,5 +1,7 @@
 """Turning camera requests, and the files sent with them, into raw log rows."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,20 +19,21 @@ BAD_TIME = "bad_time"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# An ISO 8601 date and time in extended format, with Z or an offset.
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+# An ISO 8601 date and time, in basic or extended format, with Z or an offset.
+_ISO_INSTANT = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+
+# Everything up to the next number that is outside a JSON text, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
-def last_files(files: DataFrame) -> DataFrame:
-    """Per ``capture_id``, its ``file_count`` and the ``seq`` and ``path`` of its last file.
+def only_last_files(files: DataFrame, *keys: str) -> DataFrame:
+    """Per ``capture_id`` and any further ``keys``, the row with the highest ``seq``, then the greatest ``path``.
 
-    Last means the highest ``seq``, then the greatest path. The bytes are not read.
+    Each column is picked by itself, so the bytes are only read if they are asked for.
     """
-    return (
-        files.groupBy("capture_id")
-        .agg(F.count("*").alias("file_count"), F.max(F.struct("seq", "path")).alias("last"))
-        .select("capture_id", "file_count", "last.*")
-    )
+    others = (name for name in files.columns if name not in ("capture_id", *keys))
+    picked = (F.max_by(name, F.struct("seq", "path")).alias(name) for name in others)
+    return files.groupBy("capture_id", *keys).agg(*picked)
 
 
 def as_sightings(requests: DataFrame, files: DataFrame | None, clock: Clock) -> DataFrame:
@@ -47,31 +50,27 @@ def as_sightings(requests: DataFrame, files: DataFrame | None, clock: Clock) ->
     )
 
 
-def with_last_file(sightings: DataFrame, files: DataFrame) -> DataFrame:
-    """The sightings that have files, each with the ``path`` and ``content`` of its last one.
-
-    The file is chosen on names alone, so the bytes take part in a single join on a unique key.
-    """
-    chosen = sightings.join(last_files(files).select("capture_id", "path"), "capture_id")
-    return chosen.join(files.select("path", "content"), "path")
-
-
 def parse_lines(lines: DataFrame, clock: Clock) -> DataFrame:
     """Add to lines with a JSON ``body`` an ``outcome`` and, if accepted, the fields of the request.
 
     A line is malformed unless it is exactly one JSON object, and has a bad time if it names one that is
-    not a real instant. Missing fields are null, and a request without a time takes the clock's.
+    not a real instant. Missing fields are null, and a request without a time takes the clock's. A number
+    keeps its own characters, since a plate such as 30E12345 can look like one.
     """
+    # Spark would round numbers, so they cross its parser as texts, under a mark that no line can hold.
+    mark = uuid4().hex
+    marked = F.regexp_replace("body", _NEXT_NUMBER, f'$1"#{mark}$2"')
     sent_at = F.col("request.received_at")
     outcome = (
         F.when(F.col("request").isNull(), MALFORMED)
         .when(sent_at.isNotNull() & F.col("instant").isNull(), BAD_TIME)
         .otherwise(ACCEPTED)
     )
-    fields = {name: F.col("request")[name] for name in ("plate", "location", "area")}
+    texts = ("plate", "location", "area")
+    fields = {name: F.regexp_replace(F.col("request")[name], f'"?#{mark}([^"]*)"?', "$1") for name in texts}
     fields["created_at"] = arrival_time(F.col("instant"), clock)
     return (
-        _with_request(lines)
+        _with_request(lines, marked)
         .withColumn("instant", _iso_instant(sent_at))
         .withColumn("outcome", outcome)
         .withColumns({name: F.when(F.col("outcome") == ACCEPTED, value) for name, value in fields.items()})
@@ -79,19 +78,19 @@ def parse_lines(lines: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
-def _with_request(lines: DataFrame) -> DataFrame:
-    """Add the ``request`` in each ``body`` that is one JSON object and nothing more; else null.
+def _with_request(lines: DataFrame, marked: Column) -> DataFrame:
+    """Add the ``request`` in the ``marked`` form of each ``body`` that is one JSON object and no more; else null.
 
     Spark's parser stops after the first value and ignores what follows. Inside an array it has to read
     on, and a second array with one more element exposes a text that closes the bracket itself.
     """
-    values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(REQUEST_LINE), _STRICT_JSON)
+    values = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), T.ArrayType(REQUEST_LINE), _STRICT_JSON)
     ends_cleanly = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
     request = F.when(ends_cleanly & (F.array_size("request") == 1), F.get("request", 0))
     return lines.withColumn("request", values).withColumn("request", request)
 
 
 def _iso_instant(text: Column) -> Column:
-    """The instant in an ISO 8601 text, or null. A bare cast would also take dates and zoneless times."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), F.translate(with_seconds, ",", ".").try_cast("timestamp"))
+    """The whole second in an ISO 8601 text, or null. A bare cast would also take dates and zoneless times."""
+    extended = F.regexp_replace(text, _ISO_INSTANT, "$1-$2-$3T$4:$5:$6$7")
+    return F.when(text.rlike(_ISO_INSTANT), F.regexp_replace(extended, r":(?!\d)", ":00").try_cast("timestamp"))

@@ -1,17 +1,21 @@
-"""The whole way from camera requests to published counts."""
+"""The two jobs that a scheduler has to call: from camera requests to published counts, and the upkeep."""
 
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platebook.functions.clock import SYSTEM_CLOCK, Clock
 from platebook.plans.days import extend_calendar
+from platebook.plans.images import RECEIPTS
 from platebook.plans.ingest import ingest_captures
 from platebook.plans.load import load_new_sightings
+from platebook.plans.maintenance import expire_facts, merge_recent_writes, purge_raw_log
 from platebook.plans.recovery import roll_back_unfinished
-from platebook.plans.refresh import refresh_daily, refresh_monthly
+from platebook.plans.refresh import rebuild_daily, rebuild_monthly, refresh_daily, refresh_monthly
+from platebook.plans.repairs import rekey_undated_facts, repair_facts
 from platebook.plans.runs import Run
+from platebook.schemas import FACTS, LOCATIONS, PLATES, RAW_LOGS
 from platebook.sources.warehouse import Warehouse
 
 
@@ -32,13 +36,14 @@ def run_cycle(
 ) -> CycleRuns:
     """Bring the warehouse in ``folder`` up to date with a delivery of requests, if there is one.
 
-    Unfinished runs are rolled back and the calendar is completed for the current year. Then the requests
-    are ingested and loaded, and the recent days and months refreshed. Each stage skips what is already
-    done, so after a stop at any point the cycle is simply run again.
+    Unfinished runs are rolled back, piled-up folders merged and the calendar completed for the current year.
+    Then the requests are ingested and loaded, and the recent days and months refreshed. Each stage skips what
+    is already done, so after a stop at any point the cycle is simply run again.
     """
     warehouse = Warehouse(spark, folder)
     today = clock.today()
     roll_back_unfinished(warehouse, clock)
+    merge_recent_writes(warehouse, (RAW_LOGS, RECEIPTS, PLATES, LOCATIONS, FACTS))
     extend_calendar(warehouse, date(today.year, 1, 1), date(today.year, 12, 31))
     if captures is not None:
         ingest_captures(warehouse, captures, files, clock)
@@ -47,3 +52,20 @@ def run_cycle(
         daily=refresh_daily(warehouse, as_of=today, clock=clock),
         monthly=refresh_monthly(warehouse, as_of=today, clock=clock),
     )
+
+
+def run_maintenance(
+    spark: SparkSession, folder: str, begin: date, end: date, cutoff: datetime, clock: Clock = SYSTEM_CLOCK
+) -> None:
+    """Repair and date the facts, recount both summaries, expire the facts before ``cutoff`` and purge the raw log.
+
+    The calendar is first completed from ``begin`` to ``end``. Facts are counted before they expire, and their
+    periods are closed as they do, so after a stop at any point a second run ends in the same counts.
+    """
+    warehouse = Warehouse(spark, folder)
+    rekey_undated_facts(warehouse, begin, end)
+    repair_facts(warehouse, clock)
+    rebuild_daily(warehouse, clock)
+    rebuild_monthly(warehouse, clock)
+    expire_facts(warehouse, cutoff)
+    purge_raw_log(warehouse)

@@ -1,5 +1,6 @@
 """Housekeeping that keeps the tables small and quick to read."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,8 @@ from platebook.functions.images import NO_IMAGE
 from platebook.operators.facts import active
 from platebook.operators.joins import lookup
 from platebook.operators.ledger import load_mark
+from platebook.operators.partitions import periods_in
+from platebook.plans.periods import record_expiry, unexpired_raw_rows
 from platebook.reports.audits import raw_against_facts
 from platebook.schemas import FACTS, LEDGER, LONG, RAW_LOGS, TEXT, Table, columns
 from platebook.sources.scratch import checkpoint, materialize
@@ -38,10 +41,18 @@ def compact_facts(warehouse: Warehouse) -> None:
         _merge_and_check(change, FACTS, published)
 
 
+def merge_recent_writes(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Merge folders where many writes have piled up. Unlike a compaction, it mostly has nothing to do."""
+    with warehouse.change() as change:
+        for table in tables:
+            change.merge_generations(table)
+
+
 def expire_facts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Delete the facts captured before ``cutoff`` and add the names they free to ``RELEASED_IMAGES``.
 
-    The summaries keep their counts. Returns, per day, the rows expired and kept and the names released.
+    The cutoff is stored, so that no repair brings the facts back, and the days and months that lose facts keep
+    their counts for good. Returns, per day, the rows expired and kept and the names released.
     """
     is_expired = F.col("captured_at") < wall_clock(cutoff)
     with warehouse.change() as change:
@@ -53,6 +64,7 @@ def expire_facts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
             .withColumn("is_free", F.bool_and("is_free").over(Window.partitionBy("image")))
             .where("is_free")
         )
+        record_expiry(change, cutoff, periods_in(active(facts, "date_key").where(is_expired), "date_key"))
         if change.delete(FACTS, is_expired):
             change.append(RELEASED_IMAGES, released)
     return (
@@ -64,7 +76,7 @@ def expire_facts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
 
 
 def purge_raw_log(warehouse: Warehouse) -> int:
-    """Delete the raw rows that have become exactly one faithful published fact, and count them.
+    """Delete the raw rows that have become exactly one faithful published fact, or an expired one, and count them.
 
     Rows that wait to be loaded stay, and so do those that :func:`.repairs.repair_facts` would need.
     """
@@ -72,7 +84,7 @@ def purge_raw_log(warehouse: Warehouse) -> int:
         mark = load_mark(change.read(LEDGER))
         if mark is None:
             return 0
-        problems = raw_against_facts(change.read(RAW_LOGS), change.read(FACTS), mark)
+        problems = raw_against_facts(unexpired_raw_rows(change), change.read(FACTS), mark)
         problems = checkpoint(problems.select(F.col("log_id").alias("id"), "problem"))
         is_loaded = F.col("id") <= mark
         return change.rewrite(

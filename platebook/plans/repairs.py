@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.functions.clock import SYSTEM_CLOCK, Clock
+from platebook.functions.dates import month_label
 from platebook.operators.dimensions import Dimension, surviving_members, with_date_key
 from platebook.operators.facts import active, as_facts
 from platebook.operators.joins import lookup
 from platebook.operators.ledger import Bounds, RunKind, id_bounds, load_mark
+from platebook.operators.partitions import periods_in
 from platebook.plans.days import extend_calendar
 from platebook.plans.load import resolve_keys
+from platebook.plans.periods import record_changes, unexpired_raw_rows
 from platebook.plans.runs import recorded_run, written_by
 from platebook.reports.audits import raw_against_facts
-from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, MONTHLY, NO_MATCH, RAW_LOGS, STAMPED_TABLES
+from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, MONTHLY, NO_MATCH, STAMPED_TABLES
 from platebook.session import side_by_side
 from platebook.sources.scratch import checkpoint, materialize
 from platebook.sources.warehouse import Warehouse
@@ -47,7 +50,8 @@ def merge_duplicates(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
 def rekey_undated_facts(warehouse: Warehouse, begin: date, end: date) -> DataFrame:
     """Fill the calendar's holes from ``begin`` to ``end``, and date the facts that can now be dated.
 
-    Returns the days whose counts need a refresh, with the number of ``facts`` each has gained.
+    Returns the days and months whose counts need a refresh, with the number of ``facts`` each day has gained.
+    The next refresh or restatement that covers them recounts them.
     """
     extend_calendar(warehouse, begin, end)
     with warehouse.change() as change:
@@ -57,37 +61,42 @@ def rekey_undated_facts(warehouse: Warehouse, begin: date, end: date) -> DataFra
             rekeyed.where(F.col("date_key") != NO_MATCH)
             .groupBy("date_key", F.col("captured_at").cast("date").alias("full_date"))
             .agg(F.count("*").alias("facts"))
+            .withColumn("calendar_year_month", month_label(F.col("full_date")))
         )
-        if not days.isEmpty():
+        if dated := periods_in(days, "date_key"):
             change.replace_partitions(FACTS, [NO_MATCH], rekeyed)
+            record_changes(change, dated)
     return days
 
 
 def repair_facts(warehouse: Warehouse, clock: Clock = SYSTEM_CLOCK) -> DataFrame:
     """Load again the raw rows whose published fact is missing, repeated or altered, as one recorded run.
 
-    Each gets one new fact in the place of all it had, and the load's mark does not move. An expired fact
-    counts as missing for as long as its raw row is kept, so purge the raw log before expiring facts.
+    Each gets one new fact in the place of all it had, and the load's mark does not move. Rows from before
+    the retention cutoff are left alone, so an expired fact never comes back.
 
     Returns the days whose counts need a refresh, with the published facts that each has lost and gained.
     """
     with warehouse.change() as change:
-        raw, before = change.read(RAW_LOGS), change.read(FACTS)
+        raw, before = unexpired_raw_rows(change), change.read(FACTS)
         ids = checkpoint(raw_against_facts(raw, before, load_mark(change.read(LEDGER))).select("log_id"))
-        faulty = partial(lookup, members=ids, on="log_id", how="left_semi")
         batch = materialize(lookup(raw, ids.toDF("id"), "id", "left_semi"))
         bounds, run = Bounds(*id_bounds(batch).first()), None
         if not bounds.is_empty:
             with recorded_run(change, RunKind.REPAIR, bounds, clock) as run:
                 keyed = resolve_keys(change, batch)
-                change.rewrite(FACTS, find=faulty, edit=partial(faulty, how="left_anti"))
+                change.delete_matching(FACTS, ids)
                 change.append(FACTS, as_facts(keyed, run.id))
         added = written_by(change.unpublished(FACTS), run).select("date_key", F.lit(True).alias("is_new"))
-    return (
-        added.union(faulty(active(before)).select("date_key", F.lit(False)))
-        .groupBy("date_key")
-        .agg(F.count_if(~F.col("is_new")).alias("facts_removed"), F.count_if("is_new").alias("facts_added"))
-    )
+        removed = lookup(active(before), ids, "log_id", "left_semi").select("date_key", F.lit(False))
+        days = checkpoint(
+            added.union(removed)
+            .groupBy("date_key")
+            .agg(F.count_if(~F.col("is_new")).alias("facts_removed"), F.count_if("is_new").alias("facts_added"))
+        )
+        if run:
+            record_changes(change, periods_in(days, "date_key"))
+    return days
 
 
 def _with_survivors(retired: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Storing the daily sketches from which distinct plates are estimated."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.functions.dates import month_label
 from platebook.operators.days import DateWindow
 from platebook.reports.estimates import daily_plate_sketches
 from platebook.schemas import BINARY, DATE, FACTS, LONG, TEXT, Table, columns
-from platebook.sources.warehouse import Warehouse
+from platebook.sources.warehouse import Change, Warehouse
 
 PLATE_SKETCHES = Table(
     "plate_sketches",
@@ -18,8 +19,14 @@ PLATE_SKETCHES = Table(
 
 def refresh_sketches(warehouse: Warehouse, window: DateWindow | None = None) -> None:
     """Replace the sketches of the days in ``window`` or, without one, of all days."""
-    is_refreshed = F.col("full_date").between(*window) if window else F.lit(True)
     with warehouse.change() as change:
-        sketches = daily_plate_sketches(change.read(FACTS)).where(is_refreshed)
-        change.delete(PLATE_SKETCHES, is_refreshed)
-        change.append(PLATE_SKETCHES, sketches.withColumn("month", month_label(F.col("full_date"))))
+        change.delete(PLATE_SKETCHES, F.col("full_date").between(*window) if window else F.lit(True))
+        change.append(PLATE_SKETCHES, sketches_of(change, window).withColumn("month", month_label(F.col("full_date"))))
+
+
+def sketches_of(change: Change, window: DateWindow | None) -> DataFrame:
+    """New sketches for the days in a window, from the fact folders of those days alone."""
+    if not window:
+        return daily_plate_sketches(change.read(FACTS))
+    first, last = (int(f"{day:%Y%m%d}") for day in window)
+    return daily_plate_sketches(change.read(FACTS, range(first, last + 1))).where(F.col("full_date").between(*window))

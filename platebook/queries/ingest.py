@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from platebook.functions.clock import DEFAULT_ZONE, Clock, local_time
 from platebook.operators.captures import as_sightings
-from platebook.plans import ingest
+from platebook.operators.facts import active
+from platebook.plans import images, ingest
+from platebook.plans.load import load_new_sightings
 from platebook.queries.snapshot import LAST_CAPTURE, LAST_LINE, read_table, read_tables, working_copy
 from platebook.queries.sql_parts import MARK, arrival
-from platebook.schemas import CAPTURE_FILES, CAPTURE_LINES, CAPTURES, LEDGER, RAW_LOGS
+from platebook.schemas import CALENDAR, CAPTURE_FILES, CAPTURE_LINES, CAPTURES, FACTS, LEDGER, RAW_LOGS
 
 REQUESTS = f"""requests AS (
     SELECT capture_id, plate, location, area, {arrival("received_at", "2025-01-12 23:59:59")} AS created_at,
@@ -65,7 +67,7 @@ def attach_images(spark: SparkSession, data_dir: str, clock: Clock = LAST_CAPTUR
     """Store each request's last file, and return its name with the size and digest of the stored bytes."""
     warehouse = working_copy(spark, data_dir)
     ingest.store_images(warehouse, *read_tables(spark, data_dir, CAPTURES, CAPTURE_FILES), clock)
-    return warehouse.read(ingest.IMAGES).select(
+    return warehouse.read(images.IMAGES).select(
         "capture_id",
         "image",
         "path",
@@ -82,6 +84,23 @@ QUALIFY row_number() OVER (PARTITION BY capture_id ORDER BY seq DESC, path DESC)
 """
 
 
+def sighting_images(spark: SparkSession, data_dir: str, clock: Clock = LAST_CAPTURE) -> DataFrame:
+    """Take the requests into an empty warehouse, load them, and return each fact with its stored picture."""
+    warehouse = working_copy(spark, data_dir, CALENDAR)
+    ingest.ingest_captures(warehouse, *read_tables(spark, data_dir, CAPTURES, CAPTURE_FILES), clock)
+    load_new_sightings(warehouse, clock)
+    facts = active(warehouse.read(FACTS)).select("log_id", "captured_at", "image")
+    return images.with_pictures(warehouse, facts).select("capture_id", *facts.columns, "path", "content")
+
+
+SIGHTING_IMAGES_SQL = f"""
+WITH {REQUESTS}
+SELECT capture_id, dense_rank() OVER (ORDER BY id) AS log_id, created_at AS captured_at, image, path, content
+FROM requests LEFT JOIN capture_files USING (capture_id)
+QUALIFY row_number() OVER (PARTITION BY capture_id ORDER BY seq DESC, path DESC) = 1
+"""
+
+
 def image_file_name(spark: SparkSession, data_dir: str, clock: Clock = LAST_CAPTURE) -> DataFrame:
     """The image name of each delivered request; '' for one without a file."""
     captures, files = read_tables(spark, data_dir, CAPTURES, CAPTURE_FILES)

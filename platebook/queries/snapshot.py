@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from platebook.functions.clock import Clock
 from platebook.operators.days import DateWindow
 from platebook.operators.facts import identified_sightings
+from platebook.plans.periods import carry_over
 from platebook.schemas import FACTS, PLATES, Table
 from platebook.sources.scratch import new_folder
 from platebook.sources.tables import read_plain_table
-from platebook.sources.warehouse import Warehouse
+from platebook.sources.warehouse import Change, Warehouse
 
 LAST_LOAD = Clock(datetime(2024, 8, 2, 23, 59, 59))
 """The end of the day on which the snapshot's loads stopped."""
@@ -43,8 +44,10 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehous
         return Warehouse.adopt(spark, root, data_dir, tables)
     copy = Warehouse(spark, root)
     with copy.change() as change:
+        latest = Change(original)
+        carry_over(latest, change)
         for table in tables:
-            change.append(table, original.read(table))
+            change.append(table, latest.read(table))
     return copy
 
 

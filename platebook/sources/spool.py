@@ -31,12 +31,20 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     filled = _with_upload_name(files.select("_metadata.file_path", "modificationTime", "content"))
     # Spark lists files of length zero but gives them no row, and an empty upload still counts.
-    listed = _with_upload_name(spark.createDataFrame(list(zip(files.inputFiles())), "file_path string"))
+    listed = _with_upload_name(_listing(files))
     empty = listed.join(filled, "path", "left_anti").withColumn("content", F.lit(b""))
     uploads = filled.unionByName(empty, allowMissingColumns=True)
     return CAPTURE_FILES.conform(uploads.withColumnRenamed("modificationTime", "uploaded_at"))
 
 
+def _listing(files: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file in the index that Spark has built for a scan, without a copy in Python."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("file_path")
+
+
 def _with_upload_name(files: DataFrame) -> DataFrame:
     name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     parts = enumerate(("path", "capture_id", "seq"))

@@ -1,17 +1,15 @@
 """Applying the micro-batches of a stream to a warehouse exactly once.
 
 Sightings can be weeks late and none may be dropped, so no watermark could bound Spark's state store.
-Most streams therefore keep their state in the warehouse tables themselves, partitioned so that a batch
-reads and rewrites only the periods it touches.
+The streams therefore keep their state in the warehouse tables themselves. Most only add their batch's own
+rows, which are combined with the earlier ones when they are read or merged.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from platebook.operators.partitions import periods_in
 from platebook.schemas import Table
 from platebook.sources.warehouse import Change, Warehouse
 
@@ -34,7 +32,6 @@ def start_stream(
     rows: DataFrame,
     apply: Callable[[Change, DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start, or resume, the stream ``name``, passing each batch to ``apply``.
 
@@ -52,27 +49,11 @@ def start_stream(
             if batch_id > done:
                 apply(change, batch)
                 change.notes[note] = batch_id
-            else:
-                # Spark's own state only advances when a batch is computed, even one that is not needed.
-                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root.uri}/_streams/{name}")
         .trigger(**trigger)
         .start()
     )
-
-
-def add_up(change: Change, table: Table, rows: DataFrame, amounts: Sequence[str], **stamps: Column) -> None:
-    """Add the ``amounts`` of checkpointed rows to the stored rows that agree with them in all other columns.
-
-    Only the partitions that the rows fall in are read and replaced. ``stamps`` are set on all their rows.
-    """
-    keys = [name for name in table.columns if name not in (*amounts, *stamps)]
-    touched = periods_in(rows, table.partition_by)
-    both = change.read(table, touched).select(*keys, *amounts).union(rows.select(*keys, *amounts))
-    totals = both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    change.replace_partitions(table, touched, totals.withColumns(stamps))

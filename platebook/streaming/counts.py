@@ -1,7 +1,7 @@
 """Keeping counts current from streams.
 
-A batch is read once, counted on its own and added to the stored periods it touches; older facts are never
-read again. A summary that is kept this way should not also be refreshed by the batch jobs.
+A batch is read once, counted on its own and added to the stored counts. Neither those nor older facts are
+read for it. A summary that is kept this way should not also be refreshed by the batch jobs.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, LONG, MONTHLY, PLA
 from platebook.session import side_by_side
 from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
-from platebook.streaming.batches import add_up, start_stream
+from platebook.streaming.batches import start_stream
 
 DEFERRED_FACTS = Table("deferred_facts", FACTS.schema)
 """Facts that arrived outside the trailing window and are not in the daily counts yet."""
@@ -33,6 +33,9 @@ LOCATION_VOLUME = Table(
     columns(location=TEXT, window_start=WALL_CLOCK, sightings=LONG, unread=LONG, month=TEXT),
     partition_by="month",
     sort_by=("window_start",),
+    combine=lambda rows: rows.groupBy("location", "window_start", "month").agg(
+        F.sum("sightings").alias("sightings"), F.sum("unread").alias("unread")
+    ),
 )
 """Each camera's sightings in the hour from every quarter of an hour on."""
 
@@ -57,19 +60,24 @@ def stream_summaries(
 
 
 def count_groups(change: Change, facts: DataFrame) -> DataFrame:
-    """Count the published facts that are dated in the calendar per daily group, labelled for both summaries."""
-    return checkpoint(
+    """Count the published facts that are dated in the calendar per daily group, labelled for both summaries.
+
+    The plate dimension is cut down to the batch's keys first, so a small batch never moves all of it.
+    """
+    groups = checkpoint(
         active(facts)
         .groupBy(*DAILY_GROUP)
         .agg(F.count("*").alias("counts"), F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id"))
         .join(change.read(CALENDAR).select("date_key", "full_date", *MONTH), "date_key")
-        .join(change.read(PLATES), "plate_key", "left")
     )
+    labels = lookup(change.read(PLATES), groups.select("plate_key"), "plate_key", "left_semi")
+    return checkpoint(groups.join(labels, "plate_key", "left"))
 
 
 def add_to_summaries(change: Change, groups: DataFrame, run: Run, tables: Sequence[Table] = (DAILY, MONTHLY)) -> None:
     """Add the result of :func:`count_groups` to its days and months."""
-    side_by_side(change.spark, lambda table: add_up(change, table, groups, ["counts"], **run.stamps), tables)
+    stamped = groups.withColumns(run.stamps)
+    side_by_side(change.spark, lambda table: change.accumulate(table, table.combine(table.conform(stamped))), tables)
 
 
 def stream_recent_days(
@@ -127,6 +135,6 @@ def stream_volume(warehouse: Warehouse, raw: DataFrame, every: str | None = None
         )
         windows = quarters.withColumn("window_start", F.window("quarter", _VOLUME_SPAN, _VOLUME_STEP)["start"])
         by_month = windows.withColumn("month", month_label(F.col("window_start")))
-        add_up(change, LOCATION_VOLUME, by_month, ["sightings", "unread"])
+        change.accumulate(LOCATION_VOLUME, LOCATION_VOLUME.combine(by_month))
 
     return start_stream(warehouse, "location_volume", raw.select("location", "plate", "created_at"), apply, every)

@@ -1,21 +1,26 @@
 """Taking in camera requests and their files as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platebook.functions.clock import SYSTEM_CLOCK, Clock
-from platebook.functions.dates import day_number
-from platebook.operators.joins import lookup
-from platebook.operators.partitions import periods_in
+from platebook.operators.captures import only_last_files
 from platebook.plans.ingest import record_requests
 from platebook.schemas import BINARY, BOOLEAN, INT, LONG, TEXT, Table, columns
-from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
 from platebook.streaming.batches import start_stream
 
+
+def _per_request(attachments: DataFrame) -> DataFrame:
+    merged = attachments.groupBy("capture_id").agg(
+        F.max(F.struct("has_request", "plate", "location")).alias("request"),
+        F.max(F.struct("seq", "path", "size_bytes")).alias("last_file"),
+        F.sum("file_count").alias("file_count"),
+    )
+    return merged.select("*", "request.*", "last_file.*")
+
+
 ATTACHMENTS = Table(
     "capture_attachments",
     columns(
@@ -27,17 +32,14 @@ ATTACHMENTS = Table(
         seq=INT,
         path=TEXT,
         size_bytes=LONG,
-        opened_day=LONG,
     ),
-    partition_by="opened_day",
     sort_by=("capture_id",),
+    combine=_per_request,
 )
-"""What has arrived for each request. It lies under the day it was first heard of, so old days rest."""
+"""What has arrived for each request."""
 
 LAST_FILES = Table(
-    "capture_last_files",
-    columns(capture_id=TEXT, path=TEXT, content=BINARY, opened_day=LONG),
-    partition_by="opened_day",
+    "capture_last_files", columns(capture_id=TEXT, seq=INT, path=TEXT, content=BINARY), combine=only_last_files
 )
 """The bytes of each request's last file so far, also while the request itself is still on its way."""
 
@@ -54,26 +56,15 @@ def stream_requests(
 
 
 def stream_attachments(
-    warehouse: Warehouse,
-    captures: DataFrame,
-    files: DataFrame,
-    clock: Clock = SYSTEM_CLOCK,
-    every: str | None = None,
+    warehouse: Warehouse, captures: DataFrame, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Pair a stream of requests with a stream of files, whichever comes first and however long before."""
+    is_file = F.col("path").isNotNull()
+    derived = {"has_request": ~is_file, "file_count": is_file.cast("long"), "size_bytes": F.octet_length("content")}
 
     def apply(change: Change, batch: DataFrame) -> None:
-        arrived = checkpoint(_combined(_as_attachments(batch, clock)))
-        known = checkpoint(lookup(change.read(ATTACHMENTS), arrived.select("capture_id"), "capture_id", "left_semi"))
-        current = checkpoint(_combined(known.unionByName(arrived)))
-        days = periods_in(current, "opened_day")
-        untouched = change.read(ATTACHMENTS, days).join(known, "capture_id", "left_anti")
-        change.replace_partitions(ATTACHMENTS, days, untouched.unionByName(current))
-        superseded = checkpoint(known.select("path").dropna().join(current, "path", "left_anti"))
-        if not superseded.isEmpty():
-            outdated = partial(lookup, members=superseded, on="path", how="left_semi")
-            change.rewrite(LAST_FILES, find=outdated, edit=partial(outdated, how="left_anti"), partitions=days)
-        change.append(LAST_FILES, batch.select("path", "content").join(current, "path"))
+        change.accumulate(ATTACHMENTS, _per_request(batch.withColumns(derived)))
+        change.accumulate(LAST_FILES, only_last_files(LAST_FILES.conform(batch.where(is_file))))
 
     arrivals = captures.unionByName(files, allowMissingColumns=True)
     return start_stream(warehouse, "attachments", arrivals, apply, every)
@@ -87,25 +78,3 @@ def attachment_outcomes(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(ATTACHMENTS).select(
         "capture_id", outcome.alias("outcome"), "plate", "location", "file_count", "path", "size_bytes"
     )
-
-
-def _as_attachments(arrivals: DataFrame, clock: Clock) -> DataFrame:
-    is_file = F.col("path").isNotNull()
-    derived = {
-        "has_request": ~is_file,
-        "file_count": is_file.cast("long"),
-        "size_bytes": F.octet_length("content"),
-        "opened_day": day_number(F.lit(clock.today())),
-    }
-    return ATTACHMENTS.conform(arrivals.withColumns(derived))
-
-
-def _combined(attachments: DataFrame) -> DataFrame:
-    """One row per request from partial ones, in whatever order they came."""
-    merged = attachments.groupBy("capture_id").agg(
-        F.max(F.struct("has_request", "plate", "location")).alias("request"),
-        F.max(F.struct("seq", "path", "size_bytes")).alias("last_file"),
-        F.sum("file_count").alias("file_count"),
-        F.min("opened_day").alias("opened_day"),
-    )
-    return ATTACHMENTS.conform(merged.select("*", "request.*", "last_file.*"))

@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 from platebook.functions.clock import DAY, date_of, from_second, to_second
 from platebook.functions.dates import day_number
 from platebook.functions.text import fold
-from platebook.operators.joins import lookup
 from platebook.operators.partitions import periods_in
 from platebook.operators.sequences import cell_spans, with_session
 from platebook.reports.journeys import TRIP_GAP_SECONDS
@@ -16,10 +15,18 @@ from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
 from platebook.streaming.batches import start_stream
 
+
+def _per_plate(sightings: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_seen", "last_id", "last_location")).alias("latest")
+    totals = (F.sum("sightings").alias("sightings"), F.min("first_seen").alias("first_seen"), latest)
+    return sightings.groupBy("plate").agg(*totals).select("*", "latest.*")
+
+
 LAST_SEEN = Table(
     "plate_last_seen",
     columns(plate=TEXT, sightings=LONG, first_seen=WALL_CLOCK, last_seen=WALL_CLOCK, last_id=LONG, last_location=TEXT),
     sort_by=("plate",),
+    combine=_per_plate,
 )
 """When and where each plate was last seen."""
 
@@ -37,29 +44,13 @@ or to a visit that started about a day around it, and a batch leaves all other d
 
 
 def stream_last_seen(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep ``LAST_SEEN`` current. A late row is counted but never displaces a later sighting.
-
-    The running aggregate is one row per plate, which Spark's state store holds. It passes on just the
-    plates that a batch changed.
-    """
-    plates = (
-        _with_plate(raw)
-        .groupBy("plate")
-        .agg(
-            F.count("*").alias("sightings"),
-            F.min("created_at").alias("first_seen"),
-            F.max(F.struct("created_at", "id", "location")).alias("latest"),
-        )
-        .select("plate", "sightings", "first_seen", "latest.*")
-        .toDF(*LAST_SEEN.columns)
-    )
+    """Keep ``LAST_SEEN`` current. A late row is counted but never displaces a later sighting."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        changed = checkpoint(batch)
-        unchanged = lookup(change.read(LAST_SEEN), changed.select("plate"), "plate", "left_anti")
-        change.overwrite(LAST_SEEN, unchanged.unionByName(changed))
+        change.accumulate(LAST_SEEN, _per_plate(batch))
 
-    return start_stream(warehouse, "last_seen", plates, apply, every, output_mode="update")
+    sightings = _with_plate(raw).select("plate", F.lit(1), "created_at", "created_at", "id", "location")
+    return start_stream(warehouse, "last_seen", sightings.toDF(*LAST_SEEN.columns), apply, every)
 
 
 def stream_visits(

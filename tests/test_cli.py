@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 
 from platebook.cli import main
-from platebook.plans.ingest import IMAGES
+from platebook.functions.clock import Clock
+from platebook.plans.images import IMAGES, RECEIPTS
 from platebook.schemas import CALENDAR, CORE_TABLES, DAILY, RAW_LOGS
 from platebook.sources.warehouse import Warehouse
 from platebook.streaming.plates import LAST_SEEN
@@ -40,6 +41,20 @@ def test_from_request_files_to_a_report(spark, tmp_path, run):
     run("query", root, "compact_fact_table", "--output", tmp_path / "census")
     assert rows_of(spark.read.parquet(str(tmp_path / "census"))) == [(20250112, 2, 2, 1, 1, 2)]
 
+    run("pictures", root, "log_id = 1", "--output", tmp_path / "pictures")
+    assert rows_of(spark.read.parquet(str(tmp_path / "pictures")), "log_id", "content") == [(1, b"image")]
+    (tmp_path / "plates.txt").write_text("51a-12345\n\n")
+    assert "agg_monthly" in run("erase", root, tmp_path / "plates.txt")
+    assert warehouse.read(IMAGES).isEmpty() and warehouse.read(DAILY).isEmpty()
+    assert rows_of(warehouse.read(RECEIPTS), "capture_id", "image_name") == [("a", None), ("b", None)]
+
+
+def test_a_query_runs_as_of_the_real_time_unless_told_otherwise(spark, odd_snapshot, tmp_path):
+    started = Clock().now()
+    main(["query", odd_snapshot, "image_file_name", "--output", str(tmp_path / "names")])
+    times = {image[-18:-4] for (image,) in rows_of(spark.read.parquet(str(tmp_path / "names")), "image")}
+    assert any(f"{started:%Y%m%d%H%M%S}" <= time <= f"{Clock().now():%Y%m%d%H%M%S}" for time in times)
+
 
 def test_adopted_tables_can_be_dumped_imported_and_streamed(spark, tmp_path, odd_snapshot, run):
     first, second = tmp_path / "first", tmp_path / "second"

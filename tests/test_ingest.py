@@ -5,15 +5,11 @@ import pytest
 from platebook.functions.clock import Clock
 from platebook.operators.captures import parse_lines
 from platebook.plans import cycle
-from platebook.plans.ingest import (
-    IMAGES,
-    QUARANTINE,
-    ingest_captures,
-    ingest_lines,
-    recorded_requests,
-    store_images,
-)
-from platebook.schemas import CAPTURE_FILES, CAPTURES, DAILY, LEDGER, MONTHLY, RAW_LOGS
+from platebook.plans.images import IMAGES, WAITING_FILES, with_pictures
+from platebook.plans.ingest import QUARANTINE, ingest_captures, ingest_lines, recorded_requests, store_images
+from platebook.plans.load import load_new_sightings
+from platebook.plans.maintenance import purge_raw_log
+from platebook.schemas import CAPTURE_FILES, CAPTURES, DAILY, FACTS, LEDGER, MONTHLY, RAW_LOGS
 from platebook.sources.spool import read_captures, read_lines, read_uploads
 from tests.support import at, frame, rows_of, store
 
@@ -72,6 +68,46 @@ def test_storing_images_again_adds_none(warehouse, delivery):
     assert rows_of(warehouse.read(IMAGES), "capture_id") == [("b",), ("c",)]
 
 
+@pytest.mark.parametrize("job", [ingest_captures, store_images], ids=lambda job: job.__name__)
+def test_a_later_file_becomes_the_picture_even_after_the_raw_row_is_purged(warehouse, delivery, job):
+    ingest_captures(warehouse, *delivery, CLOCK)
+    load_new_sightings(warehouse)
+    assert purge_raw_log(warehouse) == 3
+    late = [(f"{name}/2.jpg", name, 2, MORNING, name.encode()) for name in "abc"]
+    job(warehouse, frame(warehouse.spark, CAPTURES, REQUESTS[:2]), frame(warehouse.spark, CAPTURE_FILES, late))
+
+    shared_name = "GATE1--20150831080000.jpg"
+    expected = [
+        (1, shared_name, "b/10.png", b""),
+        (2, shared_name, "c/2.jpg", b"c"),
+        (3, "GATE1-51A-12345-20150901120000.jpg", "a/2.jpg", b"a"),
+    ]
+    for pictures in (with_pictures(warehouse, warehouse.read(FACTS)), warehouse.read(IMAGES)):
+        assert rows_of(pictures, "log_id", "image", "path", "content") == expected
+
+
+def test_files_may_come_before_or_after_their_requests(warehouse):
+    def deliver(requests, files):
+        uploads = files and frame(warehouse.spark, CAPTURE_FILES, files)
+        ingest_captures(warehouse, frame(warehouse.spark, CAPTURES, requests), uploads, CLOCK)
+
+    deliver([], FILES[1:3])
+    deliver([], FILES[:1])
+    deliver(REQUESTS, None)
+    assert [bool(image) for _, image in rows_of(warehouse.read(RAW_LOGS), "id", "image")] == [True, False, False]
+    deliver([], FILES[3:])
+    assert [bool(image) for _, image in rows_of(warehouse.read(RAW_LOGS), "id", "image")] == [True, True, False]
+    assert rows_of(warehouse.read(IMAGES), "log_id", "path") == [(1, "b/10.png"), (2, "c/1.jpg")]
+    assert rows_of(warehouse.read(WAITING_FILES), "path") == [("z/1.jpg",)]
+
+
+def test_a_number_in_a_line_keeps_its_own_characters(spark):
+    values = ["1.50", "1e3", "30E12345", "-0", "12345678901234567890123", "true", '[1.50,{"a":"2.0","b":1E2}]']
+    lines = [(f'{{"area": "\\"9.0\\\\", "plate": {value}, "location": "1.0"}}',) for value in values]
+    parsed = parse_lines(frame(spark, "body string", lines), CLOCK)
+    assert rows_of(parsed, "plate", "area", "location") == [(value, '"9.0\\', "1.0") for value in sorted(values)]
+
+
 def test_lines_are_judged_strictly(spark):
     # These lines, the broken ones too, are made up for the test.
     eight = at("2015-08-31 08:00:00")
@@ -79,6 +115,9 @@ def test_lines_are_judged_strictly(spark):
         '{"plate": "A\\u00c9", "received_at": "2015-08-31T01:00:00.9Z"}': ("accepted", "AÉ", eight),
         ' {"received_at": "2015-08-31T03:00+02:00", "plate": 51} ': ("accepted", "51", eight),
         '{"received_at": "2015-08-30T19:30:00-0530", "plate": [1]}': ("accepted", "[1]", eight),
+        '{"received_at": "20250113T101010Z"}': ("accepted", None, at("2025-01-13 17:10:10")),
+        '{"received_at": "20150831T0800+07"}': ("accepted", None, eight),
+        '{"received_at": "20150231T080000Z"}': ("bad_time", None, None),
         '{"Plate": "A", "camera": {"plate": "B"}, "received_at": null}': ("accepted", None, CLOCK.now()),
         '{"plate": "A", "received_at": "2015-02-30T08:00:00Z"}': ("bad_time", None, None),
         '{"received_at": "2015-08-31T08:00:00"}': ("bad_time", None, None),
@@ -87,6 +126,7 @@ def test_lines_are_judged_strictly(spark):
         '{"received_at": 1441000000}': ("bad_time", None, None),
     }
     broken = [None, "", " ", "null", "7", "[{}]", "{} x", "{}]", "{},{}", "{},0]", '{"plate": "A"', "{'plate': 1}"]
+    broken += ['{"plate": 01}', '{"plate": 1.}', '{"plate": 1e}', '{"plate": 1-2}', "{1: 2}"]
     expected |= dict.fromkeys(broken, ("malformed", None, None))
     parsed = parse_lines(frame(spark, "body string", zip(expected)), CLOCK)
     assert {row[0]: row[1:] for row in rows_of(parsed, "body", "outcome", "plate", "created_at")} == expected
@@ -109,6 +149,18 @@ def test_each_line_of_each_file_ends_in_one_place_once(warehouse, tmp_path):
     ]
 
 
+def test_a_file_that_grows_has_each_line_taken_once(warehouse, tmp_path):
+    spool = tmp_path / "growing.jsonl"
+    # The file is twice read while a line is half written.
+    additions = ['{"plate": "A"}\n' * 2, '{"plate": "A"}\n\n{"pla', "", 'te": "B"}', '\n{"plate": "C"}']
+    for addition in additions:
+        with spool.open("a") as file:
+            file.write(addition)
+        ingest_lines(warehouse, read_lines(warehouse.spark, str(spool)), CLOCK)
+    assert rows_of(warehouse.read(RAW_LOGS), "id", "plate") == list(enumerate("AAABC", 1))
+    assert rows_of(warehouse.read(QUARANTINE), "body") == [("",), ('{"pla',)]
+
+
 def test_uploads_are_read_from_their_folders(spark, tmp_path):
     for name, content in {"b/1.jpg": b"\xff\x00", "b/12.png": b"", "b/notes.txt": b"no upload"}.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -1,25 +1,30 @@
 """What the repair jobs store. What they report is covered by the SQL comparisons."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyarrow.parquet import read_table
 from pyspark.sql import functions as F
 
 from platebook.operators.days import DateWindow
 from platebook.operators.dimensions import LOCATION, PLATE
 from platebook.operators.facts import active
 from platebook.operators.ledger import load_mark, unfinished
-from platebook.plans import maintenance, repairs
+from platebook.plans import cycle, maintenance, refresh, repairs
+from platebook.plans.days import extend_calendar
+from platebook.plans.erasure import ERASED_IMAGES, erase_plates
 from platebook.plans.ingest import last_raw_id
+from platebook.plans.load import load_new_sightings
 from platebook.plans.recovery import recover
 from platebook.plans.sketches import PLATE_SKETCHES, refresh_sketches
+from platebook.queries.sql_parts import folded
 from platebook.reports.audits import raw_against_facts
 from platebook.schemas import DAILY, FACTS, LEDGER, MONTHLY, PLATES, RAW_LOGS, STAMPED_TABLES
 from platebook.sources.tables import RowCountError
 from platebook.sources.warehouse import Change, Warehouse
-from tests.support import assert_matches_sql, at, rows_of, store
+from tests.support import assert_matches_sql, at, frame, rows_of, store, stored_files
 
 
 @pytest.fixture
@@ -144,6 +149,80 @@ def test_expiry_stores_the_rest_and_lists_the_released_names_once(adopted, odd_s
     assert not adopted.read(maintenance.RELEASED_IMAGES).isEmpty()
 
 
+@pytest.fixture
+def summarised(warehouse):
+    """A sighting on each of 31 July and 1 to 3 August, loaded and counted while the calendar lacks the last day."""
+    extend_calendar(warehouse, date(2024, 7, 31), date(2024, 8, 2))
+    store(warehouse, RAW_LOGS, [(day, "A", "G", "", None, at("2024-07-31") + timedelta(day)) for day in range(4)])
+    for job in (load_new_sightings, refresh.rebuild_daily, refresh.rebuild_monthly):
+        job(warehouse)
+    return warehouse
+
+
+def totals(warehouse, table):
+    return dict(rows_of(warehouse.read(table).groupBy(table.partition_by).sum("counts")))
+
+
+def test_expired_facts_stay_away_and_stay_counted(summarised):
+    counted = [totals(summarised, table) for table in (DAILY, MONTHLY)]
+    for cutoff in ("2024-08-02", "2024-01-01"):
+        maintenance.expire_facts(summarised, at(cutoff))
+    assert repairs.repair_facts(summarised).isEmpty()
+    assert rows_of(summarised.read(FACTS), "log_id") == [(2,), (3,)]
+    assert maintenance.purge_raw_log(summarised) == 4
+
+    store(summarised, FACTS, [fact(50, 1), fact(51, 1)])
+    refresh.refresh_daily(summarised, date(2024, 7, 1), date(2024, 8, 31))
+    refresh.refresh_monthly(summarised, as_of=date(2024, 8, 31))
+    assert refresh.restate_late_days(summarised).isEmpty() and refresh.restate_late_months(summarised).isEmpty()
+    assert [totals(summarised, table) for table in (DAILY, MONTHLY)] == counted
+
+
+def test_a_restatement_takes_the_months_of_rekeyed_facts(summarised):
+    listed = repairs.rekey_undated_facts(summarised, date(2024, 8, 1), date(2024, 8, 31))
+    assert rows_of(listed, "date_key", "calendar_year_month") == [(20240803, "2024-08")]
+    assert rows_of(refresh.restate_late_months(summarised)) == [("2024-08", 1, 1, 2, 3)]
+    assert totals(summarised, MONTHLY) == {"2024-07": 1, "2024-08": 3}
+    runs = summarised.read(LEDGER).count()
+    refresh.restate_late_months(summarised)
+    assert summarised.read(LEDGER).count() == runs
+
+
+def test_upkeep_that_stops_and_is_run_again_ends_in_the_same_counts(summarised, monkeypatch):
+    def run():
+        august = (date(2024, 8, 1), date(2024, 8, 31))
+        cycle.run_maintenance(summarised.spark, summarised.root.uri, *august, cutoff=at("2024-08-02"))
+
+    def stop(*args):
+        raise InterruptedError
+
+    for stage in ("rebuild_monthly", "purge_raw_log"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(cycle, stage, stop)
+            run()
+    run()
+    assert totals(summarised, DAILY) == dict.fromkeys([20240731, 20240801, 20240802, 20240803], 1)
+    assert totals(summarised, MONTHLY) == {"2024-07": 1, "2024-08": 3}
+    assert rows_of(summarised.read(FACTS), "date_key") == [(20240802,), (20240803,)]
+    assert summarised.read(RAW_LOGS).isEmpty() and load_mark(summarised.read(LEDGER)) == 3
+
+
+def test_an_erased_plate_is_in_no_file_and_other_rows_are_unchanged(adopted, odd_snapshot):
+    plates = frame(adopted.spark, "plate string", [("51a-12345 ",), ("51A-12345",), (None,), ("unknown",)])
+    erase_plates(adopted, plates)
+    raw = f"SELECT id FROM raw_logs WHERE {folded('plate')} = '51A-12345'"
+    fact_goes = f"plate_key IN (1, 2) OR log_id IN ({raw})"
+    assert_matches_sql(adopted.read(RAW_LOGS), f"FROM raw_logs WHERE id NOT IN ({raw})", odd_snapshot)
+    assert_matches_sql(adopted.read(FACTS), f"FROM fct_logs WHERE NOT ({fact_goes})", odd_snapshot)
+    for file in stored_files(adopted):
+        rows = read_table(file, partitioning=None).to_pylist()
+        assert all("51A-12345" not in (row.get("plate"), row.get("plate_number")) for row in rows)
+
+    assert set(rows_of(erase_plates(adopted, plates), "removed_rows", "images")) == {(0, 0)}
+    images = f"SELECT image FROM raw_logs WHERE id IN ({raw}) UNION SELECT image FROM fct_logs WHERE {fact_goes}"
+    assert_matches_sql(adopted.read(ERASED_IMAGES), f"FROM ({images}) WHERE image <> ''", odd_snapshot)
+
+
 def test_sketches_can_be_refreshed_for_a_window(warehouse):
     store(warehouse, FACTS, [fact(1, 1), fact(2, 2)])
     refresh_sketches(warehouse)

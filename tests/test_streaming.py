@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyarrow.parquet import read_metadata
 from pyspark.errors import StreamingQueryException
 
 from platebook.functions.clock import Clock
@@ -17,7 +18,7 @@ from platebook.streaming import counts, ingest, plates
 from platebook.streaming.batches import watch
 from platebook.streaming.load import stream_sightings
 from platebook.streaming.replay import replay
-from tests.support import at, frame, rows_of, store
+from tests.support import at, frame, rows_of, store, stored_files
 
 NOON = at("2024-08-01 12:00:00")
 INSTANT = NOON.replace(tzinfo=UTC)
@@ -103,6 +104,35 @@ def test_a_stream_whose_checkpoint_is_behind_its_tables_refuses_to_run(warehouse
         feed(warehouse, counts.stream_volume, {RAW_LOGS: [[raw(1)]]})
 
 
+@pytest.mark.parametrize(
+    ("job", "inputs", "output", "amount"),
+    [
+        (plates.stream_last_seen, [RAW_LOGS], plates.LAST_SEEN, "sightings"),
+        (counts.stream_summaries, [FACTS], MONTHLY, "counts"),
+        (ingest.stream_attachments, [CAPTURES, CAPTURE_FILES], ingest.ATTACHMENTS, "file_count"),
+    ],
+    ids=["last seen", "summaries", "attachments"],
+)
+def test_a_small_batch_writes_little_however_large_the_table_is(warehouse, tmp_path, job, inputs, output, amount):
+    def rows_written(size):
+        deliveries = {
+            RAW_LOGS: [raw(key, plate=str(key)) for key in range(size)],
+            FACTS: [(NOON, key, "", None, 20240801, key, 1, 1, True) for key in range(size)],
+            CAPTURES: [(str(key), "A", None, "G", INSTANT) for key in range(size)],
+            CAPTURE_FILES: [(f"{key}/{size}.jpg", str(key), size, INSTANT, b"") for key in range(size)],
+        }
+        spark, before = warehouse.spark, stored_files(warehouse)
+        for table in inputs:
+            frame(spark, table, deliveries[table]).write.mode("append").parquet(str(tmp_path / table.name))
+        job(warehouse, *(watch(spark, str(tmp_path / table.name), table) for table in inputs)).awaitTermination()
+        return sum(read_metadata(file).num_rows for file in stored_files(warehouse) - before)
+
+    extend_calendar(warehouse, date(2024, 8, 1), date(2024, 8, 1))
+    assert rows_written(5000) >= 5000
+    assert rows_written(1) <= 4
+    assert rows_of(warehouse.read(output).groupBy(amount).count()) == [(1, 4999), (2, 1)]
+
+
 def test_facts_outside_the_window_are_held_until_asked_for(warehouse):
     def fact(day):
         return (NOON, day, "", None, 20240800 + day, 1, 1, 1, True)
