@@ -59,7 +59,7 @@ GROUP BY id, process_config_id, start_log_id, end_log_id, start_date_key, end_da
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run, traced to the raw rows in its range and the rows it left in each table."""
-    return _traced(spark, data_dir, read_table(spark, data_dir, LEDGER))
+    return runs.lineage(*read_tables(spark, data_dir, LEDGER, RAW_LOGS, *STAMPED_TABLES))
 
 
 RUN_LINEAGE_SQL = """
@@ -100,4 +100,4 @@ QUALIFY process_id = max(process_id) OVER (PARTITION BY process_config_id)
 
 
 def _traced(spark: SparkSession, data_dir: str, some_runs: DataFrame) -> DataFrame:
-    return runs.lineage(some_runs, *read_tables(spark, data_dir, RAW_LOGS, *STAMPED_TABLES))
+    return runs.lineage_of_some(some_runs, *read_tables(spark, data_dir, RAW_LOGS, *STAMPED_TABLES))

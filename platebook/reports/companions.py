@@ -1,6 +1,6 @@
 """Vehicles that belong together. ``sightings`` comes from ``operators.facts.identified_sightings``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platebook.functions.clock import DAY, HOUR, from_second, time_cell
@@ -13,6 +13,7 @@ MIN_MEETING_LOCATIONS = 2
 
 _CELL_SECONDS = 3 * MEETING_SECONDS
 _CELL = ["location_key", "cell"]
+_OCCASION = ["location_key", "day"]
 
 
 def similar_footprints(sightings: DataFrame, min_size: int = 5, min_jaccard: float = 0.5) -> DataFrame:
@@ -30,19 +31,21 @@ def travelling_together(sightings: DataFrame, min_days: int = 3, crowd: int = 20
     """Pairs of plates that pass within seconds of each other at two or more cameras, on several days.
 
     A sighting is only matched with those in the same few seconds at its camera. Where more than ``crowd``
-    fall together, as behind a stuck clock, even that is too many. Each plate's crowded sightings at its
-    most crowded location are then left out of the matching: a pair that qualifies also meets somewhere
-    less crowded, is found there, and has the sightings left out checked for that pair alone. ``crowd``
-    thus changes the work, never the result.
+    fall together, as behind a stuck clock, even that is too many. Each plate then leaves out its worst
+    crowds, as many as could not make a pair by themselves: those at one camera, or on fewer than
+    ``min_days`` days. A pair that qualifies thus also meets somewhere less crowded, is found there, and has
+    the sightings left out checked for that pair alone. ``crowd`` changes the work, never the result.
     """
-    passes = materialize(_passes(sightings, min_days))
-    crowds = checkpoint(passes.groupBy(*_CELL).count().where(F.col("count") > crowd))
+    passes, tile = materialize(_passes(sightings, min_days)), crowd + 1
+    crowds = passes.groupBy(*_CELL, "day").agg(F.count("*").alias("size"), F.count_if(_is_at_home()).alias("at_home"))
+    crowds = checkpoint(crowds.where(F.col("size") > crowd))
     if crowds.isEmpty():
         meetings = _matched(passes.withColumn("tiles", F.lit(1)))
     else:
-        marked = materialize(_with_postponed(passes, crowds, tile=crowd + 1))
-        found = materialize(_matched(marked.where(~F.col("is_postponed"))))
-        meetings = found.union(_checked(marked.where("is_postponed"), passes, found))
+        marked = materialize(_with_postponed(passes, crowds.where(F.col("at_home") > crowd), min_days))
+        remaining = marked.where(~F.col("is_postponed"))
+        found = materialize(_matched(_with_tiles(remaining, _tiles(remaining, _CELL, tile), _CELL)))
+        meetings = found.union(_checked(marked.where("is_postponed"), passes, found, tile))
     return (
         meetings.groupBy("plate_a", "plate_b")
         .agg(
@@ -58,52 +61,67 @@ def travelling_together(sightings: DataFrame, min_days: int = 3, crowd: int = 20
 def _passes(sightings: DataFrame, min_days: int) -> DataFrame:
     """The distinct sightings of plates that get about enough, each in its cell of time.
 
-    One near the end of a cell is repeated in the next, so two that are close enough to meet share a cell.
+    A meeting belongs to the cell, and so to the ``day``, of its earlier sighting. One near the start of a cell
+    is therefore repeated in the cell before.
     """
     second = F.col("second")
-    days_spanned = time_cell(F.max(second), DAY) - time_cell(F.min(second) - MEETING_SECONDS, DAY) + 1
-    gets_about = (F.min("location_key") < F.max("location_key")) & (days_spanned >= min_days)
-    travellers = sightings.groupBy("plate_key").agg(gets_about.alias("gets_about")).where("gets_about")
-    cells = F.sequence(time_cell(second, _CELL_SECONDS), time_cell(second + MEETING_SECONDS, _CELL_SECONDS))
-    return (
-        lookup(sightings, checkpoint(travellers.select("plate_key")), "plate_key", "left_semi")
-        .select("plate_key", "location_key", "second")
-        .distinct()
-        .withColumn("cell", F.explode(cells))
-    )
+    cells = F.sequence(time_cell(second - MEETING_SECONDS, _CELL_SECONDS), time_cell(second, _CELL_SECONDS))
+    passes = sightings.select("plate_key", "location_key", "second", F.explode(cells).alias("cell"))
+    passes = passes.withColumn("day", time_cell(F.col("cell") * _CELL_SECONDS, DAY))
+    gets_about = (F.min("location_key") < F.max("location_key")) & (F.count_distinct("day") >= min_days)
+    travellers = passes.groupBy("plate_key").agg(gets_about.alias("gets_about")).where("gets_about")
+    return lookup(passes, checkpoint(travellers.select("plate_key")), "plate_key", "left_semi").distinct()
+
 
+def _is_at_home() -> Column:
+    """Whether a pass lies in its own cell, rather than being repeated from the next."""
+    return time_cell(F.col("second"), _CELL_SECONDS) == F.col("cell")
 
-def _with_postponed(passes: DataFrame, crowds: DataFrame, tile: int) -> DataFrame:
-    """Flag each plate's passes in crowded cells of one location: the most crowded of those it has.
 
-    Each pass also gets the number of ``tiles`` that those remaining in its cell need.
+def _with_postponed(passes: DataFrame, crowds: DataFrame, min_days: int) -> DataFrame:
+    """Flag each plate's passes in crowds, from its most crowded camera and day on, until they would suffice.
+
+    All plates rank the occasions alike. The last one at which a pair meets completes enough for both, so
+    neither postpones it.
     """
-    loads = crowds.groupBy("location_key").agg(F.sum("count").alias("load"))
-    loaded = lookup(passes, checkpoint(lookup(crowds.select(*_CELL), checkpoint(loads), "location_key")), _CELL)
-    is_crowded = F.col("load").isNotNull()
-    worst = (
-        loaded.where(is_crowded)
-        .groupBy("plate_key")
-        .agg(F.max_by("location_key", F.struct("load", "location_key")).alias("worst_key"))
-    )
-    is_postponed = is_crowded & (F.col("location_key") == F.col("worst_key"))
-    marked = lookup(loaded, checkpoint(worst), "plate_key").withColumn("is_postponed", is_postponed)
-    tiles = marked.where(is_crowded & ~is_postponed).groupBy(*_CELL).agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    return lookup(marked, checkpoint(tiles), _CELL).fillna({"tiles": 1}).drop("load", "worst_key")
+    loads = checkpoint(crowds.groupBy(*_OCCASION).agg(F.sum(F.col("size") * F.col("at_home")).alias("load")))
+    loaded = lookup(passes, checkpoint(lookup(crowds, loads, _OCCASION).select(*_CELL, "load")), _CELL)
+    worst_first = (F.desc("load"), *_OCCASION)
+
+    def distinct_so_far(name: str) -> Column:
+        is_first = F.row_number().over(Window.partitionBy("plate_key", name).orderBy(*worst_first)) == 1
+        return F.count_if(is_first).over(Window.partitionBy("plate_key").orderBy(*worst_first))
+
+    too_few = (distinct_so_far("location_key") < MIN_MEETING_LOCATIONS) | (distinct_so_far("day") < min_days)
+    occasions = loaded.select("plate_key", *_OCCASION, "load").dropna().distinct().withColumn("too_few", too_few)
+    marked = lookup(loaded, checkpoint(occasions.drop("load")), ["plate_key", *_OCCASION])
+    return marked.select(*passes.columns, (F.isnotnull("load") & F.col("too_few")).alias("is_postponed"))
+
+
+def _tiles(passes: DataFrame, keys: list[str], tile: int) -> DataFrame:
+    """The keys with more than ``tile`` passes, and the number of ``tiles`` that those fill."""
+    return checkpoint(passes.groupBy(*keys).agg(F.ceil(F.count("*") / tile).alias("tiles")).where("tiles > 1"))
+
+
+def _with_tiles(rows: DataFrame, tiles: DataFrame, keys: list[str]) -> DataFrame:
+    return lookup(rows, tiles, keys).fillna({"tiles": 1})
 
 
 def _matched(passes: DataFrame) -> DataFrame:
     """The meetings among some passes."""
     passes = passes.select(*_CELL, "plate_key", "second", "tiles")
-    close = tiled_join(passes, _as_partner(passes), _CELL)
-    return _meetings(close.where(F.col("plate_key") < F.col("partner_key")))
+    close = tiled_join(_as_partner(passes), passes.where(_is_at_home()), _CELL)
+    is_earlier = F.array("second", "plate_key") < F.array("partner_second", "partner_key")
+    return _meetings(close.where(is_earlier & (F.col("plate_key") != F.col("partner_key"))))
 
 
-def _checked(postponed: DataFrame, passes: DataFrame, found: DataFrame) -> DataFrame:
+def _checked(postponed: DataFrame, passes: DataFrame, found: DataFrame, tile: int) -> DataFrame:
     """The meetings, in the postponed passes, of the pairs that were found elsewhere."""
     both_ways = F.stack(F.lit(2), "plate_a", "plate_b", "plate_b", "plate_a").alias("plate_key", "partner_key")
-    partners = materialize(found.select(both_ways).distinct())
-    return _meetings(postponed.join(partners, "plate_key").join(_as_partner(passes), [*_CELL, "partner_key"]))
+    partners, plate = materialize(found.select(both_ways).distinct()), ["plate_key"]
+    tiles = _tiles(postponed, plate, tile)
+    wanted = tiled_join(_with_tiles(postponed, tiles, plate), _with_tiles(partners, tiles, plate), plate)
+    return _meetings(wanted.join(_as_partner(passes), [*_CELL, "partner_key"]))
 
 
 def _as_partner(passes: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from platebook.operators.numbering import count_ids_in_ranges
 from platebook.sources.scratch import checkpoint
 
 _OBSERVED_BOUNDS = ("min_log_id", "max_log_id", "min_date_key", "max_date_key")
+_FILTER_TERMS = 32
 
 
 def next_load(raw: DataFrame, ledger: DataFrame, facts: DataFrame) -> DataFrame:
@@ -109,5 +110,21 @@ def lineage(
     )
 
 
+def lineage_of_some(runs: DataFrame, raw: DataFrame, *stamped: DataFrame) -> DataFrame:
+    """Like :func:`lineage` for a few of the ledger's runs, whose ids and ranges are pushed into the scans.
+
+    The filters have one term per run. Beyond ``_FILTER_TERMS`` runs, several share a term that spans them all.
+    """
+    runs = checkpoint(runs)
+    share = F.col("id") if runs.count() <= _FILTER_TERMS else F.pmod("id", _FILTER_TERMS)
+    ends = (F.min("id"), F.max("id"), F.min("start_log_id"), F.max("end_log_id"))
+    is_of_run = is_in_range = F.lit(False)
+    for _, first_run, last_run, first_id, last_id in runs.groupBy(share).agg(*ends).collect():
+        is_of_run |= F.col("process_id").between(first_run, last_run)
+        if None not in (first_id, last_id):
+            is_in_range |= F.col("id").between(first_id, last_id)
+    return lineage(runs, raw.where(is_in_range), *(rows.where(is_of_run) for rows in stamped))
+
+
 def _year_of_key(name: str) -> Column:
     return F.floor(F.col(name) / 10000)

@@ -1,23 +1,31 @@
 """The paths that only large or skewed data takes give the same answers, and plans keep their shape."""
 
+import random
 import re
+from collections import defaultdict
+from datetime import date
 from functools import partial
+from itertools import combinations
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from platebook.functions.clock import DAY
+from platebook.operators.days import DateWindow
 from platebook.operators.facts import active_in_range
 from platebook.plans.load import grow_dimensions
+from platebook.plans.sketches import sketches_of
 from platebook.queries import audits, journeys, load, runs, summaries, traffic, vehicles
 from platebook.queries.snapshot import read_sightings
+from platebook.reports import runs as run_reports
 from platebook.reports.companions import travelling_together
 from platebook.reports.journeys import moves
 from platebook.schemas import FACTS, PLATES, RAW_LOGS
 from platebook.session import preferring
 from platebook.streaming.load import stream_sightings
 from platebook.streaming.replay import replay
-from tests.support import assert_matches_sql, at, plan_of, rows_of, store
+from tests.support import SIGHTING_COLUMNS, assert_matches_sql, at, frame, plan_of, rows_of, store
 
 
 @pytest.mark.usefixtures("without_broadcasts")
@@ -51,6 +59,30 @@ def test_a_stuck_clock_does_not_pair_every_plate_with_every_other(spark):
     assert rows_of(pairs, "plate_a", "plate_b", "locations", "meeting_days") == [(0, 1, 2, 3)]
 
 
+def test_two_stuck_clocks_do_not_either(spark):
+    """All plates meet at two cameras on two days. Only two of them meet on a third."""
+    plates = spark.range(100_000).select(F.col("id").alias("plate_key"), F.lit(0).alias("log_id"))
+    apart = F.greatest("plate_key", F.lit(1)) * 100
+    visits = F.stack(F.lit(3), F.lit(1), apart * 0, F.lit(2), apart * 0 + 9 * DAY, F.lit(3), apart + 10**9)
+    pairs = travelling_together(plates.select("*", visits.alias("location_key", "second")))
+    assert rows_of(pairs, "plate_a", "plate_b", "locations", "meeting_days") == [(0, 1, 3, 3)]
+
+
+@pytest.mark.parametrize("crowd", [1, 200])
+def test_companions_around_midnight_match_brute_force(spark, crowd):
+    draw = random.Random(0)
+    seconds = [draw.randrange(3) * DAY + draw.randint(-45, 45) for _ in range(200)]
+    rows = [(draw.randrange(25), draw.randrange(3), 0, second) for second in seconds]
+    met = defaultdict(set)
+    for (plate, location, _, second), (other, other_location, _, other_second) in combinations(sorted(rows), 2):
+        if plate != other and location == other_location and abs(second - other_second) <= 10:
+            met[plate, other].add((location, min(second, other_second) // DAY))
+    tallies = [(*pair, *(len(set(values)) for values in zip(*places, strict=True))) for pair, places in met.items()]
+    expected = sorted(tally for tally in tallies if tally[2] >= 2 and tally[3] >= 3)
+    pairs = travelling_together(frame(spark, SIGHTING_COLUMNS, rows), crowd=crowd)
+    assert expected and rows_of(pairs, "plate_a", "plate_b", "locations", "meeting_days") == expected
+
+
 @pytest.mark.parametrize("second", ["id * 10", "CAST(0 AS LONG)"], ids=["over weeks", "in one second"])
 def test_the_moves_of_one_busy_plate_are_spread_over_many_tasks(spark, second):
     sightings = spark.range(200_000).selectExpr("1 plate_key", "id % 2 location_key", "id log_id", f"{second} second")
@@ -112,3 +144,25 @@ def test_a_range_of_days_prunes_the_fact_folders(warehouse):
     store(warehouse, FACTS, [(at("2024-08-01"), 1, "", None, 20240801, 1, 1, 1, True)])
     plan = plan_of(active_in_range(warehouse.read(FACTS), 20240801, 20240802))
     assert re.search(r"PartitionFilters: \[[^\]]*>= 20240801", plan)
+
+
+def test_sketches_of_a_window_read_only_its_folders(warehouse):
+    facts = [(at(f"2024-08-0{day}"), day, "", None, 20240800 + day, 1, 1, 1, True) for day in (1, 2, 3)]
+    store(warehouse, FACTS, facts)
+    with warehouse.change() as change:
+        (file,) = sketches_of(change, DateWindow(date(2024, 8, 2), date(2024, 8, 2))).inputFiles()
+    assert "date_key=20240802" in file
+
+
+@pytest.mark.parametrize("query", [runs.unfinished_runs, runs.last_successful_run], ids=lambda query: query.__name__)
+def test_questions_about_a_few_runs_filter_their_scans(spark, odd_snapshot, monkeypatch, query):
+    given, lineage = [], run_reports.lineage
+    monkeypatch.setattr(run_reports, "lineage", lambda *tables: given.extend(tables) or lineage(*tables))
+    query(spark, odd_snapshot)
+    for rows, column in zip(given[1:], ["id", *["process_id"] * 3], strict=True):
+        assert re.search(rf"PushedFilters: \[[^\]]*GreaterThanOrEqual\({column},", plan_of(rows))
+
+
+@pytest.mark.parametrize("query", [vehicles.plate_profile, audits.unresolved_key_report])
+def test_a_report_on_several_keys_scans_the_facts_once(spark, odd_snapshot, query):
+    assert len(re.findall(r"FileScan parquet \[[^\]]*is_active", plan_of(query(spark, odd_snapshot)))) == 1
