@@ -9,10 +9,11 @@ shingles in the whole document.
 However long the document and however scattered the shingles, a permutation finds a leak with a chance of at
 least half the threshold. With the defaults, at most five in a million are missed.
 
-Case and punctuation are ignored. An item shorter than a shingle must occur whole. An item without words,
-null included, leaks nowhere, and such a document leaks nothing. Repeated items count once, repeated rows get
-the same result, and ids may be null. An empty benchmark finds nothing, and an empty corpus gives an empty
-result. Texts of any length are read whole, and shingles are compared by 64-bit hashes.
+Case and punctuation are ignored. An item shorter than a shingle must occur whole. An item without words, null
+included, leaks nowhere, and such a document leaks nothing. Repeated items count once, repeated rows get the same
+result, and ids may be null. An empty benchmark finds nothing, and an empty corpus gives an empty result. Texts of
+any length are read whole, and shingles are compared by 64-bit hashes. Extra columns of any name are carried
+along, unless a result replaces them.
 """
 
 from collections.abc import Iterator

@@ -3,10 +3,10 @@
 The first pass builds a Bloom filter of the hashes that may be repeated. In the second, only the rows that it
 lets through are shuffled and compared; the rest pass straight through.
 
-Texts are equal when they are identical without their white space, so null, empty and blank texts form one
-group. Of a group, the row with the longest original text stays, then the one with the smallest id; a null id
-comes last. Of rows that tie even then, such as repeats of one row, exactly one stays. An empty corpus gives an
-empty result, and a text is hashed whole however long it is.
+Texts are equal when they are identical without their white space, so null, empty and blank texts form one group.
+Of a group, the row with the longest original text stays, then the one with the smallest id; a null id comes last.
+Of rows that tie even then, such as repeats of one row, exactly one stays. An empty corpus gives an empty result,
+and a text is hashed whole however long it is. Extra columns may have any name.
 """
 
 from functools import reduce
@@ -49,7 +49,7 @@ def drop_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> DataFrame
     digests = store(docs.select(_digest().alias("digest")))
     repeated = BloomFilter.of_repeated_keys(digests, F.col("digest"), max_filter_words)
     singles, suspects = repeated.split(docs, _digest())
-    ranked = suspects.select(_digest().alias("digest"), F.struct(*_preference()).alias("rank"), F.struct("*").alias("row"))
+    ranked = suspects.select(_digest(), F.struct(*_preference()), F.struct("*")).toDF("digest", "rank", "row")
     return singles.union(ranked.groupBy("digest").agg(F.min_by("row", "rank").alias("row")).select("row.*"))
 
 

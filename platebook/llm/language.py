@@ -5,10 +5,10 @@ Bayes over hashed byte n-grams. A text goes to the codeword nearest its predicte
 weighs each bit by how well its classifier knows that language (Escalera, Pujol and Radeva, "On the decoding
 process in ternary error-correcting output codes", 2010). A few wrong bits are thus outvoted.
 
-A text without a letter, null included, is ``und`` with the score 0, and so is every text if there was nothing
-to learn from. Rows without a ``lang`` are not learned from, and copies of a text count once. A tie goes to
-the language that sorts first, and is flagged. Ids play no part. An empty corpus gives an empty result, and
-texts of any length are read whole.
+A text without a letter, null included, is ``und`` with the score 0, and so is every text if there was nothing to
+learn from. Rows without a ``lang`` are not learned from, and copies of a text count once. A tie goes to the
+language that sorts first, and is flagged. Ids play no part. An empty corpus gives an empty result, and texts of
+any length are read whole. Extra columns of any name are carried along, unless a result replaces them.
 """
 
 from collections.abc import Iterator

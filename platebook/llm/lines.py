@@ -6,10 +6,11 @@ if many documents have it at that position, and variable otherwise. A line's tem
 Counting, rather than comparing lines in turn, makes the templates independent of the order of the rows and
 lets many tasks share a crowded leaf.
 
-Copies of a whole text, repeated rows among them, count as one document; removing those is not a matter of
-lines. A null text stays null, and blank lines always stay. A text that loses every line is empty. Ids only
-decide which document comes first, and a null id comes last. An empty corpus gives an empty result, and texts
-and lines of any length are read whole. Tokens are compared by 64-bit hashes.
+Copies of a whole text, repeated rows among them, count as one document; removing those is not a matter of lines.
+A null text stays null, and blank lines always stay. A text that loses every line is empty. Ids only decide which
+document comes first, and a null id comes last. An empty corpus gives an empty result, and texts and lines of any
+length are read whole. Tokens are compared by 64-bit hashes. Extra columns of any name are carried along, unless a
+result replaces them.
 """
 
 from functools import partial

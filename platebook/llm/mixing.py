@@ -6,10 +6,11 @@ source and bucket of draws, and only the bucket in which the sum reaches the tar
 holds a single draw. Documents are never sorted or shuffled, and a source misses its target by at most half a
 document. Mixes are nested: with the same seed, a larger budget takes everything that a smaller one does.
 
-A null source is a source of its own. A text without words, null included, has the size 0 and is taken by its
-draw like any other; a source without words is left out. Rows with the same id, or without one, have the same
-draw and are taken together. A document that would miss the target by as much either way is left. An empty
-corpus gives an empty result, and texts of any length are counted whole.
+A null source is a source of its own. A text without words, null included, has the size 0 and is taken by its draw
+like any other; a source without words is left out. Rows with the same id, or without one, have the same draw and
+are taken together. A document that would miss the target by as much either way is left. An empty corpus gives an
+empty result, and texts of any length are counted whole. Extra columns of any name are carried along, unless a
+result replaces them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -58,7 +59,8 @@ def plan_mix(sizes: DataFrame, weights: Weights, budget: float, max_epochs: floa
         plan = store(_narrowed(plan, _histogram(boundary.where("draw BETWEEN low AND high"), shift)))
     wanted = F.col("wanted")
     threshold = F.when(wanted > 0, F.col("low") + (2 * wanted > F.col("size")).cast("long")).otherwise(0)
-    return plan.select("key", "source_size", "target", "epochs", threshold.alias("threshold"), F.lit(seed).alias("seed"))
+    draws = (threshold.alias("threshold"), F.lit(seed).alias("seed"))
+    return plan.select("key", "source_size", "target", "epochs", *draws)
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:

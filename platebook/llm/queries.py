@@ -146,4 +146,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir), (fold(4) == 2).alias("held_out")
     model = toxicity.train_sentence_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     spans = F.array_join(F.transform("offending", lambda span: F.concat_ws(":", span["start"], span["end"])), ",")
-    return toxicity.with_toxicity(docs, model).select("doc_id", held_out, "score", "predicted", spans.alias("offending"))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", held_out, "score", "predicted", spans.alias("offending"))

@@ -7,8 +7,9 @@ three statistics add up to a chi-squared variable. If it is ordinary text, their
 p-value is the chance that ordinary text of that length looks so random, and the Benjamini-Hochberg procedure
 bounds the share of false discoveries among the tokens of each document.
 
-A null or empty text has no secrets. Each row is scanned by itself, with no shuffle, so ids, other columns and
-repeated rows play no part. An empty corpus gives an empty result, and texts of any length are read whole.
+A null or empty text has no secrets. Each row is scanned by itself, with no shuffle, so ids and
+repeated rows play no part. An empty corpus gives an empty result, and texts of any length are read whole. Extra
+columns of any name are carried along, unless a result replaces them.
 """
 
 import math
@@ -67,7 +68,7 @@ def with_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
             _discoveries(_matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}"), false_discovery_rate),
         )
         ordered = F.sort_array(F.concat(*(_spans(matches, order) for order, matches in enumerate(found))))
-        return F.transform(ordered, lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        return F.transform(ordered, lambda listed: listed["secret"])
 
     return docs.withColumn("secrets", let(text_or_empty(), scan))
 
@@ -77,11 +78,14 @@ def _assigns_enough(match: Column) -> Column:
 
 
 def _spans(matches: Column, order: int) -> Column:
-    def span(match: Column) -> Column:
+    """Each match as a ``secret``, behind what it is sorted by."""
+
+    def listed(match: Column) -> Column:
         start = (match["end"] - F.length(match["token"])).alias("start")
-        return F.struct(start, F.lit(order).alias("order"), F.lit(KINDS[order]).alias("kind"), match["end"].alias("end"))
+        secret = F.struct(F.lit(KINDS[order]).alias("kind"), start, match["end"].alias("end"))
+        return F.struct(start, F.lit(order).alias("order"), secret.alias("secret"))
 
-    return F.transform(matches, span)
+    return F.transform(matches, listed)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -100,7 +104,8 @@ def _running_sums(values: Column) -> Column:
     """Each pass doubles how far back the sums reach, which avoids quadratic work on a text full of matches."""
 
     def doubled(sums: Column, done: Column) -> Column:
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - F.pow(2, done).cast("int")), F.lit(0)))
+        reach = F.pow(2, done).cast("int")
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
 
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(values)))), values, doubled)
 

@@ -10,8 +10,9 @@ distance to zero is taken off. There are three blocks more than bits may differ,
 some three blocks, and it is enough to pair the fingerprints of a cell: those with equal coordinates there.
 
 A text without words, null included, has the fingerprint zero and is linked like any other. Copies and repeated
-rows share a fingerprint, which is searched once. A null id never names a group that has another. An empty
-corpus gives an empty result, and texts of any length are read whole.
+rows share a fingerprint, which is searched once. A null id never names a group that has another. An empty corpus
+gives an empty result, and texts of any length are read whole. Extra columns of any name are carried along, unless
+a result replaces them.
 """
 
 import random

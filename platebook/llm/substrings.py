@@ -4,10 +4,11 @@ Every window of a fixed number of words gets a Rabin-Karp hash. Spark groups the
 repeat if it also occurs in a document with a smaller id. Repeats that overlap or touch merge into maximal
 intervals. Windows are judged on the input, not on what is left of it.
 
-A text that is null, empty or shorter than a window stays as it is, and so does one that only repeats itself.
-Rows with the same id are one document: they do not count against each other and lose the same intervals. A
-row without an id takes no part. An empty corpus gives an empty result, and texts of any length are read whole.
-Windows are compared by 64-bit hashes: among a trillion, one in twenty million is taken for a repeat by chance.
+A text that is null, empty or shorter than a window stays as it is, and so does one that only repeats itself. Rows
+with the same id are one document: they do not count against each other and lose the same intervals. A row without
+an id takes no part. An empty corpus gives an empty result, and texts of any length are read whole. Windows are
+compared by 64-bit hashes: among a trillion, one in twenty million is taken for a repeat by chance. Extra columns
+of any name are carried along, unless a result replaces them.
 """
 
 from functools import partial
@@ -96,7 +97,7 @@ def _without(text: Column, intervals: Column) -> Column:
     def rest(pieces: Column) -> Column:
         starts = F.array_prepend(intervals["end"], 0)
         ends = F.array_append(intervals["start"], F.size(pieces))
-        kept = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, F.greatest(end - start, F.lit(0))))
+        kept = F.zip_with(starts, ends, lambda at, end: F.slice(pieces, at + 1, F.greatest(end - at, F.lit(0))))
         return F.array_join(F.flatten(kept), "")
 
     return let(F.regexp_extract_all(text, F.lit(rf"\G{SPACE}*+{WORD}"), 0), rest)

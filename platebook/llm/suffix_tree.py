@@ -9,8 +9,9 @@ of the tokens, so a level holds at most 1 / ``min_share`` entries at any corpus
 task. The vocabulary has no such bound: it stays a table, and the rare tokens of a text are joined to it.
 
 A null text is empty, and so consists of the end mark. Repeated rows are each counted and each scored, and ids
-play no part. With nothing to learn from, all tokens are unknown and have probability 1. An empty corpus gives
-an empty result, and texts of any length are read whole. Words are compared by 64-bit hashes.
+play no part. With nothing to learn from, all tokens are unknown and have probability 1. An empty corpus gives an
+empty result, and texts of any length are read whole. Words are compared by 64-bit hashes. Extra columns of any
+name are carried along, unless a result replaces them.
 """
 
 import math

@@ -4,11 +4,11 @@ A sentence offends with a probability that is logistic in the words and word beg
 is toxic unless none of its sentences offends, which is the noisy-or of theirs. Training maximises the likelihood
 of the document labels alone. No feature can weigh less than zero, so harmless text never hides an insult.
 
-A text without words, null included, has no sentence and the score 0. Rows with a null id or label are not
-learned from; a document with conflicting labels counts as toxic, and copies of a text count once. Without
-examples of both labels no word tells them apart, and all sentences score alike. A score equal to the threshold
-counts as toxic. Repeated rows are each scored. An empty corpus gives an empty result, and texts of any length
-are read whole.
+A text without words, null included, has no sentence and the score 0. Rows with a null id or label are not learned
+from; a document with conflicting labels counts as toxic, and copies of a text count once. Without examples of
+both labels no word tells them apart, and all sentences score alike. A score equal to the threshold counts as
+toxic. Repeated rows are each scored. An empty corpus gives an empty result, and texts of any length are read
+whole. Extra columns of any name are carried along, unless a result replaces them.
 """
 
 from dataclasses import dataclass

@@ -38,7 +38,8 @@ def test_groups_match_brute_force(spark, filter_words):
 
 def test_one_whole_row_of_each_group_stays_without_any_python(spark):
     kept = drop_copies(corpus(spark, ROWS))
-    assert tuples_of(records_of(kept), "doc_id", "text") == in_order(rows[0] for rows in groups_by_brute_force().values())
+    expected = in_order(rows[0] for rows in groups_by_brute_force().values())
+    assert tuples_of(records_of(kept), "doc_id", "text") == expected
     assert not re.search("Python|Arrow", plan_of(kept))
 
 

@@ -52,8 +52,8 @@ def test_patterns_match_brute_force(spark):
     pieces = ["token", "API_KEY", "Passwd", "ſecret", "toKen", "=", " : ", "'", '"', " ", "\n", "𝄞é", "x.y", "abc123"]
     pieces += ["AKIA", "Q7" * 4, "0123456789ab", "secret=a", "token=token"]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(300)]
-    texts += [*WORDLESS, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16, "f" * 23, "f" * 24, "f" * 24, "secret=12345", "a" * 300_000]
-    texts.append("é token=abcdef " * 20_000)
+    texts += [*WORDLESS, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16, "f" * 23, "f" * 24, "f" * 24, "secret=12345"]
+    texts += ["a" * 300_000, "é token=abcdef " * 20_000]
     found = [[span for span in spans if span[0] != "random"] for spans in scanned(spark, texts)]
     assert found == [matches_by_brute_force(text) for text in texts]
     assert {span[0] for spans in found[:300] for span in spans} == set(PATTERNS)
