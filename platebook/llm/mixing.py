@@ -29,6 +29,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 _DRAW_BITS = 60
 _BUCKET_BITS = 12
+_PLAN = ["key", "mix"]
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -42,25 +43,32 @@ def plan_mix(sizes: DataFrame, weights: Weights, budget: float, max_epochs: floa
     The sources share ``budget`` times all words by weight. None gets more than ``max_epochs`` times its own
     size, and what it cannot take is shared among the others.
     """
+    return plan_nested_mixes(sizes, weights, [budget], max_epochs, seed)[0]
+
+
+def plan_nested_mixes(
+    sizes: DataFrame, weights: Weights, budgets: Sequence[float], max_epochs: float, seed: int = 0
+) -> list[DataFrame]:
+    """The result of ``plan_mix`` for each of several budgets, all from the same few passes over ``sizes``."""
     drawn = sizes.select(_source_key().alias("key"), _draw(F.lit(seed)).alias("draw"), "size")
-    histogram = store(_histogram(drawn, _DRAW_BITS - _BUCKET_BITS))
+    histogram = store(_histogram(drawn, ["key"], _DRAW_BITS - _BUCKET_BITS))
     sources = _weighted(histogram.groupBy("key").agg(F.sum("size").alias("source_size")), weights)
-    size, target = F.col("source_size"), F.col("target")
-    plan = (
-        sources.withColumn("target", _target(sources, budget, max_epochs))
+    targets = F.posexplode(F.array(*(_target(sources, budget, max_epochs) for budget in budgets)))
+    size, target, wanted = F.col("source_size"), F.col("target"), F.col("wanted")
+    goals = (
+        sources.select("key", size, targets.alias("mix", "target"))
         .withColumn("epochs", F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0)))
         .withColumn("wanted", F.least(target - F.col("epochs") * size, size))
     )
-    plan = store(_narrowed(plan, histogram))
+    plans = store(_boundaries(goals.join(histogram, "key")))
     for shift in range(_DRAW_BITS - 2 * _BUCKET_BITS, -1, -_BUCKET_BITS):
-        if plan.where(F.col("low") < F.col("high")).isEmpty():
+        if plans.where(F.col("low") < F.col("high")).isEmpty():
             break
-        boundary = lookup(drawn, plan.select("key", "low", "high"), "key", "inner")
-        plan = store(_narrowed(plan, _histogram(boundary.where("draw BETWEEN low AND high"), shift)))
-    wanted = F.col("wanted")
+        inside = lookup(drawn, plans.select(*_PLAN, "low", "high"), "key", "inner").where("draw BETWEEN low AND high")
+        plans = store(_boundaries(plans.select(goals.columns).join(_histogram(inside, _PLAN, shift), _PLAN)))
     threshold = F.when(wanted > 0, F.col("low") + (2 * wanted > F.col("size")).cast("long")).otherwise(0)
-    draws = (threshold.alias("threshold"), F.lit(seed).alias("seed"))
-    return plan.select("key", "source_size", "target", "epochs", *draws)
+    shown = ("key", size, target, "epochs", threshold.alias("threshold"), F.lit(seed).alias("seed"))
+    return [plans.where(F.col("mix") == number).select(*shown) for number in range(len(budgets))]
 
 
 def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -113,23 +121,21 @@ def _target(sources: DataFrame, budget: float, max_epochs: float) -> Column:
         level = raised
 
 
-def _histogram(drawn: DataFrame, shift: int) -> DataFrame:
-    """By source and bucket of draws, the ``size`` of its documents and their ``low`` and ``high`` draw."""
-    buckets = drawn.groupBy("key", F.shiftright("draw", shift).alias("bucket"))
+def _histogram(drawn: DataFrame, keys: list[str], shift: int) -> DataFrame:
+    """By ``keys`` and bucket of draws, the ``size`` of its documents and their ``low`` and ``high`` draw."""
+    buckets = drawn.groupBy(*keys, F.shiftright("draw", shift).alias("bucket"))
     return buckets.agg(F.sum("size").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("high"))
 
 
-def _narrowed(plan: DataFrame, histogram: DataFrame) -> DataFrame:
-    """Each source with the bucket in which it gets the words it wants, and what is ``wanted`` of that bucket."""
+def _boundaries(buckets: DataFrame) -> DataFrame:
+    """For each source and mix, the bucket in which it gets the words it wants, and what is ``wanted`` of that one."""
     # A source has a bounded number of buckets, however many documents it has.
-    reached = F.sum("size").over(Window.partitionBy("key").orderBy("bucket"))
-    own = [name for name in plan.columns if name not in ("size", "low", "high")]
-    boundary = F.struct("low", "high", "size", (F.col("wanted") - F.col("reached") + F.col("size")).alias("wanted"))
+    by_draw = Window.partitionBy(*_PLAN).orderBy("bucket")
     return (
-        histogram.withColumn("reached", reached)
-        .join(plan.select(*own), "key")
+        buckets.withColumn("reached", F.sum("size").over(by_draw))
         .where(F.col("reached") >= F.col("wanted"))
-        .groupBy(*own)
-        .agg(F.min(boundary).alias("boundary"))
-        .select(*(name for name in own if name != "wanted"), "boundary.*")
+        .withColumn("place", F.row_number().over(by_draw))
+        .where(F.col("place") == 1)
+        .withColumn("wanted", F.col("wanted") - (F.col("reached") - F.col("size")))
+        .drop("bucket", "reached", "place")
     )

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from platebook.llm.mixing import _draw, measure, mix, plan_mix, with_copies
+from platebook.llm.mixing import _draw, measure, mix, plan_mix, plan_nested_mixes, with_copies
 from tests.llm.support import WORDLESS, corpus, records_of, words_of
 from tests.support import frame, plan_of, rows_of
 
@@ -42,12 +42,13 @@ def test_thresholds_take_what_sorting_by_draw_would(spark, sizes):
 
 
 def test_mixes_are_nested_and_do_not_depend_on_the_layout(spark, sizes):
-    def copies(rows, budget):
-        return rows_of(with_copies(sizes, plan_mix(rows, [1], budget, max_epochs=3)), "doc_id", "copies")
+    def copies(plan):
+        return rows_of(with_copies(sizes, plan), "doc_id", "copies")
 
-    small, large = copies(sizes, 0.4), copies(sizes, 0.41)
-    assert small != large and all(less <= more for less, more in zip(small, large, strict=True))
-    assert copies(sizes.repartition(5), 0.4) == small
+    small, medium, large = map(copies, plan_nested_mixes(sizes, [1], [0.4, 0.41, 1.7], max_epochs=3))
+    assert small != medium != large
+    assert all(less <= some <= more for less, some, more in zip(small, medium, large, strict=True))
+    assert copies(plan_mix(sizes.repartition(5), [1], 0.41, max_epochs=3)) == medium
 
 
 def test_a_tie_is_left_out_and_so_is_a_source_without_weight(spark):
