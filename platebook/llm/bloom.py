@@ -13,6 +13,7 @@ MAX_WORDS = 1 << 21
 """16 MB of bits, which tell about fifteen million keys from all others with 3% of false alarms."""
 
 _PROBES = 3
+_WORDS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,17 @@ class BloomFilter:
     def of_repeated_keys(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
         """The filter of the keys that a stored table holds more than once.
 
-        Every row counts towards its bits in a counting filter, which grows with the table and stays
-        distributed. The bits that were counted twice are then folded into a filter of bounded size. Each
-        task adds up its own counts first, so a key on many rows costs no more than any other.
+        All rows are entered in a filter that grows with the table and stays distributed. A repeat finds all of
+        its bits already set, so only the words in which that many bits were set again can hold one. Those are
+        folded into a filter of bounded size. Each task merges its own rows first, so a key on many rows costs
+        no more than any other.
         """
         count = rows.count()
-        size = min(count // 4 + 1, max_words)
-        counters = rows.select(_word(key, size * (count // size + 1)), F.explode(_distinct_bits(key)).alias("bits"))
-        return cls._of_bits(counters.groupBy("word", "bits").count().where(F.col("count") > 1), size)
+        size, spread = min(count // 4 + 1, max_words), count * _WORDS_PER_ROW
+        entries = rows.select(_word(key, size * (spread // size + 1)), _mask(key).alias("bits"))
+        set_again = F.sum(F.bit_count("bits")) - F.bit_count(F.bit_or("bits"))
+        words = entries.groupBy("word").agg(F.bit_or("bits"), set_again >= F.min(F.bit_count("bits")))
+        return cls._of_bits(words.toDF("word", "bits", "may_repeat").where("may_repeat"), size)
 
     @classmethod
     def _of_bits(cls, bits: DataFrame, size: int) -> "BloomFilter":
@@ -65,15 +69,8 @@ def _word(key: Column, size: int) -> Column:
     return F.pmod(F.xxhash64(key), size).alias("word")
 
 
-def _bits(key: Column) -> list[Column]:
+def _mask(key: Column) -> Column:
     """A key's bits within its word. A shift heeds only the lowest six bits of its distance."""
     places = (F.hash(F.lit(probe), key) for probe in range(_PROBES))
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-
-
-def _distinct_bits(key: Column) -> Column:
-    return F.array_distinct(F.array(*_bits(key)))
-
-
-def _mask(key: Column) -> Column:
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), _bits(key))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
