@@ -34,6 +34,8 @@ from platebook.operators.numbering import running_total
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 
+_BYTES_PER_MINIMUM = 24
+
 
 def with_leaks(docs: DataFrame, items: DataFrame, **search) -> DataFrame:
     """Add ``leaks``: the ``containment`` and ``item_id`` of each item that the document holds, highest first.
@@ -57,15 +59,16 @@ def find_leaks(
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
     permutations: int = 24,
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """The ``key`` and ``leaks`` of each document that holds the share ``threshold`` of some item's shingles.
 
-    Tasks are sent the index of one block of items at a time: ``block_bytes`` of text and at most one item more.
-    A larger benchmark takes a pass over the documents for each block.
+    Tasks are sent the index of one block of items at a time: ``block_bytes`` of texts and signatures, and at
+    most one item more. A larger benchmark takes a pass over the documents for each block.
     """
     texts = docs.select(document_key().alias("key"), "text")
-    sized = items.select("item_id", "text").distinct().withColumn("bytes", F.octet_length("text")).where("bytes > 0")
+    sized = items.select("item_id", "text").dropna(subset="text").distinct()
+    sized = sized.withColumn("bytes", F.octet_length("text") + _BYTES_PER_MINIMUM * permutations)
     placed = running_total(sized, ["item_id", "text"], "bytes", "end")
     block = F.floor((F.col("end") - 1) / block_bytes)
     columns = f"key struct<doc_id long, text_hash long>, containment double, item_id {sized.dtypes[0][1]}"

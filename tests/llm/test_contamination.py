@@ -46,7 +46,7 @@ def rows(items) -> list[tuple]:
     return [*enumerate(texts), (5, texts[5]), (None, items[0][1]), (None, "clean")]
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 700], ids=["one block", "several blocks"])
+@pytest.mark.parametrize("block_bytes", [1 << 20, 3000], ids=["one block", "several blocks"])
 def test_leaks_match_brute_force(spark, items, rows, block_bytes):
     flagged = with_leaks(corpus(spark, rows), frame(spark, ITEM_COLUMNS, items), block_bytes=block_bytes)
     found = [(row["doc_id"], tuples_of(row["leaks"], "item_id", "containment")) for row in records_of(flagged, "leaks")]
