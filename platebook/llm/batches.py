@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,17 +23,20 @@ def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([0, *cuts, len(texts)]))
 
 
-def annotate(docs: DataFrame, describe: Callable[[pa.Array], pa.Array], fields: str) -> DataFrame:
-    """Add ``fields`` to each row. ``describe`` turns an array of texts into an array of such records."""
+def annotate(docs: DataFrame, describe: Callable[..., pa.Array], fields: str, *inputs: Column) -> DataFrame:
+    """Add ``fields`` to each row. ``describe`` turns an array of texts into an array of such records.
 
-    def described(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([describe(texts[portion]) for portion in portions(texts)])
+    If ``inputs`` are given, it gets those instead of the column ``text``: the texts, and whatever else it needs.
+    """
+
+    def described(*arrays: pa.Array) -> pa.Array:
+        return pa.concat_arrays([describe(*(array[portion] for array in arrays)) for portion in portions(arrays[0])])
 
     schema, record = StructType.fromDDL(fields), unused_name(docs, "record")
     # Spark would repeat a deterministic call for every filter on its result.
     call = F.arrow_udf(described, schema).asNondeterministic()
     unpacked = {name: F.col(record)[name] for name in schema.names}
-    return docs.withColumn(record, call("text")).withColumns(unpacked).drop(record)
+    return docs.withColumn(record, call(*inputs or ["text"])).withColumns(unpacked).drop(record)
 
 
 def expand(

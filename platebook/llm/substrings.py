@@ -1,14 +1,14 @@
 """Substring deduplication: cutting out the passages that an earlier document already holds.
 
 Every window of a fixed number of words gets a Rabin-Karp hash. Spark groups the hashes, and a window is a
-repeat if it also occurs in a document with a smaller id. Repeats that overlap or touch merge into maximal
-intervals. Windows are judged on the input, not on what is left of it.
-
-A text that is null, empty or shorter than a window stays as it is, and so does one that only repeats itself. Rows
-with the same id are one document: they do not count against each other and lose the same intervals. A row without
-an id takes no part. An empty corpus gives an empty result, and texts of any length are read whole. Windows are
-compared by 64-bit hashes: among a trillion, one in twenty million is taken for a repeat by chance. Extra columns
-of any name are carried along, unless a result replaces them.
+repeat if it also occurs in a document with a smaller id. Each document is told its repeats, and those that
+overlap or touch merge into maximal intervals. Windows are judged on the input, not on what is left of it.
+
+A text that is null, empty or shorter than a window stays as it is, and so does one that only repeats itself.
+Rows with the same id do not count against each other, and a row without an id takes no part. An empty corpus
+gives an empty result, and texts of any length are read whole. Extra columns of any name are carried along,
+unless a result replaces them. Windows are compared by 64-bit hashes: among a trillion, one in twenty million
+is taken for a repeat by chance.
 """
 
 from functools import partial
@@ -16,88 +16,103 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platebook.llm.batches import expand
+from platebook.llm.batches import annotate, expand
 from platebook.llm.columns import SPACE, WORD, let, unused_name
 from platebook.llm.steps import attach, store
-from platebook.llm.words import Words, lists, ranks, scramble
+from platebook.llm.words import Words, lists, owners, ranks, records, scramble
 from platebook.operators.partitions import task_count
 
 WINDOW_WORDS = 50
 
-_PARCELS = "shard int, known boolean, hash array<long>, doc_id array<long>, start array<int>"
+_PARCELS = "shard int, known boolean, hash array<long>, doc_id array<long>"
+_REMOVED = "removed array<struct<start int, end int>>, n_removed long"
 _PORTION_BYTES = 4 << 20
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Cut the repeated intervals out of each ``text``. Adds ``removed``, the intervals, and ``n_removed`` words.
+    """Cut the repeats out of each ``text``. The words that stay keep the white space before them.
 
-    The words that stay keep the white space before them, so paragraphs survive.
+    Adds ``removed``, the intervals of words from ``start`` to before ``end``, and their total ``n_removed``.
     """
-    found = unused_name(docs, "intervals")
-    intervals = F.coalesce(found, F.array())
-    length = F.aggregate(intervals, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    text = F.when(F.isnull(found), F.col("text")).otherwise(_without(F.col("text"), F.col(found)))
+    repeats, text = unused_name(docs, "repeats"), F.col("text")
+    told = attach(docs, F.col("doc_id").cast("long"), store(_repeats(docs, window)), repeats)
+    is_affected = F.isnotnull(repeats)
     return (
-        attach(docs, F.col("doc_id").cast("long"), store(repeated_intervals(docs, window)), found)
-        .withColumns({"text": text, "removed": intervals, "n_removed": length})
-        .drop(found)
+        annotate(told, partial(_intervals, window), _REMOVED, F.when(is_affected, text), F.col(repeats))
+        .withColumn("text", F.when(is_affected, _without(text, F.col("removed"))).otherwise(text))
+        .drop(repeats)
     )
 
 
-def repeated_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Each ``doc_id`` that has repeats, with its ``intervals`` of words from ``start`` to before ``end``."""
+def _repeats(docs: DataFrame, window: int) -> DataFrame:
+    """Each ``doc_id`` that has repeats, with their ``hashes``."""
     shards = task_count(docs.sparkSession)
     named = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     parcels = expand(named, partial(_parcels, window=window, shards=shards), _PARCELS, _PORTION_BYTES)
     # Equal hashes are in the same shard, so grouping them takes no further shuffle.
     first_holder = F.min("doc_id").over(Window.partitionBy("hash", "known", "shard"))
-    repeats = (
+    return (
         parcels.repartitionById(shards, "shard")
-        .select("shard", "known", F.inline(F.arrays_zip("hash", "doc_id", "start")))
+        .select("shard", "known", F.inline(F.arrays_zip("hash", "doc_id")))
         .withColumn("first_holder", first_holder)
         .where(F.col("known") | (F.col("doc_id") > F.col("first_holder")))
+        .groupBy("doc_id")
+        .agg(F.collect_set("hash").alias("hashes"))
     )
-    starts = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    return starts.select("doc_id", let(F.col("starts"), lambda found: _merged(found, window)).alias("intervals"))
 
 
 def _parcels(docs: pa.RecordBatch, window: int, shards: int) -> dict:
-    """The windows of some documents, packed by shard, which takes a third fewer bytes than a row for each.
+    """The distinct windows of each of some documents, packed by shard to save the overhead of a row for each.
 
     A window that an earlier one of these documents holds is ``known`` to be a repeat. It travels by its
     document instead of its hash, so a passage that fills the corpus reaches its shard once per portion.
     """
     hashes, counts = Words.spaced(docs["text"]).windows(window)
     ids = np.repeat(docs["doc_id"].to_numpy(), counts)
+    is_first = ~_held(hashes, ids).duplicated()
+    hashes, ids = hashes[is_first], ids[is_first]
     group, distinct = pd.factorize(hashes)
     first_holder = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(first_holder, group, ids)
     known = ids > first_holder[group]
-    hashes[known] = scramble(ids[known].view(np.uint64))
-    parcel = ((hashes >> np.uint64(32)) % shards * 2 + known).astype(np.min_scalar_type(2 * shards))
-    order = np.argsort(parcel, kind="stable")
-    sizes = np.bincount(parcel)
+    shard = scramble(np.where(known, ids.view(np.uint64), hashes)) % shards
+    parcel = (2 * shard + known).astype(np.min_scalar_type(2 * shards))
+    order, sizes = np.argsort(parcel, kind="stable"), np.bincount(parcel)
     sent = np.flatnonzero(sizes)
-    contents = {"hash": hashes.view(np.int64), "doc_id": ids, "start": ranks(counts).astype(np.int32)}
-    address = {"shard": (sent // 2).astype(np.int32), "known": sent % 2 == 1}
-    return address | {name: lists(sizes[sent], values[order]) for name, values in contents.items()}
+    return {
+        "shard": (sent // 2).astype(np.int32),
+        "known": sent % 2 == 1,
+        "hash": lists(sizes[sent], hashes.view(np.int64)[order]),
+        "doc_id": lists(sizes[sent], ids[order]),
+    }
+
+
+def _intervals(window: int, texts: pa.Array, repeats: pa.Array) -> pa.Array:
+    """The maximal intervals of words that each text's repeats cover."""
+    hashes, counts = Words.spaced(texts).windows(window)
+    told = pc.list_value_length(repeats).fill_null(0).to_numpy()
+    is_repeat = _held(hashes, owners(counts)).isin(_held(repeats.flatten().to_numpy(), owners(told)))
+    text, start = owners(counts)[is_repeat], ranks(counts)[is_repeat].astype(np.int32)
+    opens = (np.diff(text, prepend=-1) > 0) | (np.diff(start, prepend=0) > window)
+    text, start, end = text[opens], start[opens], start[np.roll(opens, -1)] + window
+    removed = lists(np.bincount(text, minlength=len(texts)), records(start=start, end=end))
+    return records(removed=removed, n_removed=np.bincount(text, end - start, len(texts)).astype(np.int64))
 
 
-def _merged(starts: Column, window: int) -> Column:
-    """The maximal intervals that windows cover, given where they start in ascending order."""
-    first = F.filter(starts, lambda start, at: F.coalesce(start - F.get(starts, at - 1) > window, F.lit(True)))
-    last = F.filter(starts, lambda start, at: F.coalesce(F.get(starts, at + 1) - start > window, F.lit(True)))
-    return F.zip_with(first, last, lambda start, end: F.struct(start.alias("start"), (end + window).alias("end")))
+def _held(hashes: np.ndarray, holders: np.ndarray) -> pd.Index:
+    """One key for each pair of a window and who holds it."""
+    return pd.Index(hashes.view(np.uint64) + scramble(holders.view(np.uint64)))
 
 
 def _without(text: Column, intervals: Column) -> Column:
     def rest(pieces: Column) -> Column:
         starts = F.array_prepend(intervals["end"], 0)
         ends = F.array_append(intervals["start"], F.size(pieces))
-        kept = F.zip_with(starts, ends, lambda at, end: F.slice(pieces, at + 1, F.greatest(end - at, F.lit(0))))
+        kept = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start))
         return F.array_join(F.flatten(kept), "")
 
     return let(F.regexp_extract_all(text, F.lit(rf"\G{SPACE}*+{WORD}"), 0), rest)

@@ -31,7 +31,7 @@ def test_the_words_that_stay_match_brute_force(spark, window):
     texts += [f"{prose(draw, 9)} {passage}\n{prose(draw, 9)}\t{passage}" for _ in range(20)]
     texts += [*WORDLESS, book, f"{passage} {book[200_000:]}", "echo " * 300, "echo " * 49, "echo " * 200]
     rows = list(zip(draw.sample(range(-(2**40), 2**40), len(texts)), texts, strict=True))
-    rows += [rows[45], min(rows[40:60]), (None, passage)]
+    rows += [rows[45], min(rows[40:60]), (None, passage), (max(rows[40:60])[0], prose(draw, 90))]
     result = records_of(remove_repeated_passages(corpus(spark, rows), window), "removed", "n_removed")
     actual = in_order((row["doc_id"], row["n_removed"], words_of(row["text"])) for row in result)
     assert actual == kept_by_brute_force(rows, window)
@@ -48,7 +48,8 @@ def test_touching_windows_merge_and_the_rest_keeps_its_layout(spark):
 
 
 def test_a_passage_that_fills_a_portion_reaches_its_shard_once():
-    parcels = pa.table(_parcels(pa.record_batch({"doc_id": range(900), "text": ["a b c"] * 900}), 3, shards=9))
+    docs = pa.record_batch({"doc_id": [*range(900), *[0] * 900], "text": ["echo " * 20] * 1800})
+    parcels = pa.table(_parcels(docs, window=3, shards=9))
     sizes = [(row["known"], len(row["hash"])) for row in parcels.to_pylist()]
     assert [size for known, size in sizes if not known] == [1]
     assert max(sizes)[1] < 150
