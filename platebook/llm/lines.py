@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from platebook.llm.batches import expand
 from platebook.llm.bloom import BloomFilter
-from platebook.llm.columns import document_key, earliest, let, unused_name
+from platebook.llm.columns import document_key, let, unused_name
 from platebook.llm.steps import attach, store
 from platebook.llm.words import Words, lists, owners, ranks, scramble, sums
 from platebook.operators.joins import lookup
@@ -48,15 +48,14 @@ def remove_recurring_lines(
     """
     texts = docs.select(document_key().alias("key"), "text")
     lines = store(expand(texts, partial(_lines, leading_tokens), _LINES))
-    documents = F.count_distinct("key.text_hash").alias("documents")
-    shapes = store(lines.groupBy("leaf", "shape").agg(documents))
+    shapes = store(lines.groupBy("leaf", "shape").agg(F.count_distinct("key.text_hash").alias("documents")))
     templates = store(_templates(texts, shapes, min_documents, leading_tokens, similarity))
     parsed = store(lookup(lines, templates, "shape", "inner").select("key", "line", "template"))
-    recurring = parsed.groupBy("template").agg(documents, earliest("key").alias("first"))
-    recurring = store(recurring.where(F.col("documents") >= min_documents).select("template", "first.*"))
-    removed = lookup(parsed, recurring, "template", "inner")
+    holders = parsed.groupBy("template", "key.text_hash").agg(F.min("key.doc_id").alias("first_id"))
+    recurring = holders.groupBy("template").agg(F.count("*").alias("documents"), F.min("first_id").alias("first_id"))
+    removed = lookup(parsed, store(recurring.where(F.col("documents") >= min_documents)), "template", "inner")
     if keep_first:
-        removed = removed.where(F.col("key") != F.struct("doc_id", "text_hash"))
+        removed = removed.where(~F.col("key.doc_id").eqNullSafe(F.col("first_id")))
     found = unused_name(docs, "lines")
     text = F.when(F.isnull(found), F.col("text")).otherwise(_without(F.col("text"), F.col(found)))
     return (
