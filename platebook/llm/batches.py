@@ -6,20 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platebook.llm.columns import unused_name
+from platebook.llm.words import bounds_of
 
 PORTION_BYTES = 1 << 20
 """Small enough for the arrays made from a portion to stay in the processor's cache."""
 
+BATCH_BYTES = 4 << 20
+"""What a task is handed at once. Spark's default is 64 MB, and every idle worker holds on to a few times that."""
+
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole texts that hold about ``size`` bytes. A longer text is never cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts, len(texts)]))
 
 
@@ -32,6 +36,7 @@ def annotate(docs: DataFrame, describe: Callable[..., pa.Array], fields: str, *i
     def described(*arrays: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe(*(array[portion] for array in arrays)) for portion in portions(arrays[0])])
 
+    _limit_batches(docs.sparkSession)
     schema, record = StructType.fromDDL(fields), unused_name(docs, "record")
     # Spark would repeat a deterministic call for every filter on its result.
     call = F.arrow_udf(described, schema).asNondeterministic()
@@ -49,4 +54,12 @@ def expand(
             for portion in portions(batch["text"], size):
                 yield pa.record_batch(make_rows(batch[portion]))
 
+    _limit_batches(docs.sparkSession)
     return docs.mapInArrow(expanded, columns)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Make the setting once, unless the session has its own. It must last, since results are computed later."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
