@@ -5,6 +5,8 @@ the corpus's tables. All stages but the last return the columns they were given,
 table stays empty, and texts of any length are read whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,14 @@ from platebook.llm import contamination, language, lines, mixing, simhash
 from platebook.llm.columns import WORD
 from platebook.llm.queries import MIX, read_table
 from platebook.llm.steps import store
+from platebook.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter, or are not clearly in a language that ``lang`` ever names.
 
-    A row's own ``lang`` may be null. If no row has one, no language is known and nothing stays.
+    A tie between languages is not clear, and repeated rows fare alike. A row's own ``lang`` may be null. If no
+    row has one, no language is known and nothing stays.
     """
     return language.drop_unidentified(docs, language.train_language_code(docs))
 
@@ -25,7 +29,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each recurring line in its first document only, and bring ``n_chars`` up to date.
 
-    A document that then has no word, null texts included, goes. Repeated rows fare alike.
+    A document that then has no word, null texts included, goes. Repeated rows fare alike, and a null id comes last.
     """
     packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     cleaned = lines.remove_recurring_lines(packed, keep_first=True).where(F.col("text").rlike(WORD))
@@ -39,12 +43,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds an item of the benchmark. A null or empty text holds none."""
+    """Drop every row that holds an item of the benchmark. A null or empty text holds none; ids play no part."""
     return contamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row, with its ``epoch``, for each time that the mix takes a document. Null is a source like any other."""
+    """A row, with its ``epoch``, for each time that the mix takes a document.
+
+    Null is a source like any other, a null text has no words, and rows with the same id are taken together.
+    """
     return mixing.mix(docs, mixing.plan_mix(mixing.measure(docs), **MIX))
 
 
@@ -63,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
