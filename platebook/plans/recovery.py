@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from platebook.functions.clock import SYSTEM_CLOCK, Clock, wall_clock
 from platebook.operators.ledger import Status, rows_per_run, unfinished, unsuccessful
-from platebook.plans.runs import adopted_runs
+from platebook.plans.runs import is_adopted_run
 from platebook.schemas import DAILY, FACTS, LEDGER, MONTHLY, STAMPED_TABLES, Table
 from platebook.session import side_by_side
-from platebook.sources.scratch import checkpoint
 from platebook.sources.warehouse import Change, Warehouse
 
 _REMOVED_AS = {"facts_removed": FACTS, "daily_removed": DAILY, "monthly_removed": MONTHLY}
@@ -49,13 +48,12 @@ def roll_back(change: Change, runs: DataFrame, tables: Sequence[Table], clock: C
 
     This library's own runs publish nothing unless they succeed, so the tables are not searched for theirs.
     """
-    if runs.isEmpty():
-        return 0
-    runs, removed = checkpoint(runs), 0
-    suspects = adopted_runs(change, runs).select(F.col("id").alias("process_id"))
-    if not suspects.isEmpty():
+    is_adopted, removed = is_adopted_run(change), 0
+    any_adopted, any_open = runs.agg(F.bool_or(is_adopted), F.bool_or(F.col("status") != Status.FAILED.value)).first()
+    if any_adopted:
+        suspects = runs.where(is_adopted).select(F.col("id").alias("process_id"))
         removed = sum(side_by_side(change.spark, partial(change.delete_matching, keys=suspects), tables))
-    if not unfinished(runs).isEmpty():
+    if any_open:
         failure = {"status": F.lit(Status.FAILED.value), "updated_at": wall_clock(clock.now())}
         change.accumulate(LEDGER, unfinished(runs).withColumns(failure))
     return removed

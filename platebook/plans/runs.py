@@ -75,9 +75,9 @@ def recorded_run(change: Change, kind: RunKind, bounds: Bounds, clock: Clock) ->
     _record(change, run, Status.SUCCEEDED, clock)
 
 
-def adopted_runs(change: Change, runs: DataFrame) -> DataFrame:
-    """Those of some ledger rows that another system recorded. Only they can have left rows without succeeding."""
-    return runs.where(F.col("id") < change.notes[_FIRST_RUN]) if _FIRST_RUN in change.notes else runs
+def is_adopted_run(change: Change) -> Column:
+    """Whether another system recorded a ledger row. Only such a run can have left rows without succeeding."""
+    return F.col("id") < change.notes[_FIRST_RUN] if _FIRST_RUN in change.notes else F.lit(True)
 
 
 def _next_run_id(change: Change) -> int:

@@ -49,7 +49,7 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly this table's columns, in its order and with its types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.selectExpr(*(f"`{each.name}`::{each.dataType.simpleString()} `{each.name}`" for each in self.schema))
 
     def in_partitions(self, values: Collection) -> Column:
         """Whether a row lies in one of the given partitions. ``None`` names that of the nulls."""
@@ -165,7 +165,7 @@ MONTHLY = Table(
 
 def _latest_entries(entries: DataFrame) -> DataFrame:
     """The entry of a run's end replaces that of its start. A reader of ended runs is spared the join."""
-    has_ended = F.col("status").isin("SU", "ER")
+    has_ended = (F.col("status") == "SU") | (F.col("status") == "ER")
     ends = entries.where(has_ended)
     return ends.unionByName(entries.where(~has_ended).join(ends, "id", "left_anti"))
 

@@ -13,7 +13,8 @@ class Folder:
     """A folder, with operations on names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         location = self._to_path(path)
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(location).toString()
@@ -31,8 +32,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names that fit a glob pattern, sorted."""
-        found = self._files.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in found)
+        found = self._files.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # One text crosses from the JVM much faster than a path at a time.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.removeprefix(f"{self.uri}/") for path in listing.split("\0"))
 
     def size_of(self, name: str) -> int:
         """The bytes in a subfolder."""

@@ -2,6 +2,7 @@
 
 import json
 from contextlib import suppress
+from functools import lru_cache
 from pathlib import PurePosixPath
 from typing import Any
 
@@ -23,6 +24,8 @@ class Versions:
     def __init__(self, root: Folder):
         self._root = root
         self._last_seen = 0
+        # A version's file never changes.
+        self._text_of = lru_cache(maxsize=1)(root.read_text)
 
     def exist(self) -> bool:
         """Whether anything has ever been published."""
@@ -61,7 +64,7 @@ class Versions:
         return number
 
     def _read(self, number: int) -> Version:
-        return json.loads(self._root.read_text(_file_name(number))) if number else {"parts": {}, "notes": {}}
+        return json.loads(self._text_of(_file_name(number))) if number else {"parts": {}, "notes": {}}
 
 
 def _file_name(number: int) -> str:

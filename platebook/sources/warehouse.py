@@ -14,9 +14,10 @@ import json
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import lru_cache, partial, reduce
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,9 +55,14 @@ class Part(NamedTuple):
 
     @property
     def is_adopted(self) -> bool:
-        """Whether the folder lies outside the warehouse."""
+        """Whether the folder is a source outside the warehouse, or edited files of one, with any partitions."""
         return self.write is None
 
+    @property
+    def is_outside(self) -> bool:
+        """Whether the path is a full URI, rather than a name within the warehouse."""
+        return bool(urlsplit(self.path).scheme)
+
 
 class Warehouse:
     """The tables under one root folder. A table that was never written is empty."""
@@ -109,22 +115,25 @@ class Warehouse:
         change.publish()
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table lists: replaced data, and the writes of jobs that were killed.
+        """Folders, and some single files, that no table reads: replaced data, and the writes of killed jobs.
 
         They can be reclaimed once no job is running and no reader holds an older version.
         """
-        used = {part.path for parts in Change(self).parts.values() for part in parts}
+        parts = [part for parts in Change(self).parts.values() for part in parts if not part.is_outside]
+        used = {part.path for part in parts}
         used |= {_parent(path) for path in used}
         partitions = [name for name in self.root.find(f"*/{_WRITE}=*/*=*") if _parent(name) in used]
-        names = self.root.find(f"*/{_WRITE}=*") + partitions
+        files = (f"{part.path}/{file.rpartition('/')[2]}" for part in parts for file in part.replaced_files)
+        names = self.root.find(f"*/{_WRITE}=*") + partitions + list(filter(self.root.has, files))
         return [f"{self.root.uri}/{name}" for name in names if name not in used]
 
     def _scan(self, table: Table, *parts: Part) -> DataFrame:
-        """The rows in some of a table's parts, each with the ``write`` or the adopted file that it came from."""
+        """The rows in some of a table's parts, each with its ``write``, or else its adopted part and file."""
         scans = [] if parts else [empty_table(self.spark, table)]
         for part in (part for part in parts if part.is_adopted):
-            source = self.spark.read.schema(table.schema).parquet(part.path)
-            source = source.withColumn(_FILE, F.col("_metadata.file_path"))
+            uri = part.path if part.is_outside else f"{self.root.uri}/{part.path}"
+            source = self.spark.read.schema(table.schema).parquet(uri)
+            source = source.withColumns({_WRITE: F.lit(part.path), _FILE: F.col("_metadata.file_path")})
             scans.append(source.where(~F.col(_FILE).isin(*part.replaced_files)) if part.replaced_files else source)
         if paths := [f"{self.root.uri}/{part.path}" for part in parts if not part.is_adopted]:
             reader = self.spark.read.schema(table.schema).option("basePath", f"{self.root.uri}/{table.name}")
@@ -199,14 +208,10 @@ class Change:
     def replace_partitions(self, table: Table, partitions: Collection, rows: DataFrame) -> None:
         """Put ``rows`` in the place of whole partitions, without reading those."""
         old, is_replaced = self._parts_of(table, partitions), table.in_partitions(partitions)
-        adopted, files = [part for part in old if part.is_adopted], []
-        if adopted:
-            holders = self._warehouse.scan(table, *adopted).where(is_replaced).select(_FILE).distinct()
-            files = [file for (file,) in holders.collect()]
-        if files:
-            rows = table.conform(rows).union(self._rows(table, adopted, files).where(_not_true(is_replaced)))
+        if adopted := [part for part in old if part.is_adopted]:
+            holders = self._warehouse.scan(table, *adopted).where(is_replaced).select(_FILE, _WRITE).distinct()
+            self._rewrite_files(table, dict(holders.collect()), lambda held: held.where(_not_true(is_replaced)))
         self._swap(table, [part for part in old if not part.is_adopted], rows)
-        self._replace_files(table, files)
 
     def delete(self, table: Table, where: Column) -> int:
         """Remove the rows for which ``where`` is true, and count them."""
@@ -215,18 +220,17 @@ class Change:
     def rewrite(self, table: Table, find: Transform, edit: Transform, partitions: Collection | None = None) -> int:
         """Count the rows that the filter ``find`` keeps, and pass the folders that hold any through ``edit``.
 
-        Of an adopted source, only the files that hold any are rewritten.
+        Of an adopted source, only the files that hold any are rewritten, and without a shuffle.
         """
         parts = self._parts_of(table, partitions)
         if not parts:
             return 0
         partition = F.when(F.isnotnull(_WRITE), F.col(table.partition_by) if table.partition_by else None)
         places = find(self._warehouse.scan(table, *parts)).groupBy(_WRITE, partition, _FILE).count().collect()
-        folders, files = {place[:2] for place in places}, [place[_FILE] for place in places if place[_FILE]]
+        self._rewrite_files(table, {place[_FILE]: place[_WRITE] for place in places if place[_FILE]}, edit)
+        folders = {place[:2] for place in places}
         if affected := [part for part in parts if (part.write, part.partition) in folders]:
-            own = [part for part in affected if not part.is_adopted]
-            self._swap(table, own, edit(self._rows(table, affected, files)))
-            self._replace_files(table, files)
+            self._swap(table, affected, edit(self._rows(table, affected)))
         return sum(place["count"] for place in places)
 
     def delete_matching(self, table: Table, keys: DataFrame) -> int:
@@ -279,12 +283,9 @@ class Change:
         parts = self.parts.get(table.name, [])
         return [part for part in parts if partitions is None or part.is_adopted or part.partition in partitions]
 
-    def _rows(self, table: Table, parts: list[Part], files: Collection[str] = ()) -> DataFrame:
-        """The rows in some parts; of an adopted one, only those in ``files`` if any are named."""
-
+    def _rows(self, table: Table, parts: list[Part]) -> DataFrame:
         def stored(some: list[Part]) -> DataFrame:
-            rows = self._warehouse.scan(table, *some)
-            return (rows.where(F.isnull(_FILE) | F.col(_FILE).isin(*files)) if files else rows).drop(_WRITE, _FILE)
+            return self._warehouse.scan(table, *some).drop(_WRITE, _FILE)
 
         shared = parts if any(part.is_adopted for part in parts) else _sharing_partitions(parts)
         if len(shared) < 2 or _accumulating_note(table) not in self.notes:
@@ -292,13 +293,21 @@ class Change:
         combined, alone = table.conform(table.combine(stored(shared))), sorted(set(parts) - set(shared))
         return combined.union(stored(alone)) if alone else combined
 
-    def _replace_files(self, table: Table, files: Collection[str]) -> None:
-        """Stop reading some files of the table's adopted source."""
-        if files:
-            (source,) = (part for part in self._parts_of(table) if part.is_adopted)
-            self.parts[table.name] = [part for part in self._parts_of(table) if not part.is_adopted]
-            if not Folder(self.spark, source.path).is_file():
-                self.parts[table.name].append(source._replace(replaced_files=(*source.replaced_files, *files)))
+    def _rewrite_files(self, table: Table, sources: dict[str, str], edit: Transform) -> None:
+        """Put an edited copy in the place of some adopted files, each given with the path of its part."""
+        if not sources:
+            return
+        if table.identity:
+            self.highest(table)
+        old = [part for part in self._parts_of(table) if part.path in sources.values()]
+        rows = self._warehouse.scan(table, *old).where(F.col(_FILE).isin(*sources)).drop(_WRITE, _FILE)
+        (copy,) = self._write(replace(table, partition_by=None, sort_by=()), edit(rows))
+        remaining = [part for part in self._parts_of(table) if part not in old]
+        for part in old:
+            if not (part.is_outside and Folder(self.spark, part.path).is_file()):
+                files = (file for file, path in sources.items() if path == part.path)
+                remaining.append(part._replace(replaced_files=(*part.replaced_files, *files)))
+        self.parts[table.name] = [*remaining, Part(copy.path)]
 
     def _merge(self, table: Table, parts: list[Part]) -> None:
         rows = self._rows(table, parts)

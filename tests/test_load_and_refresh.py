@@ -191,7 +191,8 @@ def test_only_the_adopted_files_with_leftovers_are_rewritten(spark, tmp_path):
     load_new_sightings(adopted)
     assert rows_of(adopted.read(FACTS)) == facts(1, 1, 2, 3, 4, 5)
     assert rows_of(adopted.read(LEDGER), "id", "status") == [(1, "SU"), (2, "ER")]
-    assert [file.parent.name for file in stored_files(adopted) if FACTS.name in file.parts] == ["date_key=20150905"]
+    (copy,) = (file for file in stored_files(adopted) if FACTS.name in file.parts)
+    assert read_metadata(copy).num_rows == 1
 
 
 def test_recovery_from_its_own_crash_reads_no_fact_and_adds_one_ledger_entry(loaded, monkeypatch):

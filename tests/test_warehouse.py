@@ -177,6 +177,20 @@ def test_an_adopted_source_is_never_changed(spark, tmp_path):
         Warehouse.adopt(spark, str(tmp_path / "new"), str(source), [NOTES])
 
 
+def test_an_edited_copy_of_adopted_files_can_be_edited_again_and_compacted(spark, tmp_path):
+    frame(spark, NOTES, [("april", 1), ("may", 2), ("may", 3)]).coalesce(1).write.parquet(f"{tmp_path}/notes.parquet")
+    warehouse = Warehouse.adopt(spark, str(tmp_path / "ware house"), str(tmp_path), [NOTES])
+    for number in (1, 2):
+        superseded = files_in(warehouse.root.uri)
+        with warehouse.change() as change:
+            assert change.delete(NOTES, F.col("number") == number) == 1
+    assert {Path(name.removeprefix("file:")) for name in warehouse.unused_folders()} == superseded
+    with warehouse.change() as change:
+        change.merge_parts(NOTES)
+    assert rows_of(warehouse.read(NOTES)) == [("may", 3)]
+    assert len(warehouse.read(NOTES).inputFiles()) == 1
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
 
