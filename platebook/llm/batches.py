@@ -1,7 +1,7 @@
 """Running array code over a text column, a bounded number of bytes at a time."""
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from platebook.llm.words import bounds_of
 PORTION_BYTES = 1 << 20
 """Small enough for the arrays made from a portion to stay in the processor's cache."""
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 19
 """What a task is handed at once. Spark's default is 64 MB, and every idle worker holds on to a few times that."""
 
 
@@ -47,12 +47,29 @@ def annotate(docs: DataFrame, describe: Callable[..., pa.Array], fields: str, *i
 def expand(
     docs: DataFrame, make_rows: Callable[[pa.RecordBatch], dict], columns: str, size: int = PORTION_BYTES
 ) -> DataFrame:
-    """Rows of any number with ``columns``, which ``make_rows`` returns by name for a portion of ``docs``."""
+    """Rows of any number with ``columns``, which ``make_rows`` returns by name for about ``size`` bytes of ``docs``.
+
+    The rows of one portion leave piece by piece while the next one arrives. A worker that writes megabytes
+    without reading fills its socket in both directions, and such a connection can stall for good.
+    """
+
+    def pieces(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = pa.concat_batches(held)
+        for portion in portions(whole["text"], 2 * size):
+            rows = pa.table(make_rows(whole[portion]))
+            yield from rows.to_batches(len(rows) // len(held) + 1)
 
     def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, outgoing = [], iter(())
         for batch in batches:
-            for portion in portions(batch["text"], size):
-                yield pa.record_batch(make_rows(batch[portion]))
+            held.append(batch)
+            yield from islice(outgoing, 1)
+            if sum(each.nbytes for each in held) >= size:
+                yield from outgoing
+                held, outgoing = [], pieces(held)
+        yield from outgoing
+        if held:
+            yield from pieces(held)
 
     _limit_batches(docs.sparkSession)
     return docs.mapInArrow(expanded, columns)

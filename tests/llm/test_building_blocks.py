@@ -2,11 +2,12 @@ import random
 from itertools import pairwise
 
 import pyarrow as pa
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from platebook.llm.batches import portions
+from platebook.llm.batches import expand, portions
 from platebook.llm.bloom import BloomFilter
 from platebook.llm.components import smallest_reachable
 from platebook.llm.steps import sample_each
@@ -43,6 +44,17 @@ def test_portions_hold_every_text_once_and_whole():
     assert len(parts) > 2 and sum(parts, []) == texts.to_pylist()
 
 
+@pytest.mark.parametrize("size", [100_000, 2_000_000], ids=["cut batches", "gathered batches"])
+def test_every_document_is_expanded_once_in_a_portion_of_about_the_size(spark, size):
+    def with_portion(docs):
+        return {"id": docs["id"], "bytes": [1000 * len(docs)] * len(docs)}
+
+    docs = spark.range(7000, numPartitions=1).withColumn("text", F.lit("x" * 1000))
+    ids, sizes = zip(*rows_of(expand(docs, with_portion, "id long, bytes long", size)), strict=True)
+    assert ids == tuple(range(7000))
+    assert size <= max(sizes) <= 2 * size
+
+
 def test_a_bloom_filter_misses_no_repeat_and_lets_few_others_through(spark):
     rows = spark.range(20_000).select(F.when(F.col("id") < 900, F.col("id") % 300).otherwise(F.col("id")).alias("key"))
     singles, suspects = BloomFilter.of_repeated_keys(rows, F.col("key")).split(rows, F.col("key"))
