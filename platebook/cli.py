@@ -24,6 +24,7 @@ from platebook.plans import (
     ingest,
     load,
     maintenance,
+    periods,
     recovery,
     refresh,
     repairs,
@@ -78,7 +79,8 @@ _DIMENSIONS = {dimension.source: dimension for dimension in DIMENSIONS}
 
 _LINE_TABLES = (ingest.LINE_RECEIPTS, ingest.QUARANTINE, ingest.SPOOL_FILES)
 _INTAKE_TABLES = (images.RECEIPTS, images.IMAGES, images.WAITING_FILES, *_LINE_TABLES)
-_DERIVED_TABLES = (transfer.WIDE_FACTS, sketches.PLATE_SKETCHES, maintenance.RELEASED_IMAGES, erasure.ERASED_IMAGES)
+_REMOVAL_TABLES = (maintenance.RELEASED_IMAGES, periods.EXPIRED_COUNTS, erasure.ERASED_IMAGES)
+_DERIVED_TABLES = (transfer.WIDE_FACTS, sketches.PLATE_SKETCHES, *_REMOVAL_TABLES)
 _STREAMED_TABLES = (ATTACHMENTS, LAST_FILES, counts.DEFERRED_FACTS, counts.LOCATION_VOLUME, LAST_SEEN, VISITS)
 _TABLES = {table.name: table for table in CORE_TABLES + _INTAKE_TABLES + _DERIVED_TABLES + _STREAMED_TABLES}
 

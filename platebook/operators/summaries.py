@@ -4,7 +4,7 @@ Counting comes before labelling: rows are grouped, partly before the shuffle, an
 plate dimension. A flood from one plate is by then one row per period and location.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platebook.functions.text import fold
@@ -18,11 +18,16 @@ DAILY_GROUP = ("date_key", "plate_key", "location_key")
 COUNTS = ("plate_key", "plate_number", "location_key", "counts")
 
 
+def multiplicity(facts: DataFrame) -> Column:
+    """How many facts a row stands for: one, unless the rows say so in ``counts``."""
+    return F.col("counts") if "counts" in facts.columns else F.lit(1)
+
+
 def count_by_day(facts: DataFrame, calendar: DataFrame, plates: DataFrame) -> DataFrame:
     """Count the given facts per day, plate and location. Labels are null without a member."""
     return (
         facts.groupBy(*DAILY_GROUP)
-        .agg(F.count("*").alias("counts"))
+        .agg(F.sum(multiplicity(facts)).alias("counts"))
         .join(calendar.select("date_key", "full_date"), "date_key", "left")
         .join(plates, "plate_key", "left")
         .select("date_key", "full_date", *COUNTS)
@@ -39,7 +44,7 @@ def count_by_month(facts: DataFrame, calendar: DataFrame, plates: DataFrame) ->
     return (
         with_month(facts, calendar)
         .groupBy(*MONTH, "plate_key", "location_key")
-        .agg(F.count("*").alias("counts"))
+        .agg(F.sum(multiplicity(facts)).alias("counts"))
         .join(plates, "plate_key", "left")
         .select(*MONTH, *COUNTS)
     )

@@ -59,8 +59,8 @@ def run_maintenance(
 ) -> None:
     """Repair and date the facts, recount both summaries, expire the facts before ``cutoff`` and purge the raw log.
 
-    The calendar is first completed from ``begin`` to ``end``. Facts are counted before they expire, and their
-    periods are closed as they do, so after a stop at any point a second run ends in the same counts.
+    The calendar is first completed from ``begin`` to ``end``. Expired facts go on counting and are never
+    repaired, so after a stop at any point a second run ends in the same counts.
     """
     warehouse = Warehouse(spark, folder)
     rekey_undated_facts(warehouse, begin, end)

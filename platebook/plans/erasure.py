@@ -9,6 +9,7 @@ from platebook.functions.images import NO_IMAGE
 from platebook.functions.text import fold
 from platebook.operators.joins import lookup
 from platebook.plans.images import IMAGES, RECEIPTS
+from platebook.plans.periods import EXPIRED_COUNTS
 from platebook.plans.transfer import WIDE_FACTS
 from platebook.schemas import DAILY, FACTS, MONTHLY, PLATES, RAW_LOGS, TEXT, Table, columns
 from platebook.session import side_by_side
@@ -49,6 +50,7 @@ def erase_plates(warehouse: Warehouse, plates: DataFrame) -> DataFrame:
             **dict.fromkeys((FACTS, DEFERRED_FACTS), by_fact),
             **dict.fromkeys((DAILY, MONTHLY), by_key | by_label),
             PLATES: by_label,
+            EXPIRED_COUNTS: by_key,
             WIDE_FACTS: by_label | {"log_id": by_fact["log_id"]},
         }
         if change.was_written(ATTACHMENTS):

@@ -91,12 +91,17 @@ def with_waiting_files(change: Change, requests: DataFrame, files: DataFrame | N
     return claimed if files is None else files.unionByName(claimed.join(files, "path", "left_anti"))
 
 
-def receipts_for(change: Change, files: DataFrame) -> DataFrame:
-    """The receipts of the recorded requests that some files belong to. Their sightings get the image's name."""
-    receipts = change.read(RECEIPTS)
+def receipts_for(change: Change, files: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The receipts of the recorded requests that some files belong to. Their sightings get the image's name.
+
+    Only the days of the ``delivered`` requests are searched, unless a file has come without its request.
+    """
     if not change.was_written(RECEIPTS):
-        return receipts
-    owners = checkpoint(lookup(receipts, checkpoint(files.select("capture_id").distinct()), "capture_id", "left_semi"))
+        return change.read(RECEIPTS)
+    wanted = checkpoint(files.select("capture_id").distinct().join(delivered, "capture_id", "left"))
+    days = periods_in(wanted, "received_day")
+    receipts = change.read(RECEIPTS, None if None in days else days)
+    owners = checkpoint(lookup(receipts, wanted.select("capture_id"), "capture_id", "left_semi"))
     pictured = change.read(IMAGES, periods_in(owners, "received_day"))
     _name_sightings(change, checkpoint(owners.dropna(subset="image_name").join(pictured, "capture_id", "left_anti")))
     return owners

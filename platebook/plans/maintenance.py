@@ -11,7 +11,6 @@ from platebook.functions.images import NO_IMAGE
 from platebook.operators.facts import active
 from platebook.operators.joins import lookup
 from platebook.operators.ledger import load_mark
-from platebook.operators.partitions import periods_in
 from platebook.plans.periods import record_expiry, unexpired_raw_rows
 from platebook.reports.audits import raw_against_facts
 from platebook.schemas import FACTS, LEDGER, LONG, RAW_LOGS, TEXT, Table, columns
@@ -51,8 +50,8 @@ def merge_recent_writes(warehouse: Warehouse, tables: Iterable[Table]) -> None:
 def expire_facts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Delete the facts captured before ``cutoff`` and add the names they free to ``RELEASED_IMAGES``.
 
-    The cutoff is stored, so that no repair brings the facts back, and the days and months that lose facts keep
-    their counts for good. Returns, per day, the rows expired and kept and the names released.
+    The cutoff is stored, so that no repair brings the facts back, and so are their counts, so that no recount
+    loses them. Returns, per day, the rows expired and kept and the names released.
     """
     is_expired = F.col("captured_at") < wall_clock(cutoff)
     with warehouse.change() as change:
@@ -64,9 +63,9 @@ def expire_facts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
             .withColumn("is_free", F.bool_and("is_free").over(Window.partitionBy("image")))
             .where("is_free")
         )
-        record_expiry(change, cutoff, periods_in(active(facts, "date_key").where(is_expired), "date_key"))
-        if change.delete(FACTS, is_expired):
+        if deleted := change.delete(FACTS, is_expired):
             change.append(RELEASED_IMAGES, released)
+        record_expiry(change, cutoff, facts.where(is_expired) if deleted else None)
     return (
         facts.groupBy("date_key")
         .agg(F.count_if(is_expired).alias("expired_rows"), F.count_if(~is_expired).alias("kept_rows"))

@@ -7,22 +7,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.functions.clock import wall_clock
-from platebook.schemas import DAILY, MONTHLY, NO_MATCH, RAW_LOGS, Table
+from platebook.operators.facts import active
+from platebook.operators.summaries import DAILY_GROUP
+from platebook.schemas import DAILY, FACTS, LONG, MONTHLY, NO_MATCH, RAW_LOGS, Table, columns
 from platebook.sources.warehouse import Change
 
+EXPIRED_COUNTS = Table(
+    "expired_counts", columns(date_key=LONG, plate_key=LONG, location_key=LONG, counts=LONG), sort_by=("date_key",)
+)
+"""How many published facts each daily group has lost to expiry. Every recount adds them back."""
+
 _CUTOFF = "retention cutoff"
-_CLOSED = "closed days"
 
 
-def record_expiry(change: Change, cutoff: datetime, days: Collection[int]) -> None:
-    """Remember the latest cutoff so far, and close the days that have lost published facts to it."""
+def record_expiry(change: Change, cutoff: datetime, expired: DataFrame | None) -> None:
+    """Remember the latest cutoff so far, and the counts of the facts, if any, that have just expired."""
     change.notes[_CUTOFF] = max(cutoff.isoformat(), change.notes.get(_CUTOFF, ""))
-    change.notes[_CLOSED] = sorted(closed_days(change) | set(days))
+    if expired is not None:
+        groups = active(expired, "date_key").groupBy(*DAILY_GROUP)
+        change.append(EXPIRED_COUNTS, groups.agg(F.count("*").alias("counts")))
 
 
-def closed_days(change: Change) -> set[int]:
-    """The days with expired facts. Their counts, and their months', are final, as a recount would lose those."""
-    return set(change.notes.get(_CLOSED, []))
+def countable_facts(change: Change, days: Collection[int]) -> DataFrame:
+    """The keys of the published facts of some days, expired ones included. Each row stands for ``counts`` facts."""
+    facts = active(change.read(FACTS, days)).select(*DAILY_GROUP, F.lit(1).alias("counts"))
+    if change.was_written(EXPIRED_COUNTS):
+        facts = facts.unionByName(change.read(EXPIRED_COUNTS).where(FACTS.in_partitions(days)))
+    return facts.withColumn("is_active", F.lit(True))
 
 
 def unexpired_raw_rows(change: Change) -> DataFrame:
@@ -50,8 +61,10 @@ def record_recount(change: Change, summary: Table, days: Collection[int]) -> Non
 
 def carry_over(original: Change, copy: Change) -> None:
     """Tell a copy of a warehouse all of the above."""
-    notes = (_CUTOFF, _CLOSED, _stale_note(DAILY), _stale_note(MONTHLY))
+    notes = (_CUTOFF, _stale_note(DAILY), _stale_note(MONTHLY))
     copy.notes.update({name: value for name, value in original.notes.items() if name in notes})
+    if original.was_written(EXPIRED_COUNTS):
+        copy.append(EXPIRED_COUNTS, original.read(EXPIRED_COUNTS))
 
 
 def _stale_note(summary: Table) -> str:

@@ -15,7 +15,7 @@ from platebook.operators.ledger import Bounds, RunKind, id_bounds, load_mark
 from platebook.operators.partitions import periods_in
 from platebook.plans.days import extend_calendar
 from platebook.plans.load import resolve_keys
-from platebook.plans.periods import record_changes, unexpired_raw_rows
+from platebook.plans.periods import EXPIRED_COUNTS, record_changes, unexpired_raw_rows
 from platebook.plans.runs import recorded_run, written_by
 from platebook.reports.audits import raw_against_facts
 from platebook.schemas import CALENDAR, DAILY, FACTS, LEDGER, MONTHLY, NO_MATCH, STAMPED_TABLES
@@ -42,7 +42,7 @@ def merge_duplicates(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
         if not retired.isEmpty():
             users = partial(lookup, members=retired, on=key, how="left_semi")
             move = partial(change.rewrite, find=users, edit=partial(_with_survivors, retired, dimension))
-            side_by_side(change.spark, move, STAMPED_TABLES)
+            side_by_side(change.spark, move, (*STAMPED_TABLES, EXPIRED_COUNTS))
             change.overwrite(dimension.table, change.read(dimension.table).join(retired, key, "left_anti"))
     return report.fillna(0, list(_MOVED_AS)).withColumnsRenamed({key: "old_key", "survivor": "new_key"})
 

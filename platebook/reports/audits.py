@@ -13,6 +13,7 @@ from platebook.operators.days import TRAILING_DAYS, date_keys
 from platebook.operators.facts import active
 from platebook.operators.joins import lookup
 from platebook.operators.ledger import load_dates
+from platebook.operators.summaries import multiplicity
 from platebook.schemas import NO_MATCH
 
 
@@ -114,7 +115,7 @@ def stored_against_facts(summary: DataFrame, facts: DataFrame, period: str) -> D
     """Each group's ``stored`` count and its ``actual`` number of facts; null where a side lacks the group."""
     group = (period, "plate_key", "location_key")
     stored = active(summary).select(*group, F.col("counts").alias("stored"))
-    actual = active(facts).select(*group, F.lit(1).alias("actual"))
+    actual = active(facts).select(*group, multiplicity(facts).alias("actual"))
     return (
         stored.unionByName(actual, allowMissingColumns=True)
         .groupBy(*group)

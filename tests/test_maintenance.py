@@ -164,18 +164,18 @@ def totals(warehouse, table):
 
 
 def test_expired_facts_stay_away_and_stay_counted(summarised):
-    counted = [totals(summarised, table) for table in (DAILY, MONTHLY)]
     for cutoff in ("2024-08-02", "2024-01-01"):
         maintenance.expire_facts(summarised, at(cutoff))
     assert repairs.repair_facts(summarised).isEmpty()
     assert rows_of(summarised.read(FACTS), "log_id") == [(2,), (3,)]
     assert maintenance.purge_raw_log(summarised) == 4
 
-    store(summarised, FACTS, [fact(50, 1), fact(51, 1)])
-    refresh.refresh_daily(summarised, date(2024, 7, 1), date(2024, 8, 31))
+    store(summarised, RAW_LOGS, [(9, "A", "G", "", None, at("2024-08-01"))])
+    load_new_sightings(summarised)
+    assert rows_of(refresh.restate_late_days(summarised)) == [(20240801, 1, 1, 1, 2)]
     refresh.refresh_monthly(summarised, as_of=date(2024, 8, 31))
-    assert refresh.restate_late_days(summarised).isEmpty() and refresh.restate_late_months(summarised).isEmpty()
-    assert [totals(summarised, table) for table in (DAILY, MONTHLY)] == counted
+    assert totals(summarised, DAILY) == {20240731: 1, 20240801: 2, 20240802: 1}
+    assert totals(summarised, MONTHLY) == {"2024-07": 1, "2024-08": 3}
 
 
 def test_a_restatement_takes_the_months_of_rekeyed_facts(summarised):
