@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platebook.operators.joins import lookup
-from platebook.operators.partitions import spread
 from platebook.sources.scratch import checkpoint, materialize
 
 _RANK_STEPS_PER_PASS = 10

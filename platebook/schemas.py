@@ -49,7 +49,8 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly this table's columns, in its order and with its types."""
-        return rows.selectExpr(*(f"`{each.name}`::{each.dataType.simpleString()} `{each.name}`" for each in self.schema))
+        casts = (f"`{field.name}`::{field.dataType.simpleString()} AS `{field.name}`" for field in self.schema)
+        return rows.selectExpr(*casts)
 
     def in_partitions(self, values: Collection) -> Column:
         """Whether a row lies in one of the given partitions. ``None`` names that of the nulls."""
