@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from platebook.functions.text import fold
 from platebook.operators.days import date_keys
 from platebook.operators.dimensions import LOCATION, PLATE, Dimension, first_spellings, spellings_of
-from platebook.operators.joins import lookup
-from platebook.sources.scratch import checkpoint
 
 MONTH = ("calendar_year_month", "calendar_year", "month_of_year")
 DAILY_GROUP = ("date_key", "plate_key", "location_key")
@@ -57,10 +55,10 @@ def count_raw_by_day(raw: DataFrame, calendar: DataFrame) -> DataFrame:
         fold(F.col("plate")).alias("plate"),
         fold(F.col("location")).alias("location"),
     ).agg(F.count("*").alias("counts"))
-    # A plate is by now on a row per day and location at most, but a location can still be on a third of them.
-    counts = counts.join(_odd_spellings(raw, PLATE), PLATE.source, "left")
-    counts = lookup(counts, checkpoint(_odd_spellings(raw, LOCATION)), LOCATION.source)
-    counts = counts.withColumns({each.label: F.coalesce(each.label, each.source) for each in (PLATE, LOCATION)})
+    # Locations come last: by then Spark knows how few they are, and need not shuffle the counts by them.
+    for dimension in (PLATE, LOCATION):
+        counts = counts.join(_odd_spellings(raw, dimension), dimension.source, "left")
+        counts = counts.withColumn(dimension.label, F.coalesce(dimension.label, dimension.source))
     return counts.join(date_keys(calendar), "full_date").select(
         "date_key", "full_date", "plate_number", "location_id", "counts"
     )
