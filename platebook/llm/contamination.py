@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from platebook.llm.batches import expand
 from platebook.llm.columns import document_key, unused_name
 from platebook.llm.steps import attach, store
-from platebook.llm.words import Words, bounds_of, owners, ranks, scramble
+from platebook.llm.words import Words, bounds_of, owners, ranges, ranks, scramble, sums
 from platebook.operators.numbering import running_total
 
 THRESHOLD = 0.8
@@ -90,28 +90,38 @@ class _Index:
         shingles, counts = Words.plain(texts.take(rows)).windows(width)
         distinct = pd.DataFrame({"item": owners(counts), "shingle": shingles}).drop_duplicates()
         sizes = np.bincount(distinct["item"])
-        self.shingles, self.bounds = distinct["shingle"].to_numpy(), bounds_of(sizes)
+        self.bounds = bounds_of(sizes)
+        self.shingles, self.vocabulary = distinct["shingle"].factorize()
         partitions = np.log2(sizes).astype(np.int64)
         self.partitions = np.unique(partitions)
         keys = [
             _keys(partitions, permutation, np.minimum.reduceat(values, self.bounds[:-1]))
-            for permutation, values in enumerate(self._permuted(self.shingles))
+            for permutation, values in enumerate(self._permuted(distinct["shingle"].to_numpy()))
         ]
-        self.items_by_key = pd.Series(np.tile(np.arange(len(rows)), permutations), np.concatenate(keys)).sort_index()
-        self.keys = self.items_by_key.index.unique()
+        holders = pd.Series(np.tile(np.arange(len(rows)), permutations), np.concatenate(keys)).sort_index()
+        keys, counts = np.unique(holders.index, return_counts=True)
+        self.keys, self.holders, self.holder_bounds = pd.Index(keys), holders.to_numpy(), bounds_of(counts)
 
-    def search(self, words: Words) -> Iterator[tuple[int, int, float]]:
-        """Each candidate pair of a text and an item's row, with the share of the item that the text contains."""
+    def search(self, words: Words, threshold: float) -> Iterator[tuple[int, int, float]]:
+        """Each text with the row of each item that it leaks, and the share of that item which it contains.
+
+        A phrase that many items share makes them all candidates, so those of a text are verified together.
+        That takes no more room than the index itself.
+        """
         shingles, counts = words.windows(self.width)
-        bounds = bounds_of(counts)
+        # A shingle that no item has gets the place -1, and so the spare flag at the end.
+        bounds, is_held = bounds_of(counts), np.zeros(len(self.vocabulary) + 1, bool)
         for text, keys in self._collisions(shingles, counts).groupby("text")["key"]:
-            own = np.sort(shingles[bounds[text] : bounds[text + 1]])
-            for item in self.items_by_key.loc[keys.unique()].unique():
-                wanted = self.shingles[self.bounds[item] : self.bounds[item + 1]]
-                yield text, self.rows[item], np.mean(own.take(np.searchsorted(own, wanted), mode="clip") == wanted)
+            items = pd.unique(_groups(self.holders, self.holder_bounds, keys.unique())[0])
+            wanted, sizes = _groups(self.shingles, self.bounds, items)
+            own = self.vocabulary.get_indexer(shingles[bounds[text] : bounds[text + 1]])
+            is_held[own] = True
+            shares = sums(is_held[wanted], bounds_of(sizes)) / sizes
+            is_held[own] = False
+            yield from ((text, self.rows[items[at]], shares[at]) for at in np.flatnonzero(shares >= threshold))
 
     def _collisions(self, shingles: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-        """Each ``text`` with each ``key`` of the index that one of its tiles has."""
+        """Each ``text`` with the place of each ``key`` of the index that one of its tiles has."""
         tilings, found = [], []
         for partition in self.partitions:
             tiles = -(-counts >> partition)
@@ -119,9 +129,9 @@ class _Index:
             tilings.append((partition, texts, bounds_of(counts)[texts] + (ranks(tiles) << partition)))
         for permutation, values in enumerate(self._permuted(shingles)):
             for partition, texts, starts in tilings:
-                keys = _keys(partition, permutation, np.minimum.reduceat(values, starts))
-                known = np.flatnonzero(self.keys.get_indexer(keys) >= 0)
-                found.append(np.column_stack([texts[known], keys[known]]))
+                places = self.keys.get_indexer(_keys(partition, permutation, np.minimum.reduceat(values, starts)))
+                known = np.flatnonzero(places >= 0)
+                found.append(np.column_stack([texts[known], places[known]]))
         return pd.DataFrame(np.concatenate(found), columns=["text", "key"])
 
     def _permuted(self, shingles: np.ndarray) -> Iterator[np.ndarray]:
@@ -133,6 +143,12 @@ def _keys(partition: np.ndarray, permutation: int, minima: np.ndarray) -> np.nda
     return minima + ((permutation << 40) + (partition << 32))
 
 
+def _groups(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the ``chosen`` groups laid end to end, and the size of each."""
+    sizes = bounds[chosen + 1] - bounds[chosen]
+    return values[ranges(bounds[chosen], sizes)], sizes
+
+
 def _indexes(items: pa.Table, shingle_words: int, permutations: int) -> list[_Index]:
     texts = items["text"].combine_chunks()
     widths = np.minimum(Words.plain(texts).counts, shingle_words)
@@ -141,7 +157,7 @@ def _indexes(items: pa.Table, shingle_words: int, permutations: int) -> list[_In
 
 def _leaks(indexes: list[_Index], item_ids: pa.ChunkedArray, threshold: float, docs: pa.RecordBatch) -> dict:
     words = Words.plain(docs["text"])
-    verified = [pair for index in indexes for pair in index.search(words) if pair[2] >= threshold]
+    verified = [leak for index in indexes for leak in index.search(words, threshold)]
     texts, items, shares = np.array(verified).reshape(-1, 3).T
     return {
         "key": docs["key"].take(texts.astype(np.int64)),

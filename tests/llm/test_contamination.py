@@ -54,6 +54,17 @@ def test_leaks_match_brute_force(spark, items, rows, block_bytes):
     assert (7, [(0, 0.8)]) in found and (8, []) in found
 
 
+def test_a_preamble_that_all_items_share_leaks_only_those_it_nearly_fills(spark):
+    draw = random.Random(2)
+    preamble = prose(draw, 20)
+    items = [(number, f"{preamble} {prose(draw, 1 + number % 30)}") for number in range(300)]
+    rows = [(number, f"{prose(draw, 50)} {text}") for number, text in enumerate([items[29][1], preamble, ""] * 3)]
+    flagged = with_leaks(corpus(spark, rows), frame(spark, ITEM_COLUMNS, items))
+    found = {row["doc_id"]: tuples_of(row["leaks"], "item_id", "containment") for row in records_of(flagged, "leaks")}
+    assert found == {doc_id: leaks_by_brute_force(text, items) for doc_id, text in rows}
+    assert [len(found[doc_id]) for doc_id in range(3)] == [41, 40, 0]
+
+
 def test_only_clean_rows_stay(spark):
     rows = [(1, "Well: one, two, three!"), (1, "one two"), (2, None)]
     kept = drop_leaks(corpus(spark, rows), frame(spark, "item_id string, text string", [("count", "one two three")]))
