@@ -7,8 +7,11 @@ overlap or touch merge into maximal intervals. Windows are judged on the input,
 A text that is null, empty or shorter than a window stays as it is, and so does one that only repeats itself.
 Rows with the same id do not count against each other, and a row without an id takes no part. An empty corpus
 gives an empty result, and texts of any length are read whole. Extra columns of any name are carried along,
-unless a result replaces them. Windows are compared by 64-bit hashes: among a trillion, one in twenty million
-is taken for a repeat by chance.
+unless a result replaces them.
+
+Windows are compared by a 64-bit hash, and a second, independent hash picks the shard in which they meet. The chance
+of a false repeat therefore follows the size of a shard and not of the corpus: with a hundred million windows in
+each shuffle partition, it is below one in a hundred billion.
 """
 
 from functools import partial
@@ -71,15 +74,15 @@ def _parcels(docs: pa.RecordBatch, window: int, shards: int) -> dict:
     A window that an earlier one of these documents holds is ``known`` to be a repeat. It travels by its
     document instead of its hash, so a passage that fills the corpus reaches its shard once per portion.
     """
-    hashes, counts = Words.spaced(docs["text"]).windows(window)
+    hashes, routes, counts = _hashed_twice(docs["text"], window)
     ids = np.repeat(docs["doc_id"].to_numpy(), counts)
     is_first = ~_held(hashes, ids).duplicated()
-    hashes, ids = hashes[is_first], ids[is_first]
+    hashes, routes, ids = hashes[is_first], routes[is_first], ids[is_first]
     group, distinct = pd.factorize(hashes)
     first_holder = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(first_holder, group, ids)
     known = ids > first_holder[group]
-    shard = scramble(np.where(known, ids.view(np.uint64), hashes)) % shards
+    shard = scramble(np.where(known, ids.view(np.uint64), routes)) % shards
     parcel = (2 * shard + known).astype(np.min_scalar_type(2 * shards))
     order, sizes = np.argsort(parcel, kind="stable"), np.bincount(parcel)
     sent = np.flatnonzero(sizes)
@@ -91,6 +94,13 @@ def _parcels(docs: pa.RecordBatch, window: int, shards: int) -> dict:
     }
 
 
+def _hashed_twice(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two independent hashes of every window, and the number of windows in each text."""
+    words = Words.spaced(texts)
+    own = words.hashes()
+    return words.windows(window, own)[0], *words.windows(window, scramble(own))
+
+
 def _intervals(window: int, texts: pa.Array, repeats: pa.Array) -> pa.Array:
     """The maximal intervals of words that each text's repeats cover."""
     hashes, counts = Words.spaced(texts).windows(window)

@@ -83,13 +83,13 @@ class Words:
         hashes[long] += sums(scramble(scramble(rest) + skipped.view(np.uint64)), bounds_of(more))
         return scramble(hashes + lengths.view(np.uint64))
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, width: int, hashes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The Rabin-Karp hash of every run of ``width`` words within a text, and their number in each text.
 
-        The hash is a polynomial in the words' hashes, modulo 2**64. It is rolled along by taking differences
-        of one running sum, so a window costs the same whatever its width.
+        The hash is a polynomial in the words' hashes, or in the given ``hashes``, modulo 2**64. It is rolled along
+        by taking differences of one running sum, so a window costs the same whatever its width.
         """
-        hashes = self.hashes()
+        hashes = self.hashes() if hashes is None else hashes
         running = np.insert(np.cumsum(hashes * _powers(_BASE, len(hashes))), 0, 0)
         counts = np.maximum(self.counts - width + 1, 0)
         first = ranges(self.bounds[:-1], counts)

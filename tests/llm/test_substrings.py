@@ -3,7 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from platebook.llm.substrings import _parcels, remove_repeated_passages
+from platebook.llm.substrings import _hashed_twice, _parcels, remove_repeated_passages
 from tests.llm.support import WORDLESS, corpus, in_order, prose, records_of, tuples_of, words_of
 
 
@@ -55,5 +55,19 @@ def test_a_passage_that_fills_a_portion_reaches_its_shard_once():
     assert max(sizes)[1] < 150
 
 
+def test_different_windows_with_one_hash_seldom_meet(monkeypatch):
+    def colliding(texts, window):
+        hashes, routes, counts = _hashed_twice(texts, window)
+        assert not set(hashes) & set(routes)
+        return hashes * 0, routes, counts
+
+    def shard_of(text):
+        return _parcels(pa.record_batch({"doc_id": [1], "text": [text]}), window=3, shards=1000)["shard"].item()
+
+    monkeypatch.setattr("platebook.llm.substrings._hashed_twice", colliding)
+    assert len({shard_of(f"one two {number}") for number in range(100)}) > 90
+    assert shard_of("one two three") == shard_of(" one\ttwo\nthree")
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeated_passages(corpus(spark, [])).isEmpty()
