@@ -22,13 +22,22 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     """
     links = store(links.toDF("node", "root"))
     while True:
-        shares = links.repartition(links.count() // links_per_task + 1)
-        links = store(shares.mapInArrow(_stars_of_share, "node long, root long"))
+        links = store(_shares(links, links_per_task).mapInArrow(_stars_of_share, "node long, root long"))
         if _all_stars(links):
             return links
         links = _small_star(_large_star(links))
 
 
+def _shares(links: DataFrame, links_per_task: int) -> DataFrame:
+    """The links in even ranges of their ends, at least one range for each core.
+
+    Similar fingerprints mostly agree in their leading bits, so ranges keep a small cluster together, where
+    dealing links out would leave a task nothing to merge. The links of a crowded node span many ranges.
+    """
+    tasks = max(links.count() // links_per_task + 1, links.sparkSession.sparkContext.defaultParallelism)
+    return links.repartitionByRange(tasks, F.least("node", "root"), F.greatest("node", "root"))
+
+
 def _all_stars(links: DataFrame) -> bool:
     """Whether each node that has a root has no other link."""
     ends = links.select(F.posexplode(F.array("node", "root"))).groupBy("col")

@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platebook.llm.batches import expand, portions
 from platebook.llm.bloom import BloomFilter
-from platebook.llm.components import smallest_reachable
+from platebook.llm.components import _shares, smallest_reachable
 from platebook.llm.steps import sample_each
 from platebook.llm.words import Words
 from tests.llm.support import words_of
@@ -77,3 +77,16 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), (chain[1], chain[0])]
     found = smallest_reachable(frame(spark, "a long, b long", links), links_per_task=30)
     assert rows_of(found) == sorted((node, min(group)) for group in (chain, star) for node in sorted(group)[1:])
+
+
+def test_shares_keep_small_clusters_together_and_split_a_crowded_node(spark):
+    draw = random.Random(2)
+    centres = [draw.getrandbits(62) for _ in range(500)]
+    clusters = [[centre ^ 1 << bit for bit in draw.sample(range(62), 4)] for centre in centres]
+    links = [(*link, number) for number, cluster in enumerate(clusters) for link in combinations(cluster, 2)]
+    links += [(leaf, 0, -1) for leaf in range(1, 1500)]
+    shares = _shares(frame(spark, "node long, root long, cluster long", links), links_per_task=300)
+    placed = shares.withColumn("task", F.spark_partition_id()).toPandas()
+    tasks = placed.groupby("cluster")["task"].nunique()
+    assert (tasks == 1).mean() > 0.7 and tasks[-1] > 3
+    assert placed["task"].value_counts().max() < 600
