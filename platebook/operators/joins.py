@@ -1,9 +1,9 @@
 """Joins that divide their work evenly, however uneven the keys are."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,14 +14,15 @@ HOT_KEY_SHARE = 0.001
 """A key is hot when it holds this share of the rows, so there are at most a thousand hot keys."""
 
 _BYTES_PER_FIELD = 16
+_VARIABLE_WIDTH = T.StringType | T.BinaryType | T.StructType | T.ArrayType | T.MapType
 
 
 def lookup(rows: DataFrame, members: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``members`` (``left``, ``inner``, ``left_semi`` or ``left_anti``) without skew.
 
-    ``members`` is measured first, so pass a stored or checkpointed table of flat columns. Within the
-    session's broadcast threshold it is broadcast and ``rows`` does not move. Beyond it both sides are
-    shuffled, with the rows of hot keys spread over all partitions.
+    ``members`` is measured first, so pass a stored or checkpointed table. Within the session's broadcast
+    threshold it is broadcast and ``rows`` does not move. Beyond it both sides are shuffled, with the rows
+    of hot keys spread over all partitions.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if can_broadcast(members):
@@ -54,7 +55,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of flat columns, measured over all of its rows, is within the broadcast threshold."""
+    """Whether a table, measured over all of its rows and nested values, is within the broadcast threshold."""
     limit = _broadcast_limit(rows.sparkSession)
     return limit >= 0 and _size_in_bytes(rows) <= limit
 
@@ -67,11 +68,33 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    width = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            width += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return rows.agg(F.sum(width)).first()[0] or 0
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    return rows.agg(F.sum(_record_bytes(map(F.col, quoted), rows.schema))).first()[0] or 0
+
+
+def _record_bytes(values: Iterable[Column], fields: T.StructType) -> Column:
+    width = F.lit(_BYTES_PER_FIELD * len(fields)).cast("long")
+    for value, field in zip(values, fields, strict=True):
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
+            width += _content_bytes(value, field.dataType)
+    return width
+
+
+def _content_bytes(value: Column, kind: T.DataType) -> Column:
+    """What a value takes beyond its own field, with everything nested in it; 0 for null."""
+    nothing = F.lit(0).cast("long")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return F.coalesce(F.octet_length(value), nothing)
+        case T.StructType():
+            return _record_bytes((value[name] for name in kind.names), kind)
+        case T.ArrayType(elementType=element):
+            held = F.aggregate(value, nothing, lambda size, each: size + _content_bytes(each, element))
+            return F.coalesce(held + F.size(value).cast("long") * _BYTES_PER_FIELD, nothing)
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _content_bytes(F.map_entries(value), T.ArrayType(entry))
+    return nothing
 
 
 def _salted_join(rows: DataFrame, members: DataFrame, keys: list[str], how: str) -> DataFrame:
