@@ -4,19 +4,20 @@ Tokens are words with A to Z in lower case, and one end mark per text. The root
 distribution of all tokens. Below it are contexts of growing length, each kept only if its next tokens diverge
 enough from those of its suffix. A token is predicted by the longest kept context that precedes it.
 
-All counts are exact and cover all training texts. A sequence enters the tree only if it makes up ``min_share``
-of the tokens, so a level holds at most 1 / ``min_share`` entries at any corpus size and can be sent to every
-task. The vocabulary has no such bound: it stays a table, and the rare tokens of a text are joined to it.
+All counts are exact and cover all training texts. A sequence enters the tree if it occurs ``min_count`` times,
+at any corpus size, so the tree is counted, smoothed and pruned in tables. Only its most frequent entries are sent
+to every task. All others stay a table, and the rare tokens and sequences of a text are joined to it.
 
 A null text is empty, and so consists of the end mark. Repeated rows are each counted and each scored, and ids
 play no part. With nothing to learn from, all tokens are unknown and have probability 1. An empty corpus gives an
-empty result, and texts of any length are read whole. Words are compared by 64-bit hashes. Extra columns of any
-name are carried along, unless a result replaces them.
+empty result, and texts of any length are read whole. Words and sequences are compared by 64-bit hashes. Extra
+columns of any name are carried along, unless a result replaces them.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,33 +27,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platebook.llm.batches import annotate, expand
+from platebook.llm.bloom import MAX_WORDS
 from platebook.llm.steps import store
-from platebook.llm.words import Words, bounds_of, lists, records, sums
+from platebook.llm.words import Words, bounds_of, lists, ranks, records, scramble, sums
 from platebook.operators.joins import lookup
 
 _END = 0
 _DISCOUNT = 0.75
-_PLACES = 1 << 32
 _COUNTING_BYTES = 4 << 20
+_PROBE_SHIFTS, _WORD_SHIFT = (0, 6, 12), 18
+
+
+@dataclass(frozen=True)
+class _Sieve:
+    """A Bloom filter of bounded size for use inside a task. Too many keys let more others through, but lose none."""
+
+    words: np.ndarray
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame) -> "_Sieve":
+        """The filter of a stored table's ``key``, which is a hash already."""
+        words = np.zeros(min(rows.count() // 4 + 1, MAX_WORDS), np.int64)
+        places = (F.shiftright("key", by).bitwiseAND(63).cast("int") for by in _PROBE_SHIFTS)
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        mask = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+        filled = rows.groupBy(F.pmod(F.shiftright("key", _WORD_SHIFT), len(words))).agg(F.bit_or(mask)).toArrow()
+        words[filled[0].to_numpy()] = filled[1].to_numpy()
+        return cls(words)
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        mask = reduce(np.bitwise_or, (1 << (keys >> by & 63) for by in _PROBE_SHIFTS))
+        return self.words[(keys >> _WORD_SHIFT) % len(self.words)] & mask == mask
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. Level k holds the frequent sequences of k + 1 tokens."""
+    """A trained model. Level k holds sequences of k + 1 tokens.
 
-    vocabulary: DataFrame
-    """Each training token's ``key`` and ``count``."""
+    The gains of all sequences in a text add up to log10 of how much likelier the tree makes it than the root does.
+    """
+
+    rare: DataFrame
+    """The ``key``, ``level``, ``count`` and ``gain`` of each entry that tasks are not sent."""
+    rare_sequences: _Sieve
+    """The keys of those above level 0."""
     train_tokens: int
     distinct_tokens: int
     levels: list[pd.Index]
-    """Level 0 holds tokens' keys. Above it, a key is the places of two sequences in the level below: the
-    context, which lacks the last token, and the suffix, which lacks the first."""
+    """The keys of the frequent entries, which tasks are sent along with their ``root_counts`` and ``gains``."""
     root_counts: np.ndarray
     gains: list[np.ndarray]
-    """For each sequence above level 0, log10 of how much likelier its context makes the last token than the
-    context's suffix does. 0 if the context was pruned."""
-    backoffs: list[np.ndarray]
-    """For each sequence as a context, the same for all tokens that do not follow it frequently."""
+
+    @property
+    def vocabulary(self) -> DataFrame:
+        """Each rare training token's ``key`` and ``count``."""
+        return self.rare.where(F.col("level") == 0).select("key", "count")
 
 
 def train_suffix_tree(
@@ -62,20 +91,33 @@ def train_suffix_tree(
 
     A context is kept if its occurrences times its Kullback-Leibler divergence from its suffix reach ``penalty``
     times ln(tokens) for each next token it lists. The default is the Bayesian information criterion.
+
+    Tasks are sent the entries that make up ``min_share`` of the tokens, so at most 1 / ``min_share`` of a level.
+    That decides where an entry is looked up, and changes no score.
     """
     texts = docs.select("text")
-    vocabulary = store(_counted(texts, []))
+    vocabulary = store(_counted_tokens(texts))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    is_listed = F.col("count") >= min_count
+    tables = [vocabulary.where(is_listed).withColumn("chance", (F.col("count") + 1) / (total + distinct + 1))]
+    for level in range(1, max_context + 1):
+        counted = _counted_sequences(texts, level, _Sieve.of_keys(tables[-1]))
+        tables.append(_smoothed(counted.where(is_listed), tables[-1]))
+    root = vocabulary.select("key", F.lit(0).alias("level"), "count", F.lit(0.0).alias("gain"))
+    terms = reduce(DataFrame.union, _kept_terms(tables, penalty * math.log(max(total, 1))), root)
+    entries = store(terms.groupBy("key", "level", "count").agg((F.sum("gain") / math.log(10)).alias("gain")))
     is_frequent = F.col("count") >= max(min_count, min_share * total)
-    levels, counts = [], []
-    while len(levels) <= max_context and all(len(level) for level in levels):
-        frequent = store(_counted(texts, list(levels)).where(is_frequent)) if levels else vocabulary.where(is_frequent)
-        table = frequent.toArrow().sort_by("key")
-        levels.append(pd.Index(table["key"].to_numpy()))
-        counts.append(table["count"].to_numpy())
-    root = (counts[0] + 1) / (total + distinct + 1)
-    gains, backoffs = _smoothed_and_pruned(levels, counts, root, penalty * math.log(max(total, 1)))
-    return SuffixTree(vocabulary.where(~is_frequent), total, distinct, levels, counts[0], gains, backoffs)
+    rare, frequent = entries.where(~is_frequent), entries.where(is_frequent).toArrow()
+    heads = [frequent.filter(pc.field("level") == level) for level in range(len(tables))]
+    return SuffixTree(
+        rare=rare,
+        rare_sequences=_Sieve.of_keys(rare.where(F.col("level") > 0)),
+        train_tokens=total,
+        distinct_tokens=distinct,
+        levels=[pd.Index(head["key"].to_numpy()) for head in heads],
+        root_counts=heads[0]["count"].to_numpy(),
+        gains=[head["gain"].to_numpy() for head in heads],
+    )
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -84,20 +126,25 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     ``score`` is log10 of the text's probability and ``base_score`` the same under the root alone. Of its
     ``n_tokens`` tokens, ``n_known`` occurred in training. ``perplexity`` compares texts of any length.
     """
-    walk = partial(_scores, tree.levels, tree.root_counts, tree.gains, tree.backoffs)
-    fields = "n_tokens long, frequent double, gain double, rare array<long>"
+    walk = partial(_scores, tree.levels, tree.root_counts, tree.gains, tree.rare_sequences)
+    fields = "n_tokens long, n_frequent long, frequent double, gain double, rare array<long>"
     walked = annotate(docs.select(F.struct("*").withField("text", F.lit("")).alias("doc"), "text"), walk, fields)
     # The row numbers are stored before anything uses them, so a retried task cannot change them.
     walked = store(walked.drop("text").withColumn("row", F.monotonically_increasing_id()))
-    rare = lookup(walked.select("row", F.explode("rare").alias("key")), tree.vocabulary, "key", "inner")
-    seen = rare.groupBy("row").agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") + 1)).alias("seen"))
+    rare = lookup(walked.select("row", F.explode("rare").alias("key")), tree.rare, "key", "inner")
+    token_count = F.when(F.col("level") == 0, F.col("count"))
+    seen = rare.groupBy("row").agg(
+        F.count(token_count).alias("n_seen"),
+        F.sum(F.log10(token_count + 1)).alias("seen"),
+        F.sum("gain").alias("rare_gain"),
+    )
     n_tokens = F.col("n_tokens")
     scale = math.log10(tree.train_tokens + tree.distinct_tokens + 1)
     base = F.col("frequent") + F.coalesce("seen", F.lit(0.0)) - n_tokens * scale
-    score = base + F.col("gain")
+    score = base + F.col("gain") + F.coalesce("rare_gain", F.lit(0.0))
     results = {
         "n_tokens": n_tokens,
-        "n_known": n_tokens - F.col("rare") + F.coalesce("n_seen", F.lit(0)),
+        "n_known": F.col("n_frequent") + F.coalesce("n_seen", F.lit(0)),
         "base_score": base,
         "score": score,
         "perplexity": F.pow(10.0, -score / n_tokens),
@@ -105,67 +152,100 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     doc = F.col("doc")
     for name, result in results.items():
         doc = doc.withField(name, result)
-    scored = walked.withColumn("rare", F.size("rare")).join(seen, "row", "left")
-    return scored.select(doc.alias("doc")).select("doc.*").drop("text")
+    return walked.join(seen, "row", "left").select(doc.alias("doc")).select("doc.*").drop("text")
 
 
-def _counted(texts: DataFrame, levels: list[pd.Index]) -> DataFrame:
-    """The ``count`` of each candidate ``key`` of the next level: a sequence with a frequent context and suffix."""
+def _counted_tokens(texts: DataFrame) -> DataFrame:
+    """Each token's ``key`` and ``count``."""
 
     def tally(docs: pa.RecordBatch) -> dict:
-        tokens, _ = _tokens(docs["text"])
-        keys = _extensions(tokens, _places(tokens, levels)[-1])[1] if levels else tokens
-        return dict(zip(("key", "count"), np.unique(keys, return_counts=True), strict=True))
+        return dict(zip(("key", "count"), np.unique(_tokens(docs["text"])[0], return_counts=True), strict=True))
 
     tallies = expand(texts, tally, "key long, count long", _COUNTING_BYTES)
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _smoothed_and_pruned(
-    levels: list[pd.Index], counts: list[np.ndarray], root: np.ndarray, cost: float
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The tree's gains and back-offs.
+def _counted_sequences(texts: DataFrame, level: int, below: _Sieve) -> DataFrame:
+    """The ``count`` of each candidate of a level: a sequence whose ``context`` and ``suffix`` may be in the one below.
+
+    The context lacks the last token and the suffix the first, so neither is rarer than the sequence.
+    """
+
+    def tally(docs: pa.RecordBatch) -> dict:
+        tokens, bounds = _tokens(docs["text"])
+        *_, (keys, whole) = _sequences(tokens, bounds, level)
+        listed = whole & below.may_hold(keys)
+        starts = np.flatnonzero(listed[:-1] & listed[1:] & (tokens[:-1] != _END))
+        codes, distinct = pd.factorize(_key_of(keys[starts], keys[starts + 1]))
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes] = starts
+        return {"context": keys[examples], "suffix": keys[examples + 1], "count": np.bincount(codes)}
+
+    tallies = expand(texts, tally, "context long, suffix long, count long", _COUNTING_BYTES)
+    return tallies.groupBy("context", "suffix").agg(F.sum("count").alias("count"))
+
+
+def _smoothed(counted: DataFrame, below: DataFrame) -> DataFrame:
+    """A level, stored: each sequence's ``key``, and the ``chance`` of its last token, which is its discounted share."""
+
+    def key_of(context: pa.Array, suffix: pa.Array) -> pa.Array:
+        return pa.array(_key_of(context.to_numpy(), suffix.to_numpy()))
+
+    suffixes = below.select(F.col("key").alias("suffix"), F.col("chance").alias("suffix_chance"))
+    contexts = below.select(F.col("key").alias("context"), F.col("count").alias("context_count"))
+    linked = counted.join(suffixes, "suffix").join(contexts, "context")
+    stored = store(linked.withColumn("key", F.arrow_udf(key_of, "long")("context", "suffix")))
+    return stored.withColumn("chance", (F.col("count") - _DISCOUNT) / F.col("context_count"))
+
+
+def _kept_terms(tables: list[DataFrame], cost: float) -> Iterator[DataFrame]:
+    """Rows of (key, level, count, natural logarithm of a factor) for the kept contexts and the sequences they list.
 
-    A context gives each frequent next token its discounted share. What is left goes to the other tokens in the
-    proportions of its suffix, so every distribution sums to 1.
+    What a context's listed tokens leave goes to the other tokens in the proportions of its suffix, so every
+    distribution sums to 1. Some token follows every context, so the context itself carries that back-off, and
+    each listed sequence takes it back.
     """
-    nodes, below = [], root
-    for level, count, context_count in zip(levels[1:], counts[1:], counts, strict=False):
-        context, suffix = np.divmod(level.to_numpy(), _PLACES)
-        by_context = partial(np.bincount, context, minlength=len(context_count))
-        own = (count - _DISCOUNT) / context_count[context]
-        gain, left = np.log(own / below[suffix]), 1 - by_context(own)
-        backoff = np.log(left / (1 - by_context(below[suffix])))
-        divergence = by_context(own * gain) + left * backoff
-        nodes.append((context, suffix, gain, backoff, context_count * divergence > cost * by_context()))
-        below = own
-    gains, backoffs, needed = [], [], None
-    for context, suffix, gain, backoff, kept in reversed(nodes):
-        # The way to a kept context leads through all its suffixes, so those stay too.
-        if needed is not None:
-            kept[suffix[needed]] = True
-        gains.insert(0, gain * kept[context] / math.log(10))
-        backoffs.insert(0, backoff * kept / math.log(10))
-        needed = kept
-    return gains, backoffs
+    gain = F.log(F.col("chance") / F.col("suffix_chance"))
+    left = 1 - (F.sum("count") - _DISCOUNT * F.count("*")) / F.col("context_count")
+    backoff = F.log(left / (1 - F.sum("suffix_chance")))
+    diverges = F.col("context_count") * (F.sum(F.col("chance") * gain) + left * backoff) > cost * F.count("*")
+    kept = None
+    for level in range(len(tables) - 1, 0, -1):
+        listed = tables[level]
+        contexts = listed.groupBy("context", "context_count").agg(backoff.alias("backoff"), diverges.alias("stays"))
+        if kept is not None:
+            # The way to a kept context leads through all its suffixes, so those stay too.
+            longer = listed.join(kept.select(F.col("context").alias("key")), "key", "left_semi")
+            needed = longer.select(F.col("suffix").alias("context"), F.lit(True).alias("needed")).distinct()
+            contexts = contexts.join(needed, "context", "left").withColumn("stays", F.coalesce("needed", "stays"))
+        kept = store(contexts.where("stays").select("context", "context_count", "backoff"))
+        yield kept.select("context", F.lit(level - 1), "context_count", "backoff")
+        followers = listed.join(kept.drop("context_count"), "context")
+        yield followers.select("key", F.lit(level), "count", gain - F.col("backoff"))
 
 
 def _scores(
-    levels: list[pd.Index], root_counts: np.ndarray, gains: list, backoffs: list, texts: pa.Array
+    levels: list[pd.Index], root_counts: np.ndarray, gains: list, rare_sequences: _Sieve, texts: pa.Array
 ) -> pa.Array:
-    """Walk from the root to each token's longest context, adding up what each step changes."""
+    """Add up each text's frequent entries, and list the keys of all that may be rare ones."""
     tokens, bounds = _tokens(texts)
-    places, gain = _places(tokens, levels), np.zeros(len(tokens))
-    for context, sequence, listed, backoff in zip(places, places[1:], gains, backoffs, strict=False):
-        # The place -1 stands for no entry, and finds the appended zero.
-        step = np.append(listed, 0)[sequence[1:]]
-        gain[1:] += np.where(sequence[1:] >= 0, step, np.append(backoff, 0)[context[:-1]])
-    rare = places[0] < 0
+    gain, counts = np.zeros(len(tokens)), np.zeros(len(tokens), np.int64)
+    all_keys, rare = [], []
+    for level, (keys, whole) in enumerate(_sequences(tokens, bounds, len(levels))):
+        places = levels[level].get_indexer(keys)
+        found = whole & (places >= 0)
+        gain[found] += gains[level][places[found]]
+        if not level:
+            counts[found] = root_counts[places[found]]
+        all_keys.append(keys)
+        rare.append(whole & ~found & rare_sequences.may_hold(keys) if level else ~found)
+    is_rare = np.column_stack(rare)
     return records(
         n_tokens=np.diff(bounds),
-        frequent=sums(np.log10(np.append(root_counts, 0) + 1)[places[0]], bounds),
+        n_frequent=sums(counts > 0, bounds),
+        frequent=sums(np.log10(counts + 1), bounds),
         gain=sums(gain, bounds),
-        rare=lists(sums(rare, bounds), tokens[rare]),
+        rare=lists(sums(is_rare.sum(axis=1), bounds), np.column_stack(all_keys)[is_rare]),
     )
 
 
@@ -175,17 +255,15 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END), bounds_of(words.counts + 1)
 
 
-def _places(tokens: np.ndarray, levels: list[pd.Index]) -> list[np.ndarray]:
-    """For each level, the place in it of the sequence that ends at each token, or -1."""
-    places = [levels[0].get_indexer(tokens)]
-    for level in levels[1:]:
-        ends, keys = _extensions(tokens, places[-1])
-        places.append(np.full(len(tokens), -1))
-        places[-1][ends] = level.get_indexer(keys)
-    return places
+def _sequences(tokens: np.ndarray, bounds: np.ndarray, levels: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level, the key of the sequence that ends at each token, and whether all of it lies in one text."""
+    keys, positions = tokens, ranks(np.diff(bounds))
+    for level in range(levels):
+        if level:
+            keys = _key_of(np.roll(keys, 1), keys)
+        yield keys, positions >= level
 
 
-def _extensions(tokens: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where two frequent sequences of a text overlap to form one that is a token longer, and its key."""
-    ends = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0) & (tokens[:-1] != _END)) + 1
-    return ends, places[ends - 1] * _PLACES + places[ends]
+def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The key of the sequence that each context and suffix overlap to form."""
+    return scramble(scramble(contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)

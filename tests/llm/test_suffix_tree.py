@@ -79,6 +79,26 @@ def test_scores_match_a_plain_tree(spark):
         assert (row["base_score"], row["score"]) == pytest.approx((plain.score(own, 0), plain.score(own, 3)))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(("min_share", "filter_words"), [(0.02, 1000), (1.0, 1)])
+def test_contexts_too_rare_to_send_to_tasks_count_all_the_same(spark, monkeypatch, min_share, filter_words):
+    monkeypatch.setattr("platebook.llm.suffix_tree.MAX_WORDS", filter_words, raising=False)
+    draw = random.Random(1)
+    common = [" ".join(draw.choices(["a b c x", "d b c y", "e", prose(draw, 1)], k=20)) for _ in range(40)]
+    training = [*common, *["seldom seen together"] * 3, *["q b c z"] * 4, *WORDLESS]
+    plain = PlainTree(training, depth=3, min_count=3)
+    assert {("seldom",), ("q", "b", "c")} <= plain.kept and plain.counts["q",] < min_share * plain.total
+
+    tree = train_suffix_tree(corpus(spark, enumerate(training)), min_share=min_share)
+    texts = [*training, "seldom e", "q b", "c z", "unheard of"]
+    scored = records_of(score_texts(corpus(spark, enumerate(texts)), tree), "score", "n_tokens")
+    assert len(scored) == len(texts) and all(len(level) <= 1 / min_share for level in tree.levels)
+    for row in scored:
+        own = texts[row["doc_id"]]
+        assert row["n_known"] == sum(token in plain.vocabulary for token in tokens_of(own))
+        assert (row["base_score"], row["score"]) == pytest.approx((plain.score(own, 0), plain.score(own, 3)))
+
+
 def test_the_share_that_a_sequence_needs_bounds_the_tree(spark):
     text = " ".join(random.Random(0).choices("abcdefgh", range(1, 9), k=5000))
     tree = train_suffix_tree(corpus(spark, [(1, text)]), min_share=0.04)
