@@ -44,7 +44,7 @@ def merge_recent_writes(warehouse: Warehouse, tables: Iterable[Table]) -> None:
     """Merge folders where many writes have piled up. Unlike a compaction, it mostly has nothing to do."""
     with warehouse.change() as change:
         for table in tables:
-            change.merge_generations(table)
+            change.merge_crowded(table)
 
 
 def expire_facts(warehouse: Warehouse, cutoff: datetime) -> DataFrame:

@@ -33,7 +33,10 @@ from platebook.sources.versions import Version, Versions
 Transform = Callable[[DataFrame], DataFrame]
 
 FOLDERS_PER_MERGE = 8
-"""So many folders of one partition and generation are merged into one of the next generation."""
+"""A partition is due for a merge once it has so many small folders."""
+
+SMALL_BYTES = 2**30
+"""A folder of this size or more is never merged."""
 
 _WRITE = "write"
 _FILE = "source_file"
@@ -50,7 +53,6 @@ class Part(NamedTuple):
     write: str | None = None
     partition: int | str | None = None
     highest_identity: int | None = None
-    generation: int = 0
     replaced_files: tuple[str, ...] = ()
 
     @property
@@ -195,11 +197,11 @@ class Change:
     def accumulate(self, table: Table, rows: DataFrame) -> None:
         """Add rows, one per key, which readers combine with those of the same key that are already there.
 
-        What this writes follows ``rows`` and not the table. Compaction spares readers the combining.
+        The rows are appended as they are. Now and then a merge of small folders spares readers the combining.
         """
         self.notes[_accumulating_note(table)] = True
         self.append(table, rows)
-        self.merge_generations(table)
+        self.merge_crowded(table)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
@@ -238,23 +240,14 @@ class Change:
         matching = partial(lookup, members=keys, on=keys.columns, how="left_semi")
         return self.rewrite(table, find=matching, edit=partial(matching, how="left_anti"))
 
-    def merge_generations(self, table: Table) -> None:
-        """Keep a partition's folders few. Over n writes, a row is rewritten about log n times."""
-        while True:
-            own = [part for part in self._parts_of(table) if not part.is_adopted]
-            folders = Counter((part.partition, part.generation) for part in own)
-            due = [part for part in own if folders[part.partition, part.generation] >= FOLDERS_PER_MERGE]
-            if not due:
-                return
-            self._merge(table, [part for part in due if part.generation == due[0].generation])
-
-    def merge_parts(self, table: Table, small_bytes: int = 2**30) -> None:
+    def merge_crowded(self, table: Table) -> None:
+        """Like :meth:`merge_parts`, but only where many small folders have piled up. An adopted source stays."""
+        self._merge(table, self._small_parts(table, SMALL_BYTES, FOLDERS_PER_MERGE))
+
+    def merge_parts(self, table: Table, small_bytes: int = SMALL_BYTES) -> None:
         """Merge the folders under ``small_bytes`` that share a partition, and take in an adopted source."""
-        parts = self._parts_of(table)
-        small = [part for part in _sharing_partitions(parts) if self._warehouse.root.size_of(part.path) < small_bytes]
-        parts = [part for part in parts if part.is_adopted] + _sharing_partitions(small)
-        if parts:
-            self._merge(table, parts)
+        adopted = [part for part in self._parts_of(table) if part.is_adopted]
+        self._merge(table, adopted + self._small_parts(table, small_bytes, 2))
 
     def publish(self) -> None:
         """Show the writes so far to every reader at once. The change can then carry on."""
@@ -309,16 +302,22 @@ class Change:
                 remaining.append(part._replace(replaced_files=(*part.replaced_files, *files)))
         self.parts[table.name] = [*remaining, Part(copy.path)]
 
+    def _small_parts(self, table: Table, small_bytes: int, least: int) -> list[Part]:
+        """The folders under ``small_bytes`` of the partitions that have ``least`` of those or more."""
+        shared = _sharing_partitions(self._parts_of(table), least)
+        small = [part for part in shared if self._warehouse.root.size_of(part.path) < small_bytes]
+        return _sharing_partitions(small, least)
+
     def _merge(self, table: Table, parts: list[Part]) -> None:
-        rows = self._rows(table, parts)
-        self._swap(table, parts, rows if table.partition_by else rows.hint("rebalance"), ageing=1)
+        if parts:
+            rows = self._rows(table, parts)
+            self._swap(table, parts, rows if table.partition_by else rows.hint("rebalance"))
 
     def _highest_in(self, table: Table, parts: list[Part]) -> int | None:
         return self._rows(table, parts).agg(F.max(table.identity)).first()[0] if parts else None
 
-    def _swap(self, table: Table, old: list[Part], rows: DataFrame, ageing: int = 0) -> None:
-        generation = max((part.generation for part in old), default=0) + ageing
-        new, dropped = [part._replace(generation=generation) for part in self._write(table, rows)], set(old)
+    def _swap(self, table: Table, old: list[Part], rows: DataFrame) -> None:
+        new, dropped = self._write(table, rows), set(old)
         if table.identity:
             before, written = self.highest(table), self._highest_in(table, new)
             new = [part._replace(highest_identity=written) for part in new if written is not None]
@@ -358,18 +357,19 @@ def _accumulating_note(table: Table) -> str:
 
 
 def _as_part(stored: list) -> Part:
-    return Part(*(tuple(value) if isinstance(value, list) else value for value in stored))
+    # Older version files hold one more number before the replaced files.
+    return Part(*stored[:4], tuple(stored[-1]))
 
 
 def _parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
-def _sharing_partitions(parts: list[Part]) -> list[Part]:
-    """The warehouse's own parts that have another of the given ones in their partition."""
+def _sharing_partitions(parts: list[Part], least: int = 2) -> list[Part]:
+    """The warehouse's own parts whose partition holds ``least`` or more of the given ones."""
     own = [part for part in parts if not part.is_adopted]
     folders = Counter(part.partition for part in own)
-    return [part for part in own if folders[part.partition] > 1]
+    return [part for part in own if folders[part.partition] >= least]
 
 
 def _partition_of(table: Table, path: str) -> int | str | None:

@@ -141,6 +141,24 @@ def test_accumulated_rows_read_as_one_per_key_from_few_folders(warehouse):
     assert "Exchange" not in plan_of(warehouse.read(totals, ["april"]))
 
 
+def test_a_merged_folder_is_merged_again_like_any_other(warehouse, monkeypatch):
+    monkeypatch.setattr("platebook.sources.warehouse.FOLDERS_PER_MERGE", 2)
+    totals = replace(NOTES, combine=lambda rows: rows.groupBy("month").agg(F.sum("number").alias("number")))
+    for _ in range(3):
+        with warehouse.change() as change:
+            change.accumulate(totals, frame(warehouse.spark, totals, [("may", 1)]))
+    assert rows_of(warehouse.read(totals)) == [("may", 3)]
+    assert len(warehouse.read(totals).inputFiles()) == 1
+
+
+def test_an_older_version_file_with_one_more_number_per_folder_is_read(warehouse):
+    store(warehouse, NOTES, [("may", 1)])
+    older = warehouse.versions.latest()
+    older["parts"]["notes"][0].insert(4, 1)
+    warehouse.versions.publish(warehouse.versions.latest(), older)
+    assert rows_of(warehouse.read(NOTES)) == [("may", 1)]
+
+
 def test_a_version_that_another_process_has_overwritten_is_not_taken_for_ours(warehouse, monkeypatch):
     monkeypatch.setattr(Folder, "read_text", lambda folder, name: "theirs")
     with pytest.raises(FileExistsError):
