@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from platebook.llm.bloom import BloomFilter
 from platebook.llm.columns import unused_name
 from platebook.operators.joins import lookup
-from platebook.session import preferring
-from platebook.sources.scratch import checkpoint, materialize
+from platebook.sources.scratch import checkpoint, materialize, releasing_shuffles
 
 _DRAWS = 1 << 40
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and release the shuffle files that led to them at once."""
-    with preferring(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 

@@ -1,11 +1,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from platebook.llm.suffix_tree import score_texts, train_suffix_tree
+from platebook.sources.scratch import shared_folder
 from tests.llm.support import WORDLESS, corpus, in_order, lower_ascii, prose, records_of, tuples_of, words_of
+from tests.support import frame
 
 END = " "
 
@@ -99,6 +102,33 @@ def test_contexts_too_rare_to_send_to_tasks_count_all_the_same(spark, monkeypatc
         assert (row["base_score"], row["score"]) == pytest.approx((plain.score(own, 0), plain.score(own, 3)))
 
 
+def test_scores_are_the_same_over_many_ranges_of_keys_and_with_hot_rare_words(spark, monkeypatch):
+    monkeypatch.setattr("platebook.llm.parcels.SMALL_BYTES", 1)
+    monkeypatch.setattr("platebook.llm.parcels.SHARD_KEYS", 200)
+    draw = random.Random(2)
+    common = [" ".join(draw.choices(["a b c x", "d b c y", "e", prose(draw, 1)], k=20)) for _ in range(40)]
+    training = [*common, *["seldom seen together"] * 3, *WORDLESS]
+    plain = PlainTree(training, depth=3, min_count=3)
+
+    tree = train_suffix_tree(corpus(spark, enumerate(training)), min_share=0.15)
+    texts = [*training, *["seldom seen together unheard " * 300] * 6]
+    scored = records_of(score_texts(corpus(spark, enumerate(texts)), tree), "score", "n_tokens")
+    assert len(scored) == len(texts)
+    for row in scored:
+        own = texts[row["doc_id"]]
+        assert row["n_known"] == sum(token in plain.vocabulary for token in tokens_of(own))
+        assert (row["base_score"], row["score"]) == pytest.approx((plain.score(own, 0), plain.score(own, 3)))
+
+
+def test_training_leaves_only_the_tree_on_disk(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("*.parquet"))
+    tree = train_suffix_tree(frame(spark, "text string", [("a b c x d b c y",)] * 20))
+    after = set(shared.rglob("*.parquet"))
+    assert before <= after
+    assert {path.name for path in after - before} == {Path(name).name for name in tree.rare.inputFiles()}
+
+
 def test_the_share_that_a_sequence_needs_bounds_the_tree(spark):
     text = " ".join(random.Random(0).choices("abcdefgh", range(1, 9), k=5000))
     tree = train_suffix_tree(corpus(spark, [(1, text)]), min_share=0.04)
