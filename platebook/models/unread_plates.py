@@ -4,13 +4,24 @@ An unread pass leaves a hole in some vehicle's trip: between two of its sighting
 or after the last. The links of the road network, with their usual times, say at which cameras and when
 each hole could have been. There it scores every moment with an unread sighting that it could plausibly have
 reached, by the fit of the times and by how common the links are, and a sighting gets the plate that scores
-best. A camera has a bounded number of moments within reach of a hole, however busy it is.
+best.
+
+These claims grow with the square of the traffic, so they are never shuffled or stored. The holes are divided
+into tiles by day and plate, each tile is grouped with its day's moments and links, and all its claims are weighed
+there. A moment leaves a tile with its total weight and as many of the best plates as it has unread sightings.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platebook.functions.clock import time_cell, to_second
+from platebook.functions.clock import DAY, time_cell, to_second
 from platebook.functions.text import is_unread
 from platebook.operators.facts import active, identified_sightings
 from platebook.operators.joins import lookup
@@ -19,7 +30,7 @@ from platebook.operators.partitions import spread
 from platebook.operators.sequences import with_neighbours
 from platebook.reports.journeys import LINK, TRIP_GAP_SECONDS, link_medians
 from platebook.schemas import NO_MATCH
-from platebook.sources.scratch import materialize
+from platebook.sources.scratch import Keep, materialize, working_tables
 
 TIME_SPREAD = 0.35
 """The standard deviation of the logarithm of a link's travel time."""
@@ -31,9 +42,10 @@ UNSEEN_WEIGHT = 0.0002
 """The weight of the explanation that the vehicle was read nowhere else."""
 
 _MOMENT_SECONDS = 5
-# The widths, as powers of two, of the blocks of time in which holes meet moments. The last holds a trip's gap.
-_BLOCK_BITS = (7, 9, 11)
 _MOMENT = ["location_key", "moment"]
+_TILE_HOLES = 200_000
+_CLAIMS_AT_ONCE = 1 << 15
+_SHORTLIST = "location_key long, moment long, plate_key long, weight double, subtotal double"
 
 
 def suggest_plates(facts: DataFrame, plates: DataFrame) -> DataFrame:
@@ -41,18 +53,14 @@ def suggest_plates(facts: DataFrame, plates: DataFrame) -> DataFrame:
 
     Sightings in the same few seconds at one camera get different suggestions, in the order of their ids.
     """
-    unread = materialize(_unread_sightings(facts, plates))
-    claims = _claims(_holes(identified_sightings(facts, plates)), unread.where("place = 1").select(*_MOMENT))
-    # A hole that fits several moments can explain only one, so it divides its weight.
-    weight = F.col("weight") * F.col("weight") / F.sum("weight").over(Window.partitionBy("plate_key", "hole"))
-    candidates = (
-        claims.withColumn("weight", F.round(weight, 12))
-        .groupBy(*_MOMENT, "plate_key")
-        .agg(F.max("weight").alias("weight"))
-    )
-    best_first = [F.desc("weight"), "plate_key"]
-    ranked = number_in_groups(candidates, _MOMENT, best_first, "place", F.sum("weight").alias("total"))
-    suggested = materialize(unread.join(ranked, [*_MOMENT, "place"], "left"))
+    with working_tables(facts.sparkSession) as keep:
+        unread = keep(_unread_sightings(facts, plates))
+        moments = unread.groupBy(*_MOMENT).agg(F.max("place").alias("places")).dropna()
+        ends = keep(_loose_ends(identified_sightings(facts, plates)))
+        candidates = keep(_candidates(ends, keep(_links(ends)), moments, keep))
+        best_first = [F.desc("weight"), "plate_key"]
+        ranked = number_in_groups(candidates, _MOMENT, best_first, "place", F.sum("subtotal").alias("total"))
+        suggested = materialize(unread.join(ranked, [*_MOMENT, "place"], "left"))
     return lookup(suggested, plates, "plate_key").select(
         "log_id",
         "captured_at",
@@ -76,31 +84,13 @@ def _unread_sightings(facts: DataFrame, plates: DataFrame) -> DataFrame:
     return number_in_groups(unread, _MOMENT, ["log_id", "captured_at"], "place")
 
 
-def _holes(sightings: DataFrame) -> DataFrame:
-    """The cameras at which each ``hole`` in a trip could lie.
-
-    The vehicle was seen at ``second``, and would pass ``location_key`` some ``usual`` seconds after it
-    (``direction`` 1) or before it (-1). Inside a trip it then has ``onward_usual`` seconds to be seen again
-    at ``onward_second``. ``prior`` weighs the detour against what was observed.
-    """
-    ends = materialize(_loose_ends(sightings))
+def _links(ends: DataFrame) -> DataFrame:
+    """Each link's ``usual`` seconds, and its share of the moves out of its first camera and into its second."""
     moves = ends.select("seen_key", "onward_key", F.col("onward_second") - F.col("second")).dropna()
     links = link_medians(moves.toDF(*LINK, "seconds")).withColumn("usual", F.greatest("median_seconds", F.lit(1)))
     for name, end in (("share_out", "from_key"), ("share_in", "to_key")):
         links = links.withColumn(name, F.col("moves") / F.sum("moves").over(Window.partitionBy(end)))
-    links = materialize(links)
-    ahead = links.select(F.lit(1), "from_key", "to_key", "usual", "share_out")
-    behind = links.select(F.lit(-1), "to_key", "from_key", "usual", "share_in")
-    legs = ahead.union(behind).toDF("direction", "seen_key", "location_key", "usual", "prior")
-    onward = links.select(*LINK, "usual", "share_out").toDF("location_key", "onward_key", "onward_usual", "onward")
-    direct = links.select(*LINK, "share_out").toDF("seen_key", "onward_key", "direct")
-    detours = lookup(lookup(spread(ends), direct, ["seen_key", "onward_key"]), legs, ["direction", "seen_key"], "inner")
-    return (
-        lookup(detours, onward, ["location_key", "onward_key"])
-        .where(F.col("onward_key").isNull() | F.col("onward").isNotNull())
-        .withColumn("prior", F.col("prior") * F.coalesce(F.col("onward") / F.col("direct"), F.lit(1.0)))
-        .withColumn("hole", F.struct("second", "log_id", "direction"))
-    )
+    return links.select(*LINK, "usual", "share_out", "share_in")
 
 
 def _loose_ends(sightings: DataFrame) -> DataFrame:
@@ -124,33 +114,129 @@ def _loose_ends(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _claims(holes: DataFrame, moments: DataFrame) -> DataFrame:
-    """The ``weight`` with which each hole explains each unread moment that it could have reached.
+def _candidates(ends: DataFrame, links: DataFrame, moments: DataFrame, keep: Keep) -> DataFrame:
+    """The shortlists of all tiles.
 
-    A hole looks in one block of time, of the least width that its plausible stretch fits in. A moment is
-    filed under its own block and the one before for each width, so none in that stretch is missed.
+    A hole goes to each day that it can reach. A day also gets the moments within a trip's gap of it, which are
+    all that its holes can claim, and the links out of every camera that has one of its holes or moments.
     """
-    second, usual, moment = F.col("second"), F.col("usual"), F.col("moment")
-    soonest, latest = usual / TIME_FACTOR, F.least(usual * TIME_FACTOR, F.lit(TRIP_GAP_SECONDS))
-    begins = second + F.when(F.col("direction") == 1, soonest).otherwise(-latest)
-    widths = [1 << bits for bits in _BLOCK_BITS]
-    width = F.coalesce(*(F.when(latest - soonest <= each, each) for each in widths))
-    looking = holes.withColumn("width", width).withColumn("block", F.floor(begins / F.col("width")))
-    block = F.floor(moment / F.col("width"))
-    filed = moments.withColumn("width", F.explode(F.lit(widths)))
-    filed = filed.withColumn("block", F.explode(F.array(block - 1, block)))
-    elapsed = F.col("direction") * (moment - second)
-    onward_fit = _time_fit(F.col("onward_second") - moment, F.col("onward_usual"))
-    fit = _time_fit(elapsed, usual) * F.when(F.isnull("onward_key"), 1).otherwise(onward_fit)
-    return (
-        lookup(looking, filed, ["location_key", "width", "block"], "inner")
-        .withColumn("weight", F.col("prior") * fit / usual)
-        .where((F.col("weight") > 0) & (elapsed <= TRIP_GAP_SECONDS))
-        .select(*_MOMENT, "plate_key", "hole", "weight")
-    )
 
-
-def _time_fit(elapsed: Column, usual: Column) -> Column:
-    """1 for a drive of the usual length, falling as a log-normal curve; null if it is implausible."""
+    def days(start: Column, stop: Column) -> Column:
+        return F.explode(F.sequence(time_cell(start, DAY), time_cell(stop, DAY)))
+
+    second, moment = F.col("second"), F.col("moment")
+    holes = ends.withColumn("day", days(second, second + F.col("direction") * TRIP_GAP_SECONDS))
+    nearby = moments.withColumn("day", days(moment - TRIP_GAP_SECONDS, moment + TRIP_GAP_SECONDS))
+    cameras = holes.select("day", F.col("seen_key").alias("from_key")).union(nearby.select("day", "location_key"))
+    cameras = keep(cameras.groupBy("day", "from_key").count())
+    sizes = cameras.groupBy("day").agg(F.ceil(F.sum("count") / _TILE_HOLES).alias("tiles"))
+    sizes = keep(sizes.join(moments.select(time_cell(moment, DAY).alias("day")).distinct(), "day", "left_semi"))
+    roads = spread(cameras.drop("count"), "from_key").join(links, "from_key")
+    context = lookup(roads.unionByName(nearby, allowMissingColumns=True), sizes, "day", "inner")
+    copies = context.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    shares = lookup(holes, sizes, "day", "inner").withColumn("tile", F.pmod(F.xxhash64("plate_key"), "tiles"))
+    shares, copies = (side.drop("tiles").groupBy("day", "tile") for side in (shares, copies))
+    return shares.cogroup(copies).applyInArrow(_shortlist, _SHORTLIST)
+
+
+def _shortlist(ends: pa.Table, context: pa.Table) -> pa.Table:
+    """A tile's best plates for each moment of its day. The first has the ``subtotal`` of all its plates' weights."""
+    ends = _sorted(ends, "seen_key", "direction", "second", "plate_key", "log_id")
+    moments = _sorted(context.filter(pc.is_valid(context["moment"])), *_MOMENT)
+    links = _sorted(context.filter(pc.is_null(context["moment"])), *LINK)
+    plates, plate_of = np.unique(ends["plate_key"].to_numpy(), return_inverse=True)
+    names = ends.select(["plate_key", "second", "direction"]).to_pandas(use_threads=False)
+    names["log_id"] = pc.rank(ends["log_id"], tiebreaker="dense").to_numpy()
+    hole_of, claimed = names.groupby(list(names), sort=False).ngroup().to_numpy(), np.zeros(len(ends))
+    for _, end, weight in _claims(ends, links, moments):
+        np.add.at(claimed, hole_of[end], weight)
+    moments = moments.filter(pa.array(moments["moment"].to_numpy() // DAY == moments["day"].to_numpy()))
+    places, chosen = moments["places"].to_numpy(), [(np.zeros(0, int), np.zeros(0, int), np.zeros(0), np.zeros(0))]
+    for moment, end, weight in _claims(ends, links, moments):
+        pair_of, pairs = pd.factorize(moment << 32 | plate_of[end])
+        best = np.zeros(len(pairs))
+        # A hole that fits several moments can explain only one, so it divides its weight.
+        np.maximum.at(best, pair_of, weight * weight / claimed[hole_of[end]])
+        chosen.append(_leaders(pairs >> 32, pairs & 0xFFFFFFFF, np.floor(best * 1e12 + 0.5) / 1e12, places))
+    moment, plate, weight, subtotal = map(np.concatenate, zip(*chosen, strict=True))
+    keys = {name: moments[name].take(moment) for name in _MOMENT}
+    return pa.table(keys | {"plate_key": plates[plate], "weight": weight, "subtotal": subtotal})
+
+
+def _claims(ends: pa.Table, links: pa.Table, moments: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """The (row of ``moments``, row of ``ends``, weight) of all plausible claims, a few whole moments at a time.
+
+    A leg is a link driven to the moment's camera after a sighting, or from it before one. ``ends`` is sorted by
+    camera, direction and time, so the holes that can have taken a leg at a moment lie side by side.
+    """
+    if not (len(ends) and len(links) and len(moments)):
+        return
+    keys = [ends["seen_key"], ends["onward_key"].fill_null(0), links["from_key"], links["to_key"]]
+    keys = [column.to_numpy() for column in (*keys, moments["location_key"])]
+    cameras = pd.Index(np.concatenate(keys)).unique().sort_values()
+    seen, onward, origin, target, location = map(cameras.get_indexer, keys)
+    usual, share_out, share_in = (links[name].to_numpy() for name in ("usual", "share_out", "share_in"))
+    find_link = pd.Index(origin << 32 | target).get_indexer
+    in_trip, direct = pc.is_valid(ends["onward_key"]).to_numpy(), share_out[find_link(seen << 32 | onward)]
+    seen_again, times = ends["onward_second"].fill_null(1 << 62).to_numpy(), moments["moment"].to_numpy()
+    # The times of each camera and direction are set days apart on one line, further than a tile's times can differ.
+    line = (4 * seen + ends["direction"].to_numpy()) * DAY + ends["second"].to_numpy()
+    order = np.argsort(np.r_[target, origin], kind="stable")
+    leg_camera, leg_line = np.r_[target, origin][order], np.r_[4 * origin + 1, 4 * target - 1][order] * DAY
+    leg_usual, leg_prior = np.r_[usual, usual][order], np.r_[share_out / usual, share_in / usual][order]
+    soonest = np.ceil(usual / TIME_FACTOR).astype(int)
+    latest = np.minimum(usual * TIME_FACTOR, TRIP_GAP_SECONDS).astype(int)
+    leg_from, leg_to = np.r_[-latest, soonest][order], np.r_[-soonest, latest][order]
+    first_leg, beyond_leg = np.searchsorted(leg_camera, location), np.searchsorted(leg_camera, location, "right")
+    for passing, legs in _spelled_out(first_leg, beyond_leg, np.arange(len(times))):
+        spot = leg_line[legs] + times[passing]
+        first = np.searchsorted(line, spot + leg_from[legs])
+        for way, end in _spelled_out(first, np.searchsorted(line, spot + leg_to[legs], "right"), passing):
+            in_time = np.flatnonzero(seen_again[end] > times[passing[way]])
+            way, end = way[in_time], end[in_time]
+            moment, leg = passing[way], legs[way]
+            weight = leg_prior[leg] * _time_fit(np.abs(spot[way] - line[end]), leg_usual[leg])
+            # Inside a trip the vehicle must drive on to its next sighting, and the detour is weighed against none.
+            inner = np.flatnonzero(in_trip[end])
+            hole, stop = end[inner], moment[inner]
+            link = find_link(location[stop] << 32 | onward[hole])
+            onward_fit = (link >= 0) * _time_fit(seen_again[hole] - times[stop], usual[link])
+            weight[inner] *= share_out[link] / direct[hole] * onward_fit
+            if len(fits := np.flatnonzero(weight > 0)):
+                yield moment[fits], end[fits], weight[fits]
+
+
+def _leaders(moment: np.ndarray, plate: np.ndarray, weight: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of candidates in order of moment, each moment's best for its ``places``, the first with the weight of all."""
+    starts = np.flatnonzero(np.diff(moment, prepend=-1))
+    sizes, wanted = np.diff(starts, append=len(moment)), places[moment[starts]]
+    least = np.maximum.reduceat(weight, starts)
+    for at in np.flatnonzero(wanted > 1):
+        least[at] = np.sort(weight[starts[at] :][: sizes[at]])[-wanted[at] :][0]
+    rows = np.flatnonzero(weight >= np.repeat(least, sizes))
+    rows = rows[np.lexsort((plate[rows], -weight[rows], moment[rows]))]
+    rank, subtotal = np.arange(len(rows)) - np.searchsorted(moment[rows], moment[rows]), np.zeros(len(rows))
+    subtotal[rank == 0] = np.add.reduceat(weight, starts)
+    is_placed = rank < places[moment[rows]]
+    return tuple(column[is_placed] for column in (moment[rows], plate[rows], weight[rows], subtotal))
+
+
+def _spelled_out(first: np.ndarray, beyond: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every (range, number in it) of some ranges, in portions that never divide a run of the sorted ``group``."""
+    sizes = beyond - first
+    before = np.cumsum(sizes) - sizes
+    cuts = np.flatnonzero(np.diff(before[np.searchsorted(group, group)] // _CLAIMS_AT_ONCE)) + 1
+    for start, stop in pairwise([0, *cuts, len(sizes)]):
+        owner = np.repeat(np.arange(start, stop), sizes[start:stop])
+        if len(owner):
+            yield owner, np.arange(len(owner)) + before[start] + (first[owner] - before[owner])
+
+
+def _sorted(table: pa.Table, *names: str) -> pa.Table:
+    return table.sort_by([(name, "ascending") for name in names])
+
+
+def _time_fit(elapsed: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """1 for a drive of the usual length, falling as a log-normal curve; 0 if it is implausible."""
     ratio = elapsed / usual
-    return F.when(ratio.between(1 / TIME_FACTOR, TIME_FACTOR), F.exp(-((F.log(ratio) / TIME_SPREAD) ** 2) / 2))
+    return ((1 / TIME_FACTOR <= ratio) & (ratio <= TIME_FACTOR)) * np.exp(-((np.log(ratio) / TIME_SPREAD) ** 2) / 2)

@@ -1,6 +1,7 @@
 """The models against held-out data, and on small histories with a known pattern."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from platebook.queries import models
 from platebook.queries.snapshot import read_sightings, read_table, read_tables
 from platebook.queries.sql_parts import MOVES, PLACED_FACTS, SIGHTINGS
 from platebook.schemas import FACTS, NO_MATCH, PLATES
+from platebook.sources.scratch import shared_folder
 from tests.support import SIGHTING_COLUMNS, assert_matches_sql, at, database_over, frame, rows_of, second_of
 
 CUTOFF = datetime(2024, 7, 1)
@@ -222,6 +224,30 @@ def test_a_rare_link_can_still_explain_an_unread_sighting(spark):
     assert unread_suggestions(spark, [*usual, (1, [(1, 0)]), (NO_MATCH, [(9, 100)])]) == [1]
 
 
+def test_suggestions_are_the_same_across_midnight_and_in_any_tiles(spark, monkeypatch):
+    monkeypatch.setattr("platebook.models.unread_plates._TILE_HOLES", 2)
+    usual = [(0, [(1, left), (2, left + 100), (3, left + 200)]) for left in range(10_000, 90_000, 10_000)]
+    trips = [(1, [(1, 0), (3, 200)]), (2, [(1, 25), (3, 225)]), (NO_MATCH, [(2, 102), (2, 162)])]
+    moved = [(plate, [(location, second - 130) for location, second in trip]) for plate, trip in trips]
+    assert unread_suggestions(spark, [*usual, *moved]) == [1, 2]
+
+
+def test_dense_traffic_stores_no_row_for_each_plate_that_fits_a_sighting(spark):
+    """Most of 1,500 vehicles could have made any of 200 unread sightings."""
+    stops = [(plate, location, plate % 300 + 700 * location) for plate in range(1500) for location in (0, 1)]
+    stops += [(0, 2, 1400), *((NO_MATCH, 2, 1300 + 5 * step) for step in range(200))]
+    facts = [
+        (CUTOFF + timedelta(seconds=second), log_id, "", None, 1, plate, location, 1, True)
+        for log_id, (plate, location, second) in enumerate(stops)
+    ]
+    plates = frame(spark, PLATES, [(key, str(key)) for key in range(1500)])
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("*"))
+    suggested = suggest_plates(frame(spark, FACTS, facts), plates)
+    assert sum(path.stat().st_size for path in set(shared.rglob("*")) - before if path.is_file()) < 1 << 20
+    assert suggested.where(F.isnotnull("suggested_plate")).count() == 200
+
+
 def test_hidden_plates_are_recovered_as_often_as_the_confidence_says(spark, sample):
     facts, plates = read_tables(spark, sample, FACTS, PLATES)
     is_hidden = F.pmod(F.xxhash64("log_id"), F.lit(50)) == 0
