@@ -25,6 +25,8 @@ SHARD_KEYS = 1 << 20
 """About the most keys that a task holds at once."""
 
 _KEYS_WORTH_A_TASK = 1 << 12
+# Starting a task costs about as much as half a million keys do, so a core only gets another for this many.
+_KEYS_WORTH_ANOTHER_TASK = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -43,15 +45,27 @@ class KeyRange:
         return rows.repartitionById(self.tasks, "shard").groupBy("shard")
 
 
-def key_ranges(spark: SparkSession, keys: int, key_bytes: int, tokens: int) -> list[KeyRange]:
-    """Ranges that cover all hashes, for shuffling ``keys`` of ``key_bytes`` each out of a corpus of ``tokens``."""
-    count = max(math.ceil(keys * key_bytes / max(tokens * BYTES_PER_TOKEN, SMALL_BYTES)), 1)
-    tasks = min(task_count(spark), keys // count // _KEYS_WORTH_A_TASK + 1)
+def key_ranges(spark: SparkSession, keys: int, key_bytes: int, tokens: int, least: int = 1) -> list[KeyRange]:
+    """Ranges that cover all hashes, for shuffling ``keys`` of ``key_bytes`` each out of a corpus of ``tokens``.
+
+    There are no fewer than ``least``.
+    """
+    count = max(math.ceil(keys * key_bytes / max(tokens * BYTES_PER_TOKEN, SMALL_BYTES)), least)
+    cores = spark.sparkContext.defaultParallelism
+    waves = keys // count // cores // _KEYS_WORTH_ANOTHER_TASK + 1
+    tasks = min(task_count(spark), cores * waves, keys // count // _KEYS_WORTH_A_TASK + 1)
     shards = tasks * (keys // count // tasks // SHARD_KEYS + 1)
     edges = [(index << 64) // count - (1 << 63) for index in range(count + 1)]
     return [KeyRange(low, beyond - 1, shards, tasks) for low, beyond in pairwise(edges)]
 
 
+def remainders(keys: np.ndarray, divisor: int) -> np.ndarray:
+    """``keys % divisor``. NumPy divides by one number several times faster than it takes remainders."""
+    multiples = keys // divisor
+    multiples *= divisor
+    return np.subtract(keys, multiples, out=multiples)
+
+
 def parcels(addresses: np.ndarray, **fields: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """The distinct addresses, which are small whole numbers, and each field's values packed by address."""
     sizes = np.bincount(addresses)
@@ -67,5 +81,12 @@ def packed(counts: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The values of all groups in a packed column, laid end to end."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    """The values of all groups in a packed column, laid end to end. Those of a single array are not copied."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+    _, offsets, values = column.buffers()
+    if not len(column) or values is None:
+        return np.empty(0, kind)
+    offset_type = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    offsets = np.frombuffer(offsets, offset_type, column.offset + len(column) + 1)
+    return np.frombuffer(values[offsets[column.offset] : offsets[-1]], kind)

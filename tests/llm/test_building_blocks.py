@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from platebook.llm.batches import expand, portions
 from platebook.llm.bloom import BloomFilter
 from platebook.llm.components import smallest_reachable
+from platebook.llm.parcels import packed, unpacked
 from platebook.llm.steps import sample_each
 from platebook.llm.words import Words
 from tests.llm.support import words_of
@@ -55,6 +57,15 @@ def test_every_document_is_expanded_once_in_a_portion_of_about_the_size(spark, s
     assert size <= max(sizes) <= 2 * size
 
 
+@pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
+def test_packed_values_come_back_from_any_slice_or_chunks(kind):
+    groups = [[0, 1], [], [2], [3, 4, 5]]
+    column = packed(np.array([len(group) for group in groups]), np.arange(6)).cast(kind)
+    for whole in (column, pa.chunked_array([column[:1], column[1:]])):
+        for rows in (slice(start, end) for start in range(5) for end in range(start, 5)):
+            assert unpacked(whole[rows], np.int64).tolist() == sum(groups[rows], [])
+
+
 def test_a_bloom_filter_misses_no_repeat_and_lets_few_others_through(spark):
     rows = spark.range(20_000).select(F.when(F.col("id") < 900, F.col("id") % 300).otherwise(F.col("id")).alias("key"))
     singles, suspects = BloomFilter.of_repeated_keys(rows, F.col("key")).split(rows, F.col("key"))

@@ -1,10 +1,16 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from platebook.llm import suffix_tree
+from platebook.llm.batches import expand
 from platebook.llm.suffix_tree import score_texts, train_suffix_tree
 from platebook.sources.scratch import shared_folder
 from tests.llm.support import WORDLESS, corpus, in_order, lower_ascii, prose, records_of, tuples_of, words_of
@@ -120,6 +126,45 @@ def test_scores_are_the_same_over_many_ranges_of_keys_and_with_hot_rare_words(sp
         assert (row["base_score"], row["score"]) == pytest.approx((plain.score(own, 0), plain.score(own, 3)))
 
 
+def test_long_sequences_that_the_tree_lacks_are_not_shuffled(spark, monkeypatch):
+    draw = random.Random(3)
+    training = [" ".join(draw.choices(["a b c x", "d b c y", "e"], k=20)) for _ in range(20)]
+    plain = PlainTree(training, depth=3, min_count=3)
+    tree = train_suffix_tree(corpus(spark, enumerate(training)), min_share=0.09)
+    asked = []
+
+    def watched(*arguments):
+        rows = expand(*arguments)
+        asked.append(rows.agg(F.sum(F.length("key"))).first()[0] // 8)
+        return rows
+
+    monkeypatch.setattr("platebook.llm.parcels.SMALL_BYTES", 1)
+    monkeypatch.setattr(suffix_tree, "expand", watched)
+    texts = [*training, *(" ".join(draw.choices("abcdxy", k=200)) + " " + prose(draw, 50) for _ in range(40))]
+    scored = records_of(score_texts(corpus(spark, enumerate(texts)), tree), "score", "n_tokens")
+    assert {row["doc_id"]: row["score"] for row in scored} == pytest.approx(
+        {doc_id: plain.score(text, 3) for doc_id, text in enumerate(texts)}
+    )
+    assert sum(asked) < 1.5 * sum(row["n_tokens"] for row in scored)
+    assert len(asked) <= 4
+
+
+def test_keys_that_differ_only_in_their_lowest_bits_are_counted_apart():
+    keys = np.array([5, 4, 5, -1, 4, 5, -2, 1 << 62, -1])
+    for counts in (None, np.ones(len(keys), np.uint32)):
+        examples, totals = suffix_tree._tallied(keys, counts)
+        assert sorted(zip(keys[examples], totals, strict=True)) == sorted(Counter(keys).items())
+
+
+def test_sequences_of_the_same_few_words_all_have_their_own_key():
+    texts = [" ".join(words) for size in range(9) for words in product("abc", repeat=size)]
+    levels = suffix_tree._sequences(*suffix_tree._tokens(pa.array(texts)), 9)
+    keys = np.concatenate([keys[whole] for keys, whole in levels]).tolist()
+    split = [tokens_of(text) for text in texts]
+    runs = [own[at : at + size] for size in range(1, 10) for own in split for at in range(len(own) - size + 1)]
+    assert len(set(keys)) == len(set(runs)) == len(set(zip(keys, runs, strict=True)))
+
+
 def test_training_leaves_only_the_tree_on_disk(spark):
     shared = Path(shared_folder(spark))
     before = set(shared.rglob("*.parquet"))
